@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import Awkward, write_dataset
 from tillstream.primitives.ordered import TASK_ROWS_SETTING
 from tillstream.session import configure
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,6 +33,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root) -> Path:
+    """A dataset of realistic content."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A dataset full of edge cases."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **Awkward(1).tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def dataset(request) -> Path:
+    """Each of the two datasets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

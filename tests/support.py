@@ -58,7 +58,12 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 def expected(data_dir: Path, name: str) -> list[dict]:
     """The rows of a query's or view's SQL statement over a dataset."""
-    return database(data_dir).sql(statement(name)).to_arrow_table().to_pylist()
+    return sql(data_dir, statement(name))
+
+
+def sql(data_dir: Path, text: str) -> list[dict]:
+    """The rows of an SQL query over a dataset."""
+    return database(data_dir).sql(text).to_arrow_table().to_pylist()
 
 
 def _sort_key(value):
@@ -87,4 +92,4 @@ def assert_same_rows(actual: list, wanted: list) -> None:
     """The two lists hold the same rows, in any order."""
     for found, sought in zip(sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)):
         assert same(found, sought), f"found {found}, expected {sought}"
-    assert len(actual) == len(wanted)
+    assert len(actual) == len(wanted), f"found {len(actual)} rows, expected {len(wanted)}"

@@ -2,16 +2,50 @@
 
 import pytest
 
+from tests.awkward import write_dataset
 from tests.support import assert_same_rows, expected, records
 from tillstream.plans.catalog import all_queries
 from tillstream.plans.statements import has_statement
 
-STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
+QUERIES = all_queries()
+STATED = [name for name in QUERIES if has_statement(name)]
+# These choose their method by the size of their groups.
+SIZE_AWARE = [
+    "card_probing",
+    "curate_legacy_to_csv",
+    "curation_latency",
+    "duplicate_charges",
+    "hops_to_risky_account",
+    "landing_offset_gaps",
+    "linked_account_rings",
+    "merchant_amount_outliers",
+    "order_payment_match",
+    "ordinal_fingerprints",
+    "ring_core_numbers",
+    "shared_ip_handovers",
+    "similar_spenders",
+    "transaction_last_access",
+    "transaction_velocity",
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def check(spark, data_dir, name):
     wanted = expected(data_dir, name)
-    assert wanted
-    assert_same_rows(records(STATED[name](spark, str(data_dir))), wanted)
+    assert wanted, "the dataset should exercise the query"
+    assert_same_rows(records(QUERIES[name](spark, str(data_dir))), wanted)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, dataset, name):
+    check(spark, dataset, name)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", SIZE_AWARE)
+def test_method_for_hot_groups_gives_the_same_rows(spark, awkward, name):
+    check(spark, awkward, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert records(QUERIES[name](spark, str(write_dataset(tmp_path)))) == []

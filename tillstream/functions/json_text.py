@@ -1,12 +1,16 @@
-"""Strict JSON reading on Spark's VARIANT type, and JSON writing from ready-made fragments.
+"""Strict JSON reading on Spark's VARIANT type, and writing of single JSON values.
 
 A VARIANT tells a missing key (SQL NULL) from a key that holds JSON ``null``, and a string from
 a number. The curation rules depend on both differences.
 """
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.evaluation import compute_once
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Spark's parser takes these along with NaN, Infinity and -Infinity; senders never mean them.
 _FOREIGN_INFINITY = r"[+-]INF|\+Infinity"
@@ -15,41 +19,41 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\-0-9NI]++)*+)([-0-9NI][\w.+-]*+)'
 _NUMBER_MARK = "\ufdd0"
 
 
-def parse_document(text: Column) -> Column:
-    """The VARIANT of a text that is exactly one JSON value, else NULL.
+def with_document(rows: DataFrame, source: str, *, standard: bool = False) -> DataFrame:
+    """Add ``document``: the parsed ``source`` column if it is exactly one JSON value, else NULL.
 
-    Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers. Spark ignores whatever follows
-    the first value, so the text is parsed inside an array that ends with the text's own hash:
-    only a text without a tail leaves that seal in second place.
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers unless ``standard`` is set.
+    Spark ignores whatever follows the first value, so the text is parsed inside an array that
+    ends with the text's own hash: only a text without a tail leaves that seal in second place.
+    Read the result with :func:`member` and :func:`is_object`.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    values = F.from_json(sealed, "array<variant>", {"allowSingleQuotes": "false"})
-    # Testing the parsed array inside a filter mentions it once, so it is parsed once.
-    intact = F.filter(
-        F.array(values), lambda pair: F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal
-    )
-    return F.when(~_has_bare(text, _FOREIGN_INFINITY), F.get(F.get(intact, 0), 0))
-
+    parsed, checked = _parsing_steps(source, standard)
+    return compute_once(rows.withColumn("document", parsed), document=checked)
 
-def parse_standard_document(text: Column) -> Column:
-    """Like :func:`parse_document`, but bare ``NaN`` and ``Infinity`` make the text invalid."""
-    return parse_document(F.when(~_has_bare(text, "NaN|Infinity"), text))
 
+@cache
+def _parsing_steps(source: str, standard: bool) -> tuple[Column, Column]:
+    text = F.col(source)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.try_parse_json(sealed)
+    if not standard:
+        # Only this slower parser knows non-finite numbers; it sees what the other refused.
+        lenient = F.from_json(sealed, "variant", {"allowSingleQuotes": "false"})
+        foreign = F.regexp_replace(text, _STRING, "").rlike(_FOREIGN_INFINITY)
+        parsed = F.coalesce(parsed, F.when(~foreign, lenient))
+    intact = F.to_json(F.try_variant_get("document", "$[1]", "variant")) == seal
+    return parsed, F.when(intact, F.col("document"))
 
-def _has_bare(text: Column, pattern: str) -> Column:
-    """Whether the pattern occurs outside strings; the first test spares most rows the second."""
-    return text.rlike(pattern) & F.regexp_replace(text, _STRING, "").rlike(pattern)
 
+def member(path: str = "", kind: str = "variant") -> Column:
+    """The value at a dotted path of ``document``, by default its root; NULL if there is none."""
+    return F.try_variant_get("document", f"$[0].{path}" if path else "$[0]", kind)
 
-def member(document: Column | str, path: str) -> Column:
-    """The VARIANT at a dotted path, or NULL if there is none."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
 
-
-def is_object(value: Column | str, path: str | None = None) -> Column:
-    """Whether a VARIANT, or its member at a dotted path, is a JSON object; never NULL."""
-    return F.isnotnull(F.try_variant_get(value, f"$.{path}" if path else "$", "struct<>"))
+def is_object(path: str = "") -> Column:
+    """Whether ``document`` has a JSON object at a dotted path; never NULL."""
+    return F.isnotnull(member(path, "struct<>"))
 
 
 def string_value(value: Column) -> Column:
@@ -67,7 +71,7 @@ def json_type(value: Column) -> Column:
     )
 
 
-def as_written(text: Column, path: Column) -> Column:
+def as_written(text: str, path: str) -> Column:
     """The compact text of the number, array or object at a dotted path of a valid JSON text.
 
     A VARIANT turns ``1.0`` into ``1`` and sorts keys. Here numbers are hidden in marked strings
@@ -92,10 +96,5 @@ def quoted(text: Column) -> Column:
 
 def json_number(number: Column) -> Column:
     """A double as JSON. NaN and the infinities are quoted, so that any consumer can parse them."""
-    return F.coalesce(F.regexp_replace(number.cast("string"), r".*[Ny]$", '"$0"'), F.lit("null"))
-
-
-def json_object(**members: Column) -> Column:
-    """A JSON object, in the given key order, of members that are JSON texts already."""
-    pairs = [F.concat(F.lit(f'"{key}": '), value) for key, value in members.items()]
-    return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))
+    text = number.cast("string")
+    return F.when(F.abs(number) < float("inf"), text).otherwise(quoted(text))

@@ -1,9 +1,11 @@
 """Ids and amounts: how JSON values become them, and which of them are fit for statistics."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import as_written
+from tillstream.functions.json_text import as_written, member
 
 # What curation stores for an id that is absent, and for one that is JSON null.
 MISSING_ID = "Unknown"
@@ -25,22 +27,39 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def display_text(value: Column, source: Column, path: Column) -> Column:
-    """The text form of a VARIANT that was found at ``path`` in the JSON text ``source``.
+def located(path: str, fallback: str | None = None) -> Column:
+    """The ``value`` at a path of ``document``, or else at ``fallback``, along with its ``path``."""
+    value = member(path)
+    found = F.struct(value.alias("value"), F.lit(path).alias("path"))
+    return F.when(F.isnotnull(value), found).otherwise(located(fallback)) if fallback else found
+
+
+@cache
+def display_text(field: str, source: str) -> Column:
+    """The text form of a :func:`located` column, whose JSON text is the column ``source``.
 
     Strings stay as they are, ``null`` is "None", booleans are "True" and "False", anything else
     is its compact JSON text, and an absent value is "Unknown".
     """
+    value = F.col(f"{field}.value")
     kind, text = F.schema_of_variant(value), value.cast("string")
     return (
-        F.when(kind == "STRING", text)
-        .when(value.isNull(), MISSING_ID)
+        F.when(value.isNull(), MISSING_ID)
+        .when(kind == "STRING", text)
         .when(kind == "VOID", NULL_ID)
         .when(kind == "BOOLEAN", F.initcap(text))
-        .otherwise(as_written(source, path))
+        .otherwise(as_written(source, f"{field}.path"))
     )
 
 
+@cache
+def json_text(field: str, source: str) -> Column:
+    """A :func:`located` column as JSON again, with the same value and type."""
+    value = F.col(f"{field}.value")
+    plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN", "VOID")
+    return F.when(plain, F.to_json(value)).when(~plain, as_written(source, f"{field}.path"))
+
+
 def to_amount(value: Column) -> Column:
     """A VARIANT number, boolean or numeric string as a double; anything else is NULL.
 

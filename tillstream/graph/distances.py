@@ -19,9 +19,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     loops = sources.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return solve_by_component(
-        links.union(loops), _search_in_task, _search_by_joins, "node string, hops int, source string"
-    )
+    schema = "node string, hops int, source string"
+    return solve_by_component(links.union(loops), _search_in_task, _search_by_joins, schema)
 
 
 def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:

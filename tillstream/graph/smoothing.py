@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.graph.components import NotConverged, both_directions
-from tillstream.primitives.keyed import join_lookup
 from tillstream.primitives.ordered import comfortable_task_rows
 from tillstream.session import materialize, shuffle_partitions
 
@@ -29,22 +28,24 @@ def smooth(
     is 0 for other nodes. A node without edges keeps its seed. Returns ``node``, ``seed``,
     ``degree`` and a ``value`` that is within the larger of the two errors.
 
-    Chebyshev's recurrence speeds up the plain iteration. The edges are partitioned once, so a
-    step shuffles only partial sums.
+    Chebyshev's recurrence speeds up the plain iteration. Nodes are numbered and the edges
+    partitioned once, so a step shuffles only partial sums of fixed width.
     """
-    directed = both_directions(edges.select("src", "dst", F.col("weight").cast("double")))
     nodes = materialize(
-        directed.select(F.col("src").alias("node"), "weight")
+        both_directions(edges)
+        .select(F.col("src").alias("node"), "weight")
         .unionByName(seeds.select("node", "seed"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.zeroifnull(F.max("seed")).alias("seed"), F.count("weight").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("last_shard", F.expr(f"degree div {comfortable_task_rows(edges):d}"))
     )
-    links = _partitioned_links(directed, nodes)
+    links = _partitioned_links(edges, nodes)
 
     # A residual is passed on, damped, at most ``horizon`` times before it is negligible.
     horizon = math.log(absolute_error / 4) / math.log(damping) + 1
     allowed = F.abs("blend") * (relative_error / 2 / horizon) + absolute_error * (1 - damping) / 4
-    state = nodes.withColumns({"value": F.col("seed"), "earlier": F.col("seed")})
+    state = nodes.withColumns(dict.fromkeys(["value", "earlier"], F.col("seed") * (1 - damping)))
     paces = _chebyshev_paces(damping)
     try:
         for _ in range(max_steps // _STEPS_PER_CHECKPOINT):
@@ -52,55 +53,57 @@ def smooth(
                 state = _step(links, state, damping, pace)
             state = materialize(state)
             if state.where(F.abs(F.col("blend") - F.col("earlier")) > allowed).isEmpty():
-                value = F.greatest("blend", F.lit(0.0)).alias("value")
-                return state.select("node", "seed", "degree", value)
+                values = state.select("id", F.greatest("blend", F.lit(0.0)).alias("value"))
+                return nodes.join(values, "id").select("node", "seed", "degree", "value")
     finally:
         links.unpersist()
     raise NotConverged(f"Values were still moving after {max_steps} steps.")
 
 
 def _chebyshev_paces(damping: float) -> Iterator[float]:
+    """Step lengths, cut to two decimals: steps that are alike share their compiled code."""
     yield 1.0
     pace = 2.0
     while True:
         pace = 1 / (1 - damping**2 * pace / 4)
-        yield pace
+        yield math.ceil(pace * 100) / 100
 
 
-def _last_shard(rows: DataFrame):
-    return F.expr(f"degree div {comfortable_task_rows(rows):d}")
-
-
-def _partitioned_links(directed: DataFrame, nodes: DataFrame) -> DataFrame:
+def _partitioned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges plus a weightless loop per node, cached by sender. Busy senders get shards."""
-    links = directed.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "to", "weight")
-    keys = ["node"]
-    busy = nodes.where(_last_shard(nodes) > 0).select("node", "degree")
-    if not busy.isEmpty():
-        shard = F.zeroifnull(F.pmod(F.xxhash64("to"), _last_shard(nodes) + 1))
-        links = join_lookup(links, busy, ["node"], "left").withColumn("shard", shard).drop("degree")
+    for end in ("src", "dst"):
+        numbers = nodes.select(F.col("node").alias(end), F.struct("id", "last_shard").alias("to"))
+        edges = edges.join(numbers, end).withColumn(end, F.col("to")).drop("to")
+    links = (
+        both_directions(edges)
+        .select("src.*", F.col("dst.id").alias("to"), F.col("weight").cast("double"))
+        .union(nodes.select("id", "last_shard", "id", F.lit(0.0)))
+    )
+    keys = ["id"]
+    if not nodes.where(F.col("last_shard") > 0).isEmpty():
+        links = links.withColumn("shard", F.pmod(F.xxhash64("to"), F.col("last_shard") + 1))
         keys.append("shard")
-    links = links.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+    tasks = shuffle_partitions(links.sparkSession)
+    links = links.drop("last_shard").repartition(tasks, *keys).persist()
     links.count()
     return links
 
 
 def _step(links: DataFrame, state: DataFrame, damping: float, pace: float) -> DataFrame:
     """One update. A node's own state travels over its loop, so the plan reads ``state`` once."""
-    keys = ["node"]
+    keys, carried = ["id"], ["seed", "value", "earlier"]
     if "shard" in links.columns:
-        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), _last_shard(state))))
+        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
         keys.append("shard")
-    own = [F.min_by(name, "weight").alias(name) for name in ("seed", "degree", "value", "earlier")]
+        carried.append("last_shard")
+    own = [F.expr(f"sum(if(weight = 0, {name}, 0)) AS {name}") for name in carried]
     heard = (
         links.join(state.hint("shuffle_hash"), keys)
-        .groupBy(F.col("to").alias("node"))
+        .groupBy(F.col("to").alias("id"))
         .agg(*own, F.expr("try_divide(sum(weight * value), sum(weight)) AS mean"))
     )
     return heard.selectExpr(
-        "node",
-        "seed",
-        "degree",
+        "* EXCEPT (value, earlier, mean)",
         f"seed + {damping!r}D * coalesce(mean - seed, 0) AS blend",
         f"earlier + {pace!r}D * (blend - earlier) AS value",
         "value AS earlier",

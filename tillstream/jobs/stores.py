@@ -14,7 +14,7 @@ from tillstream.operators.identity import (
     shared_identifier_links,
 )
 from tillstream.operators.orders import current_orders
-from tillstream.operators.rings import compare_rings, linked_account_rings, ring_changes
+from tillstream.operators.rings import compare_rings, linked_account_rings, ring_changes, watchlist
 from tillstream.operators.sessions import build_session_snapshot
 from tillstream.session import materialize
 from tillstream.sources import storage
@@ -50,6 +50,13 @@ def reload_links(spark: SparkSession, accesses: str, store: str) -> None:
     replace_snapshot(identifier_hubs(uses), f"{store}/hubs")
 
 
+def reload_watchlist(spark: SparkSession, holders: str, accesses: str, store: str) -> None:
+    """Replace the list of high-risk customers and of those directly linked to one."""
+    uses = identifier_uses(read_required(spark, accesses, schemas.ACCESSES))
+    listed = read_required(spark, holders, schemas.HOLDERS)
+    replace_snapshot(watchlist(shared_identifier_links(uses), listed), store)
+
+
 def ring_table(spark: SparkSession, store: str) -> KeyedTable:
     """The stored ring of every linked customer."""
     return KeyedTable(spark, f"{store}/rings", schemas.RINGS, ["customer_id"])

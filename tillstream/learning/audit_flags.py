@@ -18,7 +18,13 @@ def _features() -> list[Column]:
         return F.greatest(value - limit, F.lit(0.0))
 
     pace, z_score = F.log1p("pace_surprise"), F.col("amount_z")
-    return [pace, beyond(pace, 2), beyond(z_score, 1.5), beyond(-z_score, 1.5), beyond(log_amount(), 4.5)]
+    return [
+        pace,
+        beyond(pace, 2),
+        beyond(z_score, 1.5),
+        beyond(-z_score, 1.5),
+        beyond(log_amount(), 4.5),
+    ]
 
 
 def _with_features(payments: DataFrame, habits: HabitModel) -> DataFrame:
@@ -30,7 +36,8 @@ def _vectors(featured: DataFrame) -> DataFrame:
 
 
 def _scored(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
-    return model.transform(_vectors(featured)).withColumn("score", vector_to_array("probability")[1])
+    chance = vector_to_array("probability")[1]
+    return model.transform(_vectors(featured)).withColumn("score", chance)
 
 
 def learn_audit_flags(payments: DataFrame, verdicts: DataFrame, model_dir: str) -> DataFrame:

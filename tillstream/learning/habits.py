@@ -111,16 +111,21 @@ def _with_nearby(payments: DataFrame) -> DataFrame:
     return others.union(payments.where(~placeable).withColumn("nearby", F.lit(0)))
 
 
-def score_outliers(payments: DataFrame, model: HabitModel, percent: int = 2) -> DataFrame:
-    """Score how unlikely each payment is for its user, and pick the top share ``for_review``."""
+def _scored(payments: DataFrame, model: HabitModel, percent: int) -> DataFrame:
+    """The score is a negative log-likelihood: the amount's part plus the pace's."""
     judged = model.compare(payments.where(is_timed_payment() & is_finite("amount")))
     score = F.pow("amount_z", 2) / 2 + F.col("pace_surprise")
     scored = materialize(judged.select("raw_ref_id", "user_id", score.alias("outlier_score")))
     return flag_top_percent(scored, "outlier_score", "raw_ref_id", percent, "for_review")
 
 
-def learn_outlier_scores(payments: DataFrame, model_dir: str) -> DataFrame:
-    """Learn and save the users' habits, then score the same payments against them."""
+def learn_outlier_scores(payments: DataFrame, model_dir: str, percent: int = 2) -> DataFrame:
+    """Learn and save the users' habits, and pick the least likely payments ``for_review``."""
     model = HabitModel.fit(payments)
     model.save(model_dir)
-    return score_outliers(payments, model)
+    return _scored(payments, model, percent)
+
+
+def score_outliers(payments: DataFrame, model_dir: str, percent: int = 2) -> DataFrame:
+    """Score later payments against saved habits, and pick the least likely ``for_review``."""
+    return _scored(payments, HabitModel.load(payments.sparkSession, model_dir), percent)

@@ -1,5 +1,7 @@
 """Learning customers' risk from their links and payments, for accounts that have no score."""
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -17,6 +19,11 @@ from tillstream.operators.identity import (
 )
 from tillstream.session import materialize
 
+log = logging.getLogger(__name__)
+
+_RESULT = ("customer_id", "data_split", "known_risk", "predicted_risk")
+_RISK_WITHOUT_EVIDENCE = 0.5
+
 
 def customer_features(
     customers: DataFrame, scored: DataFrame, accesses: DataFrame, payments: DataFrame
@@ -83,7 +90,8 @@ def learn_risk_scores(
     train = rows.where(in_split("train"))
     train_mean = train.agg(F.avg("known_risk")).first()[0]
     if train_mean is None:
-        raise ValueError("No training customer has a risk score to learn from.")
+        log.warning("No training customer has a score, so no model is saved in %s", model_dir)
+        return rows.withColumn("predicted_risk", F.lit(_RISK_WITHOUT_EVIDENCE)).select(*_RESULT)
     model = LinearRegression(labelCol="known_risk", regParam=0.002).fit(_vectors(train))
     model.save(f"{model_dir}/regression")
 
@@ -94,7 +102,7 @@ def learn_risk_scores(
         F.avg(F.pow(train_mean - F.col("known_risk"), 2)).alias("squared_error_of_mean"),
     )
     report_quality(spark, model_dir, **quality.first().asDict())
-    return predicted.select("customer_id", "data_split", "known_risk", "predicted_risk")
+    return predicted.select(*_RESULT)
 
 
 def score_risks(

@@ -19,48 +19,48 @@ def spending_communities(
     "Modularity and community detection in bipartite networks", 2007). No step lowers it, so more
     ``sweeps`` only refine the result. A community is named after its least member.
     """
+    # Nodes go by a hash of their id; a collision would merely put two of them together.
     parties = materialize(
         edges.select("user_id")
         .distinct()
         .join(rings.withColumnRenamed("customer_id", "user_id"), "user_id", "full")
         .withColumn("ring_id", F.when(F.col("ring_size") <= max_ring_size, F.col("ring_id")))
-        .select("user_id", F.coalesce("ring_id", "user_id").alias("payer"))
+        .select("user_id", F.xxhash64(F.coalesce("ring_id", "user_id")).alias("payer"))
     )
     ties = materialize(
         edges.join(parties, "user_id")
-        .groupBy("payer", F.col("merchant_id").alias("merchant"))
+        .groupBy("payer", F.xxhash64("merchant_id").alias("merchant"))
         .agg(F.sum("tx_count").cast("double").alias("weight"))
     )
     total = ties.agg(F.sum("weight")).first()[0] or 1.0
 
     merchants = ties.groupBy("merchant").agg(
-        F.xxhash64("merchant").alias("community"), F.sum("weight").alias("strength")
+        F.col("merchant").alias("community"), F.sum("weight").alias("strength")
     )
     payers = _move(ties, "payer", merchants, "merchant", total)
-    for _ in range(sweeps):
-        payers = _merge(ties, payers, merchants, total)
+    for sweep in range(sweeps):
+        if sweep:
+            payers = _merge(ties, payers, merchants, total)
         merchants = _move(ties, "merchant", payers, "payer", total)
         payers = _move(ties, "payer", merchants, "merchant", total)
 
     # A ring that has paid nobody is a community of its own.
-    alone = F.xxhash64("payer", F.lit("unpaid"))
     users = parties.join(payers, "payer", "left").select(
         F.lit("user").alias("node_kind"),
         F.col("user_id").alias("node_id"),
-        F.coalesce("community", alone).alias("community"),
+        F.coalesce("community", F.xxhash64("payer")).alias("community"),
     )
-    return _describe(users.union(merchants.select(F.lit("merchant"), "merchant", "community")))
-
-
-def _volumes(placed: DataFrame) -> DataFrame:
-    return placed.groupBy("community").agg(F.sum("strength").alias("volume"))
+    names = edges.select("merchant_id").distinct().withColumn("merchant", F.xxhash64("merchant_id"))
+    shops = names.join(merchants, "merchant").select(F.lit("merchant"), "merchant_id", "community")
+    return _describe(materialize(users.union(shops)))
 
 
 def _move(ties: DataFrame, side: str, placed: DataFrame, other: str, total: float) -> DataFrame:
     """Put each node of one side where its ties to the ``placed`` other side most exceed chance."""
     pull = ties.join(placed, other).groupBy(side, "community").agg(F.sum("weight").alias("pull"))
+    volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
     strengths = ties.groupBy(side).agg(F.sum("weight").alias("strength"))
-    options = join_lookup(join_lookup(pull, _volumes(placed), ["community"]), strengths, [side])
+    options = join_lookup(join_lookup(pull, volumes, ["community"]), strengths, [side])
     gain = F.col("pull") - F.col("strength") * F.col("volume") / total
     return materialize(
         options.groupBy(side).agg(
@@ -78,15 +78,15 @@ def _merge(ties: DataFrame, payers: DataFrame, merchants: DataFrame, total: floa
         .where(F.col("src") != F.col("dst"))
     )
     volumes = (
-        _volumes(payers)
-        .withColumnRenamed("volume", "paid")
-        .join(_volumes(merchants).withColumnRenamed("volume", "taken"), "community", "full")
-        .select("community", F.array(F.zeroifnull("paid"), F.zeroifnull("taken")))
+        payers.select("community", F.col("strength").alias("paid"), F.lit(0.0).alias("taken"))
+        .union(merchants.select("community", F.lit(0.0), "strength"))
+        .groupBy("community")
+        .agg(F.struct(F.sum("paid").alias("paid"), F.sum("taken").alias("taken")))
     )
     between = both_directions(flows).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     for end in ("src", "dst"):
-        between = join_lookup(between, volumes.toDF(end, f"{end}_volume"), [end])
-    by_chance = F.expr("src_volume[0] * dst_volume[1] + src_volume[1] * dst_volume[0]") / total
+        between = join_lookup(between, volumes.toDF(end, f"of_{end}"), [end])
+    by_chance = F.expr("of_src.paid * of_dst.taken + of_src.taken * of_dst.paid") / total
     wishes = (
         between.withColumn("gain", F.col("weight") - by_chance)
         .where(F.col("gain") > 0)

@@ -4,46 +4,36 @@ The encoders read ``tx_id_json``, ``user_json`` and ``merchant_json``, which hol
 that an id keeps its JSON type, and the double ``amount``.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import json_number, json_object, quoted
+from tillstream.functions.json_text import json_number, quoted
 from tillstream.functions.values import is_finite
-from tillstream.shapes import DOCUMENT, GRAPH, KEYVALUE, has_shape, per_shape
+from tillstream.shapes import DOCUMENT, GRAPH, KEYVALUE, Shape, has_shape, per_shape
+
 
-# Constants of the wire format, as JSON text.
-_COUNTRY = '"US"'
-_VELOCITY_FLAG = '"false"'
+def _fill_template(shape: Shape) -> Column:
+    values = {f"<{name}>": F.col(f"{name}_json") for name in ("tx_id", "user", "merchant")}
+    values["<amount>"] = json_number(F.col("amount"))
+    parts = re.split(r"(<\w+>)", shape.template)
+    return F.concat(*(values[part] if part in values else F.lit(part) for part in parts))
 
 
 def encode_graph() -> Column:
     """An enveloped edge from the user to the merchant."""
-    edge = json_object(
-        start=json_object(id=F.col("user_json")),
-        end=json_object(id=F.col("merchant_json")),
-        properties=json_object(amount=json_number(F.col("amount"))),
-    )
-    return json_object(payload=edge)
+    return _fill_template(GRAPH)
 
 
 def encode_document() -> Column:
-    """A nested document with a transaction id."""
-    return json_object(
-        tx_id=F.col("tx_id_json"),
-        user=json_object(id=F.col("user_json"), country=F.lit(_COUNTRY)),
-        merchant=json_object(name=F.col("merchant_json")),
-        amount=json_number(F.col("amount")),
-    )
+    """A nested document with a transaction id; the country is always "US"."""
+    return _fill_template(DOCUMENT)
 
 
 def encode_keyvalue() -> Column:
-    """A flat record."""
-    return json_object(
-        user_id=F.col("user_json"),
-        merchant_id=F.col("merchant_json"),
-        amount=json_number(F.col("amount")),
-        velocity_flag=F.lit(_VELOCITY_FLAG),
-    )
+    """A flat record; its ``velocity_flag`` is always "false", as only the audit can tell."""
+    return _fill_template(KEYVALUE)
 
 
 def route_transactions(payments: DataFrame) -> DataFrame:

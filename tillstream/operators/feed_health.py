@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import is_object, json_type, member, string_value
+from tillstream.functions.json_text import json_type, member, string_value
 from tillstream.functions.times import floor_to, micros, micros_between, seconds_between
 from tillstream.operators.normalize import normalize_transactions, parse_payloads
-from tillstream.primitives.ordered import Running, scan
+from tillstream.primitives.ordered import Running, scan, with_previous
 from tillstream.primitives.quantiles import percentile_position, value_at, value_ranks
 from tillstream.session import materialize
 from tillstream.shapes import DOCUMENT, has_shape
@@ -43,13 +43,13 @@ def offset_gaps(landing: DataFrame, retained: DataFrame) -> DataFrame:
     ).fillna(0, ["held_before"])
 
     ends = materialize(counted.where(F.col("landed") | F.col("follows_landed")))
-    gaps = scan(ends, partition, ["offset"], start=Running("max", F.struct("offset", "held_before")))
-    return gaps.where(F.col("landed") & F.isnotnull("start")).select(
+    gaps = with_previous(ends, partition, ["offset"], "held_before")
+    return gaps.where(F.col("landed") & F.isnotnull("previous")).select(
         *partition,
-        F.col("start.offset").alias("first_missing"),
+        F.col("previous.offset").alias("first_missing"),
         (F.col("offset") - 1).alias("last_missing"),
-        (F.col("offset") - F.col("start.offset")).alias("missing_count"),
-        (F.col("held_before") - F.col("start.held_before")).alias("recoverable_count"),
+        (F.col("offset") - F.col("previous.offset")).alias("missing_count"),
+        (F.col("held_before") - F.col("previous.held_before")).alias("recoverable_count"),
     )
 
 
@@ -96,7 +96,7 @@ def repeated_tx_ids(messages: DataFrame) -> DataFrame:
     """Document ids that were sent more than once: harmless resends, or ``conflicting`` reuse."""
     documents = normalize_transactions(messages).where(has_shape(DOCUMENT))
     return (
-        documents.withColumn("tx_id", string_value(member("document", "tx_id")))
+        documents.withColumn("tx_id", string_value(member("tx_id")))
         .where(F.isnotnull("tx_id"))
         .groupBy("tx_id")
         .agg(
@@ -116,13 +116,14 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     Messages are first counted by their structure. Only one specimen of each structure is then
     unfolded, level by level and to any depth; arrays are not entered.
     """
-    objects = parse_payloads(messages).where(F.col("json_kind") == "object")
-    structure = F.sha2(F.schema_of_variant("document"), 256).alias("structure")
+    parsed = parse_payloads(messages).withColumn("value", member())
+    objects = parsed.where(F.col("json_kind") == "object")
+    structure = F.md5(F.schema_of_variant("value")).alias("structure")
     structures = objects.groupBy("source_topic", structure).agg(
         F.count("*").alias("message_count"),
         F.min("landed_at").alias("first_seen"),
         F.max("landed_at").alias("last_seen"),
-        F.first("document").alias("value"),
+        F.first("value").alias("value"),
     )
     context = [name for name in structures.columns if name != "value"]
 
@@ -134,7 +135,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
             *context, F.concat_ws(".", "json_path", "key").alias("json_path"), "value"
         )
         levels.append(materialize(members))
-        containers = levels[-1].where(is_object("value"))
+        containers = levels[-1].where(json_type(F.col("value")) == "object")
 
     # Keys with dots can spell one path twice in a message, which still counts once.
     paths = reduce(DataFrame.union, levels).select(

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.normalize import is_accepted
-from tillstream.primitives.keyed import earliest_per_key
+from tillstream.primitives.keyed import top_per_key
 
 _CURATED_VALUES = ("user_id", "merchant_id", "amount", "shape", "event_time")
 
 
 def transactions(history: DataFrame) -> DataFrame:
     """One row per payment. A row that was appended again counts as it was first curated."""
-    return earliest_per_key(history, ["raw_ref_id"], ["structured_at"])
+    return top_per_key(history, ["raw_ref_id"], ["structured_at"], 1).drop("place")
 
 
 def processed_ids(history: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions.evaluation import compute_once
 from tillstream.functions.times import parse_history_time
-from tillstream.primitives.keyed import compute_once
 
 _COLUMNS = schemas.CSV_HISTORY.names
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'

@@ -30,7 +30,8 @@ def _with_identifiers(accesses: DataFrame) -> DataFrame:
 
 def identifier_uses(accesses: DataFrame) -> DataFrame:
     """The distinct pairs of an identifier and a customer who used it."""
-    return _with_identifiers(accesses).select("kind", "identifier", "customer_id").dropna().distinct()
+    uses = _with_identifiers(accesses).select("kind", "identifier", "customer_id")
+    return uses.dropna().distinct()
 
 
 def _valid_risk() -> Column:

@@ -104,7 +104,8 @@ def merchant_name_variants(payments: DataFrame, min_length: int = 8) -> DataFram
     )
     filed = _wildcard_patterns(names)
     shared = filed.groupBy("pattern").count().where(F.col("count") > 1)
-    rivals = materialize(join_lookup(filed, shared, ["pattern"], "left_semi").join(names, "name_key"))
+    contested = join_lookup(filed, shared, ["pattern"], "left_semi")
+    rivals = materialize(contested.join(names, "name_key"))
 
     merit = F.struct((-F.col("tx_count")).alias("rank"), "merchant_id", "tx_count", "form")
     winners = rivals.groupBy("pattern").agg(F.min(merit).alias("best"))
@@ -143,6 +144,7 @@ def _wildcard_patterns(names: DataFrame) -> DataFrame:
             F.substr("form", start + 1, width - inserted).alias("chunk"),
         )
     )
-    text = F.concat_ws("*", "outside", F.left("chunk", spot), F.substr("chunk", spot + 2 - inserted))
+    rest = F.substr("chunk", spot + 2 - inserted)
+    text = F.concat_ws("*", "outside", F.left("chunk", spot), rest)
     spots = chunks.withColumn("spot", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     return spots.select("name_key", F.unhex(F.md5(text)).alias("pattern"))

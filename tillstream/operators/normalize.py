@@ -1,18 +1,20 @@
 """From mixed-shape JSON payloads to typed payments.
 
 Every step is a narrow projection of built-in expressions, valid for batches and streams. The
-input needs ``source_topic`` and ``raw_payload``; other columns pass through.
+input needs ``source_topic`` and ``raw_payload``; other columns pass through. The larger
+expressions are built once, since a stream would otherwise rebuild them for every batch.
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import is_object, member, parse_document
+from tillstream.functions.evaluation import compute_once
+from tillstream.functions.json_text import is_object, member, with_document
 from tillstream.functions.times import instant
-from tillstream.functions.values import display_text, to_amount
-from tillstream.primitives.keyed import compute_once
+from tillstream.functions.values import display_text, located, to_amount
 from tillstream.shapes import DOCUMENT, GRAPH, KEYVALUE, Shape, has_shape, per_shape
 
 PAYMENT_COLUMNS = ("raw_ref_id", "user_id", "merchant_id", "amount", "shape", "event_time")
@@ -24,13 +26,8 @@ _TELLTALE_KEYS = {GRAPH: _ENVELOPE, DOCUMENT: "tx_id"}
 
 def parse_payloads(landing: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and its ``json_kind``: object, not_object or invalid."""
-    kind = (
-        F.when(F.isnull("document"), "invalid")
-        .when(is_object("document"), "object")
-        .otherwise("not_object")
-    )
-    parsed = compute_once(landing, document=parse_document(F.col("raw_payload")))
-    return parsed.withColumn("json_kind", kind)
+    kind = F.when(is_object(), "object").when(F.isnotnull("document"), "not_object")
+    return with_document(landing, "raw_payload").withColumn("json_kind", kind.otherwise("invalid"))
 
 
 def detect_shape(parsed: DataFrame) -> DataFrame:
@@ -43,6 +40,11 @@ def detect_shape(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("shape", F.when(F.col("json_kind") == "object", shape))
 
 
+def _has(path: str) -> Column:
+    return F.isnotnull(member(path))
+
+
+@cache
 def extract_graph() -> Column:
     """An edge's two ends and its amount, with or without the envelope."""
     paths = (GRAPH.user_path, GRAPH.merchant_path, GRAPH.amount_path)
@@ -50,37 +52,32 @@ def extract_graph() -> Column:
     return F.when(_has(_ENVELOPE), _fields(*paths)).otherwise(_fields(*bare))
 
 
+@cache
 def extract_document() -> Column:
     """A document's nested ids and its amount. Flat ids stand in for absent ones, not for nulls."""
     return _fields(DOCUMENT.user_path, DOCUMENT.merchant_path, DOCUMENT.amount_path, KEYVALUE)
 
 
+@cache
 def extract_keyvalue() -> Column:
     """A flat record's three fields."""
     return _fields(KEYVALUE.user_path, KEYVALUE.merchant_path, KEYVALUE.amount_path)
 
 
-def _has(path: str) -> Column:
-    return F.isnotnull(member("document", path))
-
-
-def _located(path: str, fallback: str | None = None) -> Column:
-    found = F.struct(member("document", path).alias("value"), F.lit(path).alias("path"))
-    return F.when(_has(path), found).otherwise(_located(fallback)) if fallback else found
+def _containers(path: str) -> list[str]:
+    """The paths of the objects that a path leads through."""
+    return [path[:end] for end, character in enumerate(path) if character == "."]
 
 
 def _fields(user: str, merchant: str, amount: str, fallback: Shape | None = None) -> Column:
     """The raw values at three paths, and whether a container on the way is not an object."""
-    containers = {
-        path[:end] for path in (user, merchant, amount) for end, c in enumerate(path) if c == "."
-    }
     broken = F.lit(False)
-    for container in sorted(containers):
-        broken |= ~is_object("document", container) & _has(container)
+    for container in sorted({*_containers(user), *_containers(merchant), *_containers(amount)}):
+        broken |= ~is_object(container) & _has(container)
     return F.struct(
-        _located(user, fallback and fallback.user_path).alias("user"),
-        _located(merchant, fallback and fallback.merchant_path).alias("merchant"),
-        member("document", amount).alias("amount"),
+        located(user, fallback and fallback.user_path).alias("user"),
+        located(merchant, fallback and fallback.merchant_path).alias("merchant"),
+        member(amount).alias("amount"),
         broken.alias("broken"),
     )
 
@@ -96,22 +93,23 @@ def coerce_fields(extracted: DataFrame) -> DataFrame:
 
     Absent ids become "Unknown" and an absent amount 0, so a missing key never rejects.
     """
-
-    def id_text(field: str) -> Column:
-        value, path = F.col(f"fields.{field}.value"), F.col(f"fields.{field}.path")
-        return display_text(value, F.col("raw_payload"), path)
-
-    amount = F.when(F.isnull("fields.amount"), 0.0).otherwise(to_amount(F.col("fields.amount")))
-    coerced = extracted.withColumns(
-        {"user_id": id_text("user"), "merchant_id": id_text("merchant"), "amount": amount}
-    )
     reason = (
-        F.when(F.col("json_kind") == "invalid", "invalid_json")
+        F.when(F.isnull("document"), "invalid_json")
         .when(F.isnull("shape"), "not_object")
         .when(F.col("fields.broken"), "bad_container")
         .when(F.isnull("amount"), "bad_amount")
     )
-    return compute_once(coerced, reject_reason=reason).drop("fields")
+    return compute_once(extracted.withColumns(_coerced()), reject_reason=reason).drop("fields")
+
+
+@cache
+def _coerced() -> dict[str, Column]:
+    amount = F.col("fields.amount")
+    return {
+        "user_id": display_text("fields.user", "raw_payload"),
+        "merchant_id": display_text("fields.merchant", "raw_payload"),
+        "amount": F.when(amount.isNull(), 0.0).otherwise(to_amount(amount)),
+    }
 
 
 def judge_payloads(landing: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def order_payment_match(
     so no pairs are formed.
     """
     keys, reach, moment = ["customer_id", "amount"], micros(tolerance), F.col("moment")
-    asked = materialize(orders.select("order_id", *keys, F.unix_micros("created_at").alias("moment")))
+    created = F.unix_micros("created_at").alias("moment")
+    asked = materialize(orders.select("order_id", *keys, created))
     paid = payments.where(is_finite("amount")).select(
         "raw_ref_id",
         F.col("user_id").alias("customer_id"),

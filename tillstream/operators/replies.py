@@ -4,13 +4,21 @@ Curation is lenient because a landed message cannot be asked for again. A reply
 is defaulted here.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import as_written, is_object, member, parse_document
-from tillstream.functions.values import display_text, to_amount, trim_white_space
+from tillstream.functions.evaluation import compute_once
+from tillstream.functions.json_text import is_object, member, with_document
+from tillstream.functions.values import (
+    display_text,
+    json_text,
+    located,
+    to_amount,
+    trim_white_space,
+)
 from tillstream.operators.encode import route_transactions
-from tillstream.primitives.keyed import compute_once
 from tillstream.shapes import DOCUMENT, GRAPH, KEYVALUE, Shape, has_shape, per_shape
 
 # The characters of an opening and of a closing code fence. Any run of them is dropped.
@@ -27,41 +35,42 @@ def clean_replies(replies: DataFrame) -> DataFrame:
     trimmed = trim_white_space(F.col("reply_text"))
     unfenced = F.rtrim(F.ltrim(trimmed, F.lit(_OPENING_FENCE)), F.lit(_CLOSING_FENCE))
     cleaned = replies.withColumn("clean_text", trim_white_space(unfenced))
-    return compute_once(cleaned, document=parse_document(F.col("clean_text")))
+    return with_document(cleaned, "clean_text")
 
 
+@cache
 def _requested_fields(shape: Shape) -> Column:
+    """The shape's raw fields, and the path of the first one that is ``missing``."""
     paths = {"user": shape.user_path, "merchant": shape.merchant_path, "amount": shape.amount_path}
+    required = [*paths.values(), "tx_id"] if shape is DOCUMENT else paths.values()
+    absences = [F.when(F.isnull(member(path)), path) for path in required]
     return F.struct(
-        *(
-            F.struct(member("document", path).alias("value"), F.lit(path).alias("path")).alias(name)
-            for name, path in paths.items()
-        )
+        *(located(path).alias(name) for name, path in paths.items()),
+        located("tx_id").alias("tx_id"),
+        F.coalesce(*absences).alias("missing"),
     )
 
 
 def _shown(field: str) -> Column:
-    value, path = F.col(f"fields.{field}.value"), F.col(f"fields.{field}.path")
-    return display_text(value, F.col("clean_text"), path)
+    return display_text(f"fields.{field}", "clean_text")
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Add the ``shape`` that the mode asks for, its ``fields``, ``amount`` and any error."""
     shape = per_shape(lambda shape: F.col("data_mode") == shape.mode, lambda shape: shape.name)
-    located = (
+    extracted = (
         clean_replies(replies)
         .withColumn("shape", shape)
         .withColumn("fields", per_shape(has_shape, _requested_fields))
         .withColumn("amount", to_amount(F.col("fields.amount.value")))
     )
-    error = F.when(F.isnull("document"), "not valid JSON")
-    error = error.when(~is_object("document"), "not a JSON object")
-    for field in ("user", "merchant", "amount"):
-        missing = F.concat(F.lit("missing "), f"fields.{field}.path")
-        error = error.when(F.isnull(f"fields.{field}.value"), missing)
-    error = error.when(has_shape(DOCUMENT) & F.isnull(member("document", "tx_id")), "missing tx_id")
-    error = error.when(F.isnull("amount"), "the amount is not a number")
-    return compute_once(located, error_message=error)
+    error = (
+        F.when(F.isnull("document"), "not valid JSON")
+        .when(~is_object(), "not a JSON object")
+        .when(F.isnotnull("fields.missing"), F.concat(F.lit("missing "), "fields.missing"))
+        .when(F.isnull("amount"), "the amount is not a number")
+    )
+    return compute_once(extracted, error_message=error)
 
 
 def validate_replies(replies: DataFrame) -> DataFrame:
@@ -92,20 +101,9 @@ def render_previews(replies: DataFrame) -> DataFrame:
 
 def reply_messages(judged: DataFrame) -> DataFrame:
     """Add the outgoing message of each judged reply: its payment rebuilt, other keys dropped."""
-
-    def same_json(value: Column, path: Column) -> Column:
-        plain = F.schema_of_variant(value).isin("STRING", "BOOLEAN", "VOID")
-        return F.when(plain, F.to_json(value)).when(~plain, as_written(F.col("clean_text"), path))
-
-    fields = judged.withColumns(
-        {
-            "tx_id_json": same_json(member("document", "tx_id"), F.lit("tx_id")),
-            "user_json": same_json(F.col("fields.user.value"), F.col("fields.user.path")),
-            "merchant_json": same_json(
-                F.col("fields.merchant.value"), F.col("fields.merchant.path")
-            ),
-            "origin_id": F.col("reply_id").cast("string"),
-            "msg_offset": F.col("reply_id"),
-        }
-    )
-    return route_transactions(fields)
+    ids = {
+        f"{field}_json": json_text(f"fields.{field}", "clean_text")
+        for field in ("tx_id", "user", "merchant")
+    }
+    origin = {"origin_id": F.col("reply_id").cast("string"), "msg_offset": F.col("reply_id")}
+    return route_transactions(judged.withColumns(ids | origin))

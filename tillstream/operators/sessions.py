@@ -5,16 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import (
-    is_object,
-    member,
-    parse_standard_document,
-    string_value,
-)
+from tillstream.functions.json_text import is_object, member, string_value, with_document
 from tillstream.functions.times import floor_to, micros
 from tillstream.functions.values import is_filled, is_finite
 from tillstream.operators.orders import order_lines
-from tillstream.primitives.keyed import compute_once, join_lookup, latest_per_key
+from tillstream.primitives.keyed import join_lookup, latest_per_key
 from tillstream.session import materialize
 
 KEY_PREFIX = "session:active:"
@@ -29,16 +24,16 @@ def decode_sessions(entries: DataFrame) -> DataFrame:
     strings of the inner array, or nothing if that is broken.
     """
     active = entries.where(F.col("session_key").startswith(KEY_PREFIX))
-    parsed = compute_once(active, document=parse_standard_document(F.col("session_value")))
-    fields = parsed.where(is_object("document")).select(
+    parsed = with_document(active, "session_value", standard=True)
+    fields = parsed.where(is_object()).select(
         *entries.columns,
         F.substr("session_key", F.lit(len(KEY_PREFIX) + 1)).alias("customer_id"),
-        *(string_value(member("document", name)).alias(name) for name in _TEXT_FIELDS),
-        string_value(member("document", "items_in_cart")).alias("cart"),
+        *(string_value(member(name)).alias(name) for name in _TEXT_FIELDS),
+        string_value(member("items_in_cart")).alias("cart"),
     )
-    items = F.try_variant_get(parse_standard_document(F.col("cart")), "$", "array<variant>")
-    skus = F.array_compact(F.transform(items, string_value))
-    return fields.withColumn("cart", F.coalesce(skus, F.array()))
+    skus = F.array_compact(F.transform(member(kind="array<variant>"), string_value))
+    carts = with_document(fields, "cart", standard=True)
+    return carts.withColumn("cart", F.coalesce(skus, F.array())).drop("document")
 
 
 def active_sessions(writes: DataFrame) -> DataFrame:

@@ -5,5 +5,5 @@ SELECT topic AS source_topic, msg_partition AS source_partition, msg_offset AS s
                         WHERE l.source_topic = topic AND l.source_partition = msg_partition),
           'gap', 'backlog') AS cause
 FROM feed
-ANTI JOIN landing_zone l
-    ON l.source_topic = topic AND l.source_partition = msg_partition AND l.source_offset = msg_offset
+ANTI JOIN landing_zone l ON l.source_topic = topic
+    AND l.source_partition = msg_partition AND l.source_offset = msg_offset

@@ -1,6 +1,7 @@
 WITH delays AS (
-    SELECT topic, epoch_us(max(msg_time) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset))
-                  - epoch_us(msg_time) AS lateness
+    SELECT topic,
+           epoch_us(max(msg_time) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset))
+               - epoch_us(msg_time) AS lateness
     FROM topic_messages
 )
 SELECT topic, wait_minutes, count(*) AS message_count,

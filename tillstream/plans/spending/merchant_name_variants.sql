@@ -17,5 +17,6 @@ WITH names AS (
           FOR i IN range(1, len(a.form) + 2)])
 )
 SELECT * FROM close
-QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY preferred_count DESC, preferred_name) = 1
-    AND preferred_name <> merchant_id
+QUALIFY preferred_name <> merchant_id AND row_number() OVER (
+    PARTITION BY merchant_id ORDER BY preferred_count DESC, preferred_name
+) = 1

@@ -44,7 +44,8 @@ def merchant_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split users and merchants into communities by payments and shared identifiers."""
     edges = materialize(transaction_graph_edges(spark, data_dir))
-    return communities.spending_communities(edges, rings.linked_account_rings(uses(spark, data_dir)))
+    linked = rings.linked_account_rings(uses(spark, data_dir))
+    return communities.spending_communities(edges, linked)
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH RECURSIVE texts AS (
     SELECT text, []::VARCHAR[] AS path, text::JSON AS value
     FROM texts
     WHERE json_valid(text)
-      AND NOT regexp_matches(regexp_replace(bare, 'NaN|Infinity', '0', 'g'), '(?i),\s*[}\]]|nan|inf')
+      AND NOT regexp_matches(regexp_replace(bare, 'NaN|Infinity', '0', 'g'),
+                             '(?i),\s*[}\]]|nan|inf')
     UNION ALL
     SELECT text, list_append(path, keys[i]), vals[i]
     FROM (
@@ -22,7 +23,7 @@ WITH RECURSIVE texts AS (
            CASE json_type(value)
                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type,
-           regexp_replace(value ->> '$', '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS trimmed
+           regexp_replace(content, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS trimmed
     FROM members
 )
 SELECT text, path, type,
@@ -32,6 +33,7 @@ SELECT text, path, type,
        CASE WHEN type = 'boolean' THEN if(content = 'true', 1, 0)
             WHEN type IN ('number', 'string') AND regexp_full_match(
                 trimmed,
-                '(?i)[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|inf|infinity|nan)')
+                '(?i)[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?'
+                || '|inf|infinity|nan)')
             THEN try_cast(replace(trimmed, '_', '') AS DOUBLE) END AS number
 FROM typed

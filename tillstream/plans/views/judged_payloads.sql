@@ -18,7 +18,8 @@ WITH shaped AS (
              coalesce(m['/merchant/name'], m['/merchant_id']), m['/amount']]
         ELSE [m['/user_id'], m['/merchant_id'], m['/amount']] END AS fields,
         CASE shape
-        WHEN 'graph' THEN [m[edge], m[edge || '/start'], m[edge || '/end'], m[edge || '/properties']]
+        WHEN 'graph' THEN
+            [m[edge], m[edge || '/start'], m[edge || '/end'], m[edge || '/properties']]
         WHEN 'document' THEN [m['/user'], m['/merchant']] END AS containers
     FROM shaped
 )

@@ -60,13 +60,3 @@ def join_lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters use as they are, instead of computing them again.
-
-    Spark pushes a filter below a projection by pasting in the projected expressions, which
-    would parse a payload once per mention. It cannot push a filter below a generator.
-    """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))

@@ -22,6 +22,9 @@ TASK_ROWS_SETTING = "spark.tillstream.comfortableTaskRows"
 DEFAULT_TASK_ROWS = 50_000
 OVERLOAD_FACTOR = 2
 
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 2**15
+_SAMPLES_PER_SLICE = 8
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -55,30 +58,24 @@ def comfortable_task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def is_balanced(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by these keys would overload no task. Runs one narrow aggregate."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count()
-    heaviest, total = loads.agg(F.max("count"), F.sum("count")).first()
-    if total is None:
-        return True
-    return heaviest <= max(comfortable_task_rows(rows), OVERLOAD_FACTOR * total / tasks)
-
-
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Running
 ) -> DataFrame:
     """Add running figures per key. The current row never counts; without rows a figure is NULL.
 
     ``order`` should tell a key's rows apart, since rows that tie are never cut into slices.
-    The rows are read twice, so materialize them first if they are costly to compute.
+    The rows are read more than once, so materialize them first if they are costly to compute.
     """
-    if not keys:
-        whole = rows.withColumn("_all", F.lit(0))
-        return _scan_in_slices(whole, ["_all"], order, figures).drop("_all")
-    if is_balanced(rows, keys):
-        return rows.withColumns(_windows(figures, keys, order))
-    return _scan_in_slices(rows, keys, order, figures)
+    # Rows sort much faster by a leading number than by text that mostly starts alike. Without
+    # keys the number is 0, but not as a literal: Spark would fold that out of the joins below.
+    grouped = rows.withColumn("_group", F.hash(*keys) if keys else F.hash(order[0]) % 1)
+    group, tasks = ["_group", *keys], shuffle_partitions(rows.sparkSession)
+    loads = grouped.groupBy(F.pmod(F.hash(*group), F.lit(tasks))).count()
+    heaviest, total = loads.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    if keys and heaviest <= max(comfortable_task_rows(rows), OVERLOAD_FACTOR * total / tasks):
+        return grouped.withColumns(_windows(figures, group, order)).drop("_group")
+    cuts = _cut_points(grouped, [*group, *order], total, min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
+    return _scan_in_slices(grouped, group, order, figures, cuts).drop("_group")
 
 
 def _windows(
@@ -87,18 +84,40 @@ def _windows(
     return {name: figure.over(keys, order) for name, figure in figures.items()}
 
 
+def _cut_points(rows: DataFrame, columns: Sequence[str], total: int, slices: int) -> DataFrame:
+    """One row whose sorted ``cuts`` divide the rows into about this many even slices.
+
+    They come from a sample whose size depends on the number of slices alone.
+    """
+    fraction = min(1.0, _SAMPLES_PER_SLICE * slices / max(total, 1))
+    sample = F.sort_array(F.collect_set(F.struct(*columns)))
+    cuts = F.filter(sample, lambda _, index: F.pmod(index + 1, _SAMPLES_PER_SLICE) == 0)
+    return materialize(rows.sample(fraction, seed=0).agg(cuts.alias("cuts")))
+
+
+def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row, by a binary search of one step per bit."""
+    points, found = cuts.scalar(), F.col("_slice")
+    rows = rows.withColumns({"_place": F.struct(*columns), "_slice": F.lit(0)})
+    for bit in reversed(range(cuts.select(F.size("cuts")).first()[0].bit_length())):
+        passed = F.get(points, found + (2**bit - 1)) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
+    return rows.drop("_place")
+
+
 def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], figures: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Mapping[str, Running],
+    cuts: DataFrame,
 ) -> DataFrame:
-    # The cuts come from a sample, so they are fixed on disk before anything depends on them.
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    piece = ["_slice", *keys]
+    sliced, piece = _with_slice(rows, [*keys, *order], cuts), [*keys, "_slice"]
 
-    # Only a key that opens a slice can span a cut: both broadcasts hold two rows a slice at most.
-    openers = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    # Only a key that holds a cut spans slices, so neither broadcast exceeds two rows per cut.
+    cut_keys = cuts.select(F.inline("cuts")).select(*keys)
     subtotals = (
-        join_lookup(sliced, F.broadcast(openers), keys, "left_semi")
+        join_lookup(sliced, F.broadcast(cut_keys), keys, "left_semi")
         .groupBy(*piece)
         .agg(*(figure.total().alias(name) for name, figure in figures.items()))
     )

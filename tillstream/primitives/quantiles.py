@@ -57,7 +57,8 @@ def flag_top_percent(
     """
     accuracy = 10_000
     safely_below = max(0.0, 1 - percent / 100 - 2 / accuracy)
-    size, cutoff = rows.agg(F.count("*"), F.percentile_approx(score, safely_below, accuracy)).first()
+    estimate = F.percentile_approx(score, safely_below, accuracy)
+    size, cutoff = rows.agg(F.count("*"), estimate).first()
     contending = F.col(score) >= F.lit(cutoff)
     contenders = rows.where(contending).withColumn("_descending", -F.col(score))
     ranked = number_rows(contenders, ["_descending", tie_break], name="_rank")

@@ -81,6 +81,8 @@ VERTICES = layout(
 EDGES = layout(edge_type=TEXT, src=TEXT, dst=TEXT, accessed_at=TIME)
 IDENTIFIER_USES = layout(kind=TEXT, identifier=TEXT, customer_id=TEXT)
 LINKS = layout(customer_a=TEXT, customer_b=TEXT, shared_ips=LONG, shared_devices=LONG)
+HUBS = layout(kind=TEXT, identifier=TEXT, customer_count=LONG)
+WATCHLIST = layout(customer_id=TEXT, reason=TEXT)
 RINGS = layout(customer_id=TEXT, ring_id=TEXT, ring_size=LONG)
 
 SESSION_STORE = layout(session_key=TEXT, session_value=TEXT, written_at=TIME)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Shape:
-    """A message layout: its topic, the mode that requests it, and where its fields lie."""
+    """A message layout: its topic, the mode that requests it, its fields' paths and its text."""
 
     name: str
     topic: str
@@ -17,9 +17,10 @@ class Shape:
     user_path: str
     merchant_path: str
     amount_path: str
+    template: str
 
 
-# Topic names, mode labels and JSON paths are the wire format that senders use.
+# Topic names, mode labels, JSON paths and templates are the wire format that senders use.
 GRAPH = Shape(
     name="graph",
     topic="neo4j-tx-topic",
@@ -27,6 +28,10 @@ GRAPH = Shape(
     user_path="payload.start.id",
     merchant_path="payload.end.id",
     amount_path="payload.properties.amount",
+    template=(
+        '{"payload": {"start": {"id": <user>}, "end": {"id": <merchant>}, '
+        '"properties": {"amount": <amount>}}}'
+    ),
 )
 DOCUMENT = Shape(
     name="document",
@@ -35,6 +40,10 @@ DOCUMENT = Shape(
     user_path="user.id",
     merchant_path="merchant.name",
     amount_path="amount",
+    template=(
+        '{"tx_id": <tx_id>, "user": {"id": <user>, "country": "US"}, '
+        '"merchant": {"name": <merchant>}, "amount": <amount>}'
+    ),
 )
 KEYVALUE = Shape(
     name="keyvalue",
@@ -43,6 +52,10 @@ KEYVALUE = Shape(
     user_path="user_id",
     merchant_path="merchant_id",
     amount_path="amount",
+    template=(
+        '{"user_id": <user>, "merchant_id": <merchant>, "amount": <amount>, '
+        '"velocity_flag": "false"}'
+    ),
 )
 
 PAYMENT_TOPICS = (GRAPH.topic, DOCUMENT.topic, KEYVALUE.topic)

@@ -69,10 +69,10 @@ def _runs_with_baselines(payments: DataFrame, baselines: DataFrame) -> DataFrame
     )
     firsts = payments.groupBy("user_id").agg(F.min("structured_at").alias("first_run"))
     complaint = F.concat(F.lit("Runs arrived out of order for user "), "user_id")
-    in_order = F.when(F.col("structured_at") <= F.col("first_run"), F.col("structured_at"))
+    latest = F.col("structured_at")
+    checked = F.when(latest <= F.col("first_run"), latest).otherwise(F.raise_error(complaint))
     stored = baselines.join(firsts, "user_id").select(
-        "user_id",
-        F.stack(F.lit(2), F.lit(None), "earlier", in_order.otherwise(F.raise_error(complaint)), "run"),
+        "user_id", F.stack(F.lit(2), F.lit(None), "earlier", checked, "run")
     )
 
     # The stored earlier runs have no time, and so come first.

@@ -45,9 +45,9 @@ def stream_order_payments(
         arrived = materialize(batch.distinct())
         low, high = arrived.agg(F.min("moment") - reach, F.max("moment") + reach).first()
         past = read_table(spark, past_events, _EVENTS).where(F.col("moment").between(low, high))
-        pairs = materialize(
-            _pairs(past, arrived, reach).union(_pairs(arrived, past.union(arrived), reach)).distinct()
-        )
+        of_old_orders = _pairs(past, arrived, reach)
+        of_new_orders = _pairs(arrived, past.union(arrived), reach)
+        pairs = materialize(of_old_orders.union(of_new_orders).distinct())
         placeholders = (
             pairs.union(arrived.where(F.isnotnull("insert_id")).select(*_PAIRS.names))
             .groupBy("insert_id", "order_id")

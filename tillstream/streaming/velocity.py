@@ -38,7 +38,7 @@ def stream_velocity_alerts(
     history: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str | None = "7 days",
+    lateness: str | None = None,
     span: str = "1 hour",
     slide: str = "15 minutes",
     min_count: int = VELOCITY_COUNT,
@@ -46,8 +46,9 @@ def stream_velocity_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each user and sliding window with at least ``min_count`` payments.
 
-    An alert appears as soon as it is due and is updated while its window fills. Windows more than
-    ``lateness`` behind the newest payment are forgotten, and rows for them are ignored.
+    An alert appears as soon as it is due and is updated while its window fills. With a ``lateness``
+    (such as "7 days"), windows that far behind the newest payment are forgotten and rows for them
+    are ignored; without one nothing is lost, and the state keeps growing.
     """
     alerts = (
         _distinct_payments(history, lateness)
