@@ -71,6 +71,13 @@ def test_each_run_reports_its_outcome_and_adds_a_message_once(lake):
     assert (lake.amounts(), lake.rejects()) == ([2, 3, 4], 1)
 
 
+def test_a_batch_too_large_to_broadcast_is_curated_the_same_way(lake, monkeypatch):
+    monkeypatch.setattr(curation, "_SMALL_BATCH_ROWS", 0)
+    lake.land(1)
+    lake.land(2, broken=True)
+    assert [lake.curate(), lake.curate()] == [RunReport(1, 1), RunReport()]
+
+
 def test_rejects_do_not_block_a_throttled_run(lake):
     lake.land(*range(10), broken=True)
     lake.land(10)
@@ -189,6 +196,13 @@ def test_csv_keeps_any_text_and_any_standard_reader_agrees(spark, tmp_path):
     assert sorted(written) == sorted([*[text] * 3, "1.0", "2025-03-01 00:00:00"] for text in TEXTS)
 
 
+def test_a_single_csv_file_with_windows_line_ends_can_be_read(spark, tmp_path):
+    lines = [",".join(schemas.CSV_HISTORY.names), "a,007,m,1.5,2025-03-01 00:00:00", ""]
+    (tmp_path / "history.csv").write_bytes("\r\n".join(lines).encode())
+    history = read_history(spark, str(tmp_path / "history.csv"), "csv")
+    assert tuples(latest_history(history)) == [(1, "a", "007", "m", 1.5, at())]
+
+
 def test_csv_spells_special_values(spark, tmp_path):
     rows = [("a", "", None, NAN, at(0.9)), ("b", "u", "m", INF, at()), ("c", "u", "m", -INF, at())]
     append_history(frame(spark, schemas.CSV_HISTORY, rows).coalesce(1), str(tmp_path), "csv")

@@ -63,6 +63,14 @@ def test_landing_resumes_and_carries_on_over_lost_offsets(broker):
     assert broker.land() == broker.land() == [1, 2, 9]
 
 
+def test_a_lost_checkpoint_is_refused_rather_than_losing_messages(broker):
+    broker.send(1)
+    broker.land()
+    broker.checkpoint += "-new"
+    with pytest.raises(ValueError, match="another checkpoint"):
+        broker.land()
+
+
 def test_readers_ignore_files_that_no_batch_committed(spark, broker):
     broker.send(1)
     broker.land()
@@ -100,6 +108,13 @@ def test_compaction_replaces_its_output_and_keeps_every_message(spark, awkward,
     assert [file.parent.name for file in files] == [f"landing_date=2025-03-0{day}" for day in "12"]
 
 
+def test_compaction_refuses_to_replace_a_streamed_folder(spark, broker):
+    broker.send(1)
+    broker.land()
+    with pytest.raises(ValueError, match="stream"):
+        compact_landing(spark, broker.landing, broker.landing)
+
+
 def test_missing_and_empty_folders_add_no_rows(spark, tmp_path):
     both = union_landings(
         read_legacy_landing(spark, str(tmp_path)), read_landing(spark, str(tmp_path / "absent"))

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward import write_dataset
-from tests.support import assert_same_rows, expected, records
+from tests.support import assert_same_rows, expected, records, tuples
 from tillstream.plans.catalog import all_queries
 from tillstream.plans.statements import has_statement
 
@@ -47,5 +47,6 @@ def test_method_for_hot_groups_gives_the_same_rows(spark, awkward, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert records(QUERIES[name](spark, str(write_dataset(tmp_path)))) == []
+def test_empty_tables_give_no_findings(spark, tmp_path, name):
+    wanted = [(0, 0, 0, "nothing_new")] if name == "run_report" else []
+    assert tuples(QUERIES[name](spark, str(write_dataset(tmp_path)))) == wanted

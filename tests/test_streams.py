@@ -126,6 +126,24 @@ def test_velocity_forgets_windows_beyond_the_allowed_lateness(rehearsal):
     assert kept[-1] == windows + recent_payments
 
 
+def test_a_lateness_does_not_drop_times_before_1970(rehearsal):
+    job, zero = velocity.stream_velocity_alerts, at(-at().timestamp())
+    rehearsal.deliver("tx_history", payments("u", zero, zero, zero))
+    rehearsal.run(job, ["tx_history"], lateness="1 day")
+    assert tuples(rehearsal.result(job), "window_start", "tx_count")[-1] == (zero, 3)
+
+
+def test_address_alerts_forget_windows_beyond_the_allowed_lateness(rehearsal):
+    job = accounts.stream_shared_ip_alerts
+    for day, customers in ((0, "abc"), (3, "a")):
+        rows = [(day * 9 + n, name, "ip", None, at(days=day)) for n, name in enumerate(customers)]
+        rehearsal.deliver("account_accesses", rows)
+        query = rehearsal.run(job, ["account_accesses"], lateness="1 day")
+    assert tuples(rehearsal.result(job)) == [("ip", at(), 3, 3)]
+    windows, marks = 1, 2
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == windows + marks
+
+
 def test_a_late_payment_unites_two_bursts(rehearsal):
     job = velocity.stream_spend_bursts
     rehearsal.deliver("tx_history", payments("u", *(at(minutes=m) for m in (0, 1, 2, 22, 23, 24))))

@@ -27,7 +27,10 @@ Reader = Callable[[SparkSession, str], DataFrame]
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query over a dataset folder."""
-    return all_queries()[name](spark, data_dir)
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"There is no query {name!r}; list-queries shows them all.")
+    return queries[name](spark, data_dir)
 
 
 def list_queries() -> str:

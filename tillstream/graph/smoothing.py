@@ -4,14 +4,16 @@ import math
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.graph.components import NotConverged, both_directions
+from tillstream.graph.components import NotConverged, both_directions, solve_by_component
 from tillstream.primitives.ordered import comfortable_task_rows
 from tillstream.session import materialize, shuffle_partitions
 
-_STEPS_PER_CHECKPOINT = 7
+_STEPS_PER_CHECKPOINT = 8
 
 
 def smooth(
@@ -60,6 +62,43 @@ def smooth(
     raise NotConverged(f"Values were still moving after {max_steps} steps.")
 
 
+def smooth_by_component(
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float,
+    relative_error: float,
+    absolute_error: float,
+) -> DataFrame:
+    """The result of :func:`smooth`, faster where the graph falls into many small components."""
+    # Seeds enter the graph as weightless loops, so a component carries its own along.
+    loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "seed")
+
+    def by_joins(graph: DataFrame) -> DataFrame:
+        own = graph.where(F.isnull("weight")).withColumnRenamed("src", "node")
+        links = graph.where(F.isnotnull("weight")).drop("seed")
+        return smooth(links, own, damping, relative_error, absolute_error)
+
+    return solve_by_component(
+        edges.unionByName(loops, allowMissingColumns=True),
+        lambda graph: _smooth_in_task(graph, damping, absolute_error),
+        by_joins,
+        "node string, seed double, degree long, value double",
+    )
+
+
+def _smooth_in_task(graph: pd.DataFrame, damping: float, error: float) -> pd.DataFrame:
+    nodes, ends = np.unique(graph[["src", "dst"]].to_numpy(), return_inverse=True)
+    node, other = ends.ravel(), ends[:, ::-1].ravel()
+    weight = graph["weight"].astype(float).fillna(0).to_numpy().repeat(2)
+    seed = np.bincount(ends[:, 0], graph["seed"].fillna(0), len(nodes))
+    total, value = np.bincount(node, weight), seed
+    for _ in range(math.ceil(math.log(error / 2, damping))):
+        heard = np.bincount(node, weight * value[other])
+        value = seed + damping * (np.divide(heard, total, out=seed.copy(), where=total > 0) - seed)
+    degree = np.bincount(node[weight > 0], minlength=len(nodes))
+    return pd.DataFrame({"node": nodes, "seed": seed, "degree": degree, "value": value})
+
+
 def _chebyshev_paces(damping: float) -> Iterator[float]:
     """Step lengths, cut to two decimals: steps that are alike share their compiled code."""
     yield 1.0
@@ -84,7 +123,7 @@ def _partitioned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         links = links.withColumn("shard", F.pmod(F.xxhash64("to"), F.col("last_shard") + 1))
         keys.append("shard")
     tasks = shuffle_partitions(links.sparkSession)
-    links = links.drop("last_shard").repartition(tasks, *keys).persist()
+    links = materialize(links.drop("last_shard")).repartition(tasks, *keys).persist()
     links.count()
     return links
 

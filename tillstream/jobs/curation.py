@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions.fingerprints import offset_fingerprint
 from tillstream.operators.audit import audit_summary
 from tillstream.operators.history import (
     merge_history,
@@ -36,6 +37,8 @@ from tillstream.sources.tables import append_new_rows, append_rows, read_table,
 
 log = logging.getLogger(__name__)
 
+_SMALL_BATCH_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -84,9 +87,13 @@ def curate_rows(
     between the two writes therefore does only the missing one.
     """
     spark = landed.sparkSession
-    rejected_before = read_table(spark, quarantine, schemas.QUARANTINE)
-    done = processed_ids(read_history(spark, history), rejected_before)
-    pending = unprocessed_rows(landed_messages(landed), done)
+    stores = [read_history(spark, history), read_table(spark, quarantine, schemas.QUARANTINE)]
+    if landed.count() <= _SMALL_BATCH_ROWS:
+        # The stores are then only scanned, and just the rows that may match are shuffled.
+        hashes = F.broadcast(landed.select(F.xxhash64(offset_fingerprint()).alias("hash")))
+        may_match = F.xxhash64("raw_ref_id") == F.col("hash")
+        stores = [store.join(hashes, may_match, "left_semi") for store in stores]
+    pending = unprocessed_rows(landed_messages(landed), processed_ids(*stores))
     if limit is not None:
         pending = next_batch(pending, limit)
 

@@ -10,8 +10,9 @@ from tillstream.functions.times import instant
 from tillstream.operators.history_lines import parse_history_lines
 from tillstream.operators.landing import drop_repeated_landings, missing_messages, to_landing
 from tillstream.session import materialize
+from tillstream.sources import storage
 from tillstream.sources.history import append_history, read_history
-from tillstream.sources.landing import append_landing, read_landing
+from tillstream.sources.landing import append_landing, is_streamed, read_landing
 from tillstream.sources.tables import append_new_rows, read_table, replace_snapshot
 from tillstream.sources.topics import read_retained
 
@@ -21,6 +22,10 @@ def compact_landing(spark: SparkSession, landing: str, output: str) -> None:
 
     A rebalance gives a quiet day one file and cuts a busy day into files of the advisory size.
     """
+    if not storage.exists(spark, landing):
+        raise FileNotFoundError(landing)
+    if is_streamed(spark, output):
+        raise ValueError(f"A stream writes to {output}; replacing it would hide what lands later.")
     messages = drop_repeated_landings(read_landing(spark, landing))
     replace_snapshot(messages.hint("rebalance", "landing_date"), output, ["landing_date"])
 

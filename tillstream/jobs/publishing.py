@@ -10,7 +10,7 @@ from tillstream.operators.history import transactions
 from tillstream.operators.replies import judge_replies, reply_messages
 from tillstream.session import materialize
 from tillstream.sources.history import read_history
-from tillstream.sources.tables import append_new_rows, read_table, replace_snapshot
+from tillstream.sources.tables import append_new_rows, read_required, read_table, replace_snapshot
 from tillstream.sources.topics import publish_messages
 
 
@@ -32,5 +32,5 @@ def replay_history_to_topics(spark: SparkSession, history: str, topics: str) ->
 
 def export_audit_batches(spark: SparkSession, history: str, output: str, size: int = 10) -> None:
     """Replace the auditor's folder with each user's payments in JSON batches of ``size``."""
-    payments = transactions(read_history(spark, history)).select(*schemas.CSV_HISTORY.names)
+    payments = transactions(read_required(spark, history, schemas.CSV_HISTORY))
     replace_snapshot(pack_audit_batches(materialize(payments), size), output)

@@ -1,7 +1,6 @@
 """Learning from an auditor's verdicts which payments look suspicious."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,8 @@ from tillstream.learning.habits import HabitModel, log_amount
 from tillstream.learning.holdout import data_split, in_split, report_quality
 from tillstream.session import materialize
 
+_SCORE_BINS = 10_000
+
 
 def _features() -> list[Column]:
     """Pace, and how far the amount is above or below the ordinary, for the user and for anyone."""
@@ -40,6 +41,19 @@ def _scored(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
     return model.transform(_vectors(featured)).withColumn("score", chance)
 
 
+def _ranking_quality(scored: DataFrame) -> dict[str, float | None]:
+    """The share of pairs in which the flagged row scores higher, from a histogram of scores."""
+    histogram = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS)).agg(
+        F.count_if("flagged"), F.count_if(~F.col("flagged"))
+    )
+    wins = flagged = clean = 0
+    for _, flagged_here, clean_here in sorted(histogram.collect()):
+        wins += flagged_here * (clean + clean_here / 2)
+        flagged, clean = flagged + flagged_here, clean + clean_here
+    area = wins / (flagged * clean) if flagged and clean else None
+    return {"test_rows": flagged + clean, "flagged_rows": flagged, "area_under_roc": area}
+
+
 def learn_audit_flags(payments: DataFrame, verdicts: DataFrame, model_dir: str) -> DataFrame:
     """Fit a logistic regression on the training verdicts and score every payment.
 
@@ -62,9 +76,7 @@ def learn_audit_flags(payments: DataFrame, verdicts: DataFrame, model_dir: str)
     model.save(f"{model_dir}/classifier")
 
     scored = _scored(model, rows)
-    test = scored.where(in_split("test"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(test)
-    report_quality(spark, model_dir, test_rows=test.count(), area_under_roc=area)
+    report_quality(spark, model_dir, **_ranking_quality(scored.where(in_split("test"))))
     return scored.select("raw_ref_id", "data_split", "flagged", "score")
 
 

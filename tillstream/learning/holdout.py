@@ -24,7 +24,7 @@ def in_split(name: str) -> Column:
     return F.col("data_split") == name
 
 
-def report_quality(spark: SparkSession, model_dir: str, **figures: float) -> None:
+def report_quality(spark: SparkSession, model_dir: str, **figures: float | None) -> None:
     """Log a model's held-out figures and keep them beside it, as JSON."""
     log.info("Quality of the model in %s: %s", model_dir, figures)
     columns = [F.lit(value).alias(name) for name, value in figures.items()]

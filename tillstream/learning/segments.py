@@ -34,7 +34,7 @@ def _scaled(means: list[float], factors: list[float]) -> list[Column]:
 
 
 def learn_spending_segments(
-    payments: DataFrame, model_dir: str, segments: int = 5, attempts: int = 4
+    payments: DataFrame, model_dir: str, segments: int = 5, attempts: int = 3
 ) -> DataFrame:
     """Cluster the standardised traits by k-means, keeping the best of several starts.
 

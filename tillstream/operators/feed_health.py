@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_text import json_type, member, string_value
 from tillstream.functions.times import floor_to, micros, micros_between, seconds_between
+from tillstream.functions.values import MISSING_ID
 from tillstream.operators.normalize import normalize_transactions, parse_payloads
 from tillstream.primitives.ordered import Running, scan, with_previous
 from tillstream.primitives.quantiles import percentile_position, value_at, value_ranks
 from tillstream.session import materialize
 from tillstream.shapes import DOCUMENT, has_shape
 
+_LEVELS_PER_CHECKPOINT = 4
+
 
 def offset_gaps(landing: DataFrame, retained: DataFrame) -> DataFrame:
     """Runs of offsets that never landed, and how many of them the broker has ``retained``.
@@ -125,24 +127,21 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
         F.max("landed_at").alias("last_seen"),
         F.first("value").alias("value"),
     )
-    context = [name for name in structures.columns if name != "value"]
-
-    levels = []
-    containers = structures.withColumn("json_path", F.lit(None).cast("string"))
-    while not levels or not containers.isEmpty():
-        entries = F.explode(F.try_variant_get("value", "$", "map<string,variant>"))
-        members = containers.select(*context, "json_path", entries).select(
-            *context, F.concat_ws(".", "json_path", "key").alias("json_path"), "value"
-        )
-        levels.append(materialize(members))
-        containers = levels[-1].where(json_type(F.col("value")) == "object")
+    paths = structures.withColumns(
+        {"json_path": F.lit(None).cast("string"), "json_type": F.lit("object")}
+    )
+    while True:
+        for _ in range(_LEVELS_PER_CHECKPOINT):
+            paths = _unfold_objects(paths)
+        paths = materialize(paths)
+        if paths.where(F.isnotnull("value")).isEmpty():
+            break
 
     # Keys with dots can spell one path twice in a message, which still counts once.
-    paths = reduce(DataFrame.union, levels).select(
-        *context, "json_path", json_type(F.col("value")).alias("json_type")
-    )
     return (
-        paths.distinct()
+        paths.where(F.isnotnull("json_path"))
+        .drop("value")
+        .distinct()
         .groupBy("source_topic", "json_path", "json_type")
         .agg(
             F.sum("message_count").alias("message_count"),
@@ -152,6 +151,44 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def _unfold_objects(paths: DataFrame) -> DataFrame:
+    """Add a row for each member of the objects in ``value``; only new objects keep a value."""
+
+    def row(path: Column, kind: Column, value: Column) -> Column:
+        return F.struct(path.alias("json_path"), kind.alias("json_type"), value.alias("value"))
+
+    def child(entry: Column) -> Column:
+        path, kind = F.concat_ws(".", "json_path", entry["key"]), json_type(entry["value"])
+        return row(path, kind, F.when(kind == "object", entry["value"]))
+
+    itself = row(F.col("json_path"), F.col("json_type"), F.lit(None).cast("variant"))
+    members = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+    family = F.coalesce(F.array_append(F.transform(members, child), itself), F.array(itself))
+    others = [name for name in paths.columns if name not in ("json_path", "json_type", "value")]
+    return paths.select(*others, F.inline(family))
+
+
+def misrouted_payments(messages: DataFrame) -> DataFrame:
+    """Payments whose user curation loses because their topic implies another shape.
+
+    Such a message is accepted with defaults, so no reject shows it. Read without regard to its
+    topic, it gives the values listed here.
+    """
+    nameless = normalize_transactions(messages).where(F.col("user_id") == MISSING_ID)
+    unrouted = nameless.select(
+        "raw_ref_id",
+        "raw_payload",
+        F.col("source_topic").alias("topic"),
+        F.col("shape").alias("curated_shape"),
+        F.lit("").alias("source_topic"),
+    )
+    return (
+        normalize_transactions(unrouted)
+        .where(F.col("user_id") != MISSING_ID)
+        .select("raw_ref_id", "topic", "curated_shape", "shape", "user_id", "merchant_id", "amount")
+    )
+
+
 def curation_latency(payments: DataFrame, schedule: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per day, exact percentiles of the time from a payment to its curation."""
     latency, copies = F.col("latency"), F.col("copies")

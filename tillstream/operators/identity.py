@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import seconds_between
 from tillstream.functions.values import is_filled
 from tillstream.operators.audit import is_timed_payment
-from tillstream.primitives.keyed import top_per_key
-from tillstream.primitives.ordered import Running, scan, with_previous
+from tillstream.primitives.keyed import join_lookup, top_per_key
+from tillstream.primitives.ordered import Running, look_back, scan, with_previous
 from tillstream.session import materialize
 
 # Vertex labels and edge types of the stored graph.
@@ -188,3 +188,27 @@ def transaction_last_access(payments: DataFrame, accesses: DataFrame) -> DataFra
         "last.hardware_id",
         seconds_between("last.accessed_at", "event_time").alias("age_seconds"),
     )
+
+
+def new_device_payments(
+    payments: DataFrame, accesses: DataFrame, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Payments soon after a further device first appears on the account, as in a takeover."""
+    debuts = (
+        accesses.where(is_filled("hardware_id") & F.isnotnull("accessed_at"))
+        .groupBy(F.col("customer_id").alias("user_id"), "hardware_id")
+        .agg(F.min("accessed_at").alias("event_time"))
+    )
+    first_debuts = debuts.groupBy("user_id").agg(F.min("event_time").alias("first_time"))
+    further = join_lookup(debuts, first_debuts, ["user_id"]).where("event_time > first_time")
+    paid = payments.select("raw_ref_id", "user_id", "amount", "event_time")
+    marked = look_back(
+        paid.where(is_timed_payment()),
+        materialize(further),
+        ["user_id"],
+        "event_time",
+        within,
+        debut=Running("max", F.struct("event_time", "hardware_id")),
+    )
+    age = seconds_between("debut.event_time", "event_time").alias("device_age_seconds")
+    return marked.where(F.isnotnull("debut")).select(*paid.columns, "debut.hardware_id", age)

@@ -6,7 +6,7 @@ is defaulted here.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import compute_once
@@ -107,3 +107,11 @@ def reply_messages(judged: DataFrame) -> DataFrame:
     }
     origin = {"origin_id": F.col("reply_id").cast("string"), "msg_offset": F.col("reply_id")}
     return route_transactions(judged.withColumns(ids | origin))
+
+
+def reply_outcomes(replies: DataFrame) -> DataFrame:
+    """Per requested shape, how many replies ended in each ``outcome``, and which share that is."""
+    outcome = F.coalesce("error_message", F.lit("success")).alias("outcome")
+    counts = judge_replies(replies).groupBy("shape", outcome).agg(F.count("*").alias("reply_count"))
+    asked = F.sum("reply_count").over(Window.partitionBy("shape"))
+    return counts.withColumn("share", F.col("reply_count") / asked)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.graph.components import both_directions, component_roots
 from tillstream.graph.cores import core_numbers
 from tillstream.graph.distances import nearest_sources
-from tillstream.graph.smoothing import smooth
+from tillstream.graph.smoothing import smooth, smooth_by_component
 from tillstream.operators.audit import amount_anomalies
 from tillstream.operators.identity import (
     HIGH_RISK,
@@ -128,9 +128,9 @@ def watchlist(links: DataFrame, holders: DataFrame) -> DataFrame:
 
 def propagate_risk(links: DataFrame, holders: DataFrame, influence: float = 0.5) -> DataFrame:
     """Blend each customer's own risk with the mean blended risk of those linked to them."""
-    edges = materialize(link_edges(links)).withColumn("weight", F.lit(1))
+    edges = link_edges(links).withColumn("weight", F.lit(1))
     seeds = customer_risks(holders).toDF("node", "seed")
-    blended = smooth(edges, seeds, influence, relative_error=1e-4, absolute_error=1e-9)
+    blended = smooth_by_component(edges, seeds, influence, relative_error=1e-4, absolute_error=1e-9)
     return blended.select("node", "seed", "value", "degree").toDF(
         "customer_id", "own_risk", "linked_risk", "link_count"
     )

@@ -36,10 +36,19 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, quarantine, schemas.QUARANTINE)
 
 
+def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    done = history.processed_ids(load(spark, data_dir, "tx_history"))
+    return history.unprocessed_rows(messages(spark, data_dir), done)
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what a curation run would append and reject, without writing anything."""
+    return history.run_report(normalize.judge_payloads(_pending(spark, data_dir)))
+
+
 def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten messages that a throttled curation run would take next."""
-    done = history.processed_ids(load(spark, data_dir, "tx_history"))
-    pending = history.unprocessed_rows(messages(spark, data_dir), done)
+    pending = _pending(spark, data_dir)
     return history.next_batch(pending.select("raw_ref_id", *schemas.LEGACY_LANDING.names))
 
 

@@ -71,6 +71,12 @@ def transaction_last_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.transaction_last_access(payments, _accesses(spark, data_dir))
 
 
+def new_device_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments made within an hour of a further device appearing on the account."""
+    payments = inputs.fixed_payments(spark, data_dir, "user_id", "amount", "event_time")
+    return identity.new_device_payments(payments, _accesses(spark, data_dir))
+
+
 def linked_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers who are linked, directly or through others, into rings."""
     return rings.linked_account_rings(inputs.uses(spark, data_dir))
@@ -93,6 +99,11 @@ def ring_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts whose payments raise a live alert: high-risk ones and their links."""
+    return rings.watchlist(inputs.links(spark, data_dir), _holders(spark, data_dir))
+
+
 def hops_to_risky_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links from each customer to the nearest high-risk account."""
     return rings.hops_to_risky_account(inputs.links(spark, data_dir), _holders(spark, data_dir))

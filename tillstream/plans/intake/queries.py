@@ -19,6 +19,11 @@ def validate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.validate_replies(load(spark, data_dir, "model_replies"))
 
 
+def reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per shape how the model's replies succeed or fail, to see which prompt needs work."""
+    return replies.reply_outcomes(load(spark, data_dir, "model_replies"))
+
+
 def render_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every valid reply as an edge, a document or a flat line."""
     return replies.render_previews(load(spark, data_dir, "model_replies"))

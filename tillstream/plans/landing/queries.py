@@ -74,3 +74,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_tx_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transaction ids that were sent more than once, and whether their payments differ."""
     return feed_health.repeated_tx_ids(messages(spark, data_dir))
+
+
+def misrouted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the payments that curation reads as nobody's because they took the wrong topic."""
+    return feed_health.misrouted_payments(messages(spark, data_dir))

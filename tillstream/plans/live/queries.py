@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream import schemas
 from tillstream.operators.rings import watchlist
-from tillstream.plans.inputs import halves, links, workspace
+from tillstream.plans.inputs import links, workspace
 from tillstream.sources.dataset import load, load_stream
-from tillstream.sources.files import stream_files
-from tillstream.sources.tables import append_rows, read_table
+from tillstream.sources.tables import read_table
 from tillstream.sources.topics import subscribe
 from tillstream.streaming import accounts, anomalies, feed, orders, velocity
 
@@ -43,14 +41,10 @@ def stream_spend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each payment against its user's earlier runs, replaying the history in two steps."""
-    work = workspace(spark)
-    arrivals, output = f"{work}/history", f"{work}/output"
-    for period in halves(load(spark, data_dir, "tx_history"), "structured_at"):
-        append_rows(period, arrivals)
-        # The files of one step are in no order, so they have to form a single batch.
-        history = stream_files(spark, arrivals, schemas.HISTORY, bounded=False)
-        anomalies.stream_amount_anomalies(history, output, f"{work}/checkpoint").awaitTermination()
+    """Judge each payment against its user's payments in earlier curation runs."""
+    # This job needs runs in order, which files in no order satisfy only within one batch.
+    history = load_stream(spark, data_dir, "tx_history", bounded=False)
+    output = _catch_up(anomalies.stream_amount_anomalies, history)
     return anomalies.anomaly_alerts_table(spark, output).read()
 
 

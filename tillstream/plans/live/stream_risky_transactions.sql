@@ -1,10 +1,4 @@
--- uses: judged_feed, risks, steps
-WITH risky AS (SELECT customer_id AS here FROM risks WHERE risk_score >= 0.8)
-SELECT * FROM (
-    SELECT topic, msg_partition, msg_offset, user_id, merchant_id, amount,
-           CASE WHEN user_id IN (FROM risky) THEN 'risky_account'
-                WHEN user_id IN (SELECT there FROM steps JOIN risky USING (here))
-                    THEN 'linked_account' END AS reason
-    FROM judged_feed WHERE reject_reason IS NULL
-)
-WHERE reason IS NOT NULL
+-- uses: judged_feed, risk_watchlist
+SELECT topic, msg_partition, msg_offset, user_id, merchant_id, amount, reason
+FROM judged_feed JOIN risk_watchlist ON user_id = customer_id
+WHERE reject_reason IS NULL

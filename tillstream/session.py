@@ -15,23 +15,28 @@ SETTINGS = {
     # Joins on a hot key are split at run time, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library. Call it once before using any operator or job."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    if _is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     # The few helpers that run inside tasks travel with the task, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillstream-"))
     return context.getCheckpointDir()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
 from tillstream.session import configure
+from tillstream.sources import storage
 from tillstream.sources.files import stream_files
 
 TABLES = {
@@ -34,6 +35,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_stream(
+    spark: SparkSession, data_dir: str, name: str, *, bounded: bool = True
+) -> DataFrame:
     """Read a table of the dataset as a stream of its files."""
-    return stream_files(configure(spark), table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    if not storage.exists(configure(spark), path):
+        raise FileNotFoundError(path)
+    return stream_files(spark, path, TABLES[name], bounded=bounded)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.sources import storage
+from tillstream.sources.tables import current_folder
 
 BATCH_BYTES_SETTING = "spark.tillstream.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -14,13 +15,14 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, *, bounded: bool = True
 ) -> DataFrame:
-    """Stream a file, or the files of a folder as they arrive. A missing folder is created."""
+    """Stream a file, or the files of a table as they arrive. A missing folder is created."""
     if storage.is_file(spark, path):
         # Spark refuses the path of a single file, but takes a pattern that matches it.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, f"{{{name}}}")
     else:
         storage.make_folder(spark, path)
+        path = current_folder(spark, path)
     return stream_matching_files(spark, path, schema, bounded=bounded)
 
 

@@ -32,7 +32,15 @@ def read_history(spark: SparkSession, path: str, fmt: HistoryFormat = "parquet")
     if not storage.exists(spark, path):
         return empty_table(spark, schemas.CSV_HISTORY)
     reader = spark.read.schema(schemas.CSV_HISTORY).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", positiveInf="inf", negativeInf="-inf")
+    return reader.csv(
+        path,
+        multiLine=True,
+        mode="FAILFAST",
+        positiveInf="inf",
+        negativeInf="-inf",
+        # In a file from Windows, the last field ends with a carriage return.
+        timestampFormat=f"{HISTORY_TIME_FORMAT}['\r']",
+    )
 
 
 def append_history(rows: DataFrame, path: str, fmt: HistoryFormat = "parquet") -> None:

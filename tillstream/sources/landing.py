@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.sources import storage
 from tillstream.sources.files import stream_files, stream_matching_files
-from tillstream.sources.sinks import append_stream
-from tillstream.sources.tables import append_rows, current_folder, read_table
+from tillstream.sources.sinks import MANIFEST, append_stream
+from tillstream.sources.tables import append_rows, read_table
 
-_MANIFEST = "_spark_metadata"
 _ANNEX = "_annex/rows"
 
 
@@ -25,16 +24,21 @@ def write_landing(
     return append_stream(rows.select(*schemas.LANDING.names), path, checkpoint, every)
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has written to this landing folder."""
+    return storage.exists(spark, f"{path}/{MANIFEST}")
+
+
 def append_landing(rows: DataFrame, path: str) -> None:
     """Append a batch of landing rows."""
-    has_manifest = storage.exists(rows.sparkSession, f"{path}/{_MANIFEST}")
-    append_rows(rows.select(*schemas.LANDING.names), f"{path}/{_ANNEX}" if has_manifest else path)
+    folder = f"{path}/{_ANNEX}" if is_streamed(rows.sparkSession, path) else path
+    append_rows(rows.select(*schemas.LANDING.names), folder)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Every landed row; a missing folder has none."""
     landed = read_table(spark, path, schemas.LANDING)
-    if storage.exists(spark, f"{path}/{_MANIFEST}"):
+    if is_streamed(spark, path):
         return landed.union(read_table(spark, f"{path}/{_ANNEX}", schemas.LANDING))
     return landed
 
@@ -46,6 +50,6 @@ def read_legacy_landing(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landed rows as a stream that delivers each file once."""
-    landed = stream_files(spark, current_folder(spark, path), schemas.LANDING)
+    landed = stream_files(spark, path, schemas.LANDING)
     annexed = stream_matching_files(spark, f"{path}/{_ANNEX}/*.parquet", schemas.LANDING)
     return landed.select(*schemas.LANDING.names).union(annexed)

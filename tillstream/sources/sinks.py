@@ -6,17 +6,45 @@ By default a query works off what has arrived and stops, as a scheduler wants it
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.sources import storage
+from tillstream.sources.tables import KeyedTable
+
+# Where Spark lists the completed files of a folder that a stream appends to.
+MANIFEST = "_spark_metadata"
+
 
 def append_stream(
     rows: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once."""
+    spark = rows.sparkSession
+    if storage.exists(spark, f"{path}/{MANIFEST}"):
+        _require_checkpoint(spark, checkpoint, path)
     return _start(rows.writeStream.format("parquet").option("path", path), checkpoint, every)
 
 
+def keep_table(
+    rows: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    every: str | None = None,
+    absorb: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Upsert each batch's new or changed rows into a table, or let ``absorb`` do that."""
+    if storage.versions(table.spark, table.path):
+        _require_checkpoint(table.spark, checkpoint, table.path)
+    return for_each_batch(rows, absorb or table.upsert, checkpoint, every)
+
+
+def _require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """A new checkpoint counts batches from 0 again, and the output would skip them as replays."""
+    if not storage.exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{output} was written under another checkpoint; use a new output folder.")
+
+
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -107,14 +107,15 @@ class KeyedTable:
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        full = len(self._chain()) % self.fold_every == 0
-        if full:
-            rows = self._apply(self.read(), changes)
+        chain = self._chain()
+        if 0 < len(chain) < self.fold_every:
+            version = F.lit(step).cast("long").alias(_VERSION)
+            rows = changes.select(*self.schema.names, REMOVED, version)
+            storage.write_version(rows, self.path, step, full=False)
         else:
-            rows = changes.select(
-                *self.schema.names, REMOVED, F.lit(step).cast("long").alias(_VERSION)
-            )
-        storage.write_version(rows, self.path, step, full=full)
+            # Folding into stored rows reads the changes twice.
+            rows = self._apply(self.read(), materialize(changes) if chain else changes)
+            storage.write_version(rows, self.path, step, full=True)
 
     def _chain(self, before: int | None = None) -> list[storage.Version]:
         """The last full version and the changes since."""

@@ -8,8 +8,9 @@ from tillstream.operators.identity import is_located_access
 from tillstream.operators.sessions import WRITE_ORDER
 from tillstream.primitives.keyed import latest_per_key
 from tillstream.schemas import LONG, SESSION_WRITES, TEXT, TIME, layout
-from tillstream.sources.sinks import for_each_batch
+from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable
+from tillstream.streaming.windows import CLOCK, with_clock, with_window_bounds
 
 
 def session_store_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -27,7 +28,7 @@ def stream_session_store(
     winners = latest_per_key(writes, ["session_key"], WRITE_ORDER)
     changes = winners.withColumn(REMOVED, F.isnull("session_value"))
     table = session_store_table(writes.sparkSession, output)
-    return for_each_batch(changes, table.upsert, checkpoint, every)
+    return keep_table(changes, table, checkpoint, every)
 
 
 def shared_ip_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -51,15 +52,13 @@ def stream_shared_ip_alerts(
     proxy. So each access yields a mark for itself and one for its customer; marks seen before
     are dropped, and the rest are counted. With a ``lateness``, older windows are forgotten.
     """
-    located = accesses.where(is_located_access())
-    if lateness:
-        located = located.withWatermark("accessed_at", lateness)
+    located = with_clock(accesses.where(is_located_access()), "accessed_at", lateness)
     marks = F.create_map(
         F.lit("access"), F.col("access_id").cast("string"), F.lit("customer"), "customer_id"
     )
     alerts = (
         located.select("*", F.explode(marks).alias("kind", "mark"))
-        .select("ip_address", F.window("accessed_at", span), "kind", "mark")
+        .select("ip_address", F.window(CLOCK, span), "kind", "mark")
         .dropDuplicates()
         .groupBy("ip_address", "window")
         .agg(
@@ -67,7 +66,6 @@ def stream_shared_ip_alerts(
             F.count_if(F.col("kind") == "access").alias("access_count"),
         )
         .where(F.col("customer_count") >= min_customers)
-        .withColumn("window_start", F.col("window.start"))
     )
     table = shared_ip_alerts_table(accesses.sparkSession, output)
-    return for_each_batch(alerts, table.upsert, checkpoint, every)
+    return keep_table(with_window_bounds(alerts), table, checkpoint, every)

@@ -10,7 +10,7 @@ from tillstream.operators.history import transactions, unprocessed_rows
 from tillstream.primitives.keyed import join_lookup, latest_per_key
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
-from tillstream.sources.sinks import for_each_batch
+from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import KeyedTable
 
 # A set of amounts: their number, mean, sum of squared deviations, least and greatest.
@@ -56,7 +56,7 @@ def stream_amount_anomalies(
         seen.upsert(fresh, batch_id)
 
     amounts = history.select("raw_ref_id", *_RUN, "amount")
-    return for_each_batch(amounts, absorb, f"{checkpoint}/progress", every)
+    return keep_table(amounts, alerts, f"{checkpoint}/progress", every, absorb)
 
 
 def _runs_with_baselines(payments: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillstream.primitives.keyed import earliest_per_key, join_lookup
 from tillstream.schemas import BYTES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
 from tillstream.shapes import has_shape, per_shape
-from tillstream.sources.sinks import append_stream, for_each_batch
+from tillstream.sources.sinks import append_stream, keep_table
 from tillstream.sources.tables import KeyedTable
 
 _MESSAGE_PLACE = layout(topic=TEXT, msg_partition=INT, msg_offset=LONG)
@@ -56,7 +56,7 @@ def stream_feed_quality(
         F.count_if(is_accepted() & defaulted).alias("unknown_id_count"),
     )
     table = feed_quality_table(messages.sparkSession, output)
-    return for_each_batch(figures, table.upsert, checkpoint, every)
+    return keep_table(figures, table, checkpoint, every)
 
 
 def user_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -89,7 +89,7 @@ def stream_user_totals(
         )
     )
     table = user_totals_table(messages.sparkSession, output)
-    return for_each_batch(totals, table.upsert, checkpoint, every)
+    return keep_table(totals, table, checkpoint, every)
 
 
 def stream_risky_transactions(
@@ -161,4 +161,4 @@ def stream_drop_retries(
         time_slot("msg_time", pause).alias("slot"),
         F.col("msg_time").alias("last_time"),
     )
-    return for_each_batch(sendings, absorb, checkpoint, every)
+    return keep_table(sendings, table, checkpoint, every, absorb)

@@ -11,7 +11,7 @@ from tillstream.functions.values import is_finite
 from tillstream.operators.orders import PAYMENT_TOLERANCE, flatten_orders
 from tillstream.schemas import DOUBLE, LONG, TEXT, layout
 from tillstream.session import materialize
-from tillstream.sources.sinks import for_each_batch
+from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable, append_rows, read_table
 
 _PAIRS = layout(insert_id=LONG, raw_ref_id=TEXT, order_id=TEXT)
@@ -63,7 +63,7 @@ def stream_order_payments(
         {"customer_id": F.col("user_id"), "moment": F.unix_micros("event_time")}
     )
     events = orders.unionByName(payments, allowMissingColumns=True).select(*_EVENTS.names)
-    return for_each_batch(events, absorb, f"{checkpoint}/progress", every)
+    return keep_table(events, table, f"{checkpoint}/progress", every, absorb)
 
 
 def _pairs(with_orders: DataFrame, with_payments: DataFrame, reach: int) -> DataFrame:

@@ -12,18 +12,17 @@ from tillstream.operators.audit import VELOCITY_COUNT, is_timed_payment
 from tillstream.primitives.keyed import earliest_per_key
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
-from tillstream.sources.sinks import for_each_batch
+from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable
+from tillstream.streaming.windows import CLOCK, with_clock, with_window_bounds
 
 
 def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
-    """Timed payments without repeated appends. With a ``lateness``, older state is forgotten."""
+    """Timed payments without repeated appends."""
     # State keys are compared as bytes, so every NaN and both zeros get one bit pattern.
     amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan"))).alias("amount")
     timed = history.where(is_timed_payment()).select("raw_ref_id", "user_id", amount, "event_time")
-    if lateness:
-        timed = timed.withWatermark("event_time", lateness)
-    return timed.dropDuplicates()
+    return with_clock(timed, "event_time", lateness).dropDuplicates()
 
 
 def velocity_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,13 +51,12 @@ def stream_velocity_alerts(
     """
     alerts = (
         _distinct_payments(history, lateness)
-        .groupBy("user_id", F.window("event_time", span, slide))
+        .groupBy("user_id", F.window(CLOCK, span, slide))
         .agg(F.count("*").alias("tx_count"), finite_sum("amount").alias("total_amount"))
         .where(F.col("tx_count") >= min_count)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
     table = velocity_alerts_table(history.sparkSession, output)
-    return for_each_batch(alerts, table.upsert, checkpoint, every)
+    return keep_table(with_window_bounds(alerts), table, checkpoint, every)
 
 
 def _bursts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -112,7 +110,7 @@ def stream_spend_bursts(
         changes = merged.union(reopened.withColumn(REMOVED, F.lit(True)))
         table.upsert(earliest_per_key(changes, table.keys, [REMOVED]), batch_id)
 
-    return for_each_batch(_distinct_payments(history, lateness), absorb, checkpoint, every)
+    return keep_table(_distinct_payments(history, lateness), table, checkpoint, every, absorb)
 
 
 def _unite(pieces: DataFrame, gap: timedelta) -> DataFrame:
