@@ -10,6 +10,8 @@ from tests.awkward import Awkward, write_dataset
 from tillstream.primitives.ordered import TASK_ROWS_SETTING
 from tillstream.session import configure
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +19,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # On tiny tables, the JVM's optimising compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -1,12 +1,15 @@
 """The command line."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import at, expected, tuples
 from tillstream import cli
+from tillstream.plans.catalog import all_queries
 from tillstream.sources.history import read_history
 from tillstream.streaming.feed import user_totals_table
 
@@ -43,6 +46,11 @@ def test_queries_can_be_listed_and_saved(spark, awkward, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "view")).count() == 15
 
 
+def test_the_documentation_lists_every_query():
+    page = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert re.findall(r"^\| `(\w+)`", page.read_text(), re.MULTILINE) == list(all_queries())
+
+
 @pytest.mark.parametrize(
     ("jobs", "readers"),
     [(cli.BATCH_JOBS, cli.BATCH_READERS), (cli.STREAM_JOBS, cli.STREAM_READERS)],

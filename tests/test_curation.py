@@ -78,6 +78,13 @@ def test_a_batch_too_large_to_broadcast_is_curated_the_same_way(lake, monkeypatc
     assert [lake.curate(), lake.curate()] == [RunReport(1, 1), RunReport()]
 
 
+def test_the_history_may_be_kept_as_csv(spark, lake):
+    for offset in (1, 2):
+        lake.land(offset)
+        assert lake.curate(history_format="csv") == RunReport(1, 0)
+    assert tuples(read_history(spark, lake.history, "csv"), "amount") == [(1,), (2,)]
+
+
 def test_rejects_do_not_block_a_throttled_run(lake):
     lake.land(*range(10), broken=True)
     lake.land(10)

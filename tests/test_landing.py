@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tillstream.jobs.maintenance import backfill_landing, compact_landing
 from tillstream.operators.feed_health import payload_schema_drift
 from tillstream.operators.landing import PLACE, fingerprint_rows, landed_messages, union_landings
 from tillstream.plans.landing import queries
-from tillstream.shapes import KEYVALUE
+from tillstream.shapes import GRAPH, KEYVALUE
 from tillstream.sources.history import read_history
 from tillstream.sources.landing import read_landing, read_legacy_landing
 from tillstream.sources.tables import current_folder
@@ -132,6 +133,21 @@ def test_numbered_fingerprints_spell_nulls_and_fractions(spark, scheme, numbers)
     assert tuples(found, scheme, "raw_ref_id") == sorted(zip(numbers, digests))
 
 
+def test_ordinal_fingerprints_equal_ids_that_an_older_history_holds(spark):
+    payload = (
+        '{"payload": {"start": {"id": "ABC123"}, "end": {"id": "RetailerXYZ"}, '
+        '"properties": {"amount": 1000.99}}}'
+    )
+    row = (GRAPH.topic, payload, datetime.fromisoformat("2026-08-02 18:31:15.240Z"))
+    found = fingerprint_rows(frame(spark, schemas.LEGACY_LANDING, [row] * 3), "ordinal")
+    # The known digests of this message in first, second and third place.
+    assert tuples(found, "ordinal", "raw_ref_id") == [
+        (0, "08ca9272fd00ab500ff6f44826f6129a"),
+        (1, "e96dc0f89c6c18cdee8c65cd9aa96671"),
+        (2, "7c74dc7712b57f8471632d0f7819c9f1"),
+    ]
+
+
 def test_drift_follows_objects_to_any_depth(spark):
     depth = 12
     text = '{"a": ' * depth + "[{}]" + "}" * depth

@@ -84,6 +84,12 @@ def test_expand_copies(spark):
     assert tuples(found) == [(count, copy) for (count,) in counts for copy in range(count)]
 
 
+def test_numbering_with_as_many_slices_as_a_large_cluster_has(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.primitives.ordered._SLICES_PER_TASK", 2**15)
+    numbered = number_rows(spark.range(300_000), ["id"])
+    assert numbered.where("ordinal = id").count() == 300_000
+
+
 def test_top_percent_is_exact_among_ties(spark):
     rows = spark.range(1001).withColumn("score", (F.col("id") % 3).cast("double"))
     flagged = flag_top_percent(rows, "score", "id", 2, "picked")

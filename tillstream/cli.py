@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
-from typing import get_args
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -130,13 +130,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (*get_args(parameter.annotation), parameter.annotation)[0]
+    annotation, required = parameter.annotation, parameter.default is parameter.empty
+    choices = get_args(annotation) if get_origin(annotation) is Literal else None
+    # Of ``X | None`` and ``Sequence[X]``, the option's values are X.
+    kind = str if choices else next(iter(get_args(annotation)), annotation)
     if isinstance(kind, type) and kind in _OPTION_TYPES:
-        required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_OPTION_TYPES[kind],
-            nargs="+" if isinstance(parameter.default, tuple) else None,
+            choices=choices,
+            nargs="+" if get_origin(annotation) is Sequence else None,
             required=required,
             default=argparse.SUPPRESS,
             help=None if required else f"default: {parameter.default}",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.primitives.keyed import join_lookup
 from tillstream.primitives.ordered import comfortable_task_rows
-from tillstream.session import materialize
+from tillstream.session import materialize, materialize_as_table
 
 _EDGES_IN_MEMORY = 1_000_000
 
@@ -33,17 +33,18 @@ def component_roots(edges: DataFrame, max_passes: int = 100) -> DataFrame:
     In a pass, every task joins up the nodes that its own edges connect, and each such group is
     contracted into its node of least random priority. The graph never grows and loses a steady
     share of its nodes, so the passes are logarithmic even for a long chain (Lacki, Mirrokni and
-    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). The edges are read
+    twice, so materialize them first if they are costly to compute.
     """
     contractions = []
-    edges = materialize(edges.select("src", "dst"))
+    edges = edges.select("src", "dst")
     for number in range(max_passes):
         contractions.append(materialize(_contract(edges, seed=number)))
         for end in ("src", "dst"):
             renamed = edges.join(contractions[-1].withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("root")).drop("root")
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-        edges = materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+        edges = materialize_as_table(edges.where("src != dst").select(*ends).distinct())
         if edges.isEmpty():
             break
     else:

@@ -31,7 +31,7 @@ from tillstream.operators.normalize import (
     stamp_batch,
 )
 from tillstream.session import materialize
-from tillstream.sources.history import append_history, read_history
+from tillstream.sources.history import HistoryFormat, append_history, read_history
 from tillstream.sources.landing import read_landing, read_legacy_landing
 from tillstream.sources.tables import append_new_rows, append_rows, read_table, replace_snapshot
 
@@ -80,6 +80,7 @@ def curate_rows(
     quarantine: str,
     run_time: datetime | None = None,
     limit: int | None = None,
+    history_format: HistoryFormat = "parquet",
 ) -> tuple[RunReport, DataFrame]:
     """Curate those landed rows that neither store holds; return the report and the new rows.
 
@@ -87,7 +88,10 @@ def curate_rows(
     between the two writes therefore does only the missing one.
     """
     spark = landed.sparkSession
-    stores = [read_history(spark, history), read_table(spark, quarantine, schemas.QUARANTINE)]
+    stores = [
+        read_history(spark, history, history_format),
+        read_table(spark, quarantine, schemas.QUARANTINE),
+    ]
     if landed.count() <= _SMALL_BATCH_ROWS:
         # The stores are then only scanned, and just the rows that may match are shuffled.
         hashes = F.broadcast(landed.select(F.xxhash64(offset_fingerprint()).alias("hash")))
@@ -106,8 +110,7 @@ def curate_rows(
     report = RunReport(counts.accepted_count, counts.rejected_count)
     accepted, rejected = split_rejects(judged)
     batch = stamp_batch(accepted, run_time).select(*schemas.HISTORY.names)
-    if report.appended:
-        append_rows(batch, history)
+    append_history(batch, history, history_format)
     if report.rejected:
         append_rows(rejected.select(*schemas.QUARANTINE.names), quarantine)
     log.info("Curation into %s ended with %s", history, report)
@@ -121,9 +124,11 @@ def curate_increment(
     quarantine: str,
     run_time: datetime | None = None,
     limit: int | None = None,
+    history_format: HistoryFormat = "parquet",
 ) -> RunReport:
     """Append all landed messages that are not curated yet, or only the ``limit`` oldest."""
-    report, _ = curate_rows(read_landing(spark, landing), history, quarantine, run_time, limit)
+    landed = read_landing(spark, landing)
+    report, _ = curate_rows(landed, history, quarantine, run_time, limit, history_format)
     return report
 
 

@@ -17,6 +17,7 @@ from tillstream.operators.identity import (
     identifier_uses,
     shared_identifier_links,
 )
+from tillstream.primitives.keyed import join_lookup
 from tillstream.session import materialize
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,9 @@ def customer_features(
         F.log1p(F.count_if(kind == DEVICE)).alias("devices"),
     )
     links = shared_identifier_links(uses).toDF("src", "dst", "shared_ips", "shared_devices")
+    visible = scored.select(F.col("customer_id").alias("dst"), "known_risk")
     neighbours = (
-        both_directions(links)
-        .join(scored.select(F.col("customer_id").alias("dst"), "known_risk"), "dst", "left")
+        join_lookup(both_directions(links), visible, ["dst"], "left")
         .groupBy(F.col("src").alias("customer_id"))
         .agg(
             F.log1p(F.count("*")).alias("links"),

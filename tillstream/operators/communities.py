@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.graph.components import both_directions
 from tillstream.primitives.keyed import join_lookup
-from tillstream.session import materialize
+from tillstream.session import materialize, materialize_as_table
 
 
 def spending_communities(
@@ -16,8 +16,8 @@ def spending_communities(
     A ring acts as a single payer, unless it is too sprawling to be one party. Starting from one
     community per merchant, payers and merchants take turns at moving to the community that
     raises bipartite modularity most, and communities that gain by it merge in pairs (Barber,
-    "Modularity and community detection in bipartite networks", 2007). No step lowers it, so more
-    ``sweeps`` only refine the result. A community is named after its least member.
+    "Modularity and community detection in bipartite networks", 2007). More ``sweeps`` refine the
+    result. A community is named after its least member.
     """
     # Nodes go by a hash of their id; a collision would merely put two of them together.
     parties = materialize(
@@ -27,16 +27,11 @@ def spending_communities(
         .withColumn("ring_id", F.when(F.col("ring_size") <= max_ring_size, F.col("ring_id")))
         .select("user_id", F.xxhash64(F.coalesce("ring_id", "user_id")).alias("payer"))
     )
-    ties = materialize(
-        edges.join(parties, "user_id")
-        .groupBy("payer", F.xxhash64("merchant_id").alias("merchant"))
-        .agg(F.sum("tx_count").cast("double").alias("weight"))
-    )
+    ties = _ties(edges.join(parties, "user_id"))
     total = ties.agg(F.sum("weight")).first()[0] or 1.0
 
-    merchants = ties.groupBy("merchant").agg(
-        F.col("merchant").alias("community"), F.sum("weight").alias("strength")
-    )
+    alone = ties.selectExpr("merchant", "merchant_strength AS strength", "merchant AS community")
+    merchants = materialize_as_table(alone.distinct())
     payers = _move(ties, "payer", merchants, "merchant", total)
     for sweep in range(sweeps):
         if sweep:
@@ -55,19 +50,30 @@ def spending_communities(
     return _describe(materialize(users.union(shops)))
 
 
+def _ties(edges: DataFrame) -> DataFrame:
+    """The ``weight`` between each payer and merchant, and the total weight of either end."""
+    weights = edges.groupBy("payer", F.xxhash64("merchant_id").alias("merchant")).agg(
+        F.sum("tx_count").cast("double").alias("weight")
+    )
+    ties = weights = materialize(weights)
+    for side in ("payer", "merchant"):
+        strengths = weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_strength"))
+        ties = join_lookup(ties, strengths, [side])
+    return materialize_as_table(ties)
+
+
 def _move(ties: DataFrame, side: str, placed: DataFrame, other: str, total: float) -> DataFrame:
     """Put each node of one side where its ties to the ``placed`` other side most exceed chance."""
-    pull = ties.join(placed, other).groupBy(side, "community").agg(F.sum("weight").alias("pull"))
+    pull = (
+        ties.join(placed.drop("strength"), other)
+        .groupBy(side, F.col(f"{side}_strength").alias("strength"), "community")
+        .agg(F.sum("weight").alias("pull"))
+    )
     volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    strengths = ties.groupBy(side).agg(F.sum("weight").alias("strength"))
-    options = join_lookup(join_lookup(pull, volumes, ["community"]), strengths, [side])
     gain = F.col("pull") - F.col("strength") * F.col("volume") / total
-    return materialize(
-        options.groupBy(side).agg(
-            F.max(F.struct(gain, "community"))["community"].alias("community"),
-            F.max("strength").alias("strength"),
-        )
-    )
+    best = F.max(F.struct(gain, "community"))["community"].alias("community")
+    options = join_lookup(pull, volumes, ["community"])
+    return materialize_as_table(options.groupBy(side, "strength").agg(best))
 
 
 def _merge(ties: DataFrame, payers: DataFrame, merchants: DataFrame, total: float) -> DataFrame:
@@ -100,7 +106,7 @@ def _merge(ties: DataFrame, payers: DataFrame, merchants: DataFrame, total: floa
         .count()
         .where(F.col("count") == 2)
     )
-    return materialize(
+    return materialize_as_table(
         join_lookup(payers, mutual, ["community"], "left").select(
             "payer", F.coalesce("merged", "community").alias("community"), "strength"
         )

@@ -10,7 +10,7 @@ from tillstream.functions.json_text import json_type, member, string_value
 from tillstream.functions.times import floor_to, micros, micros_between, seconds_between
 from tillstream.functions.values import MISSING_ID
 from tillstream.operators.normalize import normalize_transactions, parse_payloads
-from tillstream.primitives.ordered import Running, scan, with_previous
+from tillstream.primitives.ordered import Running, scan
 from tillstream.primitives.quantiles import percentile_position, value_at, value_ranks
 from tillstream.session import materialize
 from tillstream.shapes import DOCUMENT, has_shape
@@ -21,37 +21,38 @@ _LEVELS_PER_CHECKPOINT = 4
 def offset_gaps(landing: DataFrame, retained: DataFrame) -> DataFrame:
     """Runs of offsets that never landed, and how many of them the broker has ``retained``.
 
-    Each landed offset opens a stretch at itself and closes one at the next offset. Between
-    neighbours the two cancel, which leaves just the ends of the gaps to be put in order.
+    Each landed offset also marks its two neighbours. That shows which offsets border on a gap,
+    and only those, and the retained ones in between, need to be put in order.
     """
     partition = ["source_topic", "source_partition"]
-    offset, step = F.col("source_offset"), F.col("step")
-    landed = landing.select(*partition, offset, F.explode(F.lit([0, 1])).alias("step")).select(
-        *partition, (offset + step).alias("offset"), step
+    offset, step, landed = F.col("offset"), F.col("step"), F.col("landed")
+    marks = landing.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
+        *partition, (F.col("source_offset") + step).alias("offset"), step
     )
-    held = retained.select("topic", "msg_partition", "msg_offset", F.lit(None))
-    marks = (
-        landed.union(held)
-        .groupBy(*partition, "offset")
+    borders = (
+        marks.union(retained.select("topic", "msg_partition", "msg_offset", F.lit(None)))
+        .groupBy(*partition, offset)
         .agg(
             (F.count_if(step == 0) > 0).alias("landed"),
-            (F.count_if(step == 1) > 0).alias("follows_landed"),
+            (F.max(step) - F.min(step) == 2).alias("enclosed"),
             F.count_if(step.isNull()).alias("held"),
         )
-        .where(~(F.col("landed") & F.col("follows_landed")))
+        .where(~(landed & F.col("enclosed")))
     )
-    counted = scan(
-        materialize(marks), partition, ["offset"], held_before=Running("sum", F.col("held"))
-    ).fillna(0, ["held_before"])
-
-    ends = materialize(counted.where(F.col("landed") | F.col("follows_landed")))
-    gaps = with_previous(ends, partition, ["offset"], "held_before")
-    return gaps.where(F.col("landed") & F.isnotnull("previous")).select(
-        *partition,
-        F.col("previous.offset").alias("first_missing"),
-        (F.col("offset") - 1).alias("last_missing"),
-        (F.col("offset") - F.col("previous.offset")).alias("missing_count"),
-        (F.col("held_before") - F.col("previous.held_before")).alias("recoverable_count"),
+    placed = scan(
+        materialize(borders),
+        partition,
+        ["offset"],
+        first_missing=Running("max", F.when(landed, offset + 1)),
+        last_missing=Running("min", F.when(landed, offset - 1), backward=True),
+    )
+    return (
+        placed.where(~landed & F.isnotnull("first_missing") & F.isnotnull("last_missing"))
+        .groupBy(*partition, "first_missing", "last_missing")
+        .agg(
+            (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count"),
+            F.sum("held").alias("recoverable_count"),
+        )
     )
 
 

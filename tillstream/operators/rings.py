@@ -36,7 +36,7 @@ def linked_account_rings(uses: DataFrame, max_sharers: int = MAX_SHARERS) -> Dat
 def _rings_of(groups: DataFrame) -> DataFrame:
     # A star connects a group as well as all its pairs do.
     stars = groups.select(F.get("customers", 0).alias("src"), F.explode("customers").alias("dst"))
-    members = component_roots(stars.where(F.col("src") != F.col("dst")))
+    members = component_roots(materialize(stars.where("src != dst")))
     rings = members.groupBy("root").agg(
         F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
     )

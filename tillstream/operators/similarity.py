@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.primitives.keyed import join_lookup
 from tillstream.primitives.ordered import number_rows
-from tillstream.session import materialize
+from tillstream.session import materialize, shuffle_partitions
 
 _USERS_PER_SHARD = 1_000
 
@@ -79,11 +79,13 @@ def _candidates(leading: DataFrame, bar: Fraction) -> DataFrame:
 
     last_shard = F.expr(f"count(*) div {_USERS_PER_SHARD}").alias("last_shard")
     sharded = join_lookup(leading, leading.groupBy("merchant_id").agg(last_shard), ["merchant_id"])
-    remaining = F.col("remaining")
+    shard, remaining = ["merchant_id", "shard"], F.col("remaining")
     filed = sharded.where(_reaches(remaining, 2 * F.col("size") - remaining, bar)).withColumn(
         "shard", F.pmod(F.xxhash64("user"), F.col("last_shard") + 1)
     )
+    # Spark sizes tasks by their input, which says little about the work of this join.
     searching = sharded.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
+    searching = searching.repartition(shuffle_partitions(leading.sparkSession), *shard)
 
     both = F.col("size_a") + F.col("size_b")
     overlap = F.least("remaining_a", "remaining_b")
@@ -91,7 +93,7 @@ def _candidates(leading: DataFrame, bar: Fraction) -> DataFrame:
     unshared = F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b")))
     return (
         side(filed, "a")
-        .join(side(searching, "b"), ["merchant_id", "shard"])
+        .join(side(searching, "b"), shard)
         .where(F.struct("size_a", "user_a") < F.struct("size_b", "user_b"))
         .where(_reaches(overlap, both - overlap, bar))
         .where(_reaches(both - unshared, both + unshared, bar))

@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.evaluation import compute_once
 from tillstream.functions.times import micros
 from tillstream.primitives.keyed import join_lookup
 from tillstream.session import materialize, shuffle_partitions
@@ -102,6 +103,9 @@ def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: DataFrame) -> Dat
     for bit in reversed(range(cuts.select(F.size("cuts")).first()[0].bit_length())):
         passed = F.get(points, found + (2**bit - 1)) <= F.col("_place")
         rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
+        if bit % 4 == 0:
+            # Spark traces a join key back through projections, tripling its size at every step.
+            rows = compute_once(rows, _slice=found)
     return rows.drop("_place")
 
 

@@ -62,3 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, from which the optimizer learns the true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop that joins its own result twice,
+    the digits of that estimate multiply with every pass until planning stalls.
+    """
+    spark = rows.sparkSession
+    folder = new_workspace(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
