@@ -1,9 +1,11 @@
 """Every query that SQL can state returns exactly what its statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import write_dataset
-from tests.support import assert_same_rows, expected, records, tuples
+from tests.support import assert_same_rows, expected, records
 from tillstream.plans.catalog import all_queries
 from tillstream.plans.statements import has_statement
 
@@ -19,6 +21,7 @@ SIZE_AWARE = [
     "landing_offset_gaps",
     "linked_account_rings",
     "merchant_amount_outliers",
+    "new_device_payments",
     "order_payment_match",
     "ordinal_fingerprints",
     "ring_core_numbers",
@@ -29,24 +32,44 @@ SIZE_AWARE = [
 ]
 
 
-def check(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def folders(sample, awkward, tmp_path_factory):
+    empty = write_dataset(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The finished run of each selected test. One small query leaves most cores idle."""
+
+    def run(name, data):
+        return records(QUERIES[name](spark, str(folders[data])))
+
+    cases = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+
+
+def check(found, data_dir, name):
     wanted = expected(data_dir, name)
     assert wanted, "the dataset should exercise the query"
-    assert_same_rows(records(QUERIES[name](spark, str(data_dir))), wanted)
+    assert_same_rows(found, wanted)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, dataset, name):
-    check(spark, dataset, name)
+def test_query_matches_its_statement(runs, folders, name, data):
+    check(runs[name, data].result(), folders[data], name)
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_findings(runs, name, data):
+    wanted = [(0, 0, 0, "nothing_new")] if name == "run_report" else []
+    assert [tuple(row.values()) for row in runs[name, data].result()] == wanted
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_AWARE)
 def test_method_for_hot_groups_gives_the_same_rows(spark, awkward, name):
-    check(spark, awkward, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_findings(spark, tmp_path, name):
-    wanted = [(0, 0, 0, "nothing_new")] if name == "run_report" else []
-    assert tuples(QUERIES[name](spark, str(write_dataset(tmp_path)))) == wanted
+    check(records(QUERIES[name](spark, str(awkward))), awkward, name)

@@ -10,7 +10,7 @@ from tillstream.primitives.keyed import latest_per_key
 from tillstream.schemas import LONG, SESSION_WRITES, TEXT, TIME, layout
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable
-from tillstream.streaming.windows import CLOCK, with_clock, with_window_bounds
+from tillstream.streaming.windows import CLOCK, first_sightings
 
 
 def session_store_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,15 +52,17 @@ def stream_shared_ip_alerts(
     proxy. So each access yields a mark for itself and one for its customer; marks seen before
     are dropped, and the rest are counted. With a ``lateness``, older windows are forgotten.
     """
-    located = with_clock(accesses.where(is_located_access()), "accessed_at", lateness)
-    marks = F.create_map(
+    both = F.create_map(
         F.lit("access"), F.col("access_id").cast("string"), F.lit("customer"), "customer_id"
     )
+    marks = (
+        accesses.where(is_located_access())
+        .withColumn("window", F.window("accessed_at", span))
+        .select("ip_address", "window.*", F.explode(both).alias("kind", "mark"))
+    )
     alerts = (
-        located.select("*", F.explode(marks).alias("kind", "mark"))
-        .select("ip_address", F.window(CLOCK, span), "kind", "mark")
-        .dropDuplicates()
-        .groupBy("ip_address", "window")
+        first_sightings(marks, "end", lateness)
+        .groupBy("ip_address", F.col("start").alias("window_start"), CLOCK)
         .agg(
             F.count_if(F.col("kind") == "customer").alias("customer_count"),
             F.count_if(F.col("kind") == "access").alias("access_count"),
@@ -68,4 +70,4 @@ def stream_shared_ip_alerts(
         .where(F.col("customer_count") >= min_customers)
     )
     table = shared_ip_alerts_table(accesses.sparkSession, output)
-    return keep_table(with_window_bounds(alerts), table, checkpoint, every)
+    return keep_table(alerts, table, checkpoint, every)

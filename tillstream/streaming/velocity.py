@@ -14,7 +14,7 @@ from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable
-from tillstream.streaming.windows import CLOCK, with_clock, with_window_bounds
+from tillstream.streaming.windows import CLOCK, first_sightings, with_window_bounds
 
 
 def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
@@ -22,7 +22,7 @@ def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
     # State keys are compared as bytes, so every NaN and both zeros get one bit pattern.
     amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan"))).alias("amount")
     timed = history.where(is_timed_payment()).select("raw_ref_id", "user_id", amount, "event_time")
-    return with_clock(timed, "event_time", lateness).dropDuplicates()
+    return first_sightings(timed, "event_time", lateness)
 
 
 def velocity_alerts_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,11 +1,13 @@
-"""Event-time windows with an optional limit on lateness.
+"""Deduplication and windows in event time, with an optional limit on lateness.
 
 Spark's watermark starts at 1970 and drops whatever lies before, such as payments with a zero
 time, however generous the lateness. The streams therefore run on a clock that is set ahead.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,21 @@ CLOCK = "_clock"
 _AHEAD = timedelta(weeks=105_000)
 
 
-def with_clock(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
-    """Add the column to window by. With a ``lateness``, older state is forgotten."""
-    clocked = rows.withColumn(CLOCK, F.col(time) + F.lit(_AHEAD))
-    return clocked.withWatermark(CLOCK, lateness) if lateness else clocked
+def first_sightings(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    """Each distinct row of a stream once, with the ``CLOCK`` to window by.
+
+    With a ``lateness``, older state is forgotten. Spark shuffles every copy of a row to the one
+    task that remembers it, so each task first drops the copies that it can see itself.
+    """
+    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema.simpleString())
+    clocked = thinned.withColumn(CLOCK, F.col(time) + F.lit(_AHEAD))
+    return (clocked.withWatermark(CLOCK, lateness) if lateness else clocked).dropDuplicates()
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
 
 def with_window_bounds(windows: DataFrame) -> DataFrame:
