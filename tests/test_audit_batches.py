@@ -80,6 +80,16 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
     assert [row[2] for row in outcomes(lambda prompt: "second")] == ["first", "second", "second"]
 
 
+def test_a_model_that_is_down_is_not_called_for_every_batch(spark):
+    def down(prompt):
+        raise ConnectionError("refused")
+
+    layout = schemas.layout(prose_audit.BRIEFS, prompt=schemas.TEXT)
+    briefs = frame(spark, layout, [("u", number, 1, 0, 0, "digest", "?") for number in range(100)])
+    outcomes = prose_audit.ask_model(briefs, down, calls_per_task=1).groupBy("status").count()
+    assert tuples(outcomes) == [("failed", 20), ("skipped", 80)]
+
+
 def test_the_configured_model_speaks_the_chat_protocol(spark, settings, monkeypatch):
     url, sent = "http://model.invalid/v1/chat/completions", []
 

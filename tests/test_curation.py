@@ -101,6 +101,12 @@ def test_retry_after_a_failure_between_the_writes_repeats_nothing(lake, monkeypa
     assert (lake.amounts(), lake.rejects()) == ([1], 1)
 
 
+def test_rows_without_offsets_are_refused_rather_than_merged(spark, lake):
+    append_rows(frame(spark, schemas.LEGACY_LANDING, [("t", "{}", at())] * 2), lake.landing)
+    with pytest.raises(Exception, match="no offset"):
+        lake.curate()
+
+
 def test_an_unreadable_file_fails_the_run(lake):
     lake.land(1)
     # Made up for the test: a file that only pretends to be Parquet.

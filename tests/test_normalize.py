@@ -30,7 +30,7 @@ SHAPES = [
     (K, '{"trace": {"tx_id": 1, "payload": 2}}', ("keyvalue", *NOBODY, 0.0)),
     (D.upper(), '{"user": {"id": "u"}}', ("keyvalue", *NOBODY, 0.0)),
     (K, '{"amount": null, "amount": 2}', ("keyvalue", *NOBODY, 2.0)),
-    (D, '{"user": 7, "user": {"id": 1, "id": 2.50}}', ("document", "2.50", "Unknown", 0.0)),
+    (D, '{"user": 7, "user": {"id": 1, "id": 2.50}}', ("document", "2.5", "Unknown", 0.0)),
     (K, ' {"\\u0061mount"\n: 4}\r\n', ("keyvalue", *NOBODY, 4.0)),
 ]
 IDS = {
@@ -43,6 +43,12 @@ IDS = {
     "false": "False",
     "12": "12",
     "1.0": "1.0",
+    "100": "100",
+    "10.00": "10.0",
+    "1e3": "1000.0",
+    "-15E-2": "-0.15",
+    "2.5e-05": "2.5e-05",
+    '"1.50"': "1.50",
     "12345678.5": "12345678.5",
     "1" * 45: "1" * 45,
     "NaN": "NaN",

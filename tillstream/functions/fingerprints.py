@@ -9,7 +9,10 @@ from tillstream.functions.values import NULL_ID
 
 def offset_fingerprint() -> Column:
     """MD5 of a message's place and payload. No other row can change it."""
-    return F.md5(F.concat_ws("_", "source_topic", "source_partition", "source_offset", _payload()))
+    # Without offsets, equal payments would pass for one message.
+    refusal = F.raise_error("A landed row has no offset; curate the older layout as legacy.")
+    offset = F.coalesce("source_offset", refusal)
+    return F.md5(F.concat_ws("_", "source_topic", "source_partition", offset, _payload()))
 
 
 def numbered_fingerprint(number: str) -> Column:

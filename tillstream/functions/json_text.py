@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import compute_once
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The closing quote is optional, so a torn text is not scanned again from each quote inside it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 # Spark's parser takes these along with NaN, Infinity and -Infinity; senders never mean them.
 _FOREIGN_INFINITY = r"[+-]INF|\+Infinity"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\-0-9NI]++)*+)([-0-9NI][\w.+-]*+)'

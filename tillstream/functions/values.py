@@ -35,20 +35,26 @@ def located(path: str, fallback: str | None = None) -> Column:
 
 
 @cache
-def display_text(field: str, source: str) -> Column:
+def display_text(field: str, source: str, *, keep_spelling: bool = False) -> Column:
     """The text form of a :func:`located` column, whose JSON text is the column ``source``.
 
     Strings stay as they are, ``null`` is "None", booleans are "True" and "False", anything else
-    is its compact JSON text, and an absent value is "Unknown".
+    is its compact JSON text, and an absent value is "Unknown". Unless ``keep_spelling`` is set,
+    ``1.50`` and ``15e-1`` both read "1.5", since they are the same id.
     """
     value = F.col(f"{field}.value")
     kind, text = F.schema_of_variant(value), value.cast("string")
+    other = as_written(source, f"{field}.path")
+    if not keep_spelling:
+        moderate = (kind == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-4, 1e16 - 2)
+        plain = F.when(moderate, value.try_cast("decimal(38,20)").cast("string")).otherwise(other)
+        other = F.regexp_replace(plain, r"(\.\d+?)0+\z", "$1")
     return (
         F.when(value.isNull(), MISSING_ID)
         .when(kind == "STRING", text)
         .when(kind == "VOID", NULL_ID)
         .when(kind == "BOOLEAN", F.initcap(text))
-        .otherwise(as_written(source, f"{field}.path"))
+        .otherwise(other)
     )
 
 

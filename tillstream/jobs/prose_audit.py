@@ -33,6 +33,7 @@ BRIEFS = layout(
 )
 AUDITS = layout(BRIEFS, status=TEXT, summary=TEXT, error_message=TEXT)
 
+_MAX_FAILURES_IN_A_ROW = 20
 _PROMPT = (
     "You assist a compliance team. Below are card payments of one account, as JSON. Checks "
     "against its whole history found %d with an unusual amount and %d at high velocity. In a few "
@@ -86,6 +87,24 @@ def audit_briefs(payments: DataFrame) -> DataFrame:
     )
 
 
+class _Caller:
+    """Turns a model's errors into outcomes, and stops calling one that keeps failing."""
+
+    def __init__(self, model: Callable[[str], str]):
+        self.model, self.failures_in_a_row = model, 0
+
+    def __call__(self, prompt: str) -> tuple[str, str | None, str | None]:
+        if self.failures_in_a_row >= _MAX_FAILURES_IN_A_ROW:
+            return "skipped", None, "the model kept failing"
+        try:
+            summary = self.model(prompt).strip()
+        except Exception as error:
+            self.failures_in_a_row += 1
+            return "failed", None, f"{type(error).__name__}: {error}"
+        self.failures_in_a_row = 0
+        return "done", summary, None
+
+
 def ask_model(
     briefs: DataFrame, model: Callable[[str], str] | None, calls_per_task: int = 4
 ) -> DataFrame:
@@ -94,17 +113,11 @@ def ask_model(
         outcome = [F.lit("skipped"), F.lit(None).cast("string"), F.lit("no model is configured")]
         return briefs.select(*BRIEFS.names, *outcome).toDF(*AUDITS.names)
 
-    def ask(prompt: str) -> tuple[str, str | None, str | None]:
-        try:
-            return "done", model(prompt).strip(), None
-        except Exception as error:
-            return "failed", None, f"{type(error).__name__}: {error}"
-
     def ask_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        caller, columns = _Caller(model), ["status", "summary", "error_message"]
         with ThreadPoolExecutor(calls_per_task) as pool:
             for frame in frames:
-                answers = list(pool.map(ask, frame.pop("prompt")))
-                columns = ["status", "summary", "error_message"]
+                answers = list(pool.map(caller, frame.pop("prompt")))
                 yield frame.join(pd.DataFrame(answers, index=frame.index, columns=columns))
 
     # Calls cost far more than bytes, so the briefs are spread however few they are.
@@ -125,4 +138,4 @@ def prose_audit(
     briefs = audit_briefs(materialize(transactions(read_history(spark, history))))
     done = table.read().where(F.col("status") == "done")
     due = briefs.join(done, [*table.keys, "prompt_digest"], "left_anti")
-    table.upsert(materialize(ask_model(due, model or configured_model(spark))))
+    table.upsert(ask_model(due, model or configured_model(spark)))

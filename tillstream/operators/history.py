@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.normalize import is_accepted
 from tillstream.primitives.keyed import top_per_key
 
+QUEUE_ORDER = ("landed_at", "raw_ref_id")
 _CURATED_VALUES = ("user_id", "merchant_id", "amount", "shape", "event_time")
 
 
@@ -30,19 +31,18 @@ def unprocessed_rows(messages: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def next_batch(pending: DataFrame, size: int = 10) -> DataFrame:
-    """The pending messages that have waited longest, numbered from 1 in ``row_no``."""
-    order = ["landed_at", "raw_ref_id"]
-    return _numbered(pending.orderBy(*order).limit(size), order)
+    """The pending messages that have waited longest."""
+    return pending.orderBy(*QUEUE_ORDER).limit(size)
 
 
 def latest_history(history: DataFrame, size: int = 15) -> DataFrame:
     """The most recently appended rows, numbered in ``row_no`` from 1, the oldest of them."""
     order = [c for c in ("structured_at", "event_time", "raw_ref_id") if c in history.columns]
-    return _numbered(history.orderBy(*map(F.desc, order)).limit(size), order)
+    return as_view(history.orderBy(*map(F.desc, order)).limit(size), order)
 
 
-def _numbered(few: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort and number the handful of rows that a limit has left."""
+def as_view(few: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the handful of rows that a limit has left, and number them from 1 in ``row_no``."""
     row = F.struct(*order, *(name for name in few.columns if name not in order))
     listed = few.agg(F.sort_array(F.collect_list(row)).alias("rows")).select(F.posexplode("rows"))
     return listed.select((F.col("pos") + 1).alias("row_no"), *(f"col.{c}" for c in few.columns))

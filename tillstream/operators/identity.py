@@ -21,11 +21,14 @@ MAX_SHARERS = 20
 HIGH_RISK = 0.8
 
 
-def _with_identifiers(accesses: DataFrame) -> DataFrame:
-    """One row for each access's address and one for its device, as ``kind`` and ``identifier``."""
+def _identifiers() -> Column:
+    """One row for an access's address and one for its device, as ``kind`` and ``identifier``."""
     both = F.create_map(F.lit(ADDRESS), "ip_address", F.lit(DEVICE), "hardware_id")
-    listed = accesses.select("*", F.explode(both).alias("kind", "identifier"))
-    return listed.where(is_filled("identifier"))
+    return F.explode(both).alias("kind", "identifier")
+
+
+def _with_identifiers(accesses: DataFrame) -> DataFrame:
+    return accesses.select("*", _identifiers()).where(is_filled("identifier"))
 
 
 def identifier_uses(accesses: DataFrame) -> DataFrame:
@@ -55,9 +58,8 @@ def identity_vertices(holders: DataFrame, accesses: DataFrame) -> DataFrame:
         linked = F.isnotnull(other).alias("linked")
         return F.struct(label.alias("vertex_label"), F.col(name).alias("vertex_id"), linked)
 
-    both = F.create_map(F.lit(ADDRESS), "ip_address", F.lit(DEVICE), "hardware_id")
     pairs = (
-        accesses.select("customer_id", F.explode(both).alias("kind", "identifier"))
+        accesses.select("customer_id", _identifiers())
         .withColumn("identifier", F.nullif("identifier", F.lit("")))
         .distinct()
     )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.values import finite_sum, is_finite, is_known
 from tillstream.primitives.keyed import join_lookup, top_per_key
 from tillstream.primitives.quantiles import medians
-from tillstream.session import materialize
+from tillstream.session import materialize, shuffle_partitions
 
 # Scales a median deviation so that scores compare with standard deviations of a normal law.
 _NORMAL_QUARTILE = 0.6745
-_CHUNK = 64
+_PIECES_PER_STEP = 64
 
 
 def merchant_amount_outliers(
@@ -127,24 +127,26 @@ def merchant_name_variants(payments: DataFrame, min_length: int = 8) -> DataFram
 def _wildcard_patterns(names: DataFrame) -> DataFrame:
     """A digest of each form with a wildcard in place of, or inserted before, any character.
 
-    The text outside the wildcard's chunk is digested once per chunk, which keeps long names cheap.
+    The wildcard's place is narrowed down in steps. Each folds the text that it rules out into the
+    digest, so the work grows little faster than a name's length.
     """
-    inserted, start, spot = F.col("inserted"), F.col("start"), F.col("spot")
-    length = F.length("form") + inserted
-    width = F.least(F.lit(_CHUNK), length - start)
-    after = F.substr("form", start + width - inserted + 1)
-    chunks = (
-        names.withColumn("inserted", F.explode(F.lit([0, 1])))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(_CHUNK))))
-        .select(
-            "name_key",
-            inserted,
-            width.alias("width"),
-            F.md5(F.concat_ws("*", F.left("form", start), after)).alias("outside"),
-            F.substr("form", start + 1, width - inserted).alias("chunk"),
+    longest = names.agg(F.zeroifnull(F.max(F.length("form")))).first()[0]
+    sizes = [1]
+    while sizes[0] * _PIECES_PER_STEP <= longest:
+        sizes.insert(0, sizes[0] * _PIECES_PER_STEP)
+
+    inserted, start = F.col("inserted"), F.col("start")
+    # A name turns into many rows, so names are spread more thinly than their size suggests.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "name_key")
+    rows = spread.select("name_key", "form", F.lit("").alias("pattern"))
+    rows = rows.withColumn("inserted", F.explode(F.lit([0, 1])))
+    for size in sizes:
+        starts = F.sequence(F.lit(0), F.length("form") + inserted - 1, F.lit(size))
+        before, after = F.left("form", start), F.substr("form", start + size - inserted + 1)
+        rows = rows.withColumn("start", F.explode(starts)).withColumns(
+            {
+                "pattern": F.md5(F.concat_ws("*", "pattern", before, after)),
+                "form": F.substr("form", start + 1, size - inserted),
+            }
         )
-    )
-    rest = F.substr("chunk", spot + 2 - inserted)
-    text = F.concat_ws("*", "outside", F.left("chunk", spot), rest)
-    spots = chunks.withColumn("spot", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-    return spots.select("name_key", F.unhex(F.md5(text)).alias("pattern"))
+    return rows.select("name_key", F.unhex("pattern").alias("pattern"))

@@ -52,7 +52,7 @@ def _requested_fields(shape: Shape) -> Column:
 
 
 def _shown(field: str) -> Column:
-    return display_text(f"fields.{field}", "clean_text")
+    return display_text(f"fields.{field}", "clean_text", keep_spelling=field == "amount")
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten messages that a throttled curation run would take next."""
-    pending = _pending(spark, data_dir)
-    return history.next_batch(pending.select("raw_ref_id", *schemas.LEGACY_LANDING.names))
+    pending = _pending(spark, data_dir).select("raw_ref_id", *schemas.LEGACY_LANDING.names)
+    return history.as_view(history.next_batch(pending), history.QUEUE_ORDER)
 
 
 def _working_history(spark: SparkSession, data_dir: str, work: str) -> str:
