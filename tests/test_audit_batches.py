@@ -65,7 +65,10 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
         stored = prose_audit.audit_table(spark, audits).read()
         return tuples(stored, "user_id", "status", "summary", "error_message")
 
+    calls = spark.sparkContext.accumulator(0)
+
     def flaky(prompt):
+        calls.add(1)
         if '"bob"' in prompt:
             raise TimeoutError("no answer")
         return " first "
@@ -76,6 +79,7 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
         ("bob", "failed", None, "TimeoutError: no answer"),
         ("cy", "done", "first", None),
     ]
+    assert calls.value == 3
     pay(1, "cy")
     assert [row[2] for row in outcomes(lambda prompt: "second")] == ["first", "second", "second"]
 

@@ -150,8 +150,9 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert records(topics.to_kafka_records(outgoing)) == [
         {"topic": "t", "value": '"é"'.encode(), "headers": [{"key": "origin_id", "value": b"7"}]}
     ]
-    assert topics.kafka_options("kafka://broker.invalid:9092", ["a", "b"]) == {
+    assert topics.kafka_options(spark, "kafka://broker.invalid:9092", ["a", "b"]) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "a,b",
         "failOnDataLoss": "false",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -16,7 +16,7 @@ from tillstream.operators.landing import PLACE, fingerprint_rows, landed_message
 from tillstream.plans.landing import queries
 from tillstream.shapes import GRAPH, KEYVALUE
 from tillstream.sources.history import read_history
-from tillstream.sources.landing import read_landing, read_legacy_landing
+from tillstream.sources.landing import append_landing, read_landing, read_legacy_landing
 from tillstream.sources.tables import current_folder
 from tillstream.streaming.ingest import curate_stream, land_topics_stream
 
@@ -75,7 +75,7 @@ def test_a_lost_checkpoint_is_refused_rather_than_losing_messages(broker):
 def test_readers_ignore_files_that_no_batch_committed(spark, broker):
     broker.send(1)
     broker.land()
-    written = next(Path(broker.landing).glob("*.parquet"))
+    written = next(Path(broker.landing).glob("landing_date=*/*.parquet"))
     written.with_name("part-orphan.parquet").write_bytes(written.read_bytes())
     assert broker.landed() == [1]
 
@@ -109,6 +109,22 @@ def test_compaction_replaces_its_output_and_keeps_every_message(spark, awkward,
     assert [file.parent.name for file in files] == [f"landing_date=2025-03-0{day}" for day in "12"]
 
 
+def test_reading_since_a_time_skips_earlier_days_but_not_appended_rows(spark, tmp_path):
+    path = str(tmp_path)
+
+    def land(*hours):
+        rows = [("t", "{}", at(hours=hour), 0, hour, at()) for hour in hours]
+        append_landing(frame(spark, schemas.LANDING, rows), path)
+
+    land(1, 25, 30)
+    compact_landing(spark, path, path)
+    land(2, 31)
+    # Damaged on purpose: the read fails unless it leaves the first day's files alone.
+    for file in tmp_path.rglob("landing_date=2025-03-01/*.parquet"):
+        file.write_text("not a table")
+    assert tuples(read_landing(spark, path, since=at(hours=26)), "source_offset") == [(30,), (31,)]
+
+
 def test_compaction_refuses_to_replace_a_streamed_folder(spark, broker):
     broker.send(1)
     broker.land()

@@ -10,8 +10,10 @@ import pytest
 from tillstream.operators.normalize import normalize_transactions
 from tillstream.plans import inputs
 from tillstream.plans.catalog import all_queries
+from tillstream.schemas import HISTORY
 from tillstream.session import shared_folder
 from tillstream.sources.dataset import load
+from tillstream.sources.tables import empty_table
 
 
 def plan(rows) -> str:
@@ -32,6 +34,12 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_stay_unread(s
     assert "ReadSchema: struct<raw_ref_id:string,amount:double,structured_at:timestamp>" in text
 
 
+def test_a_missing_table_vanishes_from_plans(spark, sample):
+    history, missing = load(spark, str(sample), "tx_history"), empty_table(spark, HISTORY)
+    text = plan(missing.join(history, "raw_ref_id", "left_anti").union(history))
+    assert not re.search("Join|Union", text)
+
+
 def test_a_hub_is_cut_short_before_the_shuffle(spark, sample):
     assert "row_number(), 21, Partial" in plan(inputs.links(spark, str(sample)))
 

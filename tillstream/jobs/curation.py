@@ -125,9 +125,13 @@ def curate_increment(
     run_time: datetime | None = None,
     limit: int | None = None,
     history_format: HistoryFormat = "parquet",
+    since: datetime | None = None,
 ) -> RunReport:
-    """Append all landed messages that are not curated yet, or only the ``limit`` oldest."""
-    landed = read_landing(spark, landing)
+    """Append all landed messages that are not curated yet, or only the ``limit`` oldest.
+
+    With ``since``, what landed earlier is not read.
+    """
+    landed = read_landing(spark, landing, since)
     report, _ = curate_rows(landed, history, quarantine, run_time, limit, history_format)
     return report
 

@@ -11,6 +11,7 @@ from tillstream.functions.fingerprints import numbered_fingerprint, offset_finge
 from tillstream.functions.times import instant
 from tillstream.primitives.keyed import earliest_per_key, join_lookup
 from tillstream.primitives.ordered import Running, expand_copies, scan
+from tillstream.session import materialize
 
 PLACE = ("source_topic", "source_partition", "source_offset")
 _LEGACY_ORDER = ("landed_at", "source_topic", "raw_payload")
@@ -50,7 +51,8 @@ def fingerprint_rows(
     if scheme == "occurrence":
         numbered = expand_copies(distinct, "copies", "occurrence")
     elif scheme == "ordinal":
-        placed = scan(distinct, [], _LEGACY_ORDER, earlier=Running("sum", F.col("copies")))
+        earlier = Running("sum", F.col("copies"))
+        placed = scan(materialize(distinct), [], _LEGACY_ORDER, earlier=earlier)
         numbered = expand_copies(placed, "copies", "occurrence").withColumn(
             "ordinal", F.zeroifnull("earlier") + F.col("occurrence")
         )

@@ -40,7 +40,7 @@ def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landing zone by date without repeated landings, and return the new table."""
     output = f"{workspace(spark)}/compacted"
     maintenance.compact_landing(spark, table_path(data_dir, "landing_zone"), output)
-    return read_table(spark, output, schemas.COMPACTED_LANDING).select(
+    return read_table(spark, output, schemas.DATED_LANDING).select(
         "landing_date", *PLACE, "landed_at", "raw_payload", "event_time"
     )
 

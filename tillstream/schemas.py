@@ -47,7 +47,7 @@ PUBLISHED_MESSAGES = layout(MESSAGES, origin_id=TEXT)
 
 LEGACY_LANDING = layout(source_topic=TEXT, raw_payload=TEXT, landed_at=TIME)
 LANDING = layout(LEGACY_LANDING, source_partition=INT, source_offset=LONG, event_time=TIME)
-COMPACTED_LANDING = layout(LANDING, landing_date=DATE)
+DATED_LANDING = layout(LANDING, landing_date=DATE)
 
 CSV_HISTORY = layout(
     raw_ref_id=TEXT, user_id=TEXT, merchant_id=TEXT, amount=DOUBLE, structured_at=TIME

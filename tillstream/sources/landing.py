@@ -1,27 +1,33 @@
-"""The landing zone: raw messages in an append-only Parquet table.
+"""The landing zone: raw messages in an append-only Parquet table, with a folder per day.
 
-A folder that a stream writes has a manifest of completed files, and Spark reads only those.
-Rows that a batch job adds to such a folder would go unseen, so they are kept in an annex that
-the readers here include.
+Of a folder that a stream writes, Spark reads only the files in the stream's manifest. Rows that
+a batch job adds would go unseen there, so they are kept in an annex that the readers include.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
+from tillstream.functions.times import instant
 from tillstream.sources import storage
 from tillstream.sources.files import stream_files, stream_matching_files
 from tillstream.sources.sinks import MANIFEST, append_stream
-from tillstream.sources.tables import append_rows, read_table
+from tillstream.sources.tables import append_rows, current_folder, read_table
+
 
-_ANNEX = "_annex/rows"
+def _annex(spark: SparkSession, path: str) -> str:
+    return f"{current_folder(spark, path)}/_annex/rows"
 
 
 def write_landing(
     rows: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append a stream of landing rows exactly once; readers see only completed writes."""
-    return append_stream(rows.select(*schemas.LANDING.names), path, checkpoint, every)
+    dated = rows.select(*schemas.LANDING.names, F.to_date("landed_at").alias("landing_date"))
+    return append_stream(dated, path, checkpoint, every, ["landing_date"])
 
 
 def is_streamed(spark: SparkSession, path: str) -> bool:
@@ -31,16 +37,20 @@ def is_streamed(spark: SparkSession, path: str) -> bool:
 
 def append_landing(rows: DataFrame, path: str) -> None:
     """Append a batch of landing rows."""
-    folder = f"{path}/{_ANNEX}" if is_streamed(rows.sparkSession, path) else path
-    append_rows(rows.select(*schemas.LANDING.names), folder)
+    append_rows(rows.select(*schemas.LANDING.names), _annex(rows.sparkSession, path))
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Every landed row; a missing folder has none."""
-    landed = read_table(spark, path, schemas.LANDING)
-    if is_streamed(spark, path):
-        return landed.union(read_table(spark, f"{path}/{_ANNEX}", schemas.LANDING))
-    return landed
+def read_landing(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+    """Every landed row, or those landed ``since`` a time; a missing folder has none."""
+    landed = read_table(spark, path, schemas.DATED_LANDING).union(
+        read_table(spark, _annex(spark, path), schemas.DATED_LANDING)
+    )
+    if since:
+        # The first condition lets Spark skip the folders of earlier days.
+        day, start = F.col("landing_date"), instant(since)
+        landed = landed.where(day.isNull() | (day >= F.to_date(start)))
+        landed = landed.where(F.col("landed_at") >= start)
+    return landed.drop("landing_date")
 
 
 def read_legacy_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -50,6 +60,6 @@ def read_legacy_landing(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landed rows as a stream that delivers each file once."""
-    landed = stream_files(spark, path, schemas.LANDING)
-    annexed = stream_matching_files(spark, f"{path}/{_ANNEX}/*.parquet", schemas.LANDING)
-    return landed.select(*schemas.LANDING.names).union(annexed)
+    landed = stream_files(spark, path, schemas.DATED_LANDING).drop("landing_date")
+    annexed = stream_matching_files(spark, f"{_annex(spark, path)}/*.parquet", schemas.LANDING)
+    return landed.unionByName(annexed)

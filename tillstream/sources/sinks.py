@@ -4,7 +4,7 @@ By default a query works off what has arrived and stops, as a scheduler wants it
 (such as "1 minute") it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,13 +17,18 @@ MANIFEST = "_spark_metadata"
 
 
 def append_stream(
-    rows: DataFrame, path: str, checkpoint: str, every: str | None = None
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    every: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once."""
     spark = rows.sparkSession
     if storage.exists(spark, f"{path}/{MANIFEST}"):
         _require_checkpoint(spark, checkpoint, path)
-    return _start(rows.writeStream.format("parquet").option("path", path), checkpoint, every)
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(writer, checkpoint, every)
 
 
 def keep_table(

@@ -19,7 +19,7 @@ _VERSION = "_version"
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where(F.lit(False))
 
 
 def current_folder(spark: SparkSession, path: str) -> str:

@@ -29,8 +29,8 @@ def read_topics(
 ) -> DataFrame:
     """Subscribe to topics as a stream of messages. Offsets that the broker lost are no error."""
     if source.startswith(KAFKA_SCHEME):
-        records = spark.readStream.format("kafka").options(**kafka_options(source, topics)).load()
-        return from_kafka_records(records)
+        options = kafka_options(spark, source, topics)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     # Spark puts a column that names a subfolder last, also when that subfolder appears later.
     fields = sorted(schemas.MESSAGES, key=lambda field: field.name == "topic")
     messages = stream_files(spark, source, StructType(fields))
@@ -42,8 +42,8 @@ def read_retained(
 ) -> DataFrame:
     """Every message that the topics still hold, as a batch."""
     if source.startswith(KAFKA_SCHEME):
-        records = spark.read.format("kafka").options(**kafka_options(source, topics)).load()
-        return from_kafka_records(records)
+        options = kafka_options(spark, source, topics)
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
     return subscribe(read_table(spark, source, schemas.MESSAGES), topics)
 
 
@@ -52,12 +52,14 @@ def subscribe(messages: DataFrame, topics: Sequence[str] = PAYMENT_TOPICS) -> Da
     return messages.where(F.col("topic").isin(*topics))
 
 
-def kafka_options(source: str, topics: Sequence[str]) -> dict[str, str]:
+def kafka_options(spark: SparkSession, source: str, topics: Sequence[str]) -> dict[str, str]:
     """The connector's options for a subscription."""
     return {
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics),
         "failOnDataLoss": "false",
+        # Lets several tasks share the offsets of one busy partition.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
