@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected, sql, tuples
+from tests.support import assert_same_rows, expected, frame, sql, tuples
 from tillstream.learning import audit_flags, habits, risk_scores, segments
 from tillstream.plans import inputs
 from tillstream.plans.learned import queries
@@ -103,6 +103,14 @@ def test_segments_explain_most_of_the_variance(spark, data_root, scale):
     assert (within**2).to_numpy().sum() <= 0.45 * (scaled**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("amounts", [[5.0], [5.0, 5.0, 9.0]])
+def test_fewer_kinds_of_user_than_segments(spark, tmp_path, amounts):
+    rows = [(f"user{number}", amount) for number, amount in enumerate(amounts)] * 5
+    paid = frame(spark, "user_id string, amount double", rows)
+    found = segments.learn_spending_segments(paid, str(tmp_path))
+    assert len(set(tuples(found, "segment"))) == len(set(amounts))
+
+
 def test_saved_segments_give_the_same_assignment(awkward, payments, tmp_path):
     learned = tuples(segments.learn_spending_segments(payments, str(tmp_path)))
     assert_same_rows(tuples(segments.assign_segments(payments, str(tmp_path))), learned)

@@ -13,6 +13,8 @@ from tillstream.operators.rings import watchlist
 from tillstream.plans.inputs import links
 from tillstream.sources.dataset import TABLES, load
 from tillstream.sources.files import BATCH_BYTES_SETTING, stream_files
+from tillstream.sources.sinks import keep_table
+from tillstream.sources.storage import versions
 from tillstream.sources.tables import KeyedTable, read_table
 from tillstream.sources.topics import subscribe
 from tillstream.streaming import accounts, anomalies, feed, orders, velocity
@@ -41,7 +43,9 @@ class Rehearsal:
         inbox = self.folder / table
         inbox.mkdir(exist_ok=True)
         name = f"part-{len(list(inbox.iterdir()))}.parquet"
-        pq.write_table(arrow_table(TABLES[table], rows), inbox / name)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(TABLES[table], rows), inbox / f"_{name}")
+        (inbox / f"_{name}").rename(inbox / name)
 
     def run(self, job, tables, *others, **options):
         streams = [stream_files(self.spark, str(self.folder / t), TABLES[t]) for t in tables]
@@ -163,6 +167,21 @@ def test_runs_out_of_order_fail_rather_than_misjudge(rehearsal):
         rehearsal.run(job, ["tx_history"])
 
 
+def test_a_stateful_stream_folds_its_table_and_refuses_a_new_checkpoint(spark, rehearsal, settings):
+    settings({BATCH_BYTES_SETTING: 1})
+    for user in "abaca":
+        rehearsal.deliver("tx_history", payments(user, at()))
+    history = stream_files(spark, str(rehearsal.folder / "tx_history"), schemas.HISTORY)
+    counts = history.groupBy("user_id").count()
+    table = KeyedTable(spark, rehearsal.output, counts.schema, ["user_id"], fold_every=2)
+
+    keep_table(counts, table, str(rehearsal.folder / "checkpoint")).awaitTermination()
+    assert tuples(table.read()) == [("a", 3), ("b", 1), ("c", 1)]
+    assert [version.full for version in versions(spark, table.path)] == [True, False] * 2 + [True]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        keep_table(counts, table, str(rehearsal.folder / "other"))
+
+
 def test_a_job_can_keep_running(spark, rehearsal, tmp_path):
     writes = stream_files(spark, str(tmp_path / "session_writes"), schemas.SESSION_WRITES)
     job = accounts.stream_session_store

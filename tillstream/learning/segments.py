@@ -3,7 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -48,18 +48,26 @@ def learn_spending_segments(
         F.array(*map(F.avg, TRAITS)),
         F.array(*(F.zeroifnull(F.try_divide(F.lit(1), F.stddev_pop(name))) for name in TRAITS)),
     ).first()
-    points = traits.select(array_to_vector(F.array(*_scaled(means, factors))).alias("features"))
+    if any(factors):
+        points = traits.select(array_to_vector(F.array(*_scaled(means, factors))).alias("features"))
+        centres = _best_centres(points, segments, attempts)
+    else:
+        # All users are alike, which Spark's k-means cannot handle.
+        centres = [[0.0] * len(TRAITS)]
+    model = Row(means=means, factors=factors, centres=centres)
+    columns = [F.lit(value).alias(name) for name, value in model.asDict().items()]
+    spark.range(1, numPartitions=1).select(*columns).write.parquet(f"{model_dir}/segments")
+    return _nearest_centre(traits, model)
+
 
-    @inheritable_thread_target(spark)
-    def attempt(seed: int):
+def _best_centres(points: DataFrame, segments: int, attempts: int) -> list[list[float]]:
+    @inheritable_thread_target(points.sparkSession)
+    def attempt(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
 
     with ThreadPoolExecutor(attempts) as pool:
         best = min(pool.map(attempt, range(attempts)), key=lambda fit: fit.summary.trainingCost)
-    model = Row(means=means, factors=factors, centres=[c.tolist() for c in best.clusterCenters()])
-    columns = [F.lit(value).alias(name) for name, value in model.asDict().items()]
-    spark.range(1, numPartitions=1).select(*columns).write.parquet(f"{model_dir}/segments")
-    return _nearest_centre(traits, model)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def assign_segments(payments: DataFrame, model_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.json_text import json_type, member, string_value
 from tillstream.functions.times import floor_to, micros, micros_between, seconds_between
 from tillstream.functions.values import MISSING_ID
-from tillstream.operators.normalize import normalize_transactions, parse_payloads
+from tillstream.operators.normalize import (
+    is_accepted,
+    judge_payloads,
+    normalize_transactions,
+    parse_payloads,
+)
 from tillstream.primitives.ordered import Running, scan
 from tillstream.primitives.quantiles import percentile_position, value_at, value_ranks
 from tillstream.session import materialize
@@ -97,7 +102,7 @@ def late_arrival_profile(
 
 def repeated_tx_ids(messages: DataFrame) -> DataFrame:
     """Document ids that were sent more than once: harmless resends, or ``conflicting`` reuse."""
-    documents = normalize_transactions(messages).where(has_shape(DOCUMENT))
+    documents = judge_payloads(messages).where(is_accepted() & has_shape(DOCUMENT))
     return (
         documents.withColumn("tx_id", string_value(member("tx_id")))
         .where(F.isnotnull("tx_id"))

@@ -129,7 +129,8 @@ def split_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def normalize_transactions(landing: DataFrame) -> DataFrame:
     """The rows that hold a payment, with its user, merchant, amount and shape."""
-    return judge_payloads(landing).where(is_accepted()).drop("reject_reason", "json_kind")
+    accepted, _ = split_rejects(judge_payloads(landing))
+    return accepted.drop("document", "json_kind", "reject_reason")
 
 
 def stamp_batch(payments: DataFrame, run_time: datetime | None = None) -> DataFrame:
