@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def edited(text: str, edits: int, seed: int = 0) -> str:
     return " ".join(words)
 
 
+def junk(text: str, seed: int) -> str:
+    """The text as shouting, as a list of keywords, or as a few words over and over."""
+    words = text.split()
+    shouted = " ".join(f"{word.upper()}!!" for word in words)
+    stuttered = " ".join(word for word in words[:4] for _ in range(len(words) // 4))
+    return random.Random(seed).choice([shouted, " | ".join(words), stuttered])
+
+
+def insulting(text: str, seed: int) -> str:
+    """The text with an invented insult for about every fortieth word, and two at least."""
+    rng, words = random.Random(seed), text.split()
+    for _ in range(2 + len(words) // 40):
+        insult = rng.choice(["grubwit", "Snorf!", "muckheap", "dolt,", "fudgel", "numpty"])
+        words.insert(rng.randrange(len(words) + 1), insult)
+    return " ".join(words)
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -65,3 +83,13 @@ def bag(rows: DataFrame) -> Counter:
         tuple(tuple(value) if isinstance(value, list) else value for value in row.values())
         for row in rows.toArrow().to_pylist()
     )
+
+
+def edit_distances(first, second, *, anywhere: bool = False) -> np.ndarray:
+    """The last row of the plain edit-distance table; ``anywhere`` lets a match start late."""
+    steps, second = np.arange(len(second) + 1), np.array([hash(symbol) for symbol in second])
+    row = steps * (not anywhere)
+    for number, symbol in enumerate(first, 1):
+        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (second != hash(symbol))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row

@@ -49,6 +49,17 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * run_starts(values))
 
 
+def best_run(scores: np.ndarray) -> tuple[int, int, float]:
+    """Start, stop and sum of the contiguous run with the greatest sum, by one scan of prefix sums.
+
+    Of equal runs, the one that ends first wins. It is empty if no score is positive.
+    """
+    sums = np.append(0.0, np.cumsum(scores))
+    stop = int(np.argmax(sums - np.minimum.accumulate(sums)))
+    start = int(np.argmin(sums[: stop + 1]))
+    return start, stop, float(sums[stop] - sums[start])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one. Shifts and factors are those of SplitMix64."""
     values = values.astype(np.uint64)
@@ -95,9 +106,9 @@ def even_cuts(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with about ``limit`` bytes in their column ``text``."""
+    """Cut batches between rows into slices with about ``limit`` bytes in the given column."""
     for batch in batches:
-        for start, stop in even_cuts(flat_bytes(batch["text"])[1], limit):
+        for start, stop in even_cuts(flat_bytes(batch[column])[1], limit):
             yield batch[start:stop]

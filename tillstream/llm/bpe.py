@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -201,3 +201,12 @@ def decode_documents(encoded: DataFrame, vocabulary: RankFile) -> DataFrame:
         return vocabulary.decode(id_lists)
 
     return encoded.select("doc_id", decode("ids").alias("decoded"))
+
+
+def round_trip_digests() -> list[Column]:
+    """``n_tokens``, and the SHA-256 of the comma-joined ``ids`` and of the ``decoded`` bytes."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]

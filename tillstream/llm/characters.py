@@ -71,6 +71,12 @@ def split_words(texts: pa.Array, *, symbols: bool = True) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def word_hashes(texts: pa.Array, *, symbols: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' words in lower case, and the bounds of each text's share."""
+    words = split_words(pc.utf8_lower(texts), symbols=symbols)
+    return words.hashes(), words.bounds
+
+
 def ngram_hashes(symbols: np.ndarray, order: int) -> np.ndarray:
     """A hash of every run of ``order`` symbols, by the place where it starts."""
     count = max(len(symbols) - order + 1, 0)

@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A list of up to this many document ids may be sent to every executor.
-BROADCAST_IDS_SETTING = "spark.tillstream.broadcastIds"
-DEFAULT_BROADCAST_IDS = 2_000_000
+from tillstream.llm import arrays
+
+# The keys of up to this many documents may be sent to every executor.
+BROADCAST_KEYS_SETTING = "spark.tillstream.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 1_000_000
 
 T = TypeVar("T")
 
@@ -23,15 +27,25 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
 
 
-def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on ``doc_id``. Texts stay where they are if the ids are counted as few.
+def score_texts(score: Callable[[pa.Array], np.ndarray], text: Column | str) -> Column:
+    """A number for every cleaned text, from a function that scores a slice of a batch at a time."""
+
+    @F.arrow_udf("double")
+    def scores(batch: pa.Array) -> pa.Array:
+        cuts = arrays.even_cuts(arrays.flat_bytes(batch)[1], arrays.SLICE_BYTES)
+        return pa.array(np.concatenate([[], *(score(batch[start:stop]) for start, stop in cuts)]))
+
+    return scores(clean_text(text))
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if its rows are counted as few.
 
-    The ids are read twice, so materialize them first if they are costly to compute.
+    Texts that are joined to it then stay where they are; beyond the limit, they are shuffled.
+    The keys are read once more, so materialize them first if they are costly to compute.
     """
-    limit = documents.sparkSession.conf.get(BROADCAST_IDS_SETTING, str(DEFAULT_BROADCAST_IDS))
-    ids = ids.select("doc_id")
-    joined = documents.join(F.broadcast(ids) if ids.count() <= int(limit) else ids, "doc_id", how)
-    return joined.to(documents.schema)
+    limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
+    return F.broadcast(keys) if keys.count() <= int(limit) else keys
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

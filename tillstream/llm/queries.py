@@ -2,14 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import bpe, search, token_counts, token_shards, warc
+from tillstream.llm import (
+    bpe,
+    decontamination,
+    main_text,
+    near_duplicates,
+    quality,
+    search,
+    token_counts,
+    token_shards,
+    toxicity,
+    warc,
+)
 from tillstream.session import materialize_as_table, new_workspace
 from tillstream.sources.dataset import load
 
 CONTEXT_TOKENS = 1024
+# A classifier predicts label 1 from this score on.
+THRESHOLD = 0.3
+# Per label, the number of folds that ids are dealt into and the fold that is never learned from.
+_HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:
@@ -26,6 +41,63 @@ def byte_level_tokenizer(tokenizer_dir: str | None = None) -> bpe.TokenizerFile:
     return bpe.TokenizerFile(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"))
 
 
+def _is_held_out(label: str) -> Column:
+    folds, fold = _HELD_OUT[label]
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _examples(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    labels = load(spark, data_dir, "labels").where(~_is_held_out(label))
+    return load(spark, data_dir, "documents"), labels.select("doc_id", F.col(label).alias("label"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier that the dataset's labels give, apart from the held-out ones."""
+    return quality.fit_quality(*_examples(spark, data_dir, "quality"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier that the dataset's labels give, apart from the held-out ones."""
+    return toxicity.fit_toxicity(*_examples(spark, data_dir, "toxic"))
+
+
+def _predictions(documents: DataFrame, label: str, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", _is_held_out(label).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, and whether its label was held out."""
+    score = quality_model(spark, data_dir).score("text")
+    return _predictions(load(spark, data_dir, "documents"), "quality", score)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return _predictions(load(spark, data_dir, "documents"), "toxic", score)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, with weights learned from the pages that mark their own article."""
+    pages = load(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_weights(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether another one stands for it."""
+    classes = near_duplicates.near_duplicate_classes(load(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and the closest one."""
+    documents = load(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, load(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(documents, leaks)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others of greatest inner product in 256ths."""
     quantized = search.quantize("embedding", 256).alias("vector")
@@ -55,12 +127,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
     documents = load(spark, data_dir, "documents")
     encoded = bpe.encode_documents(documents, multilingual_ranks(), offsets=False, decoded=True)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encoded.select("doc_id", *bpe.round_trip_digests())
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
