@@ -18,6 +18,7 @@ from tillstream.llm.main_text import extract_main_text, fit_weights, main_text
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 300)
 LINKS = "".join(f"<li><a href='/{n}'>Go to {n}</a>" for n in range(6))
+COMMENTS = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 70)}</p></div>" for n in range(10, 16))
 
 
 def pages(spark, rows):
@@ -65,6 +66,21 @@ def test_words_score_positive_and_tags_negative(weights):
             "<script>if (a<b) '</p>'</SCRIPT ><!-- <p>no --> y<ul><li>one<li>two</ul><p hidden>no",
             ["unbroken &lt; 1 < 2 😀 x y", "one", "two"],
         ),
+        (
+            f"<div class=a1><h1>Site</h1><ul>{LINKS}</ul></div><div class=a2><p>{TWO}</p></div>"
+            f"<div class=a3><div class=a4><h1>The title</h1><p>{ONE}</p><div><a>Buy now</a></div>"
+            f"<p>End.</p></div><div class=a5>{COMMENTS}</div></div><div><p>{TWO}</p></div>",
+            ["The title", ONE, "End."],
+        ),
+        (
+            f"<table><tr><td><p>{TWO}</td><td><h1>The title</h1>{ONE}<p>{ONE}</td><td><p>{TWO}",
+            ["The title", ONE, ONE],
+        ),
+        (
+            f"<main><h1>A title of some length</h1><div><div>{ONE}</div><section><h2>More</h2>"
+            f"<p>{TWO}</p></section></div><div>{COMMENTS}</div></main>",
+            ["A title of some length", ONE, "More", TWO],
+        ),
         ("Just text.", ["Just text."]),
         ("<div>one two</div><div></div><div>three four</div>", ["one two"]),
         (f"<nav>{ONE}</nav><style>p{{}}", []),

@@ -3,8 +3,8 @@
 Words score positive and tags negative, so an article, which has many words between few tags, stands
 out (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation", 2009). With p the share of a kind of token that lies inside the content of labelled
-pages, a word scores p and a tag log p. Shares are kept per place: inside the element that a page
-declares as its article, beside it, and on a page that declares nothing.
+pages, a word scores p and a tag log p. Shares are kept apart for the places of
+:mod:`tillstream.llm.page_layout`, without which a long reader comment would outweigh any tags.
 """
 
 import math
@@ -13,36 +13,31 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import clean_text
-from tillstream.llm.markup import INLINE, LAYOUT, PROSE, Page, Token, read_page
+from tillstream.llm.markup import INLINE, LAYOUT, PROSE, Token
+from tillstream.llm.page_layout import read_page
 
 Weights = Mapping[tuple[str, str], float]
 
 _WORD_KINDS = ("words", "link words")
 # Shares that are assumed before any page is seen, and the number of tokens that they count for.
 _PRIOR_TOKENS = 20
-_PRIOR_BY_PLACE = {"inside": 0.999, "beside": 0.001, "undeclared": None}
+_PRIOR_BY_PLACE = {"inside": 0.999, "beside": 0.001, "likely": None, "unlikely": 0.02}
 _PRIOR_BY_KIND = {
-    **{"words": 0.9, "link words": 0.1, "furniture": 0.05, "unshown": 0.05},
+    **{"words": 0.9, "link words": 0.5, "furniture": 0.9, "unshown": 0.9},
     **{
         f"<{closing}{name}>": share
-        for names, share in ((INLINE, 0.7), (PROSE, 0.7), (LAYOUT, 0.02), (["a", "other"], 0.3))
+        for names, share in ((INLINE, 0.97), (PROSE, 0.97), (LAYOUT, 0.3), (["other"], 0.7))
         for name in names
         for closing in ("", "/")
     },
 }
 
 
-def _places(page: Page) -> list[str]:
-    if page.declared is None:
-        return ["undeclared"] * len(page.tokens)
-    return ["inside" if at in page.declared else "beside" for at in range(len(page.tokens))]
-
-
 def _amount(token: Token) -> int:
     return token.words if token.kind in _WORD_KINDS else 1
 
@@ -60,20 +55,21 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             by_hand = start is not None and end is not None
             if not by_hand and page.declared is None:
                 continue
-            for token, place in zip(page.tokens, _places(page)):
+            # Every labelled page also shows how far the likely range can be trusted.
+            guesses = page.places(by_markup=False)
+            for token, place, guess in zip(page.tokens, page.places(), guesses):
                 is_content = start <= token.position < end if by_hand else place == "inside"
-                # Every labelled page also shows what content looks like without a declaration.
-                for counted_as in {place, "undeclared"}:
+                for counted_as in {place, guess}:
                     counts[token.kind, counted_as, is_content] += _amount(token)
     if counts:
         columns = zip(*((*key, count) for key, count in counts.items()))
         yield pa.record_batch([*map(pa.array, columns)], ["kind", "place", "is_content", "amount"])
 
 
-def fit_weights(pages: DataFrame, content: tuple[Column | str, Column | str] | None = None) -> Weights:
+def fit_weights(pages: DataFrame, content: tuple[str, str] | None = None) -> Weights:
     """The score of every kind of token in every place, counted over all labelled pages.
 
-    ``content`` names the character offsets at which a page's content starts and ends in ``html``.
+    ``content`` names two columns with the offsets in ``html`` at which the content starts and ends.
     A page without them labels itself if it has an ``article`` or ``main`` element, and is passed
     over otherwise. With no labelled page, the weights are the assumed ones.
     """
@@ -97,7 +93,7 @@ def fit_weights(pages: DataFrame, content: tuple[Column | str, Column | str] | N
 def main_text(html: str, weights: Weights) -> str:
     """The text of one page's best run of tokens."""
     page = read_page(html)
-    placed = zip(page.tokens, _places(page))
+    placed = zip(page.tokens, page.places())
     scores = np.array([weights[token.kind, place] * _amount(token) for token, place in placed])
     start, stop, _ = arrays.best_run(scores)
     blocks = [[]]

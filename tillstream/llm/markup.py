@@ -1,14 +1,8 @@
-"""A web page as a flat list of tags and runs of text.
-
-Page furniture, such as a menu, an advert or a list of comments, is folded into a single token,
-whatever it contains. Any text is accepted, however broken its markup.
-"""
+"""A web page as a flat list of tags and runs of text. Any text is accepted, however broken."""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
 # Element names of HTML, by how they are laid out and parsed.
@@ -25,20 +19,24 @@ LAYOUT = frozenset(
     "hr html main menu nav section summary".split()
 )
 _BLOCKS = PROSE | LAYOUT
+_BOXES = LAYOUT | {"ol", "td", "ul"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "iframe noembed noframes noscript script style textarea title".split()
-_ENDED_BY_SIBLING = {"a": "a", "li": "li", "dd": "dd", "dt": "dd", "td": "td", "th": "td"}
+_ENDS_SIBLINGS = {
+    name: group for group in (["a"], ["li"], ["dd", "dt"], ["td", "th"]) for name in group
+}
 
 # Elements, and words in a class, id or role, that mark furniture.
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar".split()
 )
 
 _MARKUP = re.compile(
@@ -54,7 +52,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Token(NamedTuple):
-    """A tag such as ``<p>``, a folded element, or a run of ``words`` or of ``link words``."""
+    """A tag such as ``<p>``, ``furniture``, or a run of ``words`` or of ``link words``."""
 
     kind: str
     position: int
@@ -63,11 +61,13 @@ class Token(NamedTuple):
     words: int = 0
 
 
-class Page(NamedTuple):
-    """A page's tokens, and the range of them that its own markup declares to be the article."""
+class Element(NamedTuple):
+    """An element that spans the tokens from ``start`` up to ``stop``; see :func:`_role`."""
 
-    tokens: list[Token]
-    declared: range | None
+    start: int
+    stop: int
+    name: str
+    role: str | None
 
 
 def _decode(text: str) -> str:
@@ -99,11 +99,11 @@ def _role(name: str, source: str) -> str | None:
 
 
 class _Scanner:
-    """Collects tokens, and the token range and role of every element that has a role."""
+    """Collects tokens and elements, closing open elements as a browser would."""
 
     def __init__(self, html: str):
         self.tokens: list[Token] = []
-        self.elements: list[tuple[int, int, str]] = []
+        self.elements: list[Element] = []
         self._open: list[tuple[str, int, str | None]] = []
         self._depths = Counter()
         position = 0
@@ -130,7 +130,7 @@ class _Scanner:
         if not closing:
             if is_block:
                 self._close("p")
-            if self._open and _ENDED_BY_SIBLING.get(self._open[-1][0], "") == _ENDED_BY_SIBLING.get(name):
+            if self._open and self._open[-1][0] in _ENDS_SIBLINGS.get(name, ()):
                 self._close(self._open[-1][0])
         kind = f"<{closing}{name if is_block or name in INLINE else 'other'}>"
         self.tokens.append(Token(kind, position, is_block, " " * (name == "br")))
@@ -146,50 +146,11 @@ class _Scanner:
         while closed != name:
             closed, start, role = self._open.pop()
             self._depths[closed] -= 1
-            if role:
-                self.elements.append((start, len(self.tokens), role))
-
-
-def _furniture(tokens: list[Token], elements: list[tuple]) -> Iterator[tuple[int, int]]:
-    """The outermost elements that are furniture, in page order.
-
-    An article's own header is none. Nor is a form or an oddly named element that wraps the page,
-    which shows in its holding the title and a good part of the words.
-    """
-    words = [*accumulate((token.words for token in tokens), initial=0)]
-    titles = [*accumulate((token.kind in ("<h1>", "<main>") for token in tokens), initial=0)]
-    folded_until = article_until = 0
-    for start, stop, role in sorted(elements):
-        wraps = titles[stop] > titles[start] and 4 * (words[stop] - words[start]) >= words[-1]
-        if start < folded_until or role == "main" or (role == "suspect" and wraps):
-            continue
-        if role == "article":
-            article_until = max(article_until, stop)
-        elif role != "header" or start >= article_until:
-            folded_until = stop
-            yield start, stop
-
-
-def _declared(tokens: list[Token], elements: list[tuple]) -> range | None:
-    """The inside of the best ``article`` or else ``main`` element. A mere teaser does not count."""
-    words = [*accumulate((token.words for token in tokens), initial=0)]
-    titles = [*accumulate((token.kind == "<h1>" for token in tokens), initial=0)]
-    offers = []
-    for start, stop, role in elements:
-        size, has_title = words[stop] - words[start], titles[stop] > titles[start]
-        if role in ("article", "main") and size and (has_title or 3 * size >= words[-1]):
-            offers.append((role == "article", has_title, size, -start, stop))
-    if not offers:
-        return None
-    *_, start, stop = max(offers)
-    return range(1 - start, stop)
-
-
-def read_page(html: str) -> Page:
-    """Split a page into tokens, with character references decoded and furniture folded."""
+            if role or closed in _BOXES:
+                self.elements.append(Element(start, len(self.tokens), closed, role))
+
+
+def tokenize(html: str) -> tuple[list[Token], list[Element]]:
+    """A page's tokens, with references decoded, and its boxes and marked elements in page order."""
     scanner = _Scanner(html)
-    tokens = scanner.tokens
-    for start, stop in list(_furniture(tokens, scanner.elements)):
-        folded = tokens[start]._replace(kind="furniture")
-        tokens[start:stop] = [folded, *[Token("words", folded.position)] * (stop - start - 1)]
-    return Page(tokens, _declared(tokens, scanner.elements))
+    return scanner.tokens, sorted(scanner.elements)
