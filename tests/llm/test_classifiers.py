@@ -123,7 +123,10 @@ def test_calibration_recovers_a_logistic_curve():
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold", "least_f1"),
-    [(queries.quality_scores, "quality", 5, 0, 0.99), (queries.toxicity_scores, "toxic", 4, 2, 0.9)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.99),
+        (queries.toxicity_scores, "toxic", 4, 2, 0.9),
+    ],
 )
 def test_held_out_labels_are_predicted_well_and_never_learned(
     spark, data_root, tmp_path, query, label, folds, fold, least_f1

@@ -65,7 +65,8 @@ def test_leaks_agree_with_brute_force_in_any_number_of_blocks(spark, block_bytes
     for size, item in items:
         parts = [item, item.upper().replace(" ", " –\n"), edited(item, size // 10)]
         parts += [edited(item, size // 2), " ".join(item.split()[: size // 2])]
-        documents += [f"{prose(size, at * 30)} {part} {prose(at, at)}" for at, part in enumerate(parts)]
+        for at, part in enumerate(parts):
+            documents.append(f"{prose(size, at * 30)} {part} {prose(at, at)}")
     halves = items[3][1].split()
     documents += [" ".join(halves[:15]), " ".join(halves[15:]), f"{items[1][1]} {items[2][1]}"]
     documents = list(enumerate(documents))

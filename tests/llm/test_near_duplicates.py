@@ -20,7 +20,7 @@ from tillstream.llm.order_minhash import OrderMinHash
 
 def brute_force(texts: dict[int, str]) -> dict[int, int]:
     words = {doc_id: text.lower().split() for doc_id, text in texts.items()}
-    shingles = {key: [*map(hash, zip(*(own[at:] for at in range(5))))] for key, own in words.items()}
+    shingles = {key: [*zip(*(own[at:] for at in range(5)))] for key, own in words.items()}
     sets = {doc_id: set(own) for doc_id, own in shingles.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):

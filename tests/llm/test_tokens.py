@@ -40,7 +40,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def by_tiktoken(ranks):
-    library = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks.ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=PATTERN, mergeable_ranks=ranks.ranks, special_tokens={})
     return lambda text: tuple(library.encode_ordinary(text or ""))
 
 
@@ -167,7 +167,8 @@ def test_the_queries_agree_with_the_libraries(spark, sample, by_tiktoken, by_tok
     round_trips, counts, stored, start = Counter(), Counter(), Counter(), 0
     for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
         ranked, ids, data = by_tiktoken(text), by_tokenizers(text), text.encode()
-        digests = (hashlib.sha256(b).hexdigest() for b in (",".join(map(str, ranked)).encode(), data))
+        joined = ",".join(map(str, ranked)).encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in (joined, data))
         round_trips[doc_id, len(ranked), *digests] += 1
         counts[doc_id, len(data), len(ids), len(ids) > 1024] += 1
         stored[doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))] += 1

@@ -41,7 +41,7 @@ def segments(name: str, parts: list[bytes], total: int | None = None) -> list[by
 @pytest.mark.parametrize(
     ("message", "payload"),
     [
-        (CHUNKED + b"3;name=1\r\nabc\r\nA \r\n0\r\n\r\n45678\r\n0\r\nX: y\r\n\r\n", b"abc0\r\n\r\n45678"),
+        (CHUNKED + b"1;x=1\r\na\r\nA \r\n0\r\n\r\n45678\r\n0\r\nX: y\r\n\r\n", b"a0\r\n\r\n45678"),
         (CHUNKED + frame_in_chunks(b"", 5), b""),
         (b"HTTP/1.0 200 OK\n\nTransfer-Encoding: chunked", b"Transfer-Encoding: chunked"),
         (CHUNKED + b"3\r\nabcd\r\n0\r\n\r\n", None),
@@ -55,8 +55,10 @@ def test_chunk_framing(message, payload):
 
 
 def test_odd_pages_survive_segments_that_cross_files(spark, as_if_large, tmp_path):
-    long, lookalike = prose(1, 60_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n0\r\n\r\n😀\x00"
-    rows = [(3, "u", long), (1, "a b\r\nX: é", long), (2, None, None), (4, "u", ""), (None, "u", "")]
+    long = prose(1, 60_000)
+    lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n0\r\n\r\n😀\x00"
+    rows = [(3, "u", long), (1, "a b\r\nX: é", long), (2, None, None)]
+    rows += [(4, "u", ""), (None, "u", "")]
     rows += [(5, "v", lookalike), (5, "w", lookalike), (5, "v", "another"), (None, "u", "no id")]
     folder = tmp_path / "with space é"
     count = write_archives(
@@ -82,7 +84,8 @@ def test_odd_pages_survive_segments_that_cross_files(spark, as_if_large, tmp_pat
     )
     for row in found.collect():
         digest = base64.b32encode(hashlib.sha1(row.payload).digest()).decode()
-        assert (row.payload_bytes, row.payload_digest, row.problem) == (len(row.payload), digest, None)
+        assert (row.payload_bytes, row.payload_digest) == (len(row.payload), digest)
+        assert row.problem is None
 
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
@@ -118,7 +121,7 @@ def test_foreign_archives_are_reassembled_and_their_faults_named(spark, tmp_path
     assert bag(read_back(spark, tmp_path).select("record_id", "problem", "payload")) == {
         ("whole", None, b"".join(parts)): 1,
         ("folded", None, b"ok"): 1,
-        **{(name, "broken_segments", None): 1 for name in ("gap", "headless", "endless", "disputed")},
+        **{(name, "broken_segments", None): 1 for name in "gap headless endless disputed".split()},
         ("short", "wrong_length", None): 1,
         ("torn", "broken_framing", None): 1,
         ("altered", "wrong_digest", b"abc"): 1,

@@ -58,7 +58,7 @@ def within_distance(first: Sequence, second: Sequence, limit: int, at_least: int
 
 
 def best_infix(pattern: Sequence, text: Sequence) -> tuple[int, int]:
-    """The least edit distance from ``pattern`` to a stretch of ``text``, and where the first ends."""
+    """The least edit distance from ``pattern`` to a stretch of ``text``, and its earliest end."""
     masks, all_rows = _match_masks(pattern, text), (1 << len(pattern)) - 1
     rises, falls, best = all_rows, 0, (len(pattern), 0)
     for end, symbol in enumerate(text, 1):

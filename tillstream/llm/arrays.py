@@ -1,4 +1,4 @@
-"""Ragged arrays inside tasks: flat values, and ``bounds`` that say where each row starts and ends."""
+"""Ragged arrays inside tasks: flat values, and ``bounds`` between their rows."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise

@@ -125,7 +125,8 @@ class TokenizerFile:
         def merge(pretoken: bytes) -> list[int]:
             if pretoken in self.specials:
                 return [self.specials[pretoken]]
-            return [piece.id for piece in tokenize(pretoken.decode("latin-1").translate(_STAND_INS))]
+            spelt = pretoken.decode("latin-1").translate(_STAND_INS)
+            return [piece.id for piece in tokenize(spelt)]
 
         return merge
 

@@ -9,7 +9,6 @@ Koucky, 2016). Sampling a few coordinates is then a locality-sensitive hash (Zha
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +22,8 @@ _WINDOW_SIZES = sorted({round(64 / 1.25**step) for step in range(20)})
 _COORDINATES, _KEYS_PER_WALK, _WALKS_PER_TABLE, _MAX_TABLES = 3, 6, 4, 128
 _WINDOWS_AT_ONCE = 4096
 
+Pair = tuple[int, int]
+
 
 def embed(windows: np.ndarray, coins: np.ndarray) -> np.ndarray:
     """Walk over every row of ``windows`` with every column of ``coins``: (step, walk, window).
@@ -59,7 +60,7 @@ class _Sieve:
 
 
 class _Table:
-    """A few walks with their sampled coordinates, and the keys that these give the items' windows."""
+    """A few walks with their sampled coordinates, and the keys of the items' windows."""
 
     def __init__(self, windows: np.ndarray, rng: np.random.Generator):
         steps, shape = 2 * (windows.shape[1] - 1), (_COORDINATES, _KEYS_PER_WALK, _WALKS_PER_TABLE)
@@ -175,8 +176,8 @@ class ItemIndex:
             by_size[size][item] = words[bounds[item] : bounds[item + 1]]
         self.classes = [_SizeClass(*group, self._edits, recall) for group in by_size.items()]
 
-    def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
-        """For each text and item in it, the edit distance and the end of the best match in words."""
+    def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[Pair, Pair]:
+        """For each text and item in it, the edit distance and last word of the best match."""
         counts = _running_pairs(words, self._pairs)
         found = [group.candidates(words, bounds, counts, group.tables) for group in self.classes]
         found = np.concatenate([np.empty((3, 0), int), *found], axis=1)

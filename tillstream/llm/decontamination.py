@@ -29,7 +29,9 @@ def _digest(text: Column | str) -> Column:
     return F.xxhash64(clean_text(text))
 
 
-def _leaks_of_block(documents: DataFrame, items: pa.Table, edit_rate: float, recall: float):
+def _leaks_of_block(
+    documents: DataFrame, items: pa.Table, edit_rate: float, recall: float
+) -> DataFrame:
     item_ids, item_texts = (items[name].combine_chunks() for name in ("item_id", "text"))
     index = ItemIndex(*word_hashes(item_texts, symbols=False), edit_rate, recall)
 
@@ -62,7 +64,7 @@ def find_leaks(
 
     Texts are compared as words of letters and digits, ignoring case. A document contains an item
     if a stretch of it is at most ``edit_rate`` times ``item_words`` edits away from the whole item.
-    Each match is verified exactly, and one with that many edits is found with the chance ``recall``.
+    Matches are verified exactly, and one with that many edits is found with the chance ``recall``.
     ``edit_distance`` and ``end_word`` are those of the closest stretch, the first if several tie.
     ``digest`` hashes the text, to tell rows with a NULL or repeated id apart. The corpus is read
     once per ``block_bytes`` of benchmark text.

@@ -203,4 +203,5 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
     if repeated.isEmpty():
         return untouched
     first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    return untouched.union(having(repeated, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
+    firsts = having(repeated, "left_semi").groupBy("doc_id").agg(first)
+    return untouched.union(firsts.select("row.*"))

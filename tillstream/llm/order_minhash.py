@@ -104,7 +104,8 @@ class OrderMinHash:
             unshared = longer - arrays.row_sums(marked.take(their_codes), their_bounds)
             marked[codes[own]] = False
             limits = self.allowed_edits(longer)
-            for other, *edits in np.column_stack([waiting, limits, unshared])[unshared <= limits].tolist():
+            possible = np.column_stack([waiting, limits, unshared])[unshared <= limits]
+            for other, *edits in possible.tolist():
                 if classes[other] not in joined and within_distance(
                     kmers[own].tolist(), kmers[bounds[other] : bounds[other + 1]].tolist(), *edits
                 ):

@@ -25,7 +25,8 @@ _LONGEST_SENT = 64
 
 def pretoken_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``pretoken`` of the corpus with its ``frequency`` and number of ``pieces``."""
-    specials, merger = tuple(vocabulary.specials), per_worker(documents.sparkSession, vocabulary.merger)
+    specials = tuple(vocabulary.specials)
+    merger = per_worker(documents.sparkSession, vocabulary.merger)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -58,7 +59,7 @@ def _add_up(tallies: list[pa.StructArray]) -> pa.RecordBatch:
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short pre-tokens, chosen by a histogram of frequencies instead of a sort."""
+    """At most ``limit`` short pre-tokens, chosen by a histogram instead of a sort."""
     short = table.where(F.length("pretoken") <= _LONGEST_SENT)
     level = F.floor(8 * F.log2("frequency"))
     for height, count in sorted(short.groupBy(level).count().collect(), reverse=True):

@@ -140,8 +140,8 @@ def write_token_shards(
 ) -> None:
     """Encode every whole ``text``, append ``end_id``, and store the ids by ascending ``doc_id``.
 
-    ``path`` must hold no shards yet. A NULL or empty text is the end id alone. Rows with a NULL id come
-    first, and rows with the same id are all stored, in order of their texts. No rows give no
+    ``path`` must hold no shards yet. A NULL or empty text is the end id alone. Rows with a NULL id
+    come first, and rows with the same id are all stored, in order of their texts. No rows give no
     shards. Further columns are ignored.
     """
     spark = documents.sparkSession

@@ -157,7 +157,7 @@ def _weights_of_evidence(levels: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _figures(levels: np.ndarray, bounds: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Per text, damped: the evidence of its worst passage and of all windows, and its clear hits."""
+    """Per text, damped: the evidence of its worst passage and of it all, and its clear hits."""
     weighed = evidence[levels]
     worst = [arrays.best_run(weighed[start:stop])[2] for start, stop in pairwise(bounds)]
     sums = [arrays.row_sums(values, bounds) for values in (weighed, levels >= _CLEAR_LEVEL)]

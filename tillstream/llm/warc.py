@@ -140,9 +140,8 @@ def write_archives(
     folder = files.new_folder(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
-    )
+    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    captures = captures.withColumn("sha1", F.sha1("payload"))
 
     # Copies are found on digests alone. Payloads move once, by page, so no copy is a hot key.
     digests = captures.where(F.length("payload") >= min_revisit_bytes).select("page_id", "sha1")
@@ -216,13 +215,14 @@ def reassemble_segments(records: DataFrame) -> DataFrame:
     number = F.col("segment_number")
     whole = records.where(number.isNull()).drop(*_SEGMENT_COLUMNS)
     described = [name for name in whole.columns if name not in ("record_id", "problem", "block")]
+    in_order = F.sort_array(F.collect_list(F.struct(number, "block")))
     grouped = (
         records.where(number.isNotNull())
         .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
         .agg(
             *(F.min(F.when(number == 1, F.col(name))).alias(name) for name in described),
             F.max("total_length").alias("total_length"),
-            F.array_distinct(F.sort_array(F.collect_list(F.struct(number, "block")))).alias("parts"),
+            F.array_distinct(in_order).alias("parts"),
         )
     )
     # The cast to text and back leaves the bytes alone, and joins them with a single copy.
