@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the stage before it kept. The dataset folder supplies the
 labelled examples of the two classifiers and the benchmark.
+
+All stages read whole texts of any length, and return no rows for no rows. The filters pass rows on
+unchanged, with any further columns. Only the near-copy stage compares rows; the others judge each
+by its text alone, so rows with a NULL or repeated id are treated like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
