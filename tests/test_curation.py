@@ -3,10 +3,12 @@
 import csv
 import io
 import json
+import random
 from pathlib import Path
 
 import pytest
 
+from tests.csv_records import records_of
 from tests.support import INF, NAN, assert_same_rows, at, frame, records, sql, tuples
 from tillstream import schemas
 from tillstream.jobs import curation, maintenance
@@ -15,8 +17,8 @@ from tillstream.operators.history import latest_history
 from tillstream.plans.curation import queries
 from tillstream.plans.statements import statement
 from tillstream.shapes import KEYVALUE
-from tillstream.sources.history import append_history, read_history
-from tillstream.sources.landing import append_landing
+from tillstream.sources.history import append_history, read_history, read_last_days, read_period
+from tillstream.sources.landing import append_landing, read_landing
 from tillstream.sources.tables import append_rows, read_table
 from tillstream.streaming.ingest import curate_stream
 
@@ -78,7 +80,40 @@ def test_a_batch_too_large_to_broadcast_is_curated_the_same_way(lake, monkeypatc
     assert [lake.curate(), lake.curate()] == [RunReport(1, 1), RunReport()]
 
 
-def test_the_history_may_be_kept_as_csv(spark, lake):
+def test_only_a_large_batch_is_shuffled_and_an_old_message_is_still_known(spark, lake, monkeypatch):
+    monkeypatch.setattr(curation, "_SMALL_BATCH_ROWS", 0)
+    for month, offsets in enumerate([(1, 2), (3,), (1, 4)]):
+        lake.land(*offsets)
+        lake.curate(run_time=at(days=31 * month))
+    assert lake.amounts() == [1, 2, 3, 4]
+
+    lake.land(2, 5)
+    with curation.pending_messages(read_landing(spark, lake.landing), *lake.folders[1:]) as pending:
+        assert tuples(pending, "source_offset") == [(5,)]
+        plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_readers_of_recent_runs_leave_earlier_days_alone(spark, lake):
+    for day in range(3):
+        lake.land(day)
+        lake.curate(run_time=at(days=day))
+    # Damaged on purpose: a read fails unless it leaves the first day's files alone.
+    next(Path(lake.history).glob("run_date=2025-03-01/*.parquet")).write_text("not a table")
+    assert tuples(read_last_days(spark, lake.history, 2), "amount") == [(1,), (2,)]
+    assert tuples(read_period(spark, lake.history, at(days=1), at(days=2)), "amount") == [(1,)]
+
+
+def test_a_history_without_day_folders_keeps_its_rows(spark, lake):
+    append_rows(frame(spark, schemas.HISTORY, [("old", "u", "m", 7.0, at())]), lake.history)
+    lake.land(1)
+    lake.curate()
+    assert lake.amounts() == [1, 7]
+
+
+@pytest.mark.parametrize("small_batch_rows", [0, 100])
+def test_the_history_may_be_kept_as_csv(spark, lake, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(curation, "_SMALL_BATCH_ROWS", small_batch_rows)
     for offset in (1, 2):
         lake.land(offset)
         assert lake.curate(history_format="csv") == RunReport(1, 0)
@@ -163,7 +198,7 @@ def test_merge_is_repeatable_and_later_runs_append_to_its_result(spark, lake):
     assert states[0] == states[1]
     lake.land(3)
     assert lake.curate().appended == 1
-    assert lake.amounts() == [1, 2, 3]
+    assert tuples(spark.read.parquet(lake.history), "amount") == [(1,), (2,), (3,)]
 
 
 def test_legacy_rows_in_instalments_give_the_same_csv_history(spark, tmp_path):
@@ -251,3 +286,36 @@ def test_import_stores_each_line_once(spark, awkward, lake):
     assert tuples(read_table(spark, lake.quarantine, schemas.HISTORY_LINES)) == tuples(
         parsed.where("status = 'malformed'"), "line_no", "csv_line"
     )
+
+
+def test_a_second_source_with_the_same_line_numbers_loads_in_full(spark, lake, tmp_path):
+    for amount in (1, 2, 2):
+        source = str(tmp_path / f"lines{amount}")
+        lines = [(1, f"id,u,m,{amount},2025-03-01 00:00:00"), (2, "torn")]
+        frame(spark, schemas.HISTORY_LINES, lines).write.parquet(source, mode="ignore")
+        maintenance.import_history_csv(spark, source, lake.history, lake.quarantine)
+    assert (lake.amounts(), lake.rejects()) == ([1, 2], 2)
+
+
+def test_damaged_files_are_salvaged_as_a_sequential_reader_would(
+    spark, lake, tmp_path, as_if_large, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0})
+    # Made up for the test: whole, torn and glued lines, and parts of records with line breaks.
+    end = ",1.5,2025-03-01 00:00:00"
+    pieces = [",".join(schemas.CSV_HISTORY.names), f"a,007,é{end}", f'a,"u,""",m{end}', "", "a,u"]
+    pieces += ['a,u,"one', 'say ""hi""', f'two"{end}', f'",u,m{end}', '"', 'x","y', f"a,u,m{end}\r"]
+    pieces += ['a,"u', f'a,u,"one\n\ntwo"{end}', f'"\n",u,m{end}\n",u,m{end}\n",u,m{end}']
+    texts = [("\n".join(random.Random(seed).choices(pieces, k=600))) for seed in range(2)]
+    files = [tmp_path / f"history {seed}.csv" for seed in range(2)]
+    for file, text in zip(files, texts):
+        file.write_bytes(f"{text}\n".encode())
+
+    for chosen in (files[:1], files, files):
+        found = maintenance.salvage_history_files(spark, [*map(str, chosen)], *lake.folders[1:])
+    wanted = [record for text in texts for record in records_of(text.split("\n"))]
+    assert_same_rows(tuples(found.drop("source")), wanted)
+    sound = [record[3:] for record in wanted if record[2] == "ok"]
+    assert_same_rows(tuples(read_history(spark, lake.history), *schemas.CSV_HISTORY.names), sound)
+    torn = [record[:2] for record in wanted if record[2] == "malformed"]
+    assert_same_rows(tuples(spark.read.parquet(lake.quarantine), "line_no", "csv_line"), torn)

@@ -154,5 +154,12 @@ def test_kafka_records_map_to_messages_and_back(spark):
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "a,b",
         "failOnDataLoss": "false",
+        "startingOffsets": "earliest",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
+
+
+def test_session_settings_become_connector_options(spark, settings):
+    chosen = {"startingOffsets": "latest", "kafka.security.protocol": "SSL"}
+    settings({topics.KAFKA_OPTION_PREFIX + key: value for key, value in chosen.items()})
+    assert topics.kafka_options(spark, "kafka://broker.invalid", ["a"]).items() >= chosen.items()

@@ -1,8 +1,10 @@
 """Landing, recovery and compaction."""
 
 import hashlib
+import os
+import time
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -10,14 +12,15 @@ from pyspark.sql import SparkSession
 
 from tests.support import at, expected, frame, tuples
 from tillstream import schemas
-from tillstream.jobs.maintenance import backfill_landing, compact_landing
+from tillstream.jobs import maintenance
+from tillstream.jobs.curation import curate_increment
+from tillstream.jobs.maintenance import archive_landing, backfill_landing, compact_landing
 from tillstream.operators.feed_health import payload_schema_drift
 from tillstream.operators.landing import PLACE, fingerprint_rows, landed_messages, union_landings
 from tillstream.plans.landing import queries
 from tillstream.shapes import GRAPH, KEYVALUE
 from tillstream.sources.history import read_history
 from tillstream.sources.landing import append_landing, read_landing, read_legacy_landing
-from tillstream.sources.tables import current_folder
 from tillstream.streaming.ingest import curate_stream, land_topics_stream
 
 
@@ -64,6 +67,20 @@ def test_landing_resumes_and_carries_on_over_lost_offsets(broker):
     assert broker.land() == broker.land() == [1, 2, 9]
 
 
+def test_files_of_any_age_are_landed_and_curated(spark, broker, tmp_path):
+    copied = tmp_path / "copied"
+    stores = [str(tmp_path / name) for name in ("history", "quarantine", "progress")]
+    for offset, age in enumerate([0, 30 * 86_400]):
+        known = set(tmp_path.rglob("*.parquet"))
+        broker.send(offset)
+        row = (KEYVALUE.topic, "{}", at(), 0, offset, at())
+        append_landing(frame(spark, schemas.LANDING, [row]), str(copied))
+        for file in set(tmp_path.rglob("*.parquet")) - known:
+            os.utime(file, (time.time() - age,) * 2)
+        assert broker.land()[-1] == offset
+        assert curate_stream(spark, str(copied), *stores).appended == 1
+
+
 def test_a_lost_checkpoint_is_refused_rather_than_losing_messages(broker):
     broker.send(1)
     broker.land()
@@ -95,6 +112,51 @@ def test_backfill_reaches_batch_and_stream_readers_of_a_streamed_landing(spark,
     assert read_history(spark, stores[0]).count() == 4
 
 
+def test_backfilled_rows_are_plain_parquet_and_survive_the_start_of_a_stream(spark, broker):
+    broker.send(1)
+    backfill_landing(spark, broker.source, broker.landing)
+    assert spark.read.parquet(broker.landing).count() == 1
+    broker.send(2)
+    assert broker.land() == [1, 1, 2]
+
+
+@pytest.mark.parametrize("stop_at", ["append_landing", "replace_landing"])
+def test_archiving_moves_only_old_handled_rows_and_survives_a_stop(
+    spark, tmp_path, monkeypatch, stop_at
+):
+    folders = [str(tmp_path / name) for name in ("landing", "history", "quarantine", "archive")]
+    landing, archive, cut = folders[0], folders[3], at(days=2)
+
+    def land(*messages):
+        rows = [(KEYVALUE.topic, text, time, 0, offset, at()) for offset, text, time in messages]
+        append_landing(frame(spark, schemas.LANDING, rows), landing)
+
+    land((1, "{}", at()), (1, "{}", at()), (1, "{}", cut), (2, None, at(days=2, microseconds=-1)))
+    curate_increment(spark, *folders[:3])
+    land((3, "{}", at(days=-99)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(maintenance, stop_at, lambda *_: 1 / 0)
+        archive_landing(spark, *folders, cut)
+    assert [archive_landing(spark, *folders, cut) for _ in range(2)] == [3, 0]
+    assert tuples(spark.read.parquet(archive), "source_offset") == [(1,), (1,), (2,)]
+    assert tuples(spark.read.parquet(landing), "source_offset") == [(1,), (3,)]
+    assert curate_increment(spark, *folders[:3]).appended == 1
+
+
+def test_streams_carry_on_after_their_landing_zone_was_archived(spark, broker, tmp_path, settings):
+    settings({"spark.sql.streaming.fileSink.log.compactInterval": 2})
+    history, quarantine, progress, archive = (str(tmp_path / name) for name in "hqpa")
+    for offset in range(3):
+        curate_stream(spark, broker.landing, history, quarantine, progress)
+        broker.send(offset)
+        broker.land()
+        archive_landing(spark, broker.landing, history, quarantine, archive, datetime.now(UTC))
+        assert tuples(spark.read.parquet(broker.landing), "source_offset") == [(offset,)]
+    broker.send(3)
+    assert broker.land() == [2, 3]
+    assert curate_stream(spark, broker.landing, history, quarantine, progress).appended == 2
+
+
 def test_compaction_replaces_its_output_and_keeps_every_message(spark, awkward, tmp_path):
     source, output = str(awkward / "landing_zone.parquet"), str(tmp_path / "compacted")
     compact_landing(spark, source, output)
@@ -104,13 +166,13 @@ def test_compaction_replaces_its_output_and_keeps_every_message(spark, awkward,
         return tuples(landed_messages(read_landing(spark, path)).drop("landings"))
 
     assert messages(output) == messages(source)
-    assert read_landing(spark, output).count() == len(messages(source))
-    files = sorted(Path(current_folder(spark, output)).glob("*/*.parquet"))
+    assert spark.read.parquet(output).count() == len(messages(source))
+    files = sorted(Path(output).glob("*/*.parquet"))
     assert [file.parent.name for file in files] == [f"landing_date=2025-03-0{day}" for day in "12"]
 
 
 def test_reading_since_a_time_skips_earlier_days_but_not_appended_rows(spark, tmp_path):
-    path = str(tmp_path)
+    path = str(tmp_path / "landing")
 
     def land(*hours):
         rows = [("t", "{}", at(hours=hour), 0, hour, at()) for hour in hours]
@@ -165,7 +227,7 @@ def test_ordinal_fingerprints_equal_ids_that_an_older_history_holds(spark):
 
 
 def test_drift_follows_objects_to_any_depth(spark):
-    depth = 12
+    depth = 100
     text = '{"a": ' * depth + "[{}]" + "}" * depth
     drift = payload_schema_drift(frame(spark, schemas.LEGACY_LANDING, [("t", text, at())]))
     paths = [".".join("a" * level) for level in range(1, depth + 1)]

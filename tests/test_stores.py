@@ -1,16 +1,28 @@
 """Replaced and upserted tables, and the serving stores on top of them."""
 
 import json
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, expected, frame, records, tuples
 from tillstream import schemas
 from tillstream.jobs import stores
 from tillstream.operators.sessions import active_sessions
 from tillstream.plans.commerce import queries
-from tillstream.sources.tables import REMOVED, KeyedTable, read_table, replace_snapshot
+from tillstream.sources import storage
+from tillstream.sources.tables import (
+    REMOVED,
+    KeyedTable,
+    PartitionedTable,
+    append_rows,
+    read_table,
+    replace_snapshot,
+    replace_together,
+)
 
 PAIRS = schemas.layout(key=schemas.TEXT, value=schemas.LONG)
 CHANGES = schemas.layout(PAIRS, **{REMOVED: schemas.FLAG})
@@ -26,8 +38,38 @@ def test_a_failed_replacement_leaves_the_old_content(spark, tmp_path):
     assert read_table(spark, str(tmp_path), PAIRS).isEmpty()
 
 
-def test_keyed_table_follows_a_dict_across_folds_and_skips_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_every=3)
+@pytest.mark.parametrize("moves", range(6))
+def test_tables_are_replaced_together_wherever_the_swap_stops(spark, tmp_path, monkeypatch, moves):
+    def replace(value):
+        rows = frame(spark, PAIRS, [("key", value)])
+        replace_together(spark, str(tmp_path), one=rows, two=rows)
+
+    replace(1)
+    allowed = [storage.move] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "move", lambda *arguments: allowed.pop()(*arguments))
+        replace(2)
+
+    paths, decided = [tmp_path / "one", tmp_path / "two"], [("key", 2 if moves else 1)]
+    assert [tuples(read_table(spark, str(path), PAIRS)) for path in paths] == [decided] * 2
+    assert len({pq.read_table(path)["value"][0] for path in paths if path.exists()}) <= 1
+    append_rows(frame(spark, PAIRS, [("more", 0)]), str(paths[1]))
+    assert tuples(spark.read.parquet(*map(str, paths))) == [*decided, *decided, ("more", 0)]
+
+
+def test_a_step_folds_only_the_parts_that_it_touches(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, ["key"], 2, part=F.length("key"))
+    table.upsert(frame(spark, PAIRS, [("a", 0), ("b", 0), ("long", 0)]))
+    for value in range(1, 5):
+        table.upsert(frame(spark, PAIRS, [("a", value)]))
+    assert len(list(tmp_path.rglob("_part=4"))) == len(table.read(parts=[1]).inputFiles()) == 1
+    assert tuples(table.read()) == [("a", 4), ("b", 0), ("long", 0)]
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_keyed_table_follows_a_dict_across_folds_and_skips_replays(spark, tmp_path, is_partitioned):
+    kind = partial(PartitionedTable, part=F.hash("key") % 2) if is_partitioned else KeyedTable
+    table = kind(spark, str(tmp_path), PAIRS, ["key"], fold_every=3)
     steps = [{"a": 1, None: 2}, {"a": None, "b": 3}, {"a": 4, None: 5}, {None: None}, {"c": None}]
     state, states = {}, []
     for number, step in enumerate(steps):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 HISTORY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
+_DAY_MICROS = 86_400_000_000
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 
@@ -23,6 +24,23 @@ def instant(moment: datetime | None = None) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def in_period(time: str, day: str, since: datetime | None, before: datetime | None) -> Column:
+    """Whether a time lies in a period. The test of its ``day``, if stored, prunes partitions."""
+    inside = F.lit(True)
+    if since:
+        inside &= F.col(time) >= instant(since)
+        inside &= F.isnull(day) | (F.col(day) >= F.to_date(instant(since)))
+    if before:
+        inside &= F.col(time) < instant(before)
+        inside &= F.isnull(day) | (F.col(day) <= F.to_date(instant(before)))
+    return inside
+
+
+def day_number(moment: Column) -> Column:
+    """The day, counted from 1970, of a time in microseconds."""
+    return (floor_to(moment, _DAY_MICROS) / _DAY_MICROS).cast("int")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

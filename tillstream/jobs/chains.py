@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.curation import RunReport, curate_increment
 from tillstream.jobs.publishing import publish_replies
-from tillstream.operators.history import latest_history
-from tillstream.sources.history import read_history
+from tillstream.operators.history import VIEW_ROWS, latest_history
+from tillstream.sources.history import read_last_days
 from tillstream.streaming.ingest import land_topics_stream
 
 
@@ -25,7 +25,7 @@ def topics_to_latest_view(
 ) -> DataFrame:
     """Bring the lake up to date with the topics and return the dashboard's latest payments."""
     topics_to_history(spark, source, lake, run_time)
-    return latest_history(read_history(spark, f"{lake}/history"))
+    return latest_history(read_last_days(spark, f"{lake}/history", VIEW_ROWS))
 
 
 def replies_to_history(

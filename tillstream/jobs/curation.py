@@ -4,7 +4,8 @@ A history must have one writer at a time.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -31,7 +32,14 @@ from tillstream.operators.normalize import (
     stamp_batch,
 )
 from tillstream.session import materialize
-from tillstream.sources.history import HistoryFormat, append_history, read_history
+from tillstream.sources.fingerprints import bucketed_fingerprints
+from tillstream.sources.history import (
+    RUN_DATE,
+    HistoryFormat,
+    append_history,
+    by_run_date,
+    read_history,
+)
 from tillstream.sources.landing import read_landing, read_legacy_landing
 from tillstream.sources.tables import append_new_rows, append_rows, read_table, replace_snapshot
 
@@ -74,38 +82,48 @@ class AuditedRun:
         return f"{self.report}; audit {audit}"
 
 
-def curate_rows(
-    landed: DataFrame,
-    history: str,
-    quarantine: str,
-    run_time: datetime | None = None,
-    limit: int | None = None,
-    history_format: HistoryFormat = "parquet",
-) -> tuple[RunReport, DataFrame]:
-    """Curate those landed rows that neither store holds; return the report and the new rows.
+@contextmanager
+def pending_messages(
+    landed: DataFrame, history: str, quarantine: str, history_format: HistoryFormat = "parquet"
+) -> Iterator[DataFrame]:
+    """Yield the landed messages that neither store holds, however long ago they were curated.
 
-    Each message goes to exactly one store, and both are consulted first. A retry after a failure
-    between the two writes therefore does only the missing one.
+    The stores are never shuffled. A batch that is counted as small is broadcast to a scan of their
+    fingerprints, and a larger one is brought to the buckets of their index.
     """
-    spark = landed.sparkSession
-    stores = [
-        read_history(spark, history, history_format),
-        read_table(spark, quarantine, schemas.QUARANTINE),
-    ]
+    spark, pending = landed.sparkSession, landed_messages(landed)
+    stores = {
+        history: read_history(spark, history, history_format),
+        quarantine: read_table(spark, quarantine, schemas.QUARANTINE),
+    }
     if landed.count() <= _SMALL_BATCH_ROWS:
-        # The stores are then only scanned, and just the rows that may match are shuffled.
         hashes = F.broadcast(landed.select(F.xxhash64(offset_fingerprint()).alias("hash")))
         may_match = F.xxhash64("raw_ref_id") == F.col("hash")
-        stores = [store.join(hashes, may_match, "left_semi") for store in stores]
-    pending = unprocessed_rows(landed_messages(landed), processed_ids(*stores))
-    if limit is not None:
-        pending = next_batch(pending, limit)
-
-    # The writes change the tables that the batch is computed from, so it is fixed beforehand.
+        narrowed = (store.join(hashes, may_match, "left_semi") for store in stores.values())
+        yield unprocessed_rows(pending, processed_ids(*narrowed))
+        return
+    with ExitStack() as indexes:
+        for path, store in stores.items():
+            known = indexes.enter_context(bucketed_fingerprints(store, path))
+            pending = unprocessed_rows(pending, known)
+        yield pending
+
+
+def judge_batch(pending: DataFrame) -> DataFrame:
+    """Parse pending messages and fix the result, since storing it changes what is pending."""
     payload = F.when(~is_accepted(), F.col("raw_payload")).alias("raw_payload")
-    judged = materialize(
-        judge_payloads(pending).select(*PAYMENT_COLUMNS, "source_topic", payload, "reject_reason")
-    )
+    kept = [*PAYMENT_COLUMNS, "landed_at", "source_topic", payload, "reject_reason"]
+    return materialize(judge_payloads(pending).select(*kept))
+
+
+def store_batch(
+    judged: DataFrame,
+    history: str,
+    quarantine: str,
+    run_time: datetime | None = None,
+    history_format: HistoryFormat = "parquet",
+) -> tuple[RunReport, DataFrame]:
+    """Append each judged message to one of the stores; return the report and the new payments."""
     counts = run_report(judged).first()
     report = RunReport(counts.accepted_count, counts.rejected_count)
     accepted, rejected = split_rejects(judged)
@@ -117,6 +135,24 @@ def curate_rows(
     return report, batch
 
 
+def curate_rows(
+    landed: DataFrame,
+    history: str,
+    quarantine: str,
+    run_time: datetime | None = None,
+    limit: int | None = None,
+    history_format: HistoryFormat = "parquet",
+) -> tuple[RunReport, DataFrame]:
+    """Curate those landed rows that neither store holds; return the report and the new rows.
+
+    Each message goes to exactly one store, and both are consulted first. A retry after a failure
+    between the two writes therefore does only the missing one.
+    """
+    with pending_messages(landed, history, quarantine, history_format) as pending:
+        judged = judge_batch(pending if limit is None else next_batch(pending, limit))
+    return store_batch(judged, history, quarantine, run_time, history_format)
+
+
 def curate_increment(
     spark: SparkSession,
     landing: str,
@@ -185,8 +221,9 @@ def recurate_merge(
 ) -> None:
     """Curate the whole landing zone again and upsert it, repairing stale and repeated rows.
 
-    The merged history replaces the old one atomically, and records each row's ``merge_action``.
+    The merged history takes the old one's place in one step, and records each row's
+    ``merge_action``. Streams that follow the history carry on.
     """
     curated = normalize_transactions(landed_messages(read_landing(spark, landing)))
     merged = merge_history(read_history(spark, history), stamp_batch(curated, run_time))
-    replace_snapshot(merged.select(*schemas.MERGED_HISTORY.names), history)
+    replace_snapshot(by_run_date(merged.select(*schemas.MERGED_HISTORY.names)), history, [RUN_DATE])

@@ -1,33 +1,70 @@
-"""Upkeep of the lake: compaction, recovery, and moving the history into and out of CSV."""
+"""Upkeep of the lake: compaction, archiving, recovery, and moving the history to and from CSV."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.times import instant
-from tillstream.operators.history_lines import parse_history_lines
-from tillstream.operators.landing import drop_repeated_landings, missing_messages, to_landing
-from tillstream.session import materialize
+from tillstream.operators.history import processed_ids
+from tillstream.operators.history_lines import join_record_lines, parse_history_lines
+from tillstream.operators.landing import (
+    drop_repeated_landings,
+    fingerprint_rows,
+    missing_messages,
+    to_landing,
+)
+from tillstream.primitives.keyed import join_lookup
+from tillstream.session import materialize, materialize_as_table
 from tillstream.sources import storage
-from tillstream.sources.history import append_history, read_history
-from tillstream.sources.landing import append_landing, is_streamed, read_landing
-from tillstream.sources.tables import append_new_rows, read_table, replace_snapshot
+from tillstream.sources.history import (
+    RUN_DATE,
+    append_history,
+    by_run_date,
+    read_history,
+    read_period,
+)
+from tillstream.sources.landing import append_landing, is_streamed, read_landing, replace_landing
+from tillstream.sources.lines import read_numbered_lines
+from tillstream.sources.tables import append_new_rows, read_table
 from tillstream.sources.topics import read_retained
 
 
 def compact_landing(spark: SparkSession, landing: str, output: str) -> None:
-    """Rewrite the landing zone by landing date, in few files and without repeated landings.
-
-    A rebalance gives a quiet day one file and cuts a busy day into files of the advisory size.
-    """
-    if not storage.exists(spark, landing):
+    """Rewrite the landing zone by landing date, in few files and without repeated landings."""
+    if not storage.exists(spark, storage.current_folder(spark, landing)):
         raise FileNotFoundError(landing)
     if is_streamed(spark, output):
-        raise ValueError(f"A stream writes to {output}; replacing it would hide what lands later.")
-    messages = drop_repeated_landings(read_landing(spark, landing))
-    replace_snapshot(messages.hint("rebalance", "landing_date"), output, ["landing_date"])
+        raise ValueError(f"A stream writes to {output}; compact into a folder of its own.")
+    replace_landing(drop_repeated_landings(read_landing(spark, landing)), output)
+
+
+def archive_landing(
+    spark: SparkSession, landing: str, history: str, quarantine: str, archive: str, before: datetime
+) -> int:
+    """Move the rows that landed ``before`` a time and are curated or quarantined to an archive.
+
+    Pending rows stay, however old, and repeated rows move with all their copies. The archive is
+    written first and gets only the copies that it lacks, so a run that was stopped can simply be
+    repeated. Nothing may land meanwhile. Returns the number of rows that left the landing zone.
+    """
+    done = processed_ids(
+        read_history(spark, history), read_table(spark, quarantine, schemas.QUARANTINE)
+    )
+    old = fingerprint_rows(read_landing(spark, landing, before=before))
+    marked = join_lookup(old, done.withColumn("is_done", F.lit(True)), ["raw_ref_id"], "left")
+    marked = materialize_as_table(marked.select(*schemas.LANDING.names, "is_done"))
+    leaving = marked.where("is_done").drop("is_done")
+    count, first_day = leaving.agg(F.count("*"), F.min(F.to_date("landed_at"))).first()
+    if count:
+        since = datetime.fromordinal(first_day.toordinal())
+        append_landing(leaving.exceptAll(read_landing(spark, archive, since, before)), archive)
+        pending = marked.where(F.isnull("is_done")).drop("is_done")
+        undated = read_landing(spark, landing).where(F.isnull("landed_at"))
+        staying = read_landing(spark, landing, since=before).union(pending).union(undated)
+        replace_landing(staying, landing)
+    return count
 
 
 def backfill_landing(
@@ -44,19 +81,39 @@ def backfill_landing(
     return missing
 
 
+def _import_records(records: DataFrame, history: str, quarantine: str) -> DataFrame:
+    """Store each record once by its origin, and return them all with their status."""
+    parsed = materialize(parse_history_lines(records))
+    traced, origin = parsed.withColumn("line_digest", F.md5("csv_line")), schemas.ORIGIN.names
+    sound = traced.where("status = 'ok'").select(*schemas.IMPORTED_HISTORY.names)
+    append_new_rows(by_run_date(sound), history, origin, [RUN_DATE])
+    broken = traced.where("status = 'malformed'").select(*schemas.MALFORMED_LINES.names)
+    append_new_rows(broken, quarantine, origin)
+    return parsed
+
+
 def import_history_csv(spark: SparkSession, lines: str, history: str, quarantine: str) -> DataFrame:
-    """Load the sound lines of the older CSV history into a typed table; set broken ones aside.
+    """Load a table of the older CSV history's lines into a typed table; set broken ones aside.
 
-    Returns every line with its status.
+    A line is known by its source, number and text, so another source loads in full and a second
+    run adds nothing. Returns every line with its status.
     """
-    parsed = materialize(parse_history_lines(read_table(spark, lines, schemas.HISTORY_LINES)))
-    for status, layout, path in (
-        ("ok", schemas.IMPORTED_HISTORY, history),
-        ("malformed", schemas.HISTORY_LINES, quarantine),
-    ):
-        chosen = parsed.where(F.col("status") == status).select(*layout.names)
-        append_new_rows(chosen, path, ["line_no"])
-    return parsed
+    records = read_table(spark, lines, schemas.HISTORY_LINES)
+    sourced = records.withColumn("source", F.lit(storage.uri(spark, lines)))
+    return _import_records(sourced, history, quarantine).drop("source")
+
+
+def salvage_history_files(
+    spark: SparkSession, files: Sequence[str], history: str, quarantine: str
+) -> DataFrame:
+    """Load CSV history files of any size that careless appends have damaged.
+
+    Every whole record is kept, also one with line breaks in a quoted field, and every other line
+    is quarantined. Reruns are as safe as for ``import_history_csv``. Returns every record with its
+    ``source`` file, the ``line_no`` at which it starts, and its status.
+    """
+    records = join_record_lines(read_numbered_lines(spark, files))
+    return _import_records(records, history, quarantine)
 
 
 def export_history_csv(
@@ -67,9 +124,4 @@ def export_history_csv(
     before: datetime | None = None,
 ) -> None:
     """Append the history rows that were curated in a period, by default all, to a CSV history."""
-    rows = read_history(spark, history)
-    if since:
-        rows = rows.where(F.col("structured_at") >= instant(since))
-    if before:
-        rows = rows.where(F.col("structured_at") < instant(before))
-    append_history(rows, csv_history, "csv")
+    append_history(read_period(spark, history, since, before), csv_history, "csv")

@@ -18,7 +18,13 @@ from tillstream.operators.rings import compare_rings, linked_account_rings, ring
 from tillstream.operators.sessions import build_session_snapshot
 from tillstream.session import materialize
 from tillstream.sources import storage
-from tillstream.sources.tables import REMOVED, KeyedTable, read_required, replace_snapshot
+from tillstream.sources.tables import (
+    REMOVED,
+    KeyedTable,
+    read_required,
+    replace_snapshot,
+    replace_together,
+)
 
 
 def reload_order_store(spark: SparkSession, documents: str, store: str) -> None:
@@ -28,13 +34,12 @@ def reload_order_store(spark: SparkSession, documents: str, store: str) -> None:
 
 
 def reload_identity_graph(spark: SparkSession, holders: str, accesses: str, store: str) -> None:
-    """Replace the ``vertices`` and ``edges`` tables of the identity graph."""
+    """Replace the ``vertices`` and ``edges`` tables of the identity graph in one step."""
     vertices, edges = build_identity_graph(
         read_required(spark, holders, schemas.HOLDERS),
         read_required(spark, accesses, schemas.ACCESSES),
     )
-    replace_snapshot(vertices, f"{store}/vertices")
-    replace_snapshot(edges, f"{store}/edges")
+    replace_together(spark, store, vertices=vertices, edges=edges)
 
 
 def reload_session_store(spark: SparkSession, writes: str, store: str) -> None:
@@ -46,8 +51,7 @@ def reload_session_store(spark: SparkSession, writes: str, store: str) -> None:
 def reload_links(spark: SparkSession, accesses: str, store: str) -> None:
     """Replace the ``links`` between customers, and the report of the ``hubs`` that link nobody."""
     uses = materialize(identifier_uses(read_required(spark, accesses, schemas.ACCESSES)))
-    replace_snapshot(shared_identifier_links(uses), f"{store}/links")
-    replace_snapshot(identifier_hubs(uses), f"{store}/hubs")
+    replace_together(spark, store, links=shared_identifier_links(uses), hubs=identifier_hubs(uses))
 
 
 def reload_watchlist(spark: SparkSession, holders: str, accesses: str, store: str) -> None:

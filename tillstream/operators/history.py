@@ -9,6 +9,7 @@ from tillstream.operators.normalize import is_accepted
 from tillstream.primitives.keyed import top_per_key
 
 QUEUE_ORDER = ("landed_at", "raw_ref_id")
+VIEW_ROWS = 15
 _CURATED_VALUES = ("user_id", "merchant_id", "amount", "shape", "event_time")
 
 
@@ -35,7 +36,7 @@ def next_batch(pending: DataFrame, size: int = 10) -> DataFrame:
     return pending.orderBy(*QUEUE_ORDER).limit(size)
 
 
-def latest_history(history: DataFrame, size: int = 15) -> DataFrame:
+def latest_history(history: DataFrame, size: int = VIEW_ROWS) -> DataFrame:
     """The most recently appended rows, numbered in ``row_no`` from 1, the oldest of them."""
     order = [c for c in ("structured_at", "event_time", "raw_ref_id") if c in history.columns]
     return as_view(history.orderBy(*map(F.desc, order)).limit(size), order)

@@ -1,4 +1,4 @@
-"""The older CSV history, held as one record per line of text."""
+"""The older CSV history, as lines of text."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.evaluation import compute_once
 from tillstream.functions.times import parse_history_time
+from tillstream.primitives.keyed import join_lookup
+from tillstream.primitives.ordered import Running, scan
+from tillstream.session import materialize
 
 _COLUMNS = schemas.CSV_HISTORY.names
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _RECORD = r"\A" + ",".join([f"(?:{_FIELD})"] * len(_COLUMNS)) + r"\z"
+_WITHIN_QUOTES = r'\A(?:[^"]++|"")*+\z'
 _AMOUNT = r"\A(?:-?inf|[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
 
 
@@ -38,6 +42,54 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     return compute_once(fields, status=status).select(*lines.columns, "status", *typed)
 
 
+def join_record_lines(lines: DataFrame) -> DataFrame:
+    """From numbered lines to records: ``source``, the first ``line_no`` and the ``csv_line``.
+
+    A record that spans lines starts at one with an odd number of quotes and ends at the next such
+    line. Where that stretch is no sound record, its first line stands alone, and reading resumes
+    right after it. A stretch is judged by four lines at most, so a torn quote gathers nothing.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    marked = materialize(lines.withColumn("is_odd", quotes % 2 == 1))
+    odd_before = Running("sum", F.col("is_odd").cast("long"))
+    counted = materialize(scan(marked, ["source"], ["line_no"], seen=odd_before).fillna(0, "seen"))
+
+    # Stretch n runs from the n-th odd line of a file to the next, so an odd line is in two.
+    stretch = ["source", "stretch"]
+    own = F.explode(F.sequence("seen", F.col("seen") + F.col("is_odd").cast("long")))
+    members = counted.withColumn("stretch", own)
+    taken = materialize(join_lookup(members, _whole_stretches(members), stretch, "left_semi"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = taken.groupBy(*stretch).agg(F.min("line_no"), F.array_join(in_order["line"], "\n"))
+    alone = counted.join(taken, ["source", "line_no"], "left_anti")
+    return alone.select("source", "line_no", F.col("line").alias("csv_line")).union(
+        joined.drop("stretch")
+    )
+
+
+def _whole_stretches(members: DataFrame) -> DataFrame:
+    """The stretches that are sound records and whose first line no earlier record has used up."""
+    is_odd, line, number = F.col("is_odd"), F.col("line"), F.col("stretch")
+    first = F.max(F.when(number > F.col("seen"), line))
+    last = F.max(F.when(is_odd & (number == F.col("seen")), line))
+    # An inner line may lead from one quoted id into the next, and there are three ids.
+    crossing = F.when(~is_odd & ~line.rlike(_WITHIN_QUOTES), F.struct("line_no", "line"))
+    inner = [F.min(crossing)["line"], F.when(F.count(crossing) > 1, F.max(crossing)["line"])]
+    outlines = members.groupBy("source", "stretch").agg(
+        F.concat_ws("\n", first, *inner, last).alias("csv_line"),
+        ((F.count_if(is_odd) == 2) & (F.count(crossing) <= 2)).alias("is_outlined"),
+    )
+    parsed = parse_history_lines(outlines.where("is_outlined"))
+    sound = materialize(parsed.where("status = 'ok'").select("source", "stretch"))
+
+    # In a row of sound stretches, each shares a line with the next, and every other one wins.
+    ranked = scan(sound, ["source"], ["stretch"], earlier=Running("sum", F.lit(1)))
+    rows = materialize(ranked.withColumn("row", number - F.zeroifnull("earlier")))
+    starts = rows.groupBy("source", "row").agg(F.min("stretch").alias("start"))
+    return join_lookup(rows, starts, ["source", "row"]).where("(stretch - start) % 2 = 0")
+
+
 def _unquote(cell: Column) -> Column:
     """A cell's value; an empty one is NULL."""
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))

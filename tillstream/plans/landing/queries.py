@@ -1,9 +1,12 @@
 """Filling, tidying and inspecting the landing zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.jobs import maintenance
+from tillstream.jobs import curation, maintenance
 from tillstream.operators import feed_health, landing
 from tillstream.operators.landing import PLACE
 from tillstream.plans.inputs import RUN_TIME, messages, workspace
@@ -12,6 +15,8 @@ from tillstream.sources.landing import append_landing, read_landing, read_legacy
 from tillstream.sources.tables import read_table
 from tillstream.streaming import ingest
 
+_ARCHIVE_BEFORE = datetime(2025, 4, 22, tzinfo=UTC)
+
 
 def land_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three payment topics as a stream, and return the landing table."""
@@ -45,6 +50,22 @@ def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the old messages that curation has dealt with, and list where every row now lies."""
+    work, history = workspace(spark), table_path(data_dir, "tx_history")
+    zone, quarantine, archive = (f"{work}/{name}" for name in ("landing", "quarantine", "archive"))
+    append_landing(load(spark, data_dir, "landing_zone"), zone)
+    curation.quarantine_rejects(spark, zone, quarantine)
+    maintenance.archive_landing(spark, zone, history, quarantine, archive, _ARCHIVE_BEFORE)
+    kept, moved = (
+        read_landing(spark, f"{work}/{name}").withColumn("store", F.lit(name))
+        for name in ("landing", "archive")
+    )
+    return landing.fingerprint_rows(kept.union(moved)).select(
+        "store", "raw_ref_id", *PLACE, "raw_payload", "event_time", "landed_at"
+    )
+
+
 def backfill_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what the broker holds and the landing zone lacks, and return those rows with why."""
     store, source = f"{workspace(spark)}/landing", table_path(data_dir, "topic_messages")

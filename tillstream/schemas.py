@@ -53,13 +53,18 @@ CSV_HISTORY = layout(
     raw_ref_id=TEXT, user_id=TEXT, merchant_id=TEXT, amount=DOUBLE, structured_at=TIME
 )
 HISTORY = layout(CSV_HISTORY, shape=TEXT, event_time=TIME)
+DATED_HISTORY = layout(HISTORY, run_date=DATE)
 MERGED_HISTORY = layout(HISTORY, merge_action=TEXT)
 QUARANTINE = layout(raw_ref_id=TEXT, source_topic=TEXT, raw_payload=TEXT, reject_reason=TEXT)
 HISTORY_LINES = layout(line_no=LONG, csv_line=TEXT)
-IMPORTED_HISTORY = layout(CSV_HISTORY, line_no=LONG)
+# Where an imported record comes from: its file or table, its first line, and the MD5 of its text.
+ORIGIN = layout(source=TEXT, line_no=LONG, line_digest=TEXT)
+IMPORTED_HISTORY = layout(CSV_HISTORY, ORIGIN)
+MALFORMED_LINES = layout(ORIGIN, csv_line=TEXT)
 AUDIT_BATCHES = layout(
     user_id=TEXT, batch_no=LONG, tx_count=INT, raw_ref_ids=ArrayType(TEXT), batch_json=TEXT
 )
+AUDIT_CALLS = layout(call_id=LONG, batch_ref=TEXT, reply_text=TEXT, error_text=TEXT)
 VERDICTS = layout(raw_ref_id=TEXT, flagged=FLAG)
 
 ORDER_DOCUMENTS = layout(

@@ -10,6 +10,7 @@ from tillstream.sources.files import stream_files
 TABLES = {
     "account_accesses": schemas.ACCESSES,
     "account_holders": schemas.HOLDERS,
+    "audit_calls": schemas.AUDIT_CALLS,
     "audit_verdicts": schemas.VERDICTS,
     "history_lines": schemas.HISTORY_LINES,
     "landing_zone": schemas.LANDING,
@@ -35,11 +36,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def load_stream(
-    spark: SparkSession, data_dir: str, name: str, *, bounded: bool = True
-) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the dataset as a stream of its files."""
     path = table_path(data_dir, name)
     if not storage.exists(configure(spark), path):
         raise FileNotFoundError(path)
-    return stream_files(spark, path, TABLES[name], bounded=bounded)
+    return stream_files(spark, path, TABLES[name])

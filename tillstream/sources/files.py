@@ -1,37 +1,40 @@
 """Parquet files as streams."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.sources import storage
-from tillstream.sources.tables import current_folder
 
 BATCH_BYTES_SETTING = "spark.tillstream.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 2**30
+# By default Spark passes over files that are a week older than the newest, such as restored ones.
+_ANY_AGE = "36500d"
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, *, bounded: bool = True
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: bool) -> DataFrame:
     """Stream a file, or the files of a table as they arrive. A missing folder is created."""
     if storage.is_file(spark, path):
-        # Spark refuses the path of a single file, but takes a pattern that matches it.
-        parent, name = posixpath.split(path)
-        path = posixpath.join(parent, f"{{{name}}}")
-    else:
-        storage.make_folder(spark, path)
-        path = current_folder(spark, path)
-    return stream_matching_files(spark, path, schema, bounded=bounded)
+        return stream_matching_files(spark, as_pattern(path), schema, **options)
+    if storage.current_folder(spark, path) != path:
+        raise FileNotFoundError(f"{path} is being replaced; run that job to its end first.")
+    storage.make_folder(spark, path)
+    return stream_matching_files(spark, path, schema, **options)
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark takes it for a file or a missing folder too."""
+    parent, name = storage.split(path)
+    return f"{parent}/{{{name}}}"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most that a stream reads from files in one batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def stream_matching_files(
-    spark: SparkSession, pattern: str, schema: StructType, *, bounded: bool = True
+    spark: SparkSession, pattern: str, schema: StructType, **options: bool
 ) -> DataFrame:
-    """Stream each file once, oldest first. If ``bounded``, a backlog is cut into batches."""
-    reader = spark.readStream.schema(schema)
-    if bounded:
-        batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    """Stream each file once, whatever its age, oldest first and in batches of bounded size."""
+    limits = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**limits, **options).parquet(pattern)

@@ -1,16 +1,19 @@
-"""The curated history, as Parquet or as headered five-column CSV."""
+"""The curated history, as Parquet with a folder per day of curation, or as five-column CSV."""
 
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.times import HISTORY_TIME_FORMAT
+from tillstream.functions.times import HISTORY_TIME_FORMAT, in_period
 from tillstream.sources import storage
-from tillstream.sources.tables import append_rows, empty_table, read_table
+from tillstream.sources.files import stream_files
+from tillstream.sources.tables import append_rows, by_day, empty_table, read_table
 
 HistoryFormat = Literal["parquet", "csv"]
+RUN_DATE = "run_date"
 
 # Quotes are doubled inside quoted fields, backslashes are ordinary, and nothing is trimmed.
 _CSV_DIALECT = {
@@ -43,12 +46,47 @@ def read_history(spark: SparkSession, path: str, fmt: HistoryFormat = "parquet")
     )
 
 
+def read_period(
+    spark: SparkSession, path: str, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """The rows that were curated in a period. The folders of other days are not opened."""
+    dated = read_table(spark, path, schemas.DATED_HISTORY)
+    return dated.where(in_period("structured_at", RUN_DATE, since, before)).drop(RUN_DATE)
+
+
+def read_last_days(spark: SparkSession, path: str, min_rows: int) -> DataFrame:
+    """As few of the latest days as hold ``min_rows``, or else the whole history."""
+    folders = storage.children(spark, storage.current_folder(spark, path))
+    days = [name.partition("=")[2] for name in folders if name.startswith(f"{RUN_DATE}=")]
+    dated = read_table(spark, path, schemas.DATED_HISTORY)
+    for day in reversed(days[1:]):
+        recent = dated.where(F.col(RUN_DATE) >= F.lit(day).try_cast("date"))
+        if recent.limit(min_rows).count() == min_rows:
+            return recent.drop(RUN_DATE)
+    return dated.drop(RUN_DATE)
+
+
+def stream_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history's rows as they are appended.
+
+    A merge writes every payment into new files. The stream then delivers them again, like repeated
+    appends, and may pass over a file that the merge took away before it was read.
+    """
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    return stream_files(spark, path, schemas.HISTORY, **options)
+
+
+def by_run_date(rows: DataFrame) -> DataFrame:
+    """History rows, ready to be written into the folders of their days."""
+    return by_day(rows, "structured_at", RUN_DATE)
+
+
 def append_history(rows: DataFrame, path: str, fmt: HistoryFormat = "parquet") -> None:
     """Append rows to the history, creating it if need be. An empty batch writes nothing."""
     if rows.isEmpty():
         return
     if fmt == "parquet":
-        append_rows(rows.select(*schemas.HISTORY.names), path)
+        append_rows(by_run_date(rows.select(*schemas.HISTORY.names)), path, [RUN_DATE])
         return
     amount = F.replace(F.col("amount").cast("string"), F.lit("Infinity"), F.lit("inf"))
     fields = rows.withColumn("amount", F.when(~F.isnan("amount"), amount))

@@ -1,7 +1,8 @@
 """The landing zone: raw messages in an append-only Parquet table, with a folder per day.
 
 Of a folder that a stream writes, Spark reads only the files in the stream's manifest. Rows that
-a batch job adds would go unseen there, so they are kept in an annex that the readers include.
+a batch job adds would go unseen there, so such a folder keeps them in an annex, which the readers
+of this module include.
 """
 
 from datetime import datetime
@@ -11,46 +12,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.times import instant
+from tillstream.functions.times import in_period
 from tillstream.sources import storage
-from tillstream.sources.files import stream_files, stream_matching_files
-from tillstream.sources.sinks import MANIFEST, append_stream
-from tillstream.sources.tables import append_rows, current_folder, read_table
+from tillstream.sources.files import as_pattern, stream_files, stream_matching_files
+from tillstream.sources.sinks import MANIFEST, append_stream, carry_on_manifest
+from tillstream.sources.tables import append_rows, by_day, read_table
+
+_DAY = "landing_date"
 
 
 def _annex(spark: SparkSession, path: str) -> str:
-    return f"{current_folder(spark, path)}/_annex/rows"
+    return f"{storage.current_folder(spark, path)}/_annex/rows"
 
 
-def write_landing(
-    rows: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream of landing rows exactly once; readers see only completed writes."""
-    dated = rows.select(*schemas.LANDING.names, F.to_date("landed_at").alias("landing_date"))
-    return append_stream(dated, path, checkpoint, every, ["landing_date"])
+def _by_day(rows: DataFrame) -> DataFrame:
+    return by_day(rows.select(*schemas.LANDING.names), "landed_at", _DAY)
 
 
 def is_streamed(spark: SparkSession, path: str) -> bool:
     """Whether a stream has written to this landing folder."""
-    return storage.exists(spark, f"{path}/{MANIFEST}")
+    return storage.exists(spark, f"{storage.current_folder(spark, path)}/{MANIFEST}")
+
+
+def write_landing(
+    rows: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream of landing rows exactly once; readers see only completed writes."""
+    spark = rows.sparkSession
+    storage.finish_swap(spark, path)
+    if not is_streamed(spark, path):
+        for name in storage.children(spark, path):
+            if name.startswith(f"{_DAY}=") or name.endswith(".parquet"):
+                storage.move(spark, f"{path}/{name}", f"{_annex(spark, path)}/{name}")
+    dated = rows.select(*schemas.LANDING.names, F.to_date("landed_at").alias(_DAY))
+    return append_stream(dated, path, checkpoint, every, [_DAY])
 
 
 def append_landing(rows: DataFrame, path: str) -> None:
     """Append a batch of landing rows."""
-    append_rows(rows.select(*schemas.LANDING.names), _annex(rows.sparkSession, path))
+    spark = rows.sparkSession
+    append_rows(_by_day(rows), _annex(spark, path) if is_streamed(spark, path) else path, [_DAY])
+
+
+def replace_landing(rows: DataFrame, path: str) -> None:
+    """Replace all landed rows. A stream that lands here must be stopped, and can then carry on."""
+    spark, (parent, name) = rows.sparkSession, storage.split(path)
+    with storage.replacing(spark, parent) as staged:
+        _by_day(rows).write.partitionBy(_DAY).parquet(f"{staged}/{name}")
+        if is_streamed(spark, path):
+            carry_on_manifest(spark, path, f"{staged}/{name}")
 
 
-def read_landing(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
-    """Every landed row, or those landed ``since`` a time; a missing folder has none."""
+def read_landing(
+    spark: SparkSession, path: str, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """Every landed row, or those landed in a period; a missing folder has none."""
     landed = read_table(spark, path, schemas.DATED_LANDING).union(
         read_table(spark, _annex(spark, path), schemas.DATED_LANDING)
     )
-    if since:
-        # The first condition lets Spark skip the folders of earlier days.
-        day, start = F.col("landing_date"), instant(since)
-        landed = landed.where(day.isNull() | (day >= F.to_date(start)))
-        landed = landed.where(F.col("landed_at") >= start)
-    return landed.drop("landing_date")
+    return landed.where(in_period("landed_at", _DAY, since, before)).drop(_DAY)
 
 
 def read_legacy_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +79,12 @@ def read_legacy_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Landed rows as a stream that delivers each file once."""
-    landed = stream_files(spark, path, schemas.DATED_LANDING).drop("landing_date")
-    annexed = stream_matching_files(spark, f"{_annex(spark, path)}/*.parquet", schemas.LANDING)
-    return landed.unionByName(annexed)
+    """Landed rows as a stream that delivers each file once.
+
+    Compaction and archiving write the rows that stay into new files. Those are delivered too, so
+    a file that was taken away before it was read may be passed over.
+    """
+    landed = stream_files(spark, path, schemas.DATED_LANDING, ignoreMissingFiles=True)
+    options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+    annex = as_pattern(_annex(spark, path))
+    return landed.drop(_DAY).union(stream_matching_files(spark, annex, schemas.LANDING, **options))

@@ -4,6 +4,7 @@ By default a query works off what has arrived and stops, as a scheduler wants it
 (such as "1 minute") it keeps running.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillstream.sources.tables import KeyedTable
 
 # Where Spark lists the completed files of a folder that a stream appends to.
 MANIFEST = "_spark_metadata"
+_ADDED_FILE = {"isDir": False, "blockReplication": 1, "blockSize": 1 << 27, "action": "add"}
 
 
 def append_stream(
@@ -31,6 +33,24 @@ def append_stream(
     return _start(writer, checkpoint, every)
 
 
+def carry_on_manifest(spark: SparkSession, path: str, staged: str) -> None:
+    """Give the partitioned folder that will replace a streamed one a manifest of its own files.
+
+    It has the same batches as the old one, so the stream resumes from its checkpoint.
+    """
+    entries = []
+    for partition in storage.children(spark, staged):
+        for name in storage.children(spark, f"{staged}/{partition}"):
+            size, time = storage.size_and_time(spark, f"{staged}/{partition}/{name}")
+            final = storage.uri(spark, f"{path}/{partition}/{name}")
+            entries.append({"path": final, "size": size, "modificationTime": time} | _ADDED_FILE)
+    batches = storage.children(spark, f"{storage.current_folder(spark, path)}/{MANIFEST}")
+    batches.sort(key=lambda name: int(name.removesuffix(".compact")))
+    for name in batches:
+        lines = ["v1", *map(json.dumps, entries if name == batches[-1] else [])]
+        storage.write_text(spark, f"{staged}/{MANIFEST}/{name}", "\n".join(lines))
+
+
 def keep_table(
     rows: DataFrame,
     table: KeyedTable,

@@ -1,18 +1,23 @@
 """Folders on any Hadoop file system, and writes that become visible all at once.
 
-Plain Parquet folders have no atomic overwrite. A version is therefore written to a folder of its
-own and then announced by an empty marker file; readers follow markers only. Nothing is ever
-deleted, so a failed write leaves the previous version in place.
+Plain Parquet folders have no atomic overwrite, so there are two ways around it. A table that is
+replaced is written beside its place and then swapped in by renames. A table that changes in small
+steps gets a folder per step, announced by a marker file. Nothing is ever deleted.
 """
 
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _MARKERS = "_commits"
 _VERSIONS = "_versions"
+# Beside replaced tables: swaps that are being written, that are decided, and that are finished.
+_STAGED, _DECIDED, _FINISHED = "_replaced/staged", "_replaced/decided", "_replaced/finished"
 
 
 class Version(NamedTuple):
@@ -34,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from its root, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -46,6 +57,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes at or under a path, and its modification time in milliseconds."""
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    return size, file_system.getFileStatus(location).getModificationTime()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder that Spark does not hide; none if the folder is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if name[0] not in "._")
+
+
+def any_child(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """Some name in a folder that matches a glob pattern, if there is one."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isDirectory(location):
+        return None
+    found = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return found[0].getPath().getName() if len(found) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = _locate(spark, path)
@@ -53,17 +89,91 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    make_folder(spark, posixpath.dirname(target))
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def split(path: str) -> tuple[str, str]:
+    """A path's parent folder and its name."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    return parent or ".", name
+
+
+@contextmanager
+def replacing(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new folder, whose children then take the place of their namesakes in ``parent``.
+
+    One rename decides the swap. All old folders leave before a new one arrives, so any reader finds
+    old content, new content or nothing. The old folders are kept under ``_replaced``.
+    """
+    swap = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staged = f"{parent}/{_STAGED}/{swap}"
+    yield f"{staged}/new"
+    for name in children(spark, f"{staged}/new"):
+        finish_swap(spark, f"{parent}/{name}")
+    move(spark, staged, f"{parent}/{_DECIDED}/{swap}")
+    _carry_out(spark, parent, swap)
+
+
+def _carry_out(spark: SparkSession, parent: str, swap: str) -> None:
+    folder = f"{parent}/{_DECIDED}/{swap}"
+    names, old = children(spark, f"{folder}/new"), f"{folder}/old-{uuid.uuid4().hex}"
+    for name in names:
+        if exists(spark, f"{parent}/{name}"):
+            move(spark, f"{parent}/{name}", f"{old}/{name}")
+    for name in names:
+        move(spark, f"{folder}/new/{name}", f"{parent}/{name}")
+    move(spark, folder, f"{parent}/{_FINISHED}/{swap}")
+
+
+def _stopped_swap(spark: SparkSession, parent: str, name: str) -> str | None:
+    swaps = children(spark, f"{parent}/{_DECIDED}")
+    return next((s for s in swaps if exists(spark, f"{parent}/{_DECIDED}/{s}/new/{name}")), None)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a table's swap if it was decided and then stopped. Only its writer may do this."""
+    parent, name = split(path)
+    if swap := _stopped_swap(spark, parent, name):
+        _carry_out(spark, parent, swap)
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """Where a table's files lie: at ``path``, unless its swap was decided and then stopped."""
+    parent, name = split(path)
+    swap = _stopped_swap(spark, parent, name)
+    return f"{parent}/{_DECIDED}/{swap}/new/{name}" if swap else path
+
+
 def versions(spark: SparkSession, path: str) -> list[Version]:
     """The completed versions of the table at ``path``, oldest first."""
-    file_system, markers = _locate(spark, f"{path}/{_MARKERS}")
-    if not file_system.exists(markers):
-        return []
     found = []
-    for marker in file_system.listStatus(markers):
-        name = marker.getPath().getName()
+    for name in children(spark, f"{path}/{_MARKERS}"):
         number, kind, _attempt = name.split("-")
         found.append(Version(int(number), kind == "full", f"{path}/{_VERSIONS}/{name}"))
-    return sorted(found)
+    return found
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -71,11 +181,9 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max((version.number + 1 for version in versions(spark, path)), default=0)
 
 
-def write_version(
-    rows: DataFrame, path: str, number: int, *, full: bool, partition_by: Sequence[str] = ()
-) -> None:
-    """Write a version of the table at ``path`` and, once it is complete, announce it."""
+@contextmanager
+def new_version(spark: SparkSession, path: str, number: int, *, full: bool) -> Iterator[str]:
+    """Yield a folder for a version of the table at ``path``, and announce it once written."""
     name = f"{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(f"{path}/{_VERSIONS}/{name}")
-    file_system, marker = _locate(rows.sparkSession, f"{path}/{_MARKERS}/{name}")
-    file_system.create(marker, False).close()
+    yield f"{path}/{_VERSIONS}/{name}"
+    write_text(spark, f"{path}/{_MARKERS}/{name}", "")

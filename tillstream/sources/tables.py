@@ -1,9 +1,10 @@
 """Parquet tables that are appended to, replaced as a whole, or upserted by key."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,9 @@ from tillstream.sources import storage
 
 REMOVED = "_removed"
 _VERSION = "_version"
+_PART = "_part"
+_DATA_FILES = "[!._]*.parquet"
+_MAKEUP = "_parts.json"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,28 +26,34 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """Where a table's files lie: its latest snapshot, or ``path`` if it was never replaced."""
-    snapshots = storage.versions(spark, path)
-    return snapshots[-1].folder if snapshots else path
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table under its declared schema. A missing folder is empty; other errors raise."""
-    if not storage.exists(spark, path):
+    if not storage.exists(spark, storage.current_folder(spark, path)):
         return empty_table(spark, schema)
     return read_required(spark, path, schema)
 
 
 def read_required(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that must exist, as when a mistyped path would otherwise empty a store."""
-    return spark.read.schema(schema).parquet(current_folder(spark, path)).select(*schema.names)
+    folder = storage.current_folder(spark, path)
+    loose = storage.any_child(spark, folder, _DATA_FILES)
+    if loose and storage.any_child(spark, folder, "*=*"):
+        raise ValueError(f"Spark would overlook {folder}/{loose}; move it into a partition folder.")
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a table, creating it if need be."""
-    folder = current_folder(rows.sparkSession, path)
+    """Add rows to a table, creating it if need be.
+
+    A table that began without partitions stays so, since Spark would overlook its earlier files.
+    """
+    spark = rows.sparkSession
+    folder = storage.current_folder(spark, path)
+    if partition_by and storage.any_child(spark, folder, _DATA_FILES):
+        partition_by = ()
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    if folder != path:
+        storage.finish_swap(spark, path)
 
 
 def append_new_rows(
@@ -51,7 +61,7 @@ def append_new_rows(
 ) -> None:
     """Add the rows whose keys the table lacks, so that a second run adds nothing."""
     spark = rows.sparkSession
-    if storage.exists(spark, path):
+    if storage.exists(spark, storage.current_folder(spark, path)):
         stored = read_table(spark, path, rows.schema).select(*keys)
         rows = materialize(join_lookup(rows, stored, keys, "left_anti"))
         if rows.isEmpty():
@@ -59,13 +69,26 @@ def append_new_rows(
     append_rows(rows, path, partition_by)
 
 
+def by_day(rows: DataFrame, time: str, name: str) -> DataFrame:
+    """Add a time's date to partition by. A quiet day gets one file and a busy day several."""
+    return rows.withColumn(name, F.to_date(time)).hint("rebalance", name)
+
+
 def replace_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace all content of a table. Readers see the old rows or the new ones, never a mix.
+    """Replace all content of a table. Any Parquet reader sees the old rows or the new ones.
 
     The new rows may be computed from the old ones.
     """
-    number = storage.next_version(rows.sparkSession, path)
-    storage.write_version(rows, path, number, full=True, partition_by=partition_by)
+    parent, name = storage.split(path)
+    with storage.replacing(rows.sparkSession, parent) as staged:
+        rows.write.partitionBy(*partition_by).parquet(f"{staged}/{name}")
+
+
+def replace_together(spark: SparkSession, parent: str, **tables: DataFrame) -> None:
+    """Replace several tables of one folder, so that an old one is never seen beside a new one."""
+    with storage.replacing(spark, parent) as staged:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{staged}/{name}")
 
 
 @dataclass(frozen=True)
@@ -84,13 +107,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a step."""
-        chain = self._chain(before)
-        base = self._load([version for version in chain if version.full])
-        steps = [version for version in chain if not version.full]
-        if not steps:
-            return base.select(*self.schema.names)
-        changes = latest_per_key(self._load(steps), self.keys, [_VERSION])
-        return self._apply(base, changes)
+        return self._resolve(self._chain(before))
 
     def upsert(self, changes: DataFrame, step: int | None = None) -> None:
         """Store one change per key; a true ``_removed`` column removes the key.
@@ -105,26 +122,36 @@ class KeyedTable:
             # A stateful stream saves its state only while its output is consumed.
             changes.write.format("noop").mode("append").save()
             return
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False).alias(REMOVED)
+        version = F.lit(step).cast("long").alias(_VERSION)
+        self._write(changes.select(*self.schema.names, removed, version), step)
+
+    def _write(self, changes: DataFrame, step: int) -> None:
         chain = self._chain()
-        if 0 < len(chain) < self.fold_every:
-            version = F.lit(step).cast("long").alias(_VERSION)
-            rows = changes.select(*self.schema.names, REMOVED, version)
-            storage.write_version(rows, self.path, step, full=False)
-        else:
+        folds = not 0 < len(chain) < self.fold_every
+        if folds:
             # Folding into stored rows reads the changes twice.
-            rows = self._apply(self.read(), materialize(changes) if chain else changes)
-            storage.write_version(rows, self.path, step, full=True)
+            changes = self._apply(self._resolve(chain), materialize(changes) if chain else changes)
+        with storage.new_version(self.spark, self.path, step, full=folds) as folder:
+            changes.write.parquet(folder)
 
     def _chain(self, before: int | None = None) -> list[storage.Version]:
         """The last full version and the changes since."""
         chain = []
         for version in storage.versions(self.spark, self.path):
             if before is None or version.number < before:
-                chain = [version] if version.full else [*chain, version]
+                chain = [] if version.full else chain
+                chain.append(version)
         return chain
 
+    def _resolve(self, chain: Sequence[storage.Version]) -> DataFrame:
+        base = self._load([version for version in chain if version.full])
+        base = base.where(~F.coalesce(REMOVED, F.lit(False)))
+        steps = [version for version in chain if not version.full]
+        if not steps:
+            return base.select(*self.schema.names)
+        return self._apply(base, latest_per_key(self._load(steps), self.keys, [_VERSION]))
+
     def _load(self, chosen: Sequence[storage.Version]) -> DataFrame:
         stored = layout(self.schema, **{REMOVED: FLAG, _VERSION: LONG})
         if not chosen:
@@ -135,3 +162,50 @@ class KeyedTable:
         untouched = join_lookup(base, changes.select(*self.keys), self.keys, "left_anti")
         written = changes.where(~F.col(REMOVED))
         return untouched.select(*self.schema.names).union(written.select(*self.schema.names))
+
+
+@dataclass(frozen=True, kw_only=True)
+class PartitionedTable(KeyedTable):
+    """A keyed table whose parts are read and folded each by itself.
+
+    ``part`` is a whole number of few values, such as a day or a bucket, that stays the same for a
+    key. Every step notes which versions make up each part, and leaves untouched parts alone.
+    """
+
+    part: Column
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that these rows fall into."""
+        return [number for (number,) in rows.select(self.part).distinct().collect()]
+
+    def read(self, before: int | None = None, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all or of some parts, now or as they were before a step."""
+        makeup = self._makeup(before)
+        return self._resolve(self._pieces(makeup, makeup if parts is None else parts))
+
+    def _makeup(self, before: int | None = None) -> dict[int, list[int]]:
+        if not (chain := self._chain(before)):
+            return {}
+        return dict(json.loads(storage.read_text(self.spark, f"{chain[-1].folder}/{_MAKEUP}")))
+
+    def _pieces(self, makeup: dict[int, list[int]], parts: Iterable[int]) -> list[storage.Version]:
+        known = {version.number: version.folder for version in self._chain()}
+        return [
+            storage.Version(step, place == 0, f"{known[step]}/{_PART}={number}")
+            for number in set(parts)
+            for place, step in enumerate(makeup.get(number, []))
+        ]
+
+    def _write(self, changes: DataFrame, step: int) -> None:
+        changes, makeup = materialize(changes), self._makeup()
+        touched = self.parts_of(changes)
+        if due := [number for number in touched if len(makeup.get(number, [])) >= self.fold_every]:
+            stored = self._resolve(self._pieces(makeup, due))
+            unchanged = join_lookup(stored, changes.select(*self.keys), self.keys, "left_anti")
+            changes = changes.unionByName(unchanged, allowMissingColumns=True)
+        for number in touched:
+            makeup[number] = [step] if number in due else [*makeup.get(number, []), step]
+        with storage.new_version(self.spark, self.path, step, full=False) as folder:
+            placed = changes.withColumn(_PART, self.part).hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(folder)
+            storage.write_text(self.spark, f"{folder}/{_MAKEUP}", json.dumps([*makeup.items()]))

@@ -12,6 +12,8 @@ from tillstream.sources.files import stream_files
 from tillstream.sources.tables import append_new_rows, read_table
 
 KAFKA_SCHEME = "kafka://"
+# Session settings under this prefix are passed on to the connector as options.
+KAFKA_OPTION_PREFIX = "spark.tillstream.topics."
 
 # The Kafka connector's columns, and their names in the message layout.
 _KAFKA_COLUMNS = {
@@ -42,7 +44,7 @@ def read_retained(
 ) -> DataFrame:
     """Every message that the topics still hold, as a batch."""
     if source.startswith(KAFKA_SCHEME):
-        options = kafka_options(spark, source, topics)
+        options = kafka_options(spark, source, topics) | {"startingOffsets": "earliest"}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
     return subscribe(read_table(spark, source, schemas.MESSAGES), topics)
 
@@ -58,8 +60,18 @@ def kafka_options(spark: SparkSession, source: str, topics: Sequence[str]) -> di
         "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics),
         "failOnDataLoss": "false",
+        # A first run that stops once it has caught up would land nothing from the latest offsets.
+        "startingOffsets": "earliest",
         # Lets several tasks share the offsets of one busy partition.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+    } | _configured_options(spark)
+
+
+def _configured_options(spark: SparkSession) -> dict[str, str]:
+    return {
+        key.removeprefix(KAFKA_OPTION_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(KAFKA_OPTION_PREFIX)
     }
 
 
@@ -86,6 +98,7 @@ def publish_messages(outgoing: DataFrame, sink: str) -> None:
     """
     if sink.startswith(KAFKA_SCHEME):
         writer = to_kafka_records(outgoing).write.format("kafka")
+        writer = writer.options(**_configured_options(outgoing.sparkSession))
         writer.option("kafka.bootstrap.servers", sink.removeprefix(KAFKA_SCHEME)).save()
         return
     messages = outgoing.withColumns(
