@@ -10,8 +10,12 @@ import pytest
 from tests.support import at, expected, frame, records, tuples
 from tillstream import schemas
 from tillstream.jobs import prose_audit
+from tillstream.jobs.curation import RunReport
 from tillstream.plans.audit import queries
-from tillstream.sources.history import append_history
+from tillstream.shapes import KEYVALUE
+from tillstream.sources.history import append_history, read_history
+from tillstream.sources.landing import append_landing
+from tillstream.streaming import audit_runs
 
 
 def check_batches(spark, data_dir):
@@ -45,9 +49,13 @@ def test_a_hot_user_is_packed_the_same_way(spark, awkward):
     check_batches(spark, awkward)
 
 
-def test_without_a_model_the_findings_stand_and_the_summary_is_skipped(spark, sample):
+def test_recorded_calls_answer_for_the_model_and_the_findings_add_up(spark, sample):
     audits = records(queries.prose_audit(spark, str(sample)))
-    assert {(row["status"], row["summary"]) for row in audits} == {("skipped", None)}
+    calls = {row.pop("batch_ref"): (*row.values(),) for row in expected(sample, "recorded_reviews")}
+    for row in audits:
+        outcome = calls.get(row["batch_ref"], (None, "no call was recorded"))
+        assert (row["summary"], row["error_text"]) == outcome
+    assert sum(row["status"] == "done" for row in audits) > len(audits) / 2
     users = expected(sample, "audit_summary")
     for name in ("tx_count", "anomaly_count", "high_velocity_count"):
         assert sum(row[name] for row in audits) == sum(row[name] for row in users)
@@ -63,7 +71,7 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
     def outcomes(model):
         prose_audit.prose_audit(spark, history, audits, model)
         stored = prose_audit.audit_table(spark, audits).read()
-        return tuples(stored, "user_id", "status", "summary", "error_message")
+        return tuples(stored, "user_id", "status", "summary", "error_text")
 
     calls = spark.sparkContext.accumulator(0)
 
@@ -76,7 +84,7 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
     pay(0, "ann", "bob", "cy")
     assert outcomes(flaky) == [
         ("ann", "done", "first", None),
-        ("bob", "failed", None, "TimeoutError: no answer"),
+        ("bob", "skipped", None, "TimeoutError: no answer"),
         ("cy", "done", "first", None),
     ]
     assert calls.value == 3
@@ -84,14 +92,69 @@ def test_failed_calls_are_recorded_and_only_unfinished_batches_are_asked_again(s
     assert [row[2] for row in outcomes(lambda prompt: "second")] == ["first", "second", "second"]
 
 
-def test_a_model_that_is_down_is_not_called_for_every_batch(spark):
-    def down(prompt):
-        raise ConnectionError("refused")
-
+def briefs(spark, *batch_refs):
     layout = schemas.layout(prose_audit.BRIEFS, prompt=schemas.TEXT)
-    briefs = frame(spark, layout, [("u", number, 1, 0, 0, "digest", "?") for number in range(100)])
-    outcomes = prose_audit.ask_model(briefs, down, calls_per_task=1).groupBy("status").count()
-    assert tuples(outcomes) == [("failed", 20), ("skipped", 80)]
+    return frame(spark, layout, [("u", 0, 1, 0, 0, ref, "digest", "?") for ref in batch_refs])
+
+
+def test_a_model_that_recovers_gets_every_remaining_batch(spark):
+    calls = []
+
+    def recovering(prompt):
+        calls.append(prompt)
+        if len(calls) <= 30:
+            raise ConnectionError("refused")
+        return "fine"
+
+    asked = prose_audit.ask_model(briefs(spark, *"r" * 100), recovering, 1, longest_pause=0.01)
+    assert tuples(asked.groupBy("status").count()) == [("done", 70), ("skipped", 30)]
+
+
+def test_the_first_real_reply_counts_and_else_the_last_error(spark):
+    calls = [("a", None, "busy"), ("a", " ", None), ("a", " one\n", "late"), ("a", "two", None)]
+    calls += [("b", None, "busy"), ("b", None, "down"), ("c", "", None)]
+    log = frame(spark, schemas.AUDIT_CALLS, [(n, *call) for n, call in enumerate(calls)] * 2)
+    asked = prose_audit.ask_model(briefs(spark, *"abcd"), prose_audit.RecordedCalls(log))
+    assert tuples(asked, "batch_ref", "status", "summary", "error_text") == [
+        ("a", "done", "one", None),
+        ("b", "skipped", None, "down"),
+        ("c", "skipped", None, "there was no reply"),
+        ("d", "skipped", None, "no call was recorded"),
+    ]
+    unasked = prose_audit.ask_model(briefs(spark, "a"), None)
+    assert tuples(unasked, "status", "error_text") == [("skipped", "no model is configured")]
+
+
+def test_hourly_runs_review_their_own_rows_once_despite_stops(spark, tmp_path, monkeypatch):
+    folders = [str(tmp_path / name) for name in "landing history quarantine reports state".split()]
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(prompt):
+        calls.add(1)
+        return 1 / 0 if '"bob"' in prompt else "fine"
+
+    def land(hour, text, *offsets):
+        rows = [(KEYVALUE.topic, text, at(hours=hour), 0, n, at(n)) for n in offsets]
+        append_landing(frame(spark, schemas.LANDING, rows), folders[0])
+
+    land(0, '{"user_id": "ann"}', *range(11))
+    land(1, '{"user_id": "bob"}', 20)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division"):
+        patch.setattr(audit_runs, "ask_model", lambda *_: 1 / 0)
+        audit_runs.scheduled_audit_runs(spark, *folders, model)
+    assert read_history(spark, folders[1]).count() == 12
+
+    land(1.5, '{"user_id": "ann"}', 21)
+    land(2, "{", 22)
+    land(3, '{"user_id": "ann"}', 0)
+    assert audit_runs.scheduled_audit_runs(spark, *folders, model) == RunReport(1, 1)
+    assert (calls.value, read_history(spark, folders[1]).count()) == (4, 13)
+    assert tuples(audit_runs.runs_table(spark, folders[3]).read()) == [
+        (at(hours=0), "success", 11, 0, 0, 9, 2, 0),
+        (at(hours=1), "success", 2, 0, 0, 0, 1, 1),
+        (at(hours=2), "nothing_parsed", 0, 1, 0, 0, 0, 0),
+        (at(hours=3), "nothing_new", 0, 0, 0, 0, 0, 0),
+    ]
 
 
 def test_the_configured_model_speaks_the_chat_protocol(spark, settings, monkeypatch):

@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, at, expected, records, tuples
+from tests.support import arrow_table, assert_same_rows, at, expected, frame, records, tuples
 from tillstream import schemas
+from tillstream.jobs.curation import curate_increment, recurate_merge
 from tillstream.operators.rings import watchlist
 from tillstream.plans.inputs import links
+from tillstream.plans.live import queries as live
 from tillstream.sources.dataset import TABLES, load
 from tillstream.sources.files import BATCH_BYTES_SETTING, stream_files
+from tillstream.sources.history import stream_history
+from tillstream.sources.landing import append_landing
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.storage import versions
 from tillstream.sources.tables import KeyedTable, read_table
@@ -64,18 +67,15 @@ def rehearsal(spark, tmp_path):
     return Rehearsal(spark, tmp_path)
 
 
-def thirds(data_dir: Path, table: str, ordered_by: str | None = None) -> list[list[dict]]:
+def thirds(data_dir: Path, table: str) -> list[list[dict]]:
     rows = pq.read_table(data_dir / f"{table}.parquet").to_pylist()
     random.Random(3).shuffle(rows)
-    if ordered_by:
-        rows.sort(key=lambda row: row[ordered_by])
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_late_rows_restarts_and_replays_change_nothing(rehearsal, awkward, monkeypatch, job):
     tables = JOBS[job][0]
-    order = "structured_at" if job is anomalies.stream_amount_anomalies else None
     upsert = KeyedTable.upsert
 
     def upsert_then_fail(table, changes, step):
@@ -84,7 +84,7 @@ def test_late_rows_restarts_and_replays_change_nothing(rehearsal, awkward, monke
 
     for part in range(3):
         for table in tables:
-            rehearsal.deliver(table, thirds(awkward, table, order)[part])
+            rehearsal.deliver(table, thirds(awkward, table)[part])
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
                 patch.setattr(KeyedTable, "upsert", upsert_then_fail)
@@ -109,7 +109,7 @@ def test_risk_alerts_survive_restarts(spark, rehearsal, awkward, settings):
 
 def payments(user: str, *times, run=None):
     return [
-        (f"{user}{number}{time}", user, "m", 1.0, run or at(), None, time)
+        (f"{user}{number}{time}", user, "m", 1.0, run or time, None, time)
         for number, time in enumerate(times)
     ]
 
@@ -158,13 +158,75 @@ def test_a_late_payment_unites_two_bursts(rehearsal):
     assert tuples(rehearsal.result(job)) == [("u", at(), at(minutes=24), 7, 7.0)]
 
 
-def test_runs_out_of_order_fail_rather_than_misjudge(rehearsal):
-    job = anomalies.stream_amount_anomalies
-    rehearsal.deliver("tx_history", payments("u", at(1), run=at(hours=2)))
+def test_a_payment_from_the_far_future_does_not_silence_alerts(rehearsal):
+    job = velocity.stream_velocity_alerts
+    for rows in (
+        payments("wrong clock", at(days=30), run=at()),
+        payments("other", at(minutes=1)),
+        payments("u", *[at(minutes=2)] * 3),
+    ):
+        rehearsal.deliver("tx_history", rows)
+        rehearsal.run(job, ["tx_history"], lateness="7 days")
+    assert tuples(rehearsal.result(job), "user_id", "tx_count") == [("u", 3)] * 4
+
+
+@pytest.mark.parametrize("every", [None, "200 milliseconds"], ids=["restarted", "running"])
+@pytest.mark.parametrize(
+    "job", [job for job in JOBS if "tx_history" in JOBS[job][0]], ids=lambda job: job.__name__
+)
+def test_a_history_stream_carries_on_across_a_merge(spark, rehearsal, tmp_path, job, every):
+    landing, history, quarantine, checkpoint = (str(tmp_path / name) for name in "lhqc")
+    order = {"insert_id": 1, "customer_id": "u", "txn": {"amount": 900.0}}
+    created = {"metadata": {"created_at": "2025-03-01T00:00:00"}}
+    rehearsal.deliver("order_documents", [order | created])
+    documents = stream_files(spark, str(tmp_path / "order_documents"), schemas.ORDER_DOCUMENTS)
+
+    def curate(hour, *amounts):
+        rows = [("t", f'{{"user_id": "u", "amount": {n}}}', at(), 0, n, at()) for n in amounts]
+        append_landing(frame(spark, schemas.LANDING, rows), landing)
+        curate_increment(spark, landing, history, quarantine, at(hours=hour))
+
+    def start():
+        sources = [documents, stream_history(spark, history)][-len(JOBS[job][0]) :]
+        return job(*sources, rehearsal.output, checkpoint, every=every)
+
+    curate(1, 1, 2, 3, 4, 5)
+    query = start()
+    try:
+        query.processAllAvailable()
+        recurate_merge(spark, landing, history, at(hours=2))
+        curate(3, 900)
+        query = query if every else start()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = records(rehearsal.result(job))
+    if job is orders.stream_order_payments:
+        assert [row["raw_ref_id"] is not None for row in found] == [True]
+    elif job is anomalies.stream_amount_anomalies:
+        assert [(row["amount"], row["baseline_count"]) for row in found] == [(900, 5)]
+    else:
+        assert {(row["tx_count"], row["total_amount"]) for row in found} == {(6, 915)}
+
+
+def test_a_batch_of_bursts_leaves_other_days_alone_and_a_burst_may_pass_midnight(rehearsal):
+    job = velocity.stream_spend_bursts
+    rehearsal.deliver("tx_history", payments("u", at(), at(days=5, minutes=-1)))
     rehearsal.run(job, ["tx_history"])
-    rehearsal.deliver("tx_history", payments("u", at(2), run=at(hours=1)))
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        rehearsal.run(job, ["tx_history"])
+    # Damaged on purpose for a while: the batch fails unless it leaves the first day alone.
+    file = min(Path(rehearsal.output).rglob("*.parquet"))
+    content = file.read_bytes()
+    file.write_text("not a table")
+    rehearsal.deliver("tx_history", payments("u", at(days=-9), at(days=5), at(days=5, minutes=1)))
+    rehearsal.run(job, ["tx_history"])
+    file.write_bytes(content)
+    assert tuples(rehearsal.result(job), "burst_start", "tx_count") == [(at(days=5, minutes=-1), 3)]
+
+
+def test_a_large_history_is_fed_in_periods(spark, awkward, settings):
+    settings({BATCH_BYTES_SETTING: (awkward / "tx_history.parquet").stat().st_size})
+    found = live.stream_amount_anomalies(spark, str(awkward))
+    assert_same_rows(records(found), expected(awkward, "stream_amount_anomalies"))
 
 
 def test_a_stateful_stream_folds_its_table_and_refuses_a_new_checkpoint(spark, rehearsal, settings):

@@ -18,9 +18,10 @@ from tillstream.operators.history import transactions
 from tillstream.plans.catalog import all_queries
 from tillstream.session import configure, materialize
 from tillstream.sources.files import stream_files
+from tillstream.sources.history import stream_history
 from tillstream.sources.tables import read_required
 from tillstream.sources.topics import read_topics
-from tillstream.streaming import accounts, anomalies, feed, ingest, orders, velocity
+from tillstream.streaming import accounts, anomalies, audit_runs, feed, ingest, orders, velocity
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
@@ -56,8 +57,10 @@ BATCH_JOBS = (
     chains.replies_to_history,
     chains.topics_to_latest_view,
     maintenance.compact_landing,
+    maintenance.archive_landing,
     maintenance.backfill_landing,
     maintenance.import_history_csv,
+    maintenance.salvage_history_files,
     maintenance.export_history_csv,
     stores.reload_order_store,
     stores.reload_identity_graph,
@@ -78,6 +81,7 @@ BATCH_JOBS = (
 STREAM_JOBS = (
     ingest.land_topics_stream,
     ingest.curate_stream,
+    audit_runs.scheduled_audit_runs,
     feed.stream_feed_quality,
     feed.stream_drop_retries,
     feed.stream_user_totals,
@@ -99,7 +103,7 @@ BATCH_READERS: dict[str, Reader] = {
 }
 STREAM_READERS: dict[str, Reader] = {
     "messages": read_topics,
-    "history": partial(stream_files, schema=schemas.HISTORY),
+    "history": stream_history,
     "writes": partial(stream_files, schema=schemas.SESSION_WRITES),
     "accesses": partial(stream_files, schema=schemas.ACCESSES),
     "documents": partial(stream_files, schema=schemas.ORDER_DOCUMENTS),

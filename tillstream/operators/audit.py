@@ -1,9 +1,11 @@
 """The compliance audit: unusual amounts, high velocity, and batches and samples for inspection.
 
 The input is one row per payment, as :func:`tillstream.operators.history.transactions` gives it.
-Payments under the default ids are counted but never judged, as they mix unrelated users.
+Payments under the default ids are counted but never judged, as they mix unrelated users. Where
+an operator takes ``within``, a user's payments are judged apart for each value of those columns.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +35,15 @@ def is_timed_payment() -> Column:
 
 
 def amount_anomalies(
-    payments: DataFrame, z_limit: float = Z_LIMIT, min_rows: int = MIN_BASELINE
+    payments: DataFrame,
+    z_limit: float = Z_LIMIT,
+    min_rows: int = MIN_BASELINE,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Finite amounts that lie at least ``z_limit`` sample deviations from their user's mean."""
     judged = payments.where(is_finite("amount") & is_known("user_id"))
     habits = (
-        judged.groupBy("user_id")
+        judged.groupBy("user_id", *within)
         .agg(
             F.avg("amount").alias("user_mean"),
             F.stddev_samp("amount").alias("user_stddev"),
@@ -48,7 +53,7 @@ def amount_anomalies(
     )
     z_score = F.try_divide(F.col("amount") - F.col("user_mean"), "user_stddev")
     return (
-        join_lookup(judged, habits, ["user_id"])
+        join_lookup(judged, habits, ["user_id", *within])
         .withColumn("z_score", z_score)
         .where(~F.isnan("z_score") & (F.abs("z_score") >= z_limit))
         .select("raw_ref_id", "user_id", "amount", "user_mean", "user_stddev", "z_score")
@@ -56,15 +61,18 @@ def amount_anomalies(
 
 
 def transaction_velocity(
-    payments: DataFrame, span: timedelta = VELOCITY_SPAN, min_count: int = VELOCITY_COUNT
+    payments: DataFrame,
+    span: timedelta = VELOCITY_SPAN,
+    min_count: int = VELOCITY_COUNT,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Each payment with its user's count and spend over the trailing span, ends included."""
     timed = payments.where(is_timed_payment())
-    identity = ["raw_ref_id", "user_id", "event_time"]
+    identity = ["raw_ref_id", "user_id", "event_time", *within]
     return look_back(
         timed.select(*identity),
         timed.select(*identity, "amount"),
-        ["user_id"],
+        ["user_id", *within],
         "event_time",
         span,
         hour_count=Running("sum", F.lit(1)),
@@ -104,14 +112,18 @@ def audit_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def assign_audit_batches(payments: DataFrame, size: int = 10) -> DataFrame:
+def assign_audit_batches(
+    payments: DataFrame, size: int = 10, within: Sequence[str] = ()
+) -> DataFrame:
     """Add each payment's ``owner`` (its user, or "Unknown"), ``position`` and ``batch_no``."""
     owned = payments.withColumn("owner", or_unknown("user_id"))
-    numbered = number_rows(owned, ["structured_at", "raw_ref_id"], ["owner"], "position")
+    numbered = number_rows(owned, ["structured_at", "raw_ref_id"], ["owner", *within], "position")
     return numbered.withColumn("batch_no", F.expr(f"position div {size:d}"))
 
 
-def pack_audit_batches(payments: DataFrame, size: int = 10, **figures: Column) -> DataFrame:
+def pack_audit_batches(
+    payments: DataFrame, size: int = 10, within: Sequence[str] = (), **figures: Column
+) -> DataFrame:
     """Each user's payments, in curation order, as JSON arrays of at most ``size``.
 
     ``figures`` are further aggregates over a batch's payments.
@@ -124,14 +136,15 @@ def pack_audit_batches(payments: DataFrame, size: int = 10, **figures: Column) -
         F.date_format("structured_at", HISTORY_TIME_FORMAT).alias("structured_at"),
     )
     batches = (
-        assign_audit_batches(payments, size)
-        .groupBy("owner", "batch_no")
+        assign_audit_batches(payments, size, within)
+        .groupBy(*within, "owner", "batch_no")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", record.alias("record")))).alias("all"),
             *(figure.alias(name) for name, figure in figures.items()),
         )
     )
     return batches.select(
+        *within,
         F.col("owner").alias("user_id"),
         "batch_no",
         F.size("all").alias("tx_count"),

@@ -7,7 +7,7 @@ from tillstream.jobs import prose_audit as prose
 from tillstream.jobs.publishing import export_audit_batches
 from tillstream.operators import audit, merchants, patterns
 from tillstream.plans.inputs import fixed_payments, payments, workspace
-from tillstream.sources.dataset import table_path
+from tillstream.sources.dataset import load, table_path
 from tillstream.sources.tables import read_table
 
 _TIMED = ("user_id", "amount", "event_time")
@@ -36,9 +36,12 @@ def pack_audit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prose_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each batch's findings with the summary of the session's language model, if any."""
+    """Return each batch's findings with a summary, by the session's model or recorded calls."""
     audits = f"{workspace(spark)}/prose_audits"
-    prose.prose_audit(spark, table_path(data_dir, "tx_history"), audits)
+    model = prose.configured_model(spark) or prose.RecordedCalls(
+        load(spark, data_dir, "audit_calls")
+    )
+    prose.prose_audit(spark, table_path(data_dir, "tx_history"), audits, model)
     return prose.audit_table(spark, audits).read().drop("prompt_digest")
 
 

@@ -1,19 +1,22 @@
 """From landed messages to the history, and the checks on the way."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.times import instant
 from tillstream.jobs import chains, curation, maintenance
+from tillstream.jobs.prose_audit import RecordedCalls
 from tillstream.operators import feed_health, history, normalize, reconcile
 from tillstream.operators.normalize import PAYMENT_COLUMNS
-from tillstream.plans.inputs import RUN_TIME, halves, messages, payments, workspace
+from tillstream.plans.inputs import RUN_TIME, messages, payments, periods, workspace
 from tillstream.sources.dataset import load, table_path
-from tillstream.sources.history import append_history, read_history
+from tillstream.sources.history import append_history, read_history, read_last_days, read_period
 from tillstream.sources.landing import append_landing
-from tillstream.sources.tables import append_rows, read_table
-from tillstream.streaming import ingest
+from tillstream.sources.tables import read_table
+from tillstream.streaming import audit_runs, ingest
 
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +57,14 @@ def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _working_history(spark: SparkSession, data_dir: str, work: str) -> str:
     """A copy of the dataset's history that a job may write to."""
-    append_rows(load(spark, data_dir, "tx_history"), f"{work}/history")
+    append_history(load(spark, data_dir, "tx_history"), f"{work}/history")
     return f"{work}/history"
 
 
-def _added_rows(spark: SparkSession, data_dir: str, store: str, since: Column) -> DataFrame:
+def _added_rows(spark: SparkSession, data_dir: str, store: str, since: datetime) -> DataFrame:
     """The rows that the store has gained. The time filter spares reading the older ones."""
-    recent = F.col("structured_at") >= since
-    before = load(spark, data_dir, "tx_history").where(recent)
-    return read_history(spark, store).where(recent).join(before, "raw_ref_id", "left_anti")
+    before = load(spark, data_dir, "tx_history").where(F.col("structured_at") >= instant(since))
+    return read_period(spark, store, since).join(before, "raw_ref_id", "left_anti")
 
 
 def curate_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +72,14 @@ def curate_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     work, landing = workspace(spark), table_path(data_dir, "landing_zone")
     store = _working_history(spark, data_dir, work)
     curation.curate_increment(spark, landing, store, f"{work}/quarantine", RUN_TIME)
-    return _added_rows(spark, data_dir, store, instant(RUN_TIME))
+    return _added_rows(spark, data_dir, store, RUN_TIME)
 
 
 def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up with the landing zone in two scheduled runs, and return the rows they appended."""
-    work, started = workspace(spark), F.date_trunc("second", instant())
+    work, started = workspace(spark), datetime.now(UTC).replace(microsecond=0)
     store, landing = _working_history(spark, data_dir, work), f"{work}/landing"
-    for arrival in halves(load(spark, data_dir, "landing_zone"), "landed_at"):
+    for arrival in periods(load(spark, data_dir, "landing_zone"), "landed_at", 2):
         append_landing(arrival, landing)
         ingest.curate_stream(spark, landing, store, f"{work}/quarantine", f"{work}/checkpoint")
     return _added_rows(spark, data_dir, store, started).drop("event_time")
@@ -95,6 +97,17 @@ def curate_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.findings.drop("merchant_count", "defaulted_count")
 
 
+def scheduled_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate and review every landing hour in two catch-ups, and return each batch's review."""
+    work, model = workspace(spark), RecordedCalls(load(spark, data_dir, "audit_calls"))
+    landing, reports = f"{work}/landing", f"{work}/reports"
+    folders = [_working_history(spark, data_dir, work), f"{work}/quarantine", reports]
+    for arrival in periods(load(spark, data_dir, "landing_zone"), "landed_at", 2):
+        append_landing(arrival, landing)
+        audit_runs.scheduled_audit_runs(spark, landing, *folders, f"{work}/checkpoint", model)
+    return audit_runs.reviews_table(spark, reports).read().drop("prompt_digest")
+
+
 def curate_legacy_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the older landing layout into a CSV history, and return that history."""
     store = f"{workspace(spark)}/history_csv"
@@ -111,8 +124,8 @@ def recurate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the dashboard's 15 most recently appended rows, oldest first."""
-    stored = read_history(spark, table_path(data_dir, "tx_history")).drop("shape")
-    return history.latest_history(stored).drop("event_time")
+    stored = read_last_days(spark, table_path(data_dir, "tx_history"), history.VIEW_ROWS)
+    return history.latest_history(stored.drop("shape")).drop("event_time")
 
 
 def topics_to_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +171,6 @@ def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history to CSV in two appends, and return the files read back."""
     store = f"{workspace(spark)}/history_csv"
-    for period in halves(load(spark, data_dir, "tx_history"), "structured_at"):
+    for period in periods(load(spark, data_dir, "tx_history"), "structured_at", 2):
         append_history(period, store, "csv")
     return read_history(spark, store, "csv")

@@ -5,13 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import instant
 from tillstream.operators.history import transactions
 from tillstream.operators.identity import identifier_uses, shared_identifier_links
 from tillstream.operators.landing import landed_messages
 from tillstream.operators.orders import current_orders, flatten_orders
 from tillstream.operators.sessions import active_sessions
-from tillstream.session import configure, materialize, new_workspace
+from tillstream.session import configure, materialize, materialize_as_table, new_workspace
 from tillstream.sources.dataset import load
 
 # Batch jobs run at this fixed time, so that a query's result depends on the dataset alone.
@@ -58,8 +57,14 @@ def links(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_identifier_links(uses(spark, data_dir))
 
 
-def halves(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the earlier and of the later half of their period, to replay as two runs."""
-    middle = rows.agg((F.min(time).cast("long") + F.max(time).cast("long")) / 2).first()[0]
-    early = F.col(time) < instant(datetime.fromtimestamp(middle or 0, UTC))
-    return rows.where(early), rows.where(~early)
+def periods(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
+    """The rows in up to ``count`` equal periods of whole hours, to replay them in order."""
+    hour = F.floor(F.unix_seconds(time) / 3600)
+    first, last = rows.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
+    width = (last - first) // count + 1
+    numbered = rows.withColumn("period", F.floor((hour - first) / width))
+    if count > 2:
+        # In order, each period's files are found by their statistics instead of a scan of all.
+        numbered = materialize_as_table(numbered.repartitionByRange(time))
+    numbers = range((last - first) // width + 1)
+    return [numbered.where(F.col("period") == number).drop("period") for number in numbers]

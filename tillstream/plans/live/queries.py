@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.rings import watchlist
-from tillstream.plans.inputs import links, workspace
-from tillstream.sources.dataset import load, load_stream
-from tillstream.sources.tables import read_table
+from tillstream.plans.inputs import links, periods, workspace
+from tillstream.sources import storage
+from tillstream.sources.dataset import load, load_stream, table_path
+from tillstream.sources.files import batch_bytes
+from tillstream.sources.history import stream_history
+from tillstream.sources.tables import append_rows, read_table
 from tillstream.sources.topics import subscribe
 from tillstream.streaming import accounts, anomalies, feed, orders, velocity
 
@@ -42,9 +45,15 @@ def stream_spend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each payment against its user's payments in earlier curation runs."""
-    # This job needs runs in order, which files in no order satisfy only within one batch.
-    history = load_stream(spark, data_dir, "tx_history", bounded=False)
-    output = _catch_up(anomalies.stream_amount_anomalies, history)
+    work = workspace(spark)
+    inbox, output = f"{work}/history", f"{work}/output"
+    # Runs that arrive out of order are costly, so the history is fed period by period.
+    size, _ = storage.size_and_time(spark, table_path(data_dir, "tx_history"))
+    count = 1 + 2 * size // batch_bytes(spark)
+    for arrival in periods(load(spark, data_dir, "tx_history"), "structured_at", count):
+        append_rows(arrival, inbox)
+        history = stream_history(spark, inbox)
+        anomalies.stream_amount_anomalies(history, output, f"{work}/checkpoint").awaitTermination()
     return anomalies.anomaly_alerts_table(spark, output).read()
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BROADCAST_HASHES = 2_000_000
+
 
 def earliest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *figures: Column
@@ -60,3 +62,15 @@ def join_lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are ``wanted``. If those are counted as few, other rows are not shuffled.
+
+    The wanted rows are read three times, so materialize them first if they are costly to compute.
+    """
+    wanted = wanted.select(*keys)
+    if wanted.count() <= _BROADCAST_HASHES:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+        rows = rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return join_lookup(rows, wanted.distinct(), keys, "left_semi")

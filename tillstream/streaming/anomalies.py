@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream.functions.values import is_finite, is_known
 from tillstream.operators.audit import MIN_BASELINE, Z_LIMIT
-from tillstream.operators.history import transactions, unprocessed_rows
-from tillstream.primitives.keyed import join_lookup, latest_per_key
+from tillstream.operators.history import transactions
+from tillstream.primitives.keyed import earliest_per_key, join_lookup, latest_per_key, matching_rows
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
 from tillstream.sources.sinks import keep_table
-from tillstream.sources.tables import KeyedTable
+from tillstream.sources.tables import REMOVED, KeyedTable, PartitionedTable, empty_table
 
 # A set of amounts: their number, mean, sum of squared deviations, least and greatest.
 _MOMENTS = layout(n=LONG, mean=DOUBLE, squares=DOUBLE, low=DOUBLE, high=DOUBLE)
 # A user's latest run stays apart from the earlier ones, since the next batch may continue it.
 _BASELINES = layout(user_id=TEXT, structured_at=TIME, earlier=_MOMENTS, run=_MOMENTS)
+_PAYMENTS = layout(raw_ref_id=TEXT, user_id=TEXT, structured_at=TIME, amount=DOUBLE)
 _RUN = ["user_id", "structured_at"]
+_BUCKETS = 16
 
 
 def anomaly_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,27 +41,65 @@ def stream_amount_anomalies(
 ) -> StreamingQuery:
     """Alert on amounts far from the mean of all the user's payments in earlier curation runs.
 
-    The stream must deliver runs in order, as curation writes them; a payment from before its
-    user's latest run fails the query. The baselines and the fingerprints seen are tables beside
-    the checkpoint. Amounts are reduced to moments per run first, so a busy user costs no more.
+    Baselines and payments are bucketed tables beside the checkpoint. While runs arrive in order,
+    as curation writes them, a batch is reduced to moments per run and added to the baselines. If
+    a payment is from before its user's latest run, that user alone is judged again from the start.
     """
     spark = history.sparkSession
     alerts = anomaly_alerts_table(spark, output)
-    baselines = KeyedTable(spark, f"{checkpoint}/baselines", _BASELINES, ["user_id"])
-    seen = KeyedTable(spark, f"{checkpoint}/seen", layout(raw_ref_id=TEXT), ["raw_ref_id"])
+    baselines = _bucketed(spark, f"{checkpoint}/baselines", _BASELINES, "user_id")
+    seen = _bucketed(spark, f"{checkpoint}/payments", _PAYMENTS, "raw_ref_id")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(unprocessed_rows(transactions(batch), seen.read(before=batch_id)))
-        judged = fresh.where(is_finite("amount") & is_known("user_id"))
-        runs = materialize(_runs_with_baselines(judged, baselines.read(before=batch_id)))
-        alerts.upsert(_outliers(judged, runs), batch_id)
-        baselines.upsert(latest_per_key(runs, ["user_id"], ["structured_at"]), batch_id)
+        arrived = materialize(transactions(batch))
+        fresh = materialize(_not_seen(arrived, seen.read(batch_id, seen.parts_of(arrived))))
+        known = baselines.read(batch_id, baselines.parts_of(fresh))
+        payments, outdated = fresh.select(*_PAYMENTS.names), materialize(_outdated(fresh, known))
+        withdrawn = empty_table(spark, alerts.schema)
+        if not outdated.isEmpty():
+            withdrawn = matching_rows(alerts.read(batch_id), outdated, ["user_id"])
+            former = matching_rows(seen.read(batch_id), outdated, ["user_id"])
+            payments = materialize(transactions(payments.unionByName(former)))
+            known = known.join(outdated, "user_id", "left_anti")
+
+        judged = payments.where(is_finite("amount") & is_known("user_id"))
+        runs = materialize(_runs_with_baselines(judged, known))
+        latest = latest_per_key(runs, ["user_id"], ["structured_at"])
+        alerts.upsert(_superseding(_outliers(judged, runs), withdrawn, "raw_ref_id"), batch_id)
+        baselines.upsert(_superseding(latest, outdated, "user_id"), batch_id)
         seen.upsert(fresh, batch_id)
 
-    amounts = history.select("raw_ref_id", *_RUN, "amount")
+    amounts = history.select(*_PAYMENTS.names)
     return keep_table(amounts, alerts, f"{checkpoint}/progress", every, absorb)
 
 
+def _bucketed(spark: SparkSession, path: str, schema: StructType, key: str) -> PartitionedTable:
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    return PartitionedTable(spark, path, schema, [key], part=bucket)
+
+
+def _not_seen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The payments that are new, or that were curated before the ``stored`` row of their id."""
+    seen = matching_rows(seen, arrived, ["raw_ref_id"])
+    stored = seen.select("raw_ref_id", F.struct(*_RUN).alias("stored"))
+    is_earlier = F.col("structured_at") < F.col("stored.structured_at")
+    return arrived.join(stored, "raw_ref_id", "left").where(F.isnull("stored") | is_earlier)
+
+
+def _outdated(fresh: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The users whose past the fresh payments change."""
+    firsts = fresh.groupBy("user_id").agg(F.min("structured_at").alias("first_run"))
+    overtaken = baselines.join(firsts, "user_id").where("first_run < structured_at")
+    return overtaken.select("user_id").union(fresh.select("stored.user_id").dropna()).distinct()
+
+
+def _superseding(rows: DataFrame, former: DataFrame, key: str) -> DataFrame:
+    """Changes that write ``rows`` and remove the other keys of ``former``."""
+    removals = former.select(key, F.lit(True).alias(REMOVED))
+    changes = rows.withColumn(REMOVED, F.lit(False)).unionByName(removals, allowMissingColumns=True)
+    return earliest_per_key(changes, [key], [REMOVED])
+
+
 def _runs_with_baselines(payments: DataFrame, baselines: DataFrame) -> DataFrame:
     """Per user and run, the moments of that ``run`` and of all ``earlier`` ones."""
     count = F.count("*")
@@ -67,12 +108,8 @@ def _runs_with_baselines(payments: DataFrame, baselines: DataFrame) -> DataFrame
             count, F.avg("amount"), F.var_pop("amount") * count, F.min("amount"), F.max("amount")
         ).alias("part")
     )
-    firsts = payments.groupBy("user_id").agg(F.min("structured_at").alias("first_run"))
-    complaint = F.concat(F.lit("Runs arrived out of order for user "), "user_id")
-    latest = F.col("structured_at")
-    checked = F.when(latest <= F.col("first_run"), latest).otherwise(F.raise_error(complaint))
-    stored = baselines.join(firsts, "user_id").select(
-        "user_id", F.stack(F.lit(2), F.lit(None), "earlier", checked, "run")
+    stored = baselines.join(arrived, "user_id", "left_semi").select(
+        "user_id", F.stack(F.lit(2), F.lit(None), "earlier", "structured_at", "run")
     )
 
     # The stored earlier runs have no time, and so come first.

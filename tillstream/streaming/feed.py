@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import micros, micros_between, time_slot
+from tillstream.functions.times import day_number, micros, micros_between, time_slot
 from tillstream.functions.values import finite_sum, is_known
 from tillstream.operators.landing import PLACE, to_landing
 from tillstream.operators.normalize import is_accepted, judge_payloads, normalize_transactions
@@ -15,7 +15,7 @@ from tillstream.schemas import BYTES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, layou
 from tillstream.session import materialize
 from tillstream.shapes import has_shape, per_shape
 from tillstream.sources.sinks import append_stream, keep_table
-from tillstream.sources.tables import KeyedTable
+from tillstream.sources.tables import KeyedTable, PartitionedTable
 
 _MESSAGE_PLACE = layout(topic=TEXT, msg_partition=INT, msg_offset=LONG)
 RISK_ALERTS = layout(_MESSAGE_PLACE, user_id=TEXT, merchant_id=TEXT, amount=DOUBLE, reason=TEXT)
@@ -109,10 +109,11 @@ def stream_risky_transactions(
     return append_stream(alerts.toDF(*RISK_ALERTS.names), output, checkpoint, every)
 
 
-def _sendings_table(spark: SparkSession, path: str) -> KeyedTable:
+def _sendings_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Per payload and time slot: its first message, its last time, and if the first is a retry."""
     schema = layout(KEPT_MESSAGES, digest=TEXT, slot=LONG, last_time=TIME, retry=FLAG)
-    return KeyedTable(spark, path, schema, ["topic", "digest", "slot"])
+    keys = ["topic", "digest", "slot"]
+    return PartitionedTable(spark, path, schema, keys, part=day_number(F.col("slot")))
 
 
 def read_kept_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -142,16 +143,20 @@ def stream_drop_retries(
         firsts = earliest_per_key(rows, table.keys, order, last)
         return firsts.drop("last_time").withColumnRenamed("latest", "last_time")
 
+    def neighbours(rows: DataFrame, steps: list[int]) -> DataFrame:
+        slots = F.array(*(F.col("slot") + step * width for step in steps))
+        return rows.select(*payload, F.explode(slots).alias("slot"))
+
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(collapse(batch))
-        low, high = arrived.agg(F.min("slot") - width, F.max("slot") + width).first()
-        stored = table.read(before=batch_id).where(F.col("slot").between(low, high))
-        related = join_lookup(stored, arrived.select(*payload).distinct(), payload, "left_semi")
+        # A slot decides whether the next one is a retry, and needs the one before for itself.
+        wanted = neighbours(arrived, [-1, 0, 1])
+        stored = table.read(batch_id, table.parts_of(wanted))
+        related = join_lookup(stored, wanted, table.keys, "left_semi")
         before = F.lag("last_time").over(Window.partitionBy(*payload).orderBy("slot"))
         retry = F.coalesce(micros_between(before, "msg_time") <= width, F.lit(False))
         judged = collapse(related.drop("retry").unionByName(arrived)).withColumn("retry", retry)
-        # The lowest slot was read only as a predecessor.
-        table.upsert(judged.where(F.col("slot") > F.lit(low)), batch_id)
+        table.upsert(join_lookup(judged, neighbours(arrived, [0, 1]), table.keys, "semi"), batch_id)
 
     # A message without a value is like no other.
     digest = F.coalesce(F.sha2("msg_value", 256), F.concat_ws("_", "msg_partition", "msg_offset"))

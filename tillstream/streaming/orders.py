@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import floor_to, micros
+from tillstream.functions.times import day_number, floor_to, micros
 from tillstream.functions.values import is_finite
 from tillstream.operators.orders import PAYMENT_TOLERANCE, flatten_orders
-from tillstream.schemas import DOUBLE, LONG, TEXT, layout
+from tillstream.schemas import DOUBLE, INT, LONG, TEXT, layout
 from tillstream.session import materialize
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable, append_rows, read_table
@@ -36,15 +36,17 @@ def stream_order_payments(
 
     An order is listed at once as unpaid, with a NULL ``raw_ref_id``; that row is withdrawn when a
     payment turns up, however late. A stream-stream outer join could do neither. Past events wait
-    in a table beside the checkpoint, of which a batch reads only its own stretch of time.
+    in a table beside the checkpoint, of which a batch reads only the days that it reaches.
     """
     spark, reach = documents.sparkSession, micros(tolerance)
     table, past_events = order_payments_table(spark, output), f"{checkpoint}/events"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct())
-        low, high = arrived.agg(F.min("moment") - reach, F.max("moment") + reach).first()
-        past = read_table(spark, past_events, _EVENTS).where(F.col("moment").between(low, high))
+        in_reach = F.sequence(*(day_number(F.col("moment") + edge) for edge in (-reach, reach)))
+        days = [day for (day,) in arrived.select(F.explode(in_reach)).distinct().collect()]
+        stored = read_table(spark, past_events, layout(_EVENTS, day=INT))
+        past = stored.where(F.col("day").isin(days)).drop("day")
         of_old_orders = _pairs(past, arrived, reach)
         of_new_orders = _pairs(arrived, past.union(arrived), reach)
         pairs = materialize(of_old_orders.union(of_new_orders).distinct())
@@ -56,7 +58,8 @@ def stream_order_payments(
         found = pairs.withColumn(REMOVED, F.lit(False))
         table.upsert(found.unionByName(placeholders, allowMissingColumns=True), batch_id)
         # A replay appends these again, which is harmless: pairs are distinct and keyed.
-        append_rows(arrived, past_events)
+        dated = arrived.dropna(subset="moment").withColumn("day", day_number(F.col("moment")))
+        append_rows(dated.hint("rebalance", "day"), past_events, ["day"])
 
     orders = flatten_orders(documents).withColumn("moment", F.unix_micros("created_at"))
     payments = history.withColumns(

@@ -6,31 +6,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import micros, micros_between, time_slot
+from tillstream.functions.times import day_number, micros, micros_between, time_slot
 from tillstream.functions.values import finite_sum
 from tillstream.operators.audit import VELOCITY_COUNT, is_timed_payment
 from tillstream.primitives.keyed import earliest_per_key
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
 from tillstream.session import materialize
 from tillstream.sources.sinks import keep_table
-from tillstream.sources.tables import REMOVED, KeyedTable
+from tillstream.sources.tables import REMOVED, PartitionedTable
 from tillstream.streaming.windows import CLOCK, first_sightings, with_window_bounds
 
+BURST_GAP = timedelta(minutes=10)
+
 
 def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
     """Timed payments without repeated appends."""
     # State keys are compared as bytes, so every NaN and both zeros get one bit pattern.
     amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan"))).alias("amount")
     timed = history.where(is_timed_payment()).select("raw_ref_id", "user_id", amount, "event_time")
-    return first_sightings(timed, "event_time", lateness)
+    # No payment can have happened after it was curated.
+    trusted = history.select(F.least("event_time", "structured_at"))
+    return first_sightings(timed, "event_time", lateness, trusted)
 
 
-def velocity_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+def velocity_alerts_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table that :func:`stream_velocity_alerts` keeps."""
     schema = layout(
         user_id=TEXT, window_start=TIME, window_end=TIME, tx_count=LONG, total_amount=DOUBLE
     )
-    return KeyedTable(spark, path, schema, ["user_id", "window_start"])
+    day = day_number(F.unix_micros("window_start"))
+    return PartitionedTable(spark, path, schema, ["user_id", "window_start"], part=day)
 
 
 def stream_velocity_alerts(
@@ -47,7 +52,8 @@ def stream_velocity_alerts(
 
     An alert appears as soon as it is due and is updated while its window fills. With a ``lateness``
     (such as "7 days"), windows that far behind the newest payment are forgotten and rows for them
-    are ignored; without one nothing is lost, and the state keeps growing.
+    are ignored; without one nothing is lost, and the state keeps growing. A payment that is dated
+    after its own curation counts in its windows, but moves time on only up to that curation.
     """
     alerts = (
         _distinct_payments(history, lateness)
@@ -59,24 +65,27 @@ def stream_velocity_alerts(
     return keep_table(with_window_bounds(alerts), table, checkpoint, every)
 
 
-def _bursts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Bursts of any size, since a late payment may make a small one count."""
+def _bursts_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Bursts cut at midnight, and of any size, since a late payment may make a small one count."""
     schema = layout(
         user_id=TEXT, burst_start=TIME, burst_end=TIME, tx_count=LONG, total_amount=DOUBLE
     )
-    return KeyedTable(spark, path, schema, ["user_id", "burst_start"])
+    day = day_number(F.unix_micros("burst_start"))
+    return PartitionedTable(spark, path, schema, ["user_id", "burst_start"], part=day)
 
 
-def read_spend_bursts(spark: SparkSession, path: str, min_count: int = VELOCITY_COUNT) -> DataFrame:
-    """The bursts that :func:`stream_spend_bursts` has found, those still open too."""
-    return _bursts_table(spark, path).read().where(F.col("tx_count") >= min_count)
+def read_spend_bursts(
+    spark: SparkSession, path: str, min_count: int = VELOCITY_COUNT, gap: timedelta = BURST_GAP
+) -> DataFrame:
+    """The bursts that :func:`stream_spend_bursts` has found with this gap, those still open too."""
+    return _unite(_bursts_table(spark, path).read(), gap).where(F.col("tx_count") >= min_count)
 
 
 def stream_spend_bursts(
     history: DataFrame,
     output: str,
     checkpoint: str,
-    gap: timedelta = timedelta(minutes=10),
+    gap: timedelta = BURST_GAP,
     lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -84,13 +93,14 @@ def stream_spend_bursts(
 
     Spark's session windows emit nothing until they close and sort all of a user's rows in one
     task. Here a batch shrinks to a row per user and time slot, which is then merged with the
-    stored bursts within reach; a late payment may unite two of them.
+    stored bursts of its own days; a late payment may unite two of them.
     """
     table = _bursts_table(history.sparkSession, output)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
+        day = day_number(F.unix_micros("event_time"))
         pieces = materialize(
-            batch.groupBy("user_id", time_slot("event_time", gap))
+            batch.groupBy("user_id", day, time_slot("event_time", gap))
             .agg(
                 F.min("event_time").alias("burst_start"),
                 F.max("event_time").alias("burst_end"),
@@ -101,7 +111,7 @@ def stream_spend_bursts(
         )
         reach = pieces.groupBy("user_id").agg((F.min("burst_start") - F.lit(gap)).alias("since"))
         reopened = (
-            table.read(before=batch_id)
+            table.read(batch_id, table.parts_of(pieces))
             .join(reach, "user_id")
             .where(F.col("burst_end") >= F.col("since"))
             .drop("since")

@@ -15,15 +15,27 @@ CLOCK = "_clock"
 _AHEAD = timedelta(weeks=105_000)
 
 
-def first_sightings(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
+def first_sightings(
+    rows: DataFrame, time: str, lateness: str | None, trusted: DataFrame | None = None
+) -> DataFrame:
     """Each distinct row of a stream once, with the ``CLOCK`` to window by.
 
-    With a ``lateness``, older state is forgotten. Spark shuffles every copy of a row to the one
-    task that remembers it, so each task first drops the copies that it can see itself.
+    With a ``lateness``, older state is forgotten. One row from the far future would then make all
+    others late, so a stream of ``trusted`` times may hold the watermark back. Spark shuffles every
+    copy of a row to the one task that remembers it, so each task first drops the copies that it
+    can see itself.
     """
-    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema.simpleString())
-    clocked = thinned.withColumn(CLOCK, F.col(time) + F.lit(_AHEAD))
-    return (clocked.withWatermark(CLOCK, lateness) if lateness else clocked).dropDuplicates()
+
+    def on_the_clock(stream: DataFrame) -> DataFrame:
+        clocked = stream.withColumn(CLOCK, F.col(time) + F.lit(_AHEAD))
+        return clocked.withWatermark(CLOCK, lateness) if lateness else clocked
+
+    thinned = on_the_clock(rows.mapInArrow(_distinct_per_batch, rows.schema.simpleString()))
+    if lateness and trusted is not None:
+        # A union follows the slower watermark. This side only counts time: none of its rows pass.
+        brake = on_the_clock(trusted.toDF(time)).where(F.col(CLOCK) < F.col(time))
+        thinned = thinned.unionByName(brake, allowMissingColumns=True)
+    return thinned.dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
