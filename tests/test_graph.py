@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -11,11 +13,13 @@ from tillstream.graph.components import NotConverged, component_roots
 from tillstream.graph.cores import core_numbers
 from tillstream.graph.distances import nearest_sources
 from tillstream.graph.smoothing import smooth
+from tillstream.operators import similarity
 from tillstream.operators.communities import spending_communities
 from tillstream.operators.similarity import similar_spenders
 from tillstream.plans.identity.queries import propagate_risk
 from tillstream.plans.spending import queries as spending
-from tillstream.schemas import RINGS
+from tillstream.schemas import LINKS
+from tillstream.session import materialize_as_table
 
 EDGES = "src string, dst string"
 PAYMENT_EDGES = "user_id string, merchant_id string, tx_count long"
@@ -114,16 +118,52 @@ def test_communities_recover_planted_groups_and_keep_rings_whole(spark):
     users = [(group, f"{group}-user{n}") for group in "abc" for n in range(20)]
     edges = [(user, "chain store", 1) for _, user in users]
     edges += [(user, f"{g}-shop{n}", 5) for g, user in users for n in chance.sample(range(4), 3)]
-    rings = [(member, "a-quiet", 2) for member in ("a-quiet", "a-user0")]
-    rings += [(member, "d-one", 2) for member in ("d-one", "d-two")]
+    links = [("a-quiet", "a-user0"), ("d-one", "d-two")]
 
-    found = spending_communities(frame(spark, PAYMENT_EDGES, edges), frame(spark, RINGS, rings))
+    found = spending_communities(frame(spark, PAYMENT_EDGES, edges), frame(spark, LINKS, links))
     members = [row for row in records(found) if row["node_id"] != "chain store"]
     assert len(members) == 60 + 12 + 3
     assert len({(row["node_id"][0], row["community_id"]) for row in members}) == 4
     assert len({row["community_id"] for row in members}) == 4
 
 
+def test_a_ring_of_any_size_is_a_community_and_the_search_must_converge(spark):
+    sizes = (1000, 1001)
+    pairs = [(f"{size}-{n}", f"{size}-{n // 2}") for size in sizes for n in range(1, size)]
+    edges, links = frame(spark, PAYMENT_EDGES, []), frame(spark, LINKS, pairs)
+    found = spending_communities(edges, links).select("community_id", "user_count").distinct()
+    assert tuples(found) == [("user:1000-0", 1000), ("user:1001-0", 1001)]
+    with pytest.raises(NotConverged):
+        spending_communities(edges, links, max_sweeps=1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_chain_on_a_large_component_takes_few_passes(spark, monkeypatch):
+    passes = []
+
+    def counted(rows):
+        passes.append(rows)
+        return materialize_as_table(rows)
+
+    for module in ("cores", "distances"):
+        monkeypatch.setattr(f"tillstream.graph.{module}.materialize_as_table", counted)
+    clique = list(combinations([f"k{n}" for n in range(12)], 2))
+    tail = list(pairwise(["k0", *(f"t{n}" for n in range(1, 201))]))
+    edges = frame(spark, EDGES, clique + tail)
+    found = dict(tuples(core_numbers(edges), "node", "core"))
+    assert found == {node: 11 if node[0] == "k" else 1 for edge in clique + tail for node in edge}
+    hops = nearest_sources(edges, frame(spark, "node string", [("k5",)]))
+    assert ("t200", 201, "k5") in tuples(hops) and len(passes) <= 10
+
+
+def test_accounts_that_pay_only_chain_stores_are_not_all_compared(spark):
+    chance = random.Random(1)
+    visits = [(f"u{n}", f"m{m}") for n in range(5000) for m in chance.sample(range(40), 8)]
+    table = frame(spark, "user_id string, merchant_id string", visits)
+    blocks = similarity._leading_merchants(table, Fraction(7, 10), 5).groupBy("block").count()
+    assert max(count for _, count in tuples(blocks)) <= 200
+
+
 def modularity_matrix(weights: np.ndarray) -> np.ndarray:
     shares = weights / weights.sum()
     return shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
@@ -151,7 +191,8 @@ def test_communities_cover_the_graph_and_come_close_to_a_sequential_search(spark
         for link in expected(sample, "shared_identifier_links")
     ]
     assert len(community) == len(members)
-    assert all(community[one] == community[other] for one, other, _ in links)
+    # A link is a heavy edge, which only a user's many payments elsewhere may outweigh.
+    assert np.mean([community[one] == community[other] for one, other, _ in links]) >= 0.95
 
     gains = modularity_matrix(adjacency(list(community), payment_graph(sample) + links))
     labels = np.array(list(community.values()))
@@ -160,16 +201,17 @@ def test_communities_cover_the_graph_and_come_close_to_a_sequential_search(spark
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
 def test_no_similar_pair_is_missed_when_merchants_are_sharded(spark, monkeypatch, threshold):
-    monkeypatch.setattr("tillstream.operators.similarity._USERS_PER_SHARD", 5)
+    monkeypatch.setattr(similarity, "_USERS_PER_SHARD", 5)
+    monkeypatch.setattr(similarity, "_CROWD", 12)
     chance = random.Random(6)
     sets = {f"u{n}": set(chance.sample("abcdefghijkl", chance.randint(3, 11))) for n in range(120)}
     edges = [(user, merchant, 1) for user, merchants in sets.items() for merchant in merchants]
     wanted = [
-        (a, b, len(sets[a] & sets[b]), similarity)
+        (a, b, len(sets[a] & sets[b]), jaccard)
         for a in sorted(sets)
         for b in sorted(sets)
         if a < b and min(len(sets[a]), len(sets[b])) >= 5
-        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
     assert wanted
     assert tuples(similar_spenders(frame(spark, PAYMENT_EDGES, edges), threshold)) == wanted

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.graph.components import both_directions, solve_by_component
-from tillstream.session import materialize
+from tillstream.graph.regions import thin_steps
+from tillstream.session import materialize_as_table
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -47,22 +48,52 @@ def _peel_in_task(edges: pd.DataFrame) -> pd.DataFrame:
 def _lower_by_joins(edges: DataFrame) -> DataFrame:
     """Start from the degrees and lower each estimate to the h-index of its neighbours' estimates.
 
-    Neighbours are counted per estimate first, so a node of any degree stays a small group.
+    A pass looks only at the neighbours of nodes that have just changed, and then settles each thin
+    region that it has touched. Neighbours are counted per estimate first, so a node of any degree
+    stays a small group.
     """
-    steps = both_directions(edges).toDF("node", "listener")
-    at_least = F.sum("count").over(Window.partitionBy("listener").orderBy(F.desc("core")))
-    estimates = materialize(steps.groupBy("node").agg(F.count("*").alias("core")))
-    total = None
-    while True:
-        estimates = materialize(
-            steps.join(estimates, "node")
-            .groupBy("listener", "core")
+    steps = both_directions(edges)
+    thin = thin_steps(steps)
+    at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("theirs")))
+    degrees = steps.groupBy("src").agg(F.count("*").alias("degree"))
+    estimates = changed = materialize_as_table(degrees.withColumn("core", F.col("degree")))
+
+    def with_neighbours(rows: DataFrame) -> DataFrame:
+        return rows.join(estimates.selectExpr("src AS dst", "core AS theirs"), "dst")
+
+    while not changed.isEmpty():
+        listeners = steps.join(changed, "src", "semi").select(F.col("dst").alias("src"))
+        by_one_step = (
+            with_neighbours(steps.join(listeners, "src", "semi"))
+            .groupBy("src", "theirs")
             .count()
-            .withColumn("supported", F.least("core", at_least))
-            .groupBy(F.col("listener").alias("node"))
-            .agg(F.sum("count").alias("degree"), F.max("supported").cast("int").alias("core"))
+            .select("src", F.least("theirs", at_least).alias("bound"))
+            .groupBy("src")
+            .agg(F.max("bound").alias("bound"))
         )
-        # Estimates only fall, so an unchanged sum means that none has changed.
-        before, total = total, estimates.agg(F.sum("core")).first()[0]
-        if total == before:
-            return estimates
+        touched = thin.join(listeners, "src", "semi").select("bundle").distinct()
+        regions = with_neighbours(thin.join(touched, "bundle")).join(estimates, "src")
+        settled = regions.groupBy("bundle").applyInPandas(_settle_region, "src string, bound long")
+        bounds = by_one_step.union(settled).groupBy("src").agg(F.min("bound").alias("bound"))
+        lowered = {"fell": F.col("bound") < F.col("core"), "core": F.least("core", "bound")}
+        updated = estimates.join(bounds, "src", "left").withColumns(lowered)
+        estimates = materialize_as_table(updated.drop("bound"))
+        changed = estimates.where("fell")
+    return estimates.select(F.col("src").alias("node"), "degree", F.col("core").cast("int"))
+
+
+def _settle_region(steps: pd.DataFrame) -> pd.DataFrame:
+    """Lower the estimates of a region as far as they go while those around it stay as they are."""
+    estimates = dict(zip(steps["dst"], steps["theirs"])) | dict(zip(steps["src"], steps["core"]))
+    neighbours = defaultdict(list)
+    for src, dst in zip(steps["src"], steps["dst"]):
+        neighbours[src].append(dst)
+    unsettled = set(neighbours)
+    while unsettled:
+        node = unsettled.pop()
+        around = sorted((estimates[other] for other in neighbours[node]), reverse=True)
+        supported = sum(estimate > rank for rank, estimate in enumerate(around))
+        if supported < estimates[node]:
+            estimates[node] = supported
+            unsettled.update(other for other in neighbours[node] if other in neighbours)
+    return pd.DataFrame([(node, estimates[node]) for node in neighbours], columns=["src", "bound"])

@@ -1,14 +1,19 @@
 """Distances to the nearest of many source nodes."""
 
+import heapq
 from collections import defaultdict
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.graph.components import both_directions, solve_by_component
-from tillstream.session import materialize
+from tillstream.graph.regions import thin_steps
+from tillstream.primitives.keyed import earliest_per_key
+from tillstream.session import materialize, materialize_as_table
+
+_ORDER = ["hops", "source"]
+_OFFERS = "src string, hops int, source string"
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -41,16 +46,37 @@ def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search_by_joins(edges: DataFrame) -> DataFrame:
-    steps = both_directions(edges).toDF("node", "onward")
-    starts = edges.where(F.col("src") == F.col("dst")).distinct()
-    levels = [materialize(starts.select("src", F.lit(0), "dst").toDF("node", "hops", "source"))]
-    while not levels[-1].isEmpty():
-        # A neighbour that is not new lies in this level or the one before.
-        recent = reduce(DataFrame.union, levels[-2:]).select("node")
-        reached = (
-            steps.join(levels[-1], "node")
-            .groupBy(F.col("onward").alias("node"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
-        )
-        levels.append(materialize(reached.join(recent, "node", "left_anti")))
-    return reduce(DataFrame.union, levels)
+    """Pass on each improved distance by one link, and from there through a whole thin region."""
+    steps = both_directions(edges.where("src != dst"))
+    thin = thin_steps(steps).select("bundle", "src", "dst")
+    starts = edges.where("src = dst").selectExpr("src", "0 AS hops", "src AS source").distinct()
+    best = improved = materialize_as_table(starts)
+    while not improved.isEmpty():
+        onward = steps.join(improved, "src").selectExpr("dst AS src", "hops + 1 AS hops", "source")
+        offers = materialize(earliest_per_key(onward, ["src"], _ORDER))
+        entering = offers.join(thin.select("src", "bundle").distinct(), "src")
+        touched = thin.join(entering.select("bundle").distinct(), "bundle")
+        regions = touched.unionByName(entering, allowMissingColumns=True).groupBy("bundle")
+        offers = offers.union(regions.applyInPandas(_cross_region, _OFFERS))
+
+        known = best.select(*offers.columns, F.lit(False).alias("is_new"))
+        merged = known.union(offers.withColumn("is_new", F.lit(True)))
+        best = materialize_as_table(earliest_per_key(merged, ["src"], [*_ORDER, "is_new"]))
+        improved = best.where("is_new")
+    return best.select(F.col("src").alias("node"), *_ORDER)
+
+
+def _cross_region(rows: pd.DataFrame) -> pd.DataFrame:
+    """From a region's steps and the offers that enter it, the offers in it and just beyond."""
+    steps, offers = rows[rows["dst"].notna()], rows[rows["dst"].isna()]
+    neighbours = defaultdict(list)
+    for src, dst in zip(steps["src"], steps["dst"]):
+        neighbours[src].append(dst)
+    heap, found = sorted(zip(offers["hops"].astype(int), offers["source"], offers["src"])), {}
+    while heap:
+        hops, source, node = heapq.heappop(heap)
+        if node not in found:
+            found[node] = (node, hops, source)
+            for other in neighbours[node]:
+                heapq.heappush(heap, (hops + 1, source, other))
+    return pd.DataFrame(list(found.values()), columns=["src", *_ORDER])

@@ -1,116 +1,121 @@
 """Communities of users and merchants that deal with each other more than chance explains."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.graph.components import both_directions
+from tillstream.graph.components import NotConverged, both_directions, component_roots
 from tillstream.primitives.keyed import join_lookup
 from tillstream.session import materialize, materialize_as_table
 
 
 def spending_communities(
-    edges: DataFrame, rings: DataFrame, sweeps: int = 3, max_ring_size: int = 1_000
+    edges: DataFrame,
+    links: DataFrame,
+    link_weight: float = 20.0,
+    min_gain: float = 0.01,
+    max_sweeps: int = 100,
 ) -> DataFrame:
-    """Assign every user and merchant of the payment graph and the rings to one community.
+    """Assign every user and merchant of the payment graph and the links to one community.
 
-    A ring acts as a single payer, unless it is too sprawling to be one party. Starting from one
-    community per merchant, payers and merchants take turns at moving to the community that
-    raises bipartite modularity most, and communities that gain by it merge in pairs (Barber,
-    "Modularity and community detection in bipartite networks", 2007). More ``sweeps`` refine the
-    result. A community is named after its least member.
+    A payment weighs 1, and a link between two users ``link_weight``. Linked users start out
+    together, and every merchant alone. Merchants and users then take turns at moving to the
+    community that raises modularity most, and communities that gain by it merge in pairs. The
+    search ends with the first sweep that adds less than ``min_gain``, and raises if none does. A
+    community is named after its least member.
     """
-    # Nodes go by a hash of their id; a collision would merely put two of them together.
-    parties = materialize(
-        edges.select("user_id")
-        .distinct()
-        .join(rings.withColumnRenamed("customer_id", "user_id"), "user_id", "full")
-        .withColumn("ring_id", F.when(F.col("ring_size") <= max_ring_size, F.col("ring_id")))
-        .select("user_id", F.xxhash64(F.coalesce("ring_id", "user_id")).alias("payer"))
-    )
-    ties = _ties(edges.join(parties, "user_id"))
-    total = ties.agg(F.sum("weight")).first()[0] or 1.0
-
-    alone = ties.selectExpr("merchant", "merchant_strength AS strength", "merchant AS community")
-    merchants = materialize_as_table(alone.distinct())
-    payers = _move(ties, "payer", merchants, "merchant", total)
-    for sweep in range(sweeps):
-        if sweep:
-            payers = _merge(ties, payers, merchants, total)
-        merchants = _move(ties, "merchant", payers, "payer", total)
-        payers = _move(ties, "payer", merchants, "merchant", total)
-
-    # A ring that has paid nobody is a community of its own.
-    users = parties.join(payers, "payer", "left").select(
-        F.lit("user").alias("node_kind"),
-        F.col("user_id").alias("node_id"),
-        F.coalesce("community", F.xxhash64("payer")).alias("community"),
-    )
-    names = edges.select("merchant_id").distinct().withColumn("merchant", F.xxhash64("merchant_id"))
-    shops = names.join(merchants, "merchant").select(F.lit("merchant"), "merchant_id", "community")
-    return _describe(materialize(users.union(shops)))
+    paid = edges.select(_node("user", "user_id"), _node("merchant", "merchant_id"), "tx_count")
+    linked = links.select(_node("user", "customer_a"), _node("user", "customer_b"))
+    named = paid.union(linked.withColumn("weight", F.lit(link_weight)))
+    named = both_directions(materialize(named.toDF("src", "dst", "weight")))
 
+    # Nodes go by a hash of their name; a collision would merely put two of them together.
+    hashed = {"src": F.xxhash64("src"), "dst": F.xxhash64("dst")}
+    is_link = F.col("src.node_kind") == F.col("dst.node_kind")
+    ties = materialize_as_table(named.withColumns({"is_link": is_link, **hashed}))
+    strengths = named.groupBy("src").agg(F.sum("weight").alias("strength"))
+    names = materialize_as_table(strengths.select("src.*", hashed["src"].alias("src"), "strength"))
+    total = names.agg(F.sum("strength")).first()[0] or 1.0
 
-def _ties(edges: DataFrame) -> DataFrame:
-    """The ``weight`` between each payer and merchant, and the total weight of either end."""
-    weights = edges.groupBy("payer", F.xxhash64("merchant_id").alias("merchant")).agg(
-        F.sum("tx_count").cast("double").alias("weight")
-    )
-    ties = weights = materialize(weights)
-    for side in ("payer", "merchant"):
-        strengths = weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_strength"))
-        ties = join_lookup(ties, strengths, [side])
-    return materialize_as_table(ties)
-
-
-def _move(ties: DataFrame, side: str, placed: DataFrame, other: str, total: float) -> DataFrame:
-    """Put each node of one side where its ties to the ``placed`` other side most exceed chance."""
-    pull = (
-        ties.join(placed.drop("strength"), other)
-        .groupBy(side, F.col(f"{side}_strength").alias("strength"), "community")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    volumes = placed.groupBy("community").agg(F.sum("strength").alias("volume"))
-    gain = F.col("pull") - F.col("strength") * F.col("volume") / total
-    best = F.max(F.struct(gain, "community"))["community"].alias("community")
-    options = join_lookup(pull, volumes, ["community"])
-    return materialize_as_table(options.groupBy(side, "strength").agg(best))
-
-
-def _merge(ties: DataFrame, payers: DataFrame, merchants: DataFrame, total: float) -> DataFrame:
-    """The payers, after uniting communities that are each other's most rewarding partner."""
-    flows = (
-        ties.join(payers.select("payer", F.col("community").alias("src")), "payer")
-        .join(merchants.select("merchant", F.col("community").alias("dst")), "merchant")
-        .where(F.col("src") != F.col("dst"))
-    )
-    volumes = (
-        payers.select("community", F.col("strength").alias("paid"), F.lit(0.0).alias("taken"))
-        .union(merchants.select("community", F.lit(0.0), "strength"))
-        .groupBy("community")
-        .agg(F.struct(F.sum("paid").alias("paid"), F.sum("taken").alias("taken")))
-    )
-    between = both_directions(flows).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    is_user = F.col("node_kind") == "user"
+    nodes, quality = _first_placement(ties, names.drop("node_id"), total), -1.0
+    for _ in range(max_sweeps):
+        moved = _move(ties, _move(ties, nodes, ~is_user, total), is_user, total)
+        gains = materialize(_gains(ties, moved, total))
+        reached = gains.where("src = dst").agg(F.zeroifnull(F.sum("gain"))).first()[0] / total
+        if reached < quality + min_gain:
+            best = (moved if reached > quality else nodes).select("src", "community")
+            return _describe(materialize(names.join(best, "src").drop("src", "strength")))
+        nodes, quality = _merge(moved, gains), reached
+    raise NotConverged(f"Communities were still improving after {max_sweeps} sweeps.")
+
+
+def _node(kind: str, name: str) -> Column:
+    return F.struct(F.lit(kind).alias("node_kind"), F.col(name).alias("node_id"))
+
+
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
+
+
+def _gains(ties: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """The weight beyond chance from each community ``src`` to itself and each neighbour ``dst``."""
+    flows, volumes = ties.drop("is_link"), _volumes(nodes)
     for end in ("src", "dst"):
-        between = join_lookup(between, volumes.toDF(end, f"of_{end}"), [end])
-    by_chance = F.expr("of_src.paid * of_dst.taken + of_src.taken * of_dst.paid") / total
-    wishes = (
-        between.withColumn("gain", F.col("weight") - by_chance)
-        .where(F.col("gain") > 0)
-        .groupBy("src")
-        .agg(F.max(F.struct("gain", "dst"))["dst"].alias("dst"))
-    )
-    mutual = (
-        wishes.groupBy(
-            F.greatest("src", "dst").alias("community"), F.least("src", "dst").alias("merged")
-        )
-        .count()
-        .where(F.col("count") == 2)
+        placed = flows.join(nodes.select(F.col("src").alias(end), "community"), end)
+        flows = placed.withColumn(end, F.col("community")).select("src", "dst", "weight")
+    to_itself = nodes.select("community", "community", F.lit(0.0))
+    between = flows.union(to_itself).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    for end in ("src", "dst"):
+        between = join_lookup(between, volumes.toDF(end, f"{end}_volume"), [end])
+    by_chance = F.col("src_volume") * F.col("dst_volume") / total
+    return between.select("src", "dst", (F.col("weight") - by_chance).alias("gain"))
+
+
+def _best_partners(gains: DataFrame) -> DataFrame:
+    best = F.max(F.struct("gain", "dst"))["dst"].alias("dst")
+    return gains.where("src != dst AND gain > 0").groupBy("src").agg(best)
+
+
+def _renamed(nodes: DataFrame, renaming: DataFrame) -> DataFrame:
+    joined = join_lookup(nodes, renaming.toDF("community", "new"), ["community"], "left")
+    placed = joined.withColumn("community", F.coalesce("new", "community"))
+    return materialize_as_table(placed.select(nodes.columns))
+
+
+def _first_placement(ties: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """Put each ring of linked users, and each other user, with the merchant that suits it best."""
+    rings = component_roots(ties.where("is_link AND src < dst")).toDF("src", "root")
+    ringed = nodes.join(rings, "src", "left").withColumn("community", F.coalesce("root", "src"))
+    ringed = materialize_as_table(ringed.drop("root"))
+    partners = _best_partners(_gains(ties, ringed, total))
+    return _renamed(ringed, partners.join(nodes.where("node_kind = 'user'"), "src", "semi"))
+
+
+def _move(ties: DataFrame, nodes: DataFrame, moving: Column, total: float) -> DataFrame:
+    """Put each ``moving`` node where its ties most exceed chance. On a tie it stays."""
+    movers = nodes.where(moving).withColumnRenamed("community", "own")
+    neighbours = ties.join(nodes.select(F.col("src").alias("dst"), "community"), "dst")
+    pulls = (
+        neighbours.select("src", "community", "weight")
+        .union(movers.select("src", "own", F.lit(0.0)))
+        .groupBy("src", "community")
+        .agg(F.sum("weight").alias("pull"))
     )
-    return materialize_as_table(
-        join_lookup(payers, mutual, ["community"], "left").select(
-            "payer", F.coalesce("merged", "community").alias("community"), "strength"
-        )
+    stays = F.col("community") == F.col("own")
+    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("pull") - F.col("strength") * others / total
+    placed = (
+        join_lookup(pulls.join(movers, "src"), _volumes(nodes), ["community"])
+        .groupBy("src", "node_kind", "strength")
+        .agg(F.max(F.struct(gain, stays, "community"))["community"].alias("community"))
     )
+    return materialize_as_table(nodes.where(~moving).unionByName(placed))
+
+
+def _merge(nodes: DataFrame, gains: DataFrame) -> DataFrame:
+    """Unite the communities that are each other's most rewarding partner."""
+    pairs = _best_partners(gains).groupBy(F.greatest("src", "dst"), F.least("src", "dst")).count()
+    return _renamed(nodes, pairs.where("count = 2").drop("count"))
 
 
 def _describe(members: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillstream.primitives.quantiles import percentile_position, value_at, value
 from tillstream.session import materialize
 from tillstream.shapes import DOCUMENT, has_shape
 
-_LEVELS_PER_CHECKPOINT = 4
+_FIRST_LEVELS, _MOST_LEVELS = 4, 32
 
 
 def offset_gaps(landing: DataFrame, retained: DataFrame) -> DataFrame:
@@ -136,16 +137,18 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     paths = structures.withColumns(
         {"json_path": F.lit(None).cast("string"), "json_type": F.lit("object")}
     )
-    while True:
-        for _ in range(_LEVELS_PER_CHECKPOINT):
+    # Only objects that are still folded go into the next pass, which goes twice as deep.
+    passes, levels = [], _FIRST_LEVELS
+    while not passes or not paths.isEmpty():
+        for _ in range(levels):
             paths = _unfold_objects(paths)
-        paths = materialize(paths)
-        if paths.where(F.isnotnull("value")).isEmpty():
-            break
+        passes.append(materialize(paths))
+        paths, levels = passes[-1].where(F.isnotnull("value")), min(2 * levels, _MOST_LEVELS)
 
-    # Keys with dots can spell one path twice in a message, which still counts once.
+    # A path may come from two passes or, if keys have dots, twice from a message. It counts once.
     return (
-        paths.where(F.isnotnull("json_path"))
+        reduce(DataFrame.union, passes)
+        .where(F.isnotnull("json_path"))
         .drop("value")
         .distinct()
         .groupBy("source_topic", "json_path", "json_type")

@@ -16,7 +16,7 @@ from tillstream.operators.identity import (
     sharing_groups,
 )
 from tillstream.operators.spending import customer_spend
-from tillstream.primitives.keyed import join_lookup
+from tillstream.primitives.keyed import join_lookup, matching_rows
 from tillstream.session import materialize
 
 
@@ -50,25 +50,26 @@ def ring_changes(
 ) -> DataFrame:
     """Customers whose ring differs once ``new_uses`` join the ``uses`` that ``rings`` reflects.
 
-    Only rings that a changed identifier touches are worked out again. They may merge, or split
-    when the identifier becomes a hub.
+    Only rings that a changed identifier touches are worked out again, from their own members'
+    identifiers. They may merge, or split when the identifier becomes a hub.
     """
-    identifier = ["kind", "identifier"]
-    changed = new_uses.select(*identifier).distinct()
-    groups = materialize(sharing_groups(uses.unionByName(new_uses), max_sharers))
-    former_groups = sharing_groups(join_lookup(uses, changed, identifier, "left_semi"), max_sharers)
+    identifier, all_uses = ["kind", "identifier"], uses.unionByName(new_uses)
+
+    def groups_at(chosen: DataFrame, among: DataFrame) -> DataFrame:
+        return sharing_groups(matching_rows(among, chosen, identifier), max_sharers)
+
     touched = materialize(
-        groups.join(changed, identifier, "left_semi")
-        .union(former_groups)
+        groups_at(new_uses, all_uses)
+        .union(groups_at(new_uses, uses))
         .select(F.explode("customers").alias("customer_id"))
         .distinct()
     )
-    stale_ids = rings.join(touched, "customer_id").select("ring_id").distinct()
-    stale = materialize(join_lookup(rings, stale_ids, ["ring_id"], "left_semi"))
+    stale_ids = materialize(matching_rows(rings, touched, ["customer_id"]))
+    stale = materialize(matching_rows(rings, stale_ids, ["ring_id"]))
 
     affected = touched.union(stale.select("customer_id"))
-    led = groups.withColumn("customer_id", F.get("customers", 0))
-    return compare_rings(stale, _rings_of(led.join(affected, "customer_id", "left_semi")))
+    their_uses = materialize(matching_rows(all_uses, affected, ["customer_id"]))
+    return compare_rings(stale, _rings_of(groups_at(their_uses, all_uses)))
 
 
 def compare_rings(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Accounts that pay nearly the same merchants, a sign of one person behind several."""
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.primitives.keyed import join_lookup
 from tillstream.primitives.ordered import number_rows
-from tillstream.session import materialize, shuffle_partitions
+from tillstream.session import materialize, materialize_as_table, shuffle_partitions
 
+_CROWD = 200
 _USERS_PER_SHARD = 1_000
 
 
@@ -17,8 +20,8 @@ def similar_spenders(edges: DataFrame, threshold: float = 0.7, min_merchants: in
 
     With every set sorted from its rarest merchant on, two similar sets must share one of their
     first few merchants (Xiao and others, "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Chain stores sort last and so bring up almost no candidates. Candidates
-    are then counted exactly: no pair is missed and no set is gathered in one row.
+    Detection", 2008). Where even those are popular, users are compared only if they share
+    several. Candidates are counted exactly: no pair is missed and no set is gathered in one row.
     """
     bar = Fraction(str(threshold))
     visits = materialize(edges.select("user_id", "merchant_id"))
@@ -49,7 +52,12 @@ def _reaches(part: Column, whole: Column, bar: Fraction) -> Column:
 
 
 def _leading_merchants(visits: DataFrame, bar: Fraction, min_merchants: int) -> DataFrame:
-    """Each set's rarest merchants, for as long as the ``remaining`` ones could reach the bar."""
+    """The ``block`` of each way in which a set's overlap with a similar one could begin.
+
+    A block stands for the first merchants of that overlap, and ``remaining`` is the most that the
+    overlap can then be. A crowded block is split by one more merchant, for as many merchants as
+    any two similar sets must share.
+    """
     bit = F.expr("shiftleft(1L, pmod(hash(merchant_id), 64))")
     sets = (
         visits.groupBy("user_id")
@@ -59,18 +67,37 @@ def _leading_merchants(visits: DataFrame, bar: Fraction, min_merchants: int) ->
     popularity = visits.groupBy("merchant_id").agg(F.count("*").alias("popularity"))
     rated = materialize(join_lookup(visits, popularity, ["merchant_id"]))
     ranked = number_rows(rated, ["popularity", "merchant_id"], ["user_id"], "rank")
-    return (
+    depth, from_here = math.ceil(bar * min_merchants), F.col("size") - F.col("rank")
+    early = materialize_as_table(
         join_lookup(ranked, sets, ["user_id"])
-        .withColumn("remaining", F.col("size") - F.col("rank"))
-        .where(_reaches(F.col("remaining"), F.col("size"), bar))
-        .select("merchant_id", F.col("user_id").alias("user"), "size", "remaining", "signature")
+        .where(_reaches(from_here + depth - 1, F.col("size"), bar))
+        .select(F.col("user_id").alias("user"), "size", "signature", "merchant_id", "rank")
     )
 
+    def blocks(rows: DataFrame, shared_before: int) -> DataFrame:
+        return (
+            rows.withColumn("block", F.xxhash64("block", "merchant_id"))
+            .withColumn("remaining", from_here + shared_before)
+            .where(_reaches(F.col("remaining"), F.col("size"), bar))
+        )
+
+    finished, rows = [], blocks(early.withColumn("block", F.lit(0)), 0)
+    for shared_before in range(1, depth):
+        crowded = materialize(rows.groupBy("block").count().where(F.col("count") > _CROWD))
+        if crowded.isEmpty():
+            break
+        finished.append(join_lookup(rows, crowded, ["block"], "left_anti"))
+        begun = join_lookup(rows, crowded, ["block"], "left_semi")
+        longer = early.join(begun.selectExpr("user", "block", "rank AS last_rank"), "user")
+        longer = longer.where("rank > last_rank").drop("last_rank")
+        rows = materialize_as_table(blocks(longer, shared_before))
+    return reduce(DataFrame.unionByName, finished, rows).drop("merchant_id", "rank")
+
 
 def _candidates(leading: DataFrame, bar: Fraction) -> DataFrame:
-    """Users who share a leading merchant and pass every cheap bound; ``a`` has the smaller set.
+    """Users who share a block and pass every cheap bound; ``a`` has the smaller set.
 
-    A merchant that leads many sets has them dealt into shards, which different tasks search.
+    A block that is still large is dealt into shards, which different tasks search.
     """
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -78,8 +105,8 @@ def _candidates(leading: DataFrame, bar: Fraction) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
     last_shard = F.expr(f"count(*) div {_USERS_PER_SHARD}").alias("last_shard")
-    sharded = join_lookup(leading, leading.groupBy("merchant_id").agg(last_shard), ["merchant_id"])
-    shard, remaining = ["merchant_id", "shard"], F.col("remaining")
+    sharded = join_lookup(leading, leading.groupBy("block").agg(last_shard), ["block"])
+    shard, remaining = ["block", "shard"], F.col("remaining")
     filed = sharded.where(_reaches(remaining, 2 * F.col("size") - remaining, bar)).withColumn(
         "shard", F.pmod(F.xxhash64("user"), F.col("last_shard") + 1)
     )

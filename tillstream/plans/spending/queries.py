@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import communities, merchants, rings, similarity, sketches, spending
-from tillstream.plans.inputs import payments, uses, workspace
-from tillstream.session import materialize
+from tillstream.plans.inputs import links, payments, workspace
 from tillstream.sources.dataset import load
 from tillstream.sources.tables import read_table, replace_snapshot
 
@@ -43,9 +42,8 @@ def merchant_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split users and merchants into communities by payments and shared identifiers."""
-    edges = materialize(transaction_graph_edges(spark, data_dir))
-    linked = rings.linked_account_rings(uses(spark, data_dir))
-    return communities.spending_communities(edges, linked)
+    edges = transaction_graph_edges(spark, data_dir)
+    return communities.spending_communities(edges, links(spark, data_dir))
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
