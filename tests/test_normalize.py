@@ -47,6 +47,10 @@ IDS = {
     "10.00": "10.0",
     "1e3": "1000.0",
     "-15E-2": "-0.15",
+    "1e20": "1e+20",
+    "100000000000000000000.0": "1e+20",
+    "0.000025": "2.5e-05",
+    "0e0": "0.0",
     "2.5e-05": "2.5e-05",
     '"1.50"': "1.50",
     "12345678.5": "12345678.5",

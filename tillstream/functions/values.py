@@ -39,16 +39,18 @@ def display_text(field: str, source: str, *, keep_spelling: bool = False) -> Col
     """The text form of a :func:`located` column, whose JSON text is the column ``source``.
 
     Strings stay as they are, ``null`` is "None", booleans are "True" and "False", anything else
-    is its compact JSON text, and an absent value is "Unknown". Unless ``keep_spelling`` is set,
-    ``1.50`` and ``15e-1`` both read "1.5", since they are the same id.
+    is its compact JSON text, and an absent value is "Unknown". Unless ``keep_spelling`` is set, a
+    number with a fraction or an exponent is spelt by its value, so ``1.50`` and ``15e-1`` are the
+    same id.
     """
     value = F.col(f"{field}.value")
     kind, text = F.schema_of_variant(value), value.cast("string")
     other = as_written(source, f"{field}.path")
     if not keep_spelling:
-        moderate = (kind == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-4, 1e16 - 2)
-        plain = F.when(moderate, value.try_cast("decimal(38,20)").cast("string")).otherwise(other)
-        other = F.regexp_replace(plain, r"(\.\d+?)0+\z", "$1")
+        number = value.try_cast("double")
+        is_fraction = is_finite(number) & other.rlike("[.eE]")
+        # Only a number that was written as an integer is a BIGINT, which spares the second parse.
+        other = F.when(kind == "BIGINT", text).when(is_fraction, _spelt(number)).otherwise(other)
     return (
         F.when(value.isNull(), MISSING_ID)
         .when(kind == "STRING", text)
@@ -58,6 +60,18 @@ def display_text(field: str, source: str, *, keep_spelling: bool = False) -> Col
     )
 
 
+def _spelt(number: Column) -> Column:
+    """A finite double as Python prints it: ``1.5``, ``1000.0``, ``1e+20`` or ``2.5e-05``."""
+    plain = number.try_cast("decimal(38,20)").cast("string")
+    digits, exponent = (F.substring_index(number.cast("string"), "E", end) for end in (1, -1))
+    mantissa = F.regexp_replace(digits, r"\.0\z", "")
+    return (
+        F.when(number == 0, number.cast("string"))
+        .when(F.abs(number).between(1e-4, 1e16 - 2), F.regexp_replace(plain, r"(\.\d+?)0+\z", "$1"))
+        .otherwise(F.format_string("%se%+03d", mantissa, exponent.try_cast("int")))
+    )
+
+
 @cache
 def json_text(field: str, source: str) -> Column:
     """A :func:`located` column as JSON again, with the same value and type."""
