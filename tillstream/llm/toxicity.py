@@ -39,6 +39,7 @@ _TOXIC_BYTES, _TOXIC_SEGMENT = 1 << 16, 200
 _PASSAGES, _PASSAGE_WORDS = 4096, 160
 # A word sets toxic text apart if it is this much more common there, with this log-likelihood ratio.
 _MIN_LIFT, _MIN_SIGNIFICANCE, _MAX_TELLING_WORDS = 6, 8, 8192
+_STEM_LENGTH = 4
 
 
 def _words(texts: pa.Array) -> pa.Array:
@@ -106,24 +107,52 @@ def _train(passages: list[list[str]], size: int, segment: int) -> bytes:
     return trained.as_bytes()
 
 
-def _telling_words(counts: DataFrame) -> list[str]:
-    """The words that occur in significantly more toxic documents than their share, by a G-test."""
+def _count_words_and_stems(sample: DataFrame) -> DataFrame:
+    """Per fold, the number of ``toxic`` and ``ordinary`` documents with each word and stem.
+
+    A stem counts once for each of its forms in a document, but eight times at most.
+    """
+    marked = F.transform(
+        "words", lambda word: F.concat(F.pmod(F.hash(word), F.lit(8)).cast("string"), _stem(word))
+    )
+    stems = F.transform(F.array_distinct(marked), lambda form: F.substr(form, F.lit(2)))
+    words, stems = (
+        sample.select("fold", "label", F.explode(own).alias("word"), F.lit(flag).alias("is_stem"))
+        for own, flag in ((F.array_distinct("words"), False), (stems, True))
+    )
+    sums = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")
+    return words.union(stems).groupBy("word", "is_stem", "fold").agg(*sums)
+
+
+def _stem(word: Column) -> Column:
+    return F.left(word, F.lit(_STEM_LENGTH))
+
+
+def _overrepresented(counts: DataFrame) -> DataFrame:
+    """The words that are far more common in toxic documents, with a G-test's ``significance``."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     sums = [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
-    all_toxic, all_ordinary = counts.agg(*sums).first()
-    if not all_toxic or not all_ordinary:
-        return []
+    all_toxic, all_ordinary = (total or 1 for total in counts.agg(*sums).first())
     rate = (toxic + ordinary) / (all_toxic + all_ordinary)
     significance = sum(
         count * F.log(F.greatest(count, F.lit(1)) / (rate * total))
         for count, total in ((toxic, all_toxic), (ordinary, all_ordinary))
     )
     lift = (toxic / all_toxic) / ((ordinary + 0.5) / all_ordinary)
+    common = counts.groupBy("word").agg(*sums).where(lift > _MIN_LIFT)
+    return common.select("word", significance.alias("significance"))
+
+
+def _telling_words(counts: DataFrame) -> list[str]:
+    """The words that set toxic text apart. A rare form may rest on the evidence for its stem."""
+    is_significant = F.col("significance") > _MIN_SIGNIFICANCE
+    stems = _overrepresented(counts.where("is_stem")).where(is_significant).selectExpr("word stem")
     telling = (
-        counts.groupBy("word")
-        .agg(*sums)
-        .where((lift > _MIN_LIFT) & (significance > _MIN_SIGNIFICANCE))
-        .orderBy(significance.desc(), "word")
+        _overrepresented(counts.where("NOT is_stem"))
+        .withColumn("own_stem", _stem(F.col("word")))
+        .join(stems, F.expr("own_stem = stem"), "left")
+        .where(is_significant | F.isnotnull("stem"))
+        .orderBy(F.desc("significance"), "word")
     )
     return [row.word for row in telling.limit(_MAX_TELLING_WORDS).collect()]
 
@@ -197,11 +226,7 @@ def fit_toxicity(
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     words = F.arrow_udf(_words, "array<string>")("text")
     sample = materialize_as_table(sample.withColumn("words", words).drop("text"))
-    counts = materialize_as_table(
-        sample.select("fold", "label", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word", "fold")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    )
+    counts = materialize_as_table(_count_words_and_stems(sample))
 
     def judge_unseen(fold: int) -> pa.Table:
         seen = F.col("fold") != fold
