@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, bag, edited, frame, insulting, junk, prose
+from tillstream.llm.__main__ import main
 
 ITEM = prose(9000, 30)
 CLEAN = {doc_id: prose(doc_id, 120 + doc_id) for doc_id in range(300)}
@@ -60,3 +61,8 @@ def test_the_last_stage_encodes_every_odd_row(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
     assert stage(spark, frame(spark, []), folder).collect() == []
+
+
+def test_the_command_line_saves_a_query(spark, folder, tmp_path):
+    main(["bpe_round_trip", "--data-dir", folder, "--save-to", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(ROWS)
