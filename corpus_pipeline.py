@@ -8,6 +8,8 @@ unchanged, with any further columns. Only the near-copy stage compares rows; the
 by its text alone, so rows with a NULL or repeated id are treated like any other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import bpe, decontamination, near_duplicates, queries
@@ -56,6 +58,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, passing each result on as a Parquet table."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, options.data_dir).write.parquet(options.output)
