@@ -36,6 +36,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_required(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that must exist, as when a mistyped path would otherwise empty a store."""
     folder = storage.current_folder(spark, path)
+    if storage.versions(spark, folder):
+        raise ValueError(f"{path} is kept in versions; read it as a KeyedTable, or reload it.")
     loose = storage.any_child(spark, folder, _DATA_FILES)
     if loose and storage.any_child(spark, folder, "*=*"):
         raise ValueError(f"Spark would overlook {folder}/{loose}; move it into a partition folder.")
