@@ -27,6 +27,12 @@ THRESHOLD = 0.3
 _HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
 
 
+def spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts, dealt out to all cores if its files have too few splits to occupy them."""
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def _tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -69,31 +75,31 @@ def _predictions(documents: DataFrame, label: str, score: Column) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, and whether its label was held out."""
     score = quality_model(spark, data_dir).score("text")
-    return _predictions(load(spark, data_dir, "documents"), "quality", score)
+    return _predictions(spread(spark, data_dir, "documents"), "quality", score)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and whether its label was held out."""
     score = toxicity_model(spark, data_dir).score("text")
-    return _predictions(load(spark, data_dir, "documents"), "toxic", score)
+    return _predictions(spread(spark, data_dir, "documents"), "toxic", score)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text, with weights learned from the pages that mark their own article."""
-    pages = load(spark, data_dir, "pages")
+    pages = spread(spark, data_dir, "pages")
     extracted = main_text.extract_main_text(pages, main_text.fit_weights(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether another one stands for it."""
-    classes = near_duplicates.near_duplicate_classes(load(spark, data_dir, "documents"))
+    classes = near_duplicates.near_duplicate_classes(spread(spark, data_dir, "documents"))
     return classes.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, and the closest one."""
-    documents = load(spark, data_dir, "documents")
+    documents = spread(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(documents, load(spark, data_dir, "benchmark"))
     return decontamination.contamination_report(documents, leaks)
 
@@ -125,12 +131,12 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the decoded bytes."""
-    documents = load(spark, data_dir, "documents")
+    documents = spread(spark, data_dir, "documents")
     encoded = bpe.encode_documents(documents, multilingual_ranks(), offsets=False, decoded=True)
     return encoded.select("doc_id", *bpe.round_trip_digests())
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows a model's context."""
-    counts = token_counts.count_tokens(load(spark, data_dir, "documents"), byte_level_tokenizer())
+    counts = token_counts.count_tokens(spread(spark, data_dir, "documents"), byte_level_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
