@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, passing each result on as a Parquet table."""
-    docs = load(spark, sf_dir, "documents")
+    docs = queries.spread(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
