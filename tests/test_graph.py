@@ -196,7 +196,7 @@ def test_communities_cover_the_graph_and_come_close_to_a_sequential_search(spark
 
     gains = modularity_matrix(adjacency(list(community), payment_graph(sample) + links))
     labels = np.array(list(community.values()))
-    assert gains[labels[:, None] == labels].sum() >= 0.8 * louvain_modularity(gains)
+    assert gains[labels[:, None] == labels].sum() >= 0.9 * louvain_modularity(gains)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])

@@ -11,7 +11,7 @@ from tillstream.session import materialize, materialize_as_table
 def spending_communities(
     edges: DataFrame,
     links: DataFrame,
-    link_weight: float = 20.0,
+    link_weight: float = 5.0,
     min_gain: float = 0.01,
     max_sweeps: int = 100,
 ) -> DataFrame:
