@@ -47,10 +47,10 @@ def display_text(field: str, source: str, *, keep_spelling: bool = False) -> Col
     kind, text = F.schema_of_variant(value), value.cast("string")
     other = as_written(source, f"{field}.path")
     if not keep_spelling:
-        number = value.try_cast("double")
-        is_fraction = is_finite(number) & other.rlike("[.eE]")
+        spelt = F.coalesce(_spelt(value.try_cast("double")), F.lit(""))
+        other = F.regexp_replace(other, F.lit(r"\A-?\d+[.eE].*"), spelt)
         # Only a number that was written as an integer is a BIGINT, which spares the second parse.
-        other = F.when(kind == "BIGINT", text).when(is_fraction, _spelt(number)).otherwise(other)
+        other = F.when(kind == "BIGINT", text).otherwise(other)
     return (
         F.when(value.isNull(), MISSING_ID)
         .when(kind == "STRING", text)

@@ -7,6 +7,7 @@ an operator takes ``within``, a user's payments are judged apart for each value
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,26 +90,20 @@ def audit_summary(payments: DataFrame) -> DataFrame:
         | (F.col("amount") == 0)
     )
     real_merchant = F.when(is_known("merchant_id"), F.col("merchant_id"))
-    volume = named.groupBy("user_id").agg(
-        F.count("*").alias("tx_count"),
+    is_payment = F.lit(True).alias("is_payment")
+    marks = [
+        named.select("user_id", "merchant_id", "amount", defaulted.alias("defaulted"), is_payment),
+        amount_anomalies(payments).select("user_id", "z_score"),
+        transaction_velocity(payments).select("user_id", "high_velocity"),
+    ]
+    flagged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marks)
+    return flagged.groupBy("user_id").agg(
+        F.count("is_payment").alias("tx_count"),
         finite_sum("amount").alias("total_amount"),
         F.count_distinct(real_merchant).alias("merchant_count"),
-        F.count_if(defaulted).alias("defaulted_count"),
-    )
-    anomalous = amount_anomalies(payments).groupBy("user_id").agg(F.count("*").alias("anomalous"))
-    fast = transaction_velocity(payments).groupBy("user_id")
-    return (
-        volume.join(anomalous, "user_id", "left")
-        .join(fast.agg(F.count_if("high_velocity").alias("fast")), "user_id", "left")
-        .select(
-            "user_id",
-            "tx_count",
-            "total_amount",
-            "merchant_count",
-            F.zeroifnull("anomalous").alias("anomaly_count"),
-            F.zeroifnull("fast").alias("high_velocity_count"),
-            "defaulted_count",
-        )
+        F.count("z_score").alias("anomaly_count"),
+        F.count_if("high_velocity").alias("high_velocity_count"),
+        F.count_if("defaulted").alias("defaulted_count"),
     )
 
 
