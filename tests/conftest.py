@@ -11,6 +11,20 @@ from tillstream.primitives.ordered import TASK_ROWS_SETTING
 from tillstream.session import configure
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs spend their time on memory pages, plan texts, compiling and side files.
+_LESS_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +35,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         # On tiny tables, the JVM's optimising compiler costs more time than it saves.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config(map=_LESS_OVERHEAD)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
