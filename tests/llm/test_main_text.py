@@ -81,6 +81,8 @@ def test_words_score_positive_and_tags_negative(weights):
             f"<p>{TWO}</p></section></div><div>{COMMENTS}</div></main>",
             ["A title of some length", ONE, "More", TWO],
         ),
+        (f"<main><header><h1>The title</h1></header><p>{ONE}</main>", ["The title", ONE]),
+        (f"<nav>Home</nav><div class=sidebar-left><p>{ONE}</div>", [ONE]),
         ("Just text.", ["Just text."]),
         ("<div>one two</div><div></div><div>three four</div>", ["one two"]),
         (f"<nav>{ONE}</nav><style>p{{}}", []),

@@ -32,12 +32,14 @@ _FURNITURE = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert alertdialog aside "
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr login menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar".split()
 )
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
@@ -92,7 +94,7 @@ def _role(name: str, source: str) -> str | None:
         naming = " ".join(label for label in labels if not _DESCRIPTIVE.search(label))
         parts = {part.lower() for part in _NAME_PARTS.findall(naming)}
         if name == "header" or parts & {"header", "masthead"}:
-            return "header"
+            return None if parts & _ARTICLE_WORDS else "header"
         if parts & _FURNITURE_WORDS:
             return "suspect"
     return "suspect" if name == "form" else name if name in ("header", "article", "main") else None

@@ -49,22 +49,27 @@ def _furniture(tokens: list[Token], elements: list[Element]) -> Iterator[Element
     """The outermost elements that are furniture by their role, or by holding little but links.
 
     An article's own header is none. Nor is a form or an oddly named element that wraps the page,
-    which shows in its holding the title and a good part of the words.
+    which shows in its holding the title and a good part of the words, or nearly all words of a
+    page without a title.
     """
     words = _Tally(tokens, lambda token: token.words)
     linked = _Tally(tokens, lambda token: token.words * (token.kind == "link words"))
     titles = _Tally(tokens, lambda token: token.kind in ("<h1>", "<main>"))
-    folded_until = article_until = 0
+    folded_until = article_until = main_until = 0
     for element in elements:
         if element.start < folded_until:
             continue
         match element.role:
             case "article":
                 article_until, is_furniture = max(article_until, element.stop), False
+            case "main":
+                main_until, is_furniture = max(main_until, element.stop), False
             case "header":
-                is_furniture = element.start >= article_until
+                is_own = element.start < main_until and titles(element)
+                is_furniture = element.start >= article_until and not is_own
             case "suspect":
-                is_furniture = not (titles(element) and 4 * words(element) >= words.total)
+                share = words(element) / max(words.total, 1)
+                is_furniture = share < 0.25 if titles(element) else titles.total or share < 0.85
             case None if element.name != "td" and not titles(element):
                 is_furniture = 0 < _MENU_LINK_SHARE * words(element) <= linked(element)
             case role:
