@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -25,7 +26,10 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     if _is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
         spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    # The few helpers that run inside tasks travel with the task, so executors need no install.
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        # Several copies of a batch lie outside the heap, in the executor and in its Python worker.
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    # The helpers that run inside tasks travel with the task, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
