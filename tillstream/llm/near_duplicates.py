@@ -103,8 +103,17 @@ def _merge_classes(classes: DataFrame, tiles: DataFrame, method: OrderMinHash) -
     )
 
 
-def _still_linkable(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ids of those members that share enough k-mers with other classes to link to one.
+def _with_strays_marked(members: DataFrame) -> DataFrame:
+    """The members of crowds with several classes; ``is_stray`` unless they are of the heaviest."""
+    weights = members.groupBy("crowd", "class_id").agg(F.sum("weight").alias("weight"))
+    heaviest = F.max_by("class_id", F.struct("weight", "class_id")).alias("heaviest")
+    mixed = weights.groupBy("crowd").agg(heaviest, F.count("*").alias("classes"))
+    marked = join_lookup(members, mixed.where("classes > 1"), ["crowd"])
+    return marked.select(*members.columns, F.expr("class_id != heaviest").alias("is_stray"))
+
+
+def _linkable_strays(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The strays that share enough k-mers with members of other classes to link to one.
 
     This takes linear time, and clears crowds that only a common passage has brought together.
     """
@@ -118,23 +127,25 @@ def _still_linkable(members: DataFrame, method: OrderMinHash) -> DataFrame:
             labelled = pa.array(label_occurrences(kmers, bounds).view(np.int64))
             yield owners.take(arrays.row_numbers(bounds)).append_column("kmer", labelled)
 
-    held = members.mapInArrow(list_kmers, "doc_id long, class_id long, needed long, kmer long")
+    def kmers_of(chosen: DataFrame) -> DataFrame:
+        spelt = chosen.select("doc_id", "class_id").distinct().join(words, "doc_id")
+        return spelt.mapInArrow(list_kmers, "doc_id long, class_id long, needed long, kmer long")
+
     is_shared = (F.min("class_id") < F.max("class_id")).alias("is_shared")
-    shared = held.groupBy("kmer").agg(is_shared).where("is_shared")
-    counts = join_lookup(held, shared, ["kmer"], "left_semi").groupBy("doc_id", "needed").count()
-    return counts.where("count >= needed").select("doc_id")
+    shared = kmers_of(members).groupBy("kmer").agg(is_shared).where("is_shared")
+    strays = members.where("is_stray")
+    held = join_lookup(kmers_of(strays), shared, ["kmer"], "left_semi")
+    enough = held.groupBy("doc_id", "needed").count().where("count >= needed")
+    return strays.join(enough, "doc_id", "left_semi")
 
 
 def _remaining_tiles(members: DataFrame, block_words: int) -> DataFrame:
-    """Tiles in which any two members of a crowd meet, unless both are of its heaviest class."""
-    weights = members.groupBy("crowd", "class_id").agg(F.sum("weight").alias("weight"))
-    plans = weights.groupBy("crowd").agg(
-        F.max_by("class_id", F.struct("weight", "class_id")).alias("heaviest"),
-        F.ceil(F.max("weight") / block_words).alias("settled_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_words).alias("stray_blocks"),
+    """Tiles in which every stray meets every other member of its crowd."""
+    is_stray, strays, settled = map(F.col, ("is_stray", "stray_blocks", "settled_blocks"))
+    plans = members.groupBy("crowd").agg(
+        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / block_words).alias("stray_blocks"),
+        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) / block_words).alias("settled_blocks"),
     )
-    strays, settled = F.col("stray_blocks"), F.col("settled_blocks")
-    is_stray = F.col("class_id") != F.col("heaviest")
     own = F.when(is_stray, _block(strays)).otherwise(strays + _block(settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
     return (
@@ -171,10 +182,12 @@ def near_duplicate_classes(
     dealt = crowds.join(words, "doc_id").withColumn("class_id", F.col("doc_id"))
     classes = _merge_classes(classes, dealt.withColumn("tile", two_tiles), method)
 
-    unsettled = materialize_as_table(crowds.where("blocks > 1").join(classes, "doc_id"))
+    large = crowds.where("blocks > 1").join(classes, "doc_id")
+    unsettled = materialize_as_table(_with_strays_marked(large))
     if not unsettled.isEmpty():
-        involved = unsettled.select("doc_id", "class_id").distinct().join(words, "doc_id")
-        linkable = unsettled.join(_still_linkable(involved, method), "doc_id", "left_semi")
+        linkable = unsettled.where("NOT is_stray").unionByName(
+            _linkable_strays(unsettled, words, method)
+        )
         tiles = _remaining_tiles(materialize_as_table(linkable), block_words)
         classes = _merge_classes(classes, tiles.join(words, "doc_id"), method)
 
