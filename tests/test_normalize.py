@@ -155,3 +155,18 @@ def test_long_payloads_are_read_whole(spark):
     text = json.dumps({"note": note, "user_id": 1.0, "merchant_id": note, "amount": NAN})
     row = judge_payloads(frame(spark, PAYLOADS, [(K, text)])).drop("document").first()
     assert same((row.user_id, row.merchant_id, row.amount), ("1.0", note, NAN))
+
+
+@pytest.mark.parametrize(
+    ("member", "limit"),
+    [
+        (lambda size: f'"x": {"1" * size}', 1_000),
+        (lambda size: f'"{"k" * size}": 1', 50_000),
+        (lambda size: f'"x": {"[" * size}{"]" * size}', 998),
+    ],
+    ids=["digits", "key length", "nesting"],
+)
+def test_a_payload_beyond_the_parsers_limits_is_quarantined(spark, member, limit):
+    payloads = frame(spark, PAYLOADS, [(K, f"{{{member(size)}}}") for size in (limit, limit + 1)])
+    reasons = records(judge_payloads(payloads).select("reject_reason"))
+    assert [row["reject_reason"] for row in reasons] == [None, "invalid_json"]
