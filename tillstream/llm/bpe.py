@@ -22,7 +22,8 @@ from tillstream.llm import arrays
 from tillstream.llm.frames import per_worker, texts
 from tillstream.llm.pretokens import split_pretokens
 
-_CACHED_PRETOKENS = 1 << 19
+# A cached pre-token takes about 200 bytes of a worker's memory.
+_CACHED_PRETOKENS = 1 << 18
 _LONGEST_CACHED = 64
 
 # Tokenizer files spell these bytes as themselves, and the others as the characters from U+0100 on.

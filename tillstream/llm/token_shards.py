@@ -36,6 +36,8 @@ _MAGIC = b"TKPLANE1"
 _TRAILER, _TRAILER_BYTES = "<Q8s", 16
 _MANIFEST = "shard string, n_documents long, n_tokens long"
 _IDS_PER_BATCH = 1 << 20
+# No ids go back to the executor, which leaves room for a larger cache than usual.
+_CACHED_PRETOKENS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     folder = files.new_folder(spark, f"{path}/shards")
-    encoder = per_worker(spark, lambda: Encoder(vocabulary))
+    encoder = per_worker(spark, lambda: Encoder(vocabulary, _CACHED_PRETOKENS))
 
     def encode(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         ids, bounds = encoder().encode(batch["text"])
