@@ -10,6 +10,7 @@ window above some threshold, and each threshold has a calibrated weight of evide
 the whole text, that of its worst passage and the number of clear hits give the probability.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -146,15 +147,18 @@ def _overrepresented(counts: DataFrame) -> DataFrame:
 def _telling_words(counts: DataFrame) -> list[str]:
     """The words that set toxic text apart. A rare form may rest on the evidence for its stem."""
     is_significant = F.col("significance") > _MIN_SIGNIFICANCE
-    stems = _overrepresented(counts.where("is_stem")).where(is_significant).selectExpr("word stem")
-    telling = (
-        _overrepresented(counts.where("NOT is_stem"))
-        .withColumn("own_stem", _stem(F.col("word")))
-        .join(stems, F.expr("own_stem = stem"), "left")
-        .where(is_significant | F.isnotnull("stem"))
-        .orderBy(F.desc("significance"), "word")
-    )
-    return [row.word for row in telling.limit(_MAX_TELLING_WORDS).collect()]
+
+    def most_significant(rows: DataFrame, wanted: Column) -> list[str]:
+        ranked = _overrepresented(rows).where(wanted).orderBy(F.desc("significance"), "word")
+        return [row.word for row in ranked.limit(_MAX_TELLING_WORDS).collect()]
+
+    stems = _word_list(most_significant(counts.where("is_stem"), is_significant))
+    has_telling_stem = F.array_contains(stems, _stem(F.col("word")))
+    return most_significant(counts.where("NOT is_stem"), is_significant | has_telling_stem)
+
+
+def _word_list(words: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(sorted(words))), " ")
 
 
 def _train_dictionaries(sample: DataFrame, counts: DataFrame) -> Dictionaries:
@@ -165,8 +169,7 @@ def _train_dictionaries(sample: DataFrame, counts: DataFrame) -> Dictionaries:
         chosen = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(_PASSAGES)
         return [row.passage.split() for row in chosen.collect()]
 
-    is_telling = F.split(F.lit(" ".join(sorted(telling))), " ")
-    toxic = drawn(sample.where("label = 1"), F.array_intersect("words", is_telling))
+    toxic = drawn(sample.where("label = 1"), F.array_intersect("words", _word_list(telling)))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") + 1, F.lit(_PASSAGE_WORDS)))
     cut = sample.where("label = 0").withColumn("start", starts)
     ordinary = drawn(cut, F.slice("words", F.col("start"), _PASSAGE_WORDS))
