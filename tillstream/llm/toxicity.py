@@ -10,7 +10,7 @@ window above some threshold, and each threshold has a calibrated weight of evide
 the whole text, that of its worst passage and the number of clear hits give the probability.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -99,7 +99,7 @@ class Dictionaries:
         return _THRESHOLDS.searchsorted(savings, "right").astype(np.int8), arrays.bounds_of(counts)
 
 
-def _train(passages: list[list[str]], size: int, segment: int) -> bytes:
+def _train(passages: Iterable[list[str]], size: int, segment: int) -> bytes:
     samples = [f" {' '.join(words)} ".encode() for words in passages if words]
     if len(samples) < 8 or sum(map(len, samples)) < 8 * segment:
         # Too little for the trainer to choose from.
@@ -164,16 +164,16 @@ def _word_list(words: Iterable[str]) -> Column:
 def _train_dictionaries(sample: DataFrame, counts: DataFrame) -> Dictionaries:
     telling = set(_telling_words(counts))
 
-    def drawn(rows: DataFrame, words: Column) -> list[list[str]]:
+    def drawn(rows: DataFrame, words: Column) -> Iterator[list[str]]:
         passages = rows.select("doc_id", F.array_join(words, " ").alias("passage"))
         chosen = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(_PASSAGES)
-        return [row.passage.split() for row in chosen.collect()]
+        return (row.passage.split() for row in chosen.collect())
 
     toxic = drawn(sample.where("label = 1"), F.array_intersect("words", _word_list(telling)))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") + 1, F.lit(_PASSAGE_WORDS)))
     cut = sample.where("label = 0").withColumn("start", starts)
     ordinary = drawn(cut, F.slice("words", F.col("start"), _PASSAGE_WORDS))
-    ordinary = [[word for word in words if word not in telling] for words in ordinary]
+    ordinary = ([word for word in words if word not in telling] for words in ordinary)
     return Dictionaries(
         _train(ordinary, _ORDINARY_BYTES, _ORDINARY_SEGMENT),
         _train(toxic, _TOXIC_BYTES, _TOXIC_SEGMENT),
