@@ -78,6 +78,7 @@ def test_odd_pages_survive_segments_that_cross_files(spark, as_if_large, tmp_pat
             (4, "u", b"", "revisit", 2),
             (None, "u", b"", "revisit", 2),
             (5, "v", lookalike.encode(), "response", None),
+            (5, "w", lookalike.encode(), "revisit", 5),
             (5, "v", b"another", "response", None),
             (None, "u", b"no id", "response", None),
         ]
@@ -88,6 +89,22 @@ def test_odd_pages_survive_segments_that_cross_files(spark, as_if_large, tmp_pat
         assert row.problem is None
 
 
+def test_every_repeated_row_gets_a_record_with_an_id_of_its_own(spark, tmp_path):
+    large, small = "large " * 100, "small " * 20
+    rows = [(1, "u", large)] * 3 + [(2, "u", small)] * 2 + [(None, None, large + "!")] * 2
+    folder = str(tmp_path / "out")
+    write_archives(pages(spark, rows).coalesce(1), folder, min_revisit_bytes=200, segment_bytes=64)
+    found = read_back(spark, folder)
+    assert bag(found.select("page_id", "payload_bytes", "record_type", "refers_to", "problem")) == {
+        (1, 600, "response", None, None): 1,
+        (1, 600, "revisit", 1, None): 2,
+        (2, 120, "response", None, None): 2,
+        (None, 601, "response", None, None): 1,
+        (None, 601, "revisit", None, None): 1,
+    }
+    assert set(bag(read_records(spark, folder).select("record_id")).values()) == {1}
+
+
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     rows = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
     write_archives(pages(spark, rows), str(tmp_path / "out"), min_revisit_bytes=4)

@@ -21,15 +21,16 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
            unhex(sha1(coalesce(html, '')))::BITSTRING::VARCHAR AS bits,
-           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+           first(page_id) OVER copies AS original, row_number() OVER copies > 1 AS is_revisit
     FROM pages
+    WINDOW copies AS (PARTITION BY coalesce(html, '') ORDER BY page_id NULLS LAST)
 )
 SELECT page_id, payload_bytes,
        array_to_string(list_transform(range(32), lambda i:
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * i + 1, 5))::INTEGER]
        ), '') AS payload_digest,
-       CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
-       nullif(original, page_id) AS refers_to,
+       CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN is_revisit THEN original END AS refers_to,
        NULL::VARCHAR AS problem
 FROM payloads
 """

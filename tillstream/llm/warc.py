@@ -8,7 +8,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, starmap
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.evaluation import compute_once
 from tillstream.llm import arrays, files
 from tillstream.llm.warc_records import format_record, frame_in_chunks, http_payload, parse_records
-from tillstream.primitives.keyed import join_lookup
+from tillstream.primitives.keyed import earliest_per_key, join_lookup
+from tillstream.session import materialize_as_table
 
 # Columns of a record and the fields that they come from. Page-ID is an extension field.
 _FIELDS = {
@@ -62,8 +63,8 @@ def _record_id(*parts: object) -> str:
 
 
 def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
-    """A page's revisit record, or its response record with any continuation records."""
-    own_id = _record_id(page["page_id"], page["sha1"])
+    """A response record with any continuation records, or a revisit if the page has no payload."""
+    own_id = page["record_id"]
     url = page["url"] and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"])
     shared = {"WARC-Date": date, "WARC-Target-URI": url}
     fields = {
@@ -74,9 +75,9 @@ def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -
         "Content-Type": "application/http;msgtype=response",
         "Page-ID": page["page_id"],
     }
-    if page["original"] is not None:
+    if page["payload"] is None:
         fields["WARC-Type"], fields["WARC-Profile"] = "revisit", _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(page["original"], page["sha1"])
+        fields["WARC-Refers-To"] = page["original_id"]
         yield format_record(fields, _HTTP_HEAD)
         return
 
@@ -116,6 +117,32 @@ def _write_files(records: Iterator[bytes], folder: str, date: str, size: int) ->
         yield name
 
 
+def _first_of_each_payload(captures: DataFrame) -> DataFrame:
+    ranked = captures.withColumn("has_no_id", F.isnull("page_id"))
+    firsts = earliest_per_key(ranked, ["sha1"], ["has_no_id", "page_id", "url"])
+    return firsts.select(*captures.columns)
+
+
+def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Per page, its ``sha1``, whether it ``is_original``, and its ``payload`` unless it revisits.
+
+    Copies of a payload collapse in every task before the shuffle, and revisits are found on
+    digests alone, so a payload that most pages share is no hot key.
+    """
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    captures = captures.withColumn("sha1", F.sha1("payload"))
+    is_small = F.length("payload") < min_revisit_bytes if min_revisit_bytes else F.lit(False)
+
+    originals = _first_of_each_payload(captures.where(~is_small))
+    digests = materialize_as_table(captures.where(~is_small).drop("payload"))
+    revisits = digests.exceptAll(_first_of_each_payload(digests))
+    others = captures.where(is_small).unionByName(revisits, allowMissingColumns=True)
+    return originals.withColumn("is_original", F.lit(True)).unionByName(
+        others.withColumn("is_original", F.lit(False))
+    )
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -133,30 +160,31 @@ def write_archives(
     ``chunk_bytes``. It is cut into segments of ``segment_bytes``, which may run on into the next
     file once a file has ``file_bytes``.
 
-    NULL html is an empty payload, and a NULL id or url leaves out its field. Spaces and control
-    characters in a url are percent-encoded. Rows with the same id and payload are one capture,
-    under their least url. No rows give no files. Further columns are ignored.
+    Every row gets a record of its own. Of rows with the same id and payload, one with the least url
+    comes first, and a NULL id comes last. NULL html is an empty payload, and a NULL id or url
+    leaves out its field. Spaces and control characters in a url are percent-encoded. No rows give
+    no files. Further columns are ignored.
     """
     folder = files.new_folder(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    captures = captures.withColumn("sha1", F.sha1("payload"))
 
-    # Copies are found on digests alone. Payloads move once, by page, so no copy is a hot key.
-    digests = captures.where(F.length("payload") >= min_revisit_bytes).select("page_id", "sha1")
-    originals = digests.groupBy("sha1").agg(F.min("page_id").alias("original"))
-    revisits = join_lookup(digests, originals, ["sha1"]).where("NOT page_id <=> original")
-    ordered = join_lookup(captures, revisits.distinct(), ["page_id", "sha1"], "left")
+    def records_of(number: int, page: dict) -> Iterator[bytes]:
+        # An original is named after its payload, so that a revisit in any task can refer to it.
+        original_id = _record_id(folder, date, page["sha1"])
+        place = (folder, date, TaskContext.get().partitionId(), number)
+        own_id = original_id if page["is_original"] else _record_id(*place)
+        named = page | {"record_id": own_id, "original_id": original_id}
+        return _page_records(named, date, segment_bytes, chunk_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        distinct = (next(same) for _, same in groupby(rows, lambda r: (r["page_id"], r["sha1"])))
-        records = (_page_records(page, date, segment_bytes, chunk_bytes) for page in distinct)
-        for name in _write_files(chain.from_iterable(records), folder, date, file_bytes):
+        records = chain.from_iterable(starmap(records_of, enumerate(rows)))
+        for name in _write_files(records, folder, date, file_bytes):
             yield pa.record_batch({"name": [name]})
 
-    ordered = ordered.sortWithinPartitions("page_id", "sha1", "url")
+    # In a fixed order, a repeated task writes the same bytes.
+    planned = _plan_records(pages, min_revisit_bytes)
+    ordered = planned.sortWithinPartitions("page_id", "sha1", "url", "is_original")
     return ordered.mapInArrow(write, "name string").count()
 
 
