@@ -1,6 +1,7 @@
 """Benchmark decontamination against brute force. The benchmark items are made up."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -58,6 +59,21 @@ def test_items_with_all_allowed_edits_are_found_with_the_wanted_recall(recall):
     assert np.mean([pair in found for pair in enumerate(planted)]) >= recall
 
 
+def test_a_very_long_item_is_indexed_and_verified_in_bounded_memory():
+    words = prose(5, 30_000).split()
+    changed = ["changed" if place % 10 == 5 else word for place, word in enumerate(words)]
+    texts = [f"{prose(6, 100)} {' '.join(changed)} {prose(7, 100)}", " ".join(words[:3000])]
+    tracemalloc.start()
+    try:
+        index = ItemIndex(*word_hashes(pa.array([" ".join(words)]), symbols=False), 0.2, 0.99)
+        found = index.matches(*word_hashes(pa.array(texts), symbols=False))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == {(0, 0): (3000, 30_100)}
+    assert peak < 100 << 20
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 22, 1500])
 def test_leaks_agree_with_brute_force_in_any_number_of_blocks(spark, block_bytes):
     items = [(size, prose(1000 + size, size)) for size in (3, 14, 20, 31, 47, 64, 90, 260)]

@@ -6,6 +6,8 @@ A column is kept as two integers, whose bits say in which rows it rises and fall
 from collections.abc import Iterable, Sequence
 
 _STRIP_COLUMNS = 256
+# Without a band a mask is as long as the pattern, so only this many are held at once.
+_INFIX_COLUMNS = 4096
 
 
 def _match_masks(rows: Sequence, wanted: Iterable) -> dict:
@@ -59,9 +61,12 @@ def within_distance(first: Sequence, second: Sequence, limit: int, at_least: int
 
 def best_infix(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a stretch of ``text``, and its earliest end."""
-    masks, all_rows = _match_masks(pattern, text), (1 << len(pattern)) - 1
+    all_rows = (1 << len(pattern)) - 1
     rises, falls, best = all_rows, 0, (len(pattern), 0)
-    for end, symbol in enumerate(text, 1):
-        rises, falls = _next_column(rises, falls, masks[symbol], all_rows, 0)
-        best = min(best, (rises.bit_count() - falls.bit_count(), end))
+    for start in range(0, len(text), _INFIX_COLUMNS):
+        strip = text[start : start + _INFIX_COLUMNS]
+        masks = _match_masks(pattern, strip)
+        for end, symbol in enumerate(strip, start + 1):
+            rises, falls = _next_column(rises, falls, masks[symbol], all_rows, 0)
+            best = min(best, (rises.bit_count() - falls.bit_count(), end))
     return best

@@ -21,6 +21,8 @@ from tillstream.llm.characters import ngram_hashes
 _WINDOW_SIZES = sorted({round(64 / 1.25**step) for step in range(20)})
 _COORDINATES, _KEYS_PER_WALK, _WALKS_PER_TABLE, _MAX_TABLES = 3, 6, 4, 128
 _WINDOWS_AT_ONCE = 4096
+# Recall is tried out on this many words of an item. Its further windows can only add to it.
+_TRIAL_WORDS = 8 * _WINDOW_SIZES[-1]
 
 Pair = tuple[int, int]
 
@@ -100,6 +102,12 @@ def _edited(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarr
     return np.array(copy, np.uint64)
 
 
+def _trial(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """An edited copy of bounded length, in which edits are as dense as the item allows."""
+    tried = words[:_TRIAL_WORDS]
+    return _edited(tried, math.ceil(edits * len(tried) / len(words)), rng)
+
+
 class _SizeClass:
     """The items that are searched for with windows of one size. Windows cover each item whole."""
 
@@ -121,7 +129,7 @@ class _SizeClass:
 
         rng = np.random.default_rng(size)
         trials = rng.choice(list(items), math.ceil(10 / (1 - recall)))
-        missed = [(item, _edited(items[item], edits[item], rng)) for item in trials]
+        missed = [(item, _trial(items[item], edits[item], rng)) for item in trials]
         known_pairs = _Sieve(ngram_hashes(words, 2))
         # Half of the allowed misses leaves room for the luck of the trials.
         while len(missed) > (1 - recall) / 2 * len(trials):
