@@ -37,9 +37,9 @@ _PADDING = "#" * 32
 
 _ORDINARY_BYTES, _ORDINARY_SEGMENT = 1 << 17, 64
 _TOXIC_BYTES, _TOXIC_SEGMENT = 1 << 16, 200
-_PASSAGES, _PASSAGE_WORDS = 4096, 160
+_PASSAGE_WORDS = 160
 # A word sets toxic text apart if it is this much more common there, with this log-likelihood ratio.
-_MIN_LIFT, _MIN_SIGNIFICANCE, _MAX_TELLING_WORDS = 6, 8, 8192
+_MIN_LIFT, _MIN_SIGNIFICANCE = 6, 8
 _STEM_LENGTH = 4
 
 
@@ -144,13 +144,13 @@ def _overrepresented(counts: DataFrame) -> DataFrame:
     return common.select("word", significance.alias("significance"))
 
 
-def _telling_words(counts: DataFrame) -> list[str]:
+def _telling_words(counts: DataFrame, max_words: int) -> list[str]:
     """The words that set toxic text apart. A rare form may rest on the evidence for its stem."""
     is_significant = F.col("significance") > _MIN_SIGNIFICANCE
 
     def most_significant(rows: DataFrame, wanted: Column) -> list[str]:
         ranked = _overrepresented(rows).where(wanted).orderBy(F.desc("significance"), "word")
-        return [row.word for row in ranked.limit(_MAX_TELLING_WORDS).collect()]
+        return [row.word for row in ranked.limit(max_words).collect()]
 
     stems = _word_list(most_significant(counts.where("is_stem"), is_significant))
     has_telling_stem = F.array_contains(stems, _stem(F.col("word")))
@@ -161,12 +161,14 @@ def _word_list(words: Iterable[str]) -> Column:
     return F.split(F.lit(" ".join(sorted(words))), " ")
 
 
-def _train_dictionaries(sample: DataFrame, counts: DataFrame) -> Dictionaries:
-    telling = set(_telling_words(counts))
+def _train_dictionaries(
+    sample: DataFrame, counts: DataFrame, max_passages: int, max_words: int
+) -> Dictionaries:
+    telling = set(_telling_words(counts, max_words))
 
     def drawn(rows: DataFrame, words: Column) -> Iterator[list[str]]:
         passages = rows.select("doc_id", F.array_join(words, " ").alias("passage"))
-        chosen = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(_PASSAGES)
+        chosen = passages.orderBy(F.xxhash64("doc_id", "passage")).limit(max_passages)
         return (row.passage.split() for row in chosen.collect())
 
     toxic = drawn(sample.where("label = 1"), F.array_intersect("words", _word_list(telling)))
@@ -219,10 +221,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_rows: int = 16_000, max_bytes: int = 1 << 25
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_rows: int = 16_000,
+    max_bytes: int = 1 << 25,
+    max_passages: int = 4096,
+    max_words: int = 8192,
 ) -> ToxicityModel:
     """Learn from ``labels``, in which 1 means toxic, on at most ``max_rows`` and ``max_bytes``.
 
+    Either dictionary is trained on at most ``max_passages`` passages of that sample, and the toxic
+    one on the ``max_words`` words that set its class apart most clearly.
+
     :func:`labelled_sample` says how odd rows count. Evidence and probabilities are calibrated with
     dictionaries that have not seen the example. Without any example, no text is toxic.
     """
@@ -231,9 +242,12 @@ def fit_toxicity(
     sample = materialize_as_table(sample.withColumn("words", words).drop("text"))
     counts = materialize_as_table(_count_words_and_stems(sample))
 
+    def train(seen: Column) -> Dictionaries:
+        return _train_dictionaries(sample.where(seen), counts.where(seen), max_passages, max_words)
+
     def judge_unseen(fold: int) -> pa.Table:
         seen = F.col("fold") != fold
-        dictionaries = _train_dictionaries(sample.where(seen), counts.where(seen))
+        dictionaries = train(seen)
 
         @F.arrow_udf("array<byte>")
         def window_levels(word_lists: pa.Array) -> pa.Array:
@@ -247,4 +261,4 @@ def fit_toxicity(
     levels, bounds = arrays.flat_values(examples["levels"].combine_chunks())
     evidence = _weights_of_evidence(levels, np.repeat(classes, np.diff(bounds)))
     calibration = Calibration.fit(_figures(levels, bounds, evidence), classes, weights, default=0)
-    return ToxicityModel(_train_dictionaries(sample, counts), evidence, calibration)
+    return ToxicityModel(train(F.lit(True)), evidence, calibration)
