@@ -1,6 +1,7 @@
 """Streams end with the same table however they are cut into batches, stopped and replayed."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -148,6 +149,14 @@ def test_address_alerts_forget_windows_beyond_the_allowed_lateness(rehearsal):
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == windows + marks
 
 
+def test_folding_address_alerts_leaves_other_days_alone(spark, tmp_path):
+    table = replace(accounts.shared_ip_alerts_table(spark, str(tmp_path)), fold_every=1)
+    for day, count in ((0, 3), (1, 3), (1, 4)):
+        table.upsert(frame(spark, table.schema, [("ip", at(days=day), count, count)]))
+    assert tuples(table.read()) == [("ip", at(), 3, 3), ("ip", at(days=1), 4, 4)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 3
+
+
 def test_a_late_payment_unites_two_bursts(rehearsal):
     job = velocity.stream_spend_bursts
     rehearsal.deliver("tx_history", payments("u", *(at(minutes=m) for m in (0, 1, 2, 22, 23, 24))))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.times import day_number
 from tillstream.operators.identity import is_located_access
 from tillstream.operators.sessions import WRITE_ORDER
 from tillstream.primitives.keyed import latest_per_key
 from tillstream.schemas import LONG, SESSION_WRITES, TEXT, TIME, layout
 from tillstream.sources.sinks import keep_table
-from tillstream.sources.tables import REMOVED, KeyedTable
+from tillstream.sources.tables import REMOVED, KeyedTable, PartitionedTable
 from tillstream.streaming.windows import CLOCK, first_sightings
 
 
@@ -31,10 +32,11 @@ def stream_session_store(
     return keep_table(changes, table, checkpoint, every)
 
 
-def shared_ip_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+def shared_ip_alerts_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table that :func:`stream_shared_ip_alerts` keeps."""
     schema = layout(ip_address=TEXT, window_start=TIME, customer_count=LONG, access_count=LONG)
-    return KeyedTable(spark, path, schema, ["ip_address", "window_start"])
+    day = day_number(F.unix_micros("window_start"))
+    return PartitionedTable(spark, path, schema, ["ip_address", "window_start"], part=day)
 
 
 def stream_shared_ip_alerts(
