@@ -35,6 +35,7 @@ JOBS = {
     accounts.stream_shared_ip_alerts: (["account_accesses"], accounts.shared_ip_alerts_table),
     orders.stream_order_payments: (["order_documents", "tx_history"], orders.order_payments_table),
 }
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 class Rehearsal:
@@ -131,6 +132,43 @@ def test_velocity_forgets_windows_beyond_the_allowed_lateness(rehearsal):
     assert kept[-1] == windows + recent_payments
 
 
+def test_users_share_the_rows_of_window_state_but_are_counted_apart(rehearsal):
+    job, users = velocity.stream_velocity_alerts, [f"u{n}-" for n in range(1000)]
+    first = [row for user in users for row in payments(user, at())]
+    for rows in (first, first + payments(users[7], at(minutes=1), at(minutes=30))):
+        rehearsal.deliver("tx_history", rows)
+        query = rehearsal.run(job, ["tx_history"])
+    found = tuples(rehearsal.result(job), "user_id", "window_start", "tx_count", "total_amount")
+    assert found == [(users[7], at(minutes=start), 3, 3.0) for start in (-15, 0)]
+    kept = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert kept["stateStoreSave"] < len(users) / 5
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        velocity.stream_velocity_alerts,
+        velocity.stream_spend_bursts,
+        accounts.stream_shared_ip_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_streams_that_remember_every_event_keep_their_state_off_the_heap(spark, rehearsal, job):
+    rehearsal.deliver("tx_history", payments("u", at()))
+    rehearsal.deliver("account_accesses", [(1, "u", "ip", None, at())])
+    states = rehearsal.run(job, JOBS[job][0]).lastProgress.stateOperators
+    assert states and all("rocksdbSstFileSize" in state.customMetrics for state in states)
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_a_state_store_that_the_session_names_is_used(rehearsal, settings):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    settings({STATE_STORE: on_heap})
+    rehearsal.deliver("tx_history", payments("u", at()))
+    query = rehearsal.run(velocity.stream_spend_bursts, ["tx_history"])
+    assert "loadedMapCacheHitCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_lateness_does_not_drop_times_before_1970(rehearsal):
     job, zero = velocity.stream_velocity_alerts, at(-at().timestamp())
     rehearsal.deliver("tx_history", payments("u", zero, zero, zero))

@@ -3,6 +3,8 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,12 @@ SETTINGS = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STANDARD_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -38,6 +46,27 @@ def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start in this block keep their state in RocksDB.
+
+    Spark's default store holds all state on the executors' heap, which a row per event outgrows.
+    A store that the session or an existing checkpoint names is left as it is.
+    """
+    wanted = {_STATE_STORE: _ROCKSDB}
+    if spark.conf.get("spark.hadoop.fs.file.impl", "").endswith(".RawLocalFileSystem"):
+        # RocksDB cannot copy its files to the checkpoint through the raw file system.
+        wanted |= _STANDARD_LOCAL_FILES
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     return int(spark.conf.get(_PARTITIONS))

@@ -9,6 +9,7 @@ from tillstream.operators.identity import is_located_access
 from tillstream.operators.sessions import WRITE_ORDER
 from tillstream.primitives.keyed import latest_per_key
 from tillstream.schemas import LONG, SESSION_WRITES, TEXT, TIME, layout
+from tillstream.session import state_on_disk
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable, PartitionedTable
 from tillstream.streaming.windows import CLOCK, first_sightings
@@ -72,4 +73,5 @@ def stream_shared_ip_alerts(
         .where(F.col("customer_count") >= min_customers)
     )
     table = shared_ip_alerts_table(accesses.sparkSession, output)
-    return keep_table(alerts, table, checkpoint, every)
+    with state_on_disk(accesses.sparkSession):
+        return keep_table(alerts, table, checkpoint, every)

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import day_number, micros, micros_between, time_slot
-from tillstream.functions.values import finite_sum
+from tillstream.functions.values import finite_or_zero, finite_sum
 from tillstream.operators.audit import VELOCITY_COUNT, is_timed_payment
 from tillstream.primitives.keyed import earliest_per_key
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
-from tillstream.session import materialize
+from tillstream.session import materialize, state_on_disk
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, PartitionedTable
 from tillstream.streaming.windows import CLOCK, first_sightings, with_window_bounds
 
 BURST_GAP = timedelta(minutes=10)
+# Part of the state's keys, so a checkpoint cannot be continued with another number.
+_USER_BUCKETS = 32
 
 
 def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
@@ -54,15 +56,33 @@ def stream_velocity_alerts(
     (such as "7 days"), windows that far behind the newest payment are forgotten and rows for them
     are ignored; without one nothing is lost, and the state keeps growing. A payment that is dated
     after its own curation counts in its windows, but moves time on only up to that curation.
+
+    Most of a user's windows hold a single payment, and the state store's cost goes by rows. So a
+    row of state lists a window's payments for a whole bucket of users, and a batch counts those
+    rows that it has changed.
     """
-    alerts = (
+    table = velocity_alerts_table(history.sparkSession, output)
+
+    def absorb(changed: DataFrame, batch_id: int) -> None:
+        alerts = (
+            changed.select("bucket", "window", F.inline("payments"))
+            .groupBy("bucket", "window", "user_id")
+            .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("total_amount"))
+            .where(F.col("tx_count") >= min_count)
+        )
+        table.upsert(with_window_bounds(alerts), batch_id)
+
+    # Spark sorts to gather the lists, which is quickest if the first key tells the groups apart.
+    bucket = F.xxhash64("window", F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)))
+    payment = F.struct("user_id", finite_or_zero("amount").alias("amount"))
+    windows = (
         _distinct_payments(history, lateness)
-        .groupBy("user_id", F.window(CLOCK, span, slide))
-        .agg(F.count("*").alias("tx_count"), finite_sum("amount").alias("total_amount"))
-        .where(F.col("tx_count") >= min_count)
+        .select("user_id", "amount", F.window(CLOCK, span, slide))
+        .groupBy(bucket.alias("bucket"), "window")
+        .agg(F.collect_list(payment).alias("payments"))
     )
-    table = velocity_alerts_table(history.sparkSession, output)
-    return keep_table(with_window_bounds(alerts), table, checkpoint, every)
+    with state_on_disk(history.sparkSession):
+        return keep_table(windows, table, checkpoint, every, absorb)
 
 
 def _bursts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -120,7 +140,8 @@ def stream_spend_bursts(
         changes = merged.union(reopened.withColumn(REMOVED, F.lit(True)))
         table.upsert(earliest_per_key(changes, table.keys, [REMOVED]), batch_id)
 
-    return keep_table(_distinct_payments(history, lateness), table, checkpoint, every, absorb)
+    with state_on_disk(history.sparkSession):
+        return keep_table(_distinct_payments(history, lateness), table, checkpoint, every, absorb)
 
 
 def _unite(pieces: DataFrame, gap: timedelta) -> DataFrame:

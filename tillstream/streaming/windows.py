@@ -23,7 +23,7 @@ def first_sightings(
     With a ``lateness``, older state is forgotten. One row from the far future would then make all
     others late, so a stream of ``trusted`` times may hold the watermark back. Spark shuffles every
     copy of a row to the one task that remembers it, so each task first drops the copies that it
-    can see itself.
+    can see itself. The state has a row per distinct row: start the stream with ``state_on_disk``.
     """
 
     def on_the_clock(stream: DataFrame) -> DataFrame:
