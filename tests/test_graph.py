@@ -127,6 +127,18 @@ def test_communities_recover_planted_groups_and_keep_rings_whole(spark):
     assert len({row["community_id"] for row in members}) == 4
 
 
+def test_the_search_for_communities_sends_no_table_through_the_driver(spark, settings):
+    # With this limit, any broadcast fails.
+    settings({"spark.sql.maxBroadcastTableSize": 1})
+    edges = [(f"{group}{n}", f"{group}-shop", 3) for group in "ab" for n in range(4)]
+    links = frame(spark, LINKS, [("a0", "a-quiet")])
+    found = spending_communities(frame(spark, PAYMENT_EDGES, edges), links)
+    assert Counter(tuples(found, "community_id", "user_count", "merchant_count")) == {
+        ("merchant:a-shop", 5, 1): 6,
+        ("merchant:b-shop", 4, 1): 5,
+    }
+
+
 def test_a_ring_of_any_size_is_a_community_and_the_search_must_converge(spark):
     sizes = (1000, 1001)
     pairs = [(f"{size}-{n}", f"{size}-{n // 2}") for size in sizes for n in range(1, size)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.primitives.keyed import join_lookup
+from tillstream.primitives.keyed import join_lookup, shuffled
 from tillstream.primitives.ordered import comfortable_task_rows
 from tillstream.session import materialize, materialize_as_table
 
@@ -41,7 +41,7 @@ def component_roots(edges: DataFrame, max_passes: int = 100) -> DataFrame:
     for number in range(max_passes):
         contractions.append(materialize(_contract(edges, seed=number)))
         for end in ("src", "dst"):
-            renamed = edges.join(contractions[-1].withColumnRenamed("node", end), end)
+            renamed = edges.join(shuffled(contractions[-1].withColumnRenamed("node", end)), end)
             edges = renamed.withColumn(end, F.col("root")).drop("root")
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
         edges = materialize_as_table(edges.where("src != dst").select(*ends).distinct())
@@ -52,7 +52,7 @@ def component_roots(edges: DataFrame, max_passes: int = 100) -> DataFrame:
 
     roots = contractions.pop()
     for earlier in reversed(contractions):
-        onward = earlier.join(roots.toDF("root", "final"), "root", "left")
+        onward = earlier.join(shuffled(roots.toDF("root", "final")), "root", "left")
         roots = materialize(onward.select("node", F.coalesce("final", "root").alias("root")))
     return roots
 

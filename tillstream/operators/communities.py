@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.graph.components import NotConverged, both_directions, component_roots
-from tillstream.primitives.keyed import join_lookup
+from tillstream.primitives.keyed import join_lookup, shuffled
 from tillstream.session import materialize, materialize_as_table
 
 
@@ -26,25 +26,28 @@ def spending_communities(
     paid = edges.select(_node("user", "user_id"), _node("merchant", "merchant_id"), "tx_count")
     linked = links.select(_node("user", "customer_a"), _node("user", "customer_b"))
     named = paid.union(linked.withColumn("weight", F.lit(link_weight)))
-    named = both_directions(materialize(named.toDF("src", "dst", "weight")))
+    named = materialize(named.toDF("src", "dst", "weight"))
 
     # Nodes go by a hash of their name; a collision would merely put two of them together.
     hashed = {"src": F.xxhash64("src"), "dst": F.xxhash64("dst")}
     is_link = F.col("src.node_kind") == F.col("dst.node_kind")
     ties = materialize_as_table(named.withColumns({"is_link": is_link, **hashed}))
-    strengths = named.groupBy("src").agg(F.sum("weight").alias("strength"))
+    strengths = both_directions(named).groupBy("src").agg(F.sum("weight").alias("strength"))
     names = materialize_as_table(strengths.select("src.*", hashed["src"].alias("src"), "strength"))
     total = names.agg(F.sum("strength")).first()[0] or 1.0
 
+    # A tie is stored once, from a user, and a turn shuffles only the ties of those who move.
+    backward = ties.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+    of_merchants, of_users = backward.where("NOT is_link"), ties.union(backward.where("is_link"))
     is_user = F.col("node_kind") == "user"
     nodes, quality = _first_placement(ties, names.drop("node_id"), total), -1.0
     for _ in range(max_sweeps):
-        moved = _move(ties, _move(ties, nodes, ~is_user, total), is_user, total)
+        moved = _move(of_users, _move(of_merchants, nodes, ~is_user, total), is_user, total)
         gains = materialize(_gains(ties, moved, total))
         reached = gains.where("src = dst").agg(F.zeroifnull(F.sum("gain"))).first()[0] / total
         if reached < quality + min_gain:
             best = (moved if reached > quality else nodes).select("src", "community")
-            return _describe(materialize(names.join(best, "src").drop("src", "strength")))
+            return _describe(materialize(names.join(shuffled(best), "src").drop("src", "strength")))
         nodes, quality = _merge(moved, gains), reached
     raise NotConverged(f"Communities were still improving after {max_sweeps} sweeps.")
 
@@ -61,12 +64,13 @@ def _gains(ties: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """The weight beyond chance from each community ``src`` to itself and each neighbour ``dst``."""
     flows, volumes = ties.drop("is_link"), _volumes(nodes)
     for end in ("src", "dst"):
-        placed = flows.join(nodes.select(F.col("src").alias(end), "community"), end)
+        placed = flows.join(shuffled(nodes.select(F.col("src").alias(end), "community")), end)
         flows = placed.withColumn(end, F.col("community")).select("src", "dst", "weight")
     to_itself = nodes.select("community", "community", F.lit(0.0))
-    between = flows.union(to_itself).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    flows = both_directions(flows).union(to_itself)
+    between = flows.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     for end in ("src", "dst"):
-        between = join_lookup(between, volumes.toDF(end, f"{end}_volume"), [end])
+        between = join_lookup(between, shuffled(volumes.toDF(end, f"{end}_volume")), [end])
     by_chance = F.col("src_volume") * F.col("dst_volume") / total
     return between.select("src", "dst", (F.col("weight") - by_chance).alias("gain"))
 
@@ -77,24 +81,25 @@ def _best_partners(gains: DataFrame) -> DataFrame:
 
 
 def _renamed(nodes: DataFrame, renaming: DataFrame) -> DataFrame:
-    joined = join_lookup(nodes, renaming.toDF("community", "new"), ["community"], "left")
+    joined = join_lookup(nodes, shuffled(renaming.toDF("community", "new")), ["community"], "left")
     placed = joined.withColumn("community", F.coalesce("new", "community"))
     return materialize_as_table(placed.select(nodes.columns))
 
 
 def _first_placement(ties: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """Put each ring of linked users, and each other user, with the merchant that suits it best."""
-    rings = component_roots(ties.where("is_link AND src < dst")).toDF("src", "root")
+    rings = shuffled(component_roots(ties.where("is_link AND src != dst")).toDF("src", "root"))
     ringed = nodes.join(rings, "src", "left").withColumn("community", F.coalesce("root", "src"))
     ringed = materialize_as_table(ringed.drop("root"))
     partners = _best_partners(_gains(ties, ringed, total))
-    return _renamed(ringed, partners.join(nodes.where("node_kind = 'user'"), "src", "semi"))
+    users = shuffled(nodes.where("node_kind = 'user'"))
+    return _renamed(ringed, partners.join(users, "src", "semi"))
 
 
 def _move(ties: DataFrame, nodes: DataFrame, moving: Column, total: float) -> DataFrame:
     """Put each ``moving`` node where its ties most exceed chance. On a tie it stays."""
     movers = nodes.where(moving).withColumnRenamed("community", "own")
-    neighbours = ties.join(nodes.select(F.col("src").alias("dst"), "community"), "dst")
+    neighbours = ties.join(shuffled(nodes.select(F.col("src").alias("dst"), "community")), "dst")
     pulls = (
         neighbours.select("src", "community", "weight")
         .union(movers.select("src", "own", F.lit(0.0)))
@@ -105,7 +110,7 @@ def _move(ties: DataFrame, nodes: DataFrame, moving: Column, total: float) -> Da
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * others / total
     placed = (
-        join_lookup(pulls.join(movers, "src"), _volumes(nodes), ["community"])
+        join_lookup(pulls.join(shuffled(movers), "src"), shuffled(_volumes(nodes)), ["community"])
         .groupBy("src", "node_kind", "strength")
         .agg(F.max(F.struct(gain, stays, "community"))["community"].alias("community"))
     )
@@ -124,4 +129,4 @@ def _describe(members: DataFrame) -> DataFrame:
         F.count_if(F.col("node_kind") == "user").alias("user_count"),
         F.count_if(F.col("node_kind") == "merchant").alias("merchant_count"),
     )
-    return join_lookup(members, communities, ["community"]).drop("community")
+    return join_lookup(members, shuffled(communities), ["community"]).drop("community")

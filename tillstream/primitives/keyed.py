@@ -64,6 +64,15 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Mark a table with one row per key, so that its next join shuffles it whatever its size.
+
+    Spark would broadcast it while it looks small. A broadcast passes through the driver, which in
+    a loop receives the whole table again for every join of every pass.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def matching_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are ``wanted``. If those are counted as few, other rows are not shuffled.
 
