@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, expected, frame, records, tuples
 from tillstream import schemas
@@ -157,6 +158,72 @@ def test_hourly_runs_review_their_own_rows_once_despite_stops(spark, tmp_path, m
     ]
 
 
+def counting(rows, column, counter):
+    """The same rows, each adding to the counter whenever it is read."""
+    tick = F.udf(lambda _: counter.add(1) or True, "boolean", useArrow=False)
+    return rows.where(tick(column))
+
+
+def test_look_ups_share_one_pass_over_the_recorded_calls(spark, tmp_path):
+    calls = [(1, "a", "one", None), (2, None, "two", None)]
+    reads = spark.sparkContext.accumulator(0)
+    frame(spark, schemas.AUDIT_CALLS, calls * 2).write.parquet(str(tmp_path / "calls"))
+    log = counting(spark.read.parquet(str(tmp_path / "calls")), "call_id", reads)
+    model = prose_audit.RecordedCalls(log)
+
+    def summaries(*batch_refs):
+        return tuples(prose_audit.ask_model(briefs(spark, *batch_refs), model), "summary")
+
+    with model.read_once():
+        assert (summaries("a"), summaries("b", None)) == ([("one",)], [(None,), (None,)])
+    assert reads.value == 4
+    assert summaries("a") == [("one",)] and reads.value > 4
+
+
+def test_a_new_hour_takes_three_passes_and_does_not_read_its_journal_back(
+    spark, tmp_path, monkeypatch
+):
+    folders = [str(tmp_path / name) for name in "landing history quarantine reports state".split()]
+    rows = [(KEYVALUE.topic, '{"user_id": "ann"}', at(), 0, n, at(n)) for n in range(5)]
+    append_landing(frame(spark, schemas.LANDING, rows), folders[0])
+    append_history(frame(spark, schemas.HISTORY, [("old", "ann", "m", 1.0, at())]), folders[1])
+    reads = spark.sparkContext.accumulator(0)
+    landed = counting(audit_runs.stream_landing(spark, folders[0]), "source_offset", reads)
+    store_batch = audit_runs.store_batch
+
+    def damage_journal_and_store(*arguments):
+        # Damaged on purpose: the run fails if it reads what it has just noted.
+        for file in (tmp_path / "state" / "journal").rglob("*.parquet"):
+            file.write_text("not a table")
+        return store_batch(*arguments)
+
+    monkeypatch.setattr(audit_runs, "stream_landing", lambda *_: landed)
+    monkeypatch.setattr(audit_runs, "store_batch", damage_journal_and_store)
+    assert audit_runs.scheduled_audit_runs(spark, *folders) == RunReport(5, 0)
+    assert tuples(audit_runs.reviews_table(spark, folders[3]).read(), "tx_count") == [(5,)]
+    assert reads.value <= 3 * len(rows)
+
+
+def test_odd_landings_are_reviewed_alike_in_a_new_and_in_a_continued_hour(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in "landing history quarantine reports state".split()]
+
+    def run(reply, *messages):
+        rows = [(KEYVALUE.topic, text, time, 0, n, None) for n, text, time in messages]
+        append_landing(frame(spark, schemas.LANDING, rows * 2), folders[0])
+        return audit_runs.scheduled_audit_runs(spark, *folders, lambda prompt: reply)
+
+    zero = (0, '{"user_id": "ann", "amount": "-0.0"}', at())
+    assert run("first", zero, (1, None, at()), (2, '{"user_id": "cy"}', None)) == RunReport(1, 2)
+    assert run("second", zero, (3, '{"user_id": null}', at(minutes=5))) == RunReport(1, 0)
+    reviews = audit_runs.reviews_table(spark, folders[3]).read()
+    found = tuples(reviews, "user_id", "tx_count", "summary")
+    assert found == [("None", 1, "second"), ("ann", 1, "first")]
+    assert tuples(audit_runs.runs_table(spark, folders[3]).read()) == [
+        (None, "nothing_new", 0, 0, 0, 0, 0, 0),
+        (at(), "success", 2, 1, 0, 0, 2, 0),
+    ]
+
+
 def test_the_configured_model_speaks_the_chat_protocol(spark, settings, monkeypatch):
     url, sent = "http://model.invalid/v1/chat/completions", []
 

@@ -84,19 +84,24 @@ class AuditedRun:
 
 @contextmanager
 def pending_messages(
-    landed: DataFrame, history: str, quarantine: str, history_format: HistoryFormat = "parquet"
+    landed: DataFrame,
+    history: str,
+    quarantine: str,
+    history_format: HistoryFormat = "parquet",
+    landed_count: int | None = None,
 ) -> Iterator[DataFrame]:
     """Yield the landed messages that neither store holds, however long ago they were curated.
 
     The stores are never shuffled. A batch that is counted as small is broadcast to a scan of their
-    fingerprints, and a larger one is brought to the buckets of their index.
+    fingerprints, and a larger one is brought to the buckets of their index. A caller that knows the
+    ``landed_count`` spares the pass that counts.
     """
     spark, pending = landed.sparkSession, landed_messages(landed)
     stores = {
         history: read_history(spark, history, history_format),
         quarantine: read_table(spark, quarantine, schemas.QUARANTINE),
     }
-    if landed.count() <= _SMALL_BATCH_ROWS:
+    if (landed.count() if landed_count is None else landed_count) <= _SMALL_BATCH_ROWS:
         hashes = F.broadcast(landed.select(F.xxhash64(offset_fingerprint()).alias("hash")))
         may_match = F.xxhash64("raw_ref_id") == F.col("hash")
         narrowed = (store.join(hashes, may_match, "left_semi") for store in stores.values())

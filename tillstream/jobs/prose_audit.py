@@ -8,9 +8,11 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,16 @@ class RecordedCalls:
 
     calls: DataFrame
 
+    @contextmanager
+    def read_once(self) -> Iterator[None]:
+        """Let all look-ups in this block share one pass over the log, kept on executors' disks."""
+        # Unlike a checkpoint this keeps the partitioning, so no look-up shuffles the answers again.
+        answers = _recorded_answers(self.calls).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            answers.unpersist()
+
 
 Model = Callable[[str], str] | RecordedCalls
 
@@ -139,13 +151,17 @@ def _call_model(
     return spread.mapInPandas(ask_all, schema)
 
 
-def _look_up_calls(briefs: DataFrame, calls: DataFrame) -> DataFrame:
+def _recorded_answers(calls: DataFrame) -> DataFrame:
     """A batch's first reply that is not blank, and the error of its last call."""
     reply = trim_white_space(F.col("reply_text"))
-    answers = calls.groupBy("batch_ref").agg(
+    return calls.groupBy("batch_ref").agg(
         F.min_by(reply, F.when(reply != "", F.col("call_id"))).alias("summary"),
         F.coalesce(F.max_by("error_text", "call_id"), F.lit("")).alias("error_text"),
     )
+
+
+def _look_up_calls(briefs: DataFrame, calls: DataFrame) -> DataFrame:
+    answers = _recorded_answers(calls)
     return briefs.join(answers, "batch_ref", "left").fillna("no call was recorded", ["error_text"])
 
 

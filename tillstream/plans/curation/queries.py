@@ -102,9 +102,10 @@ def scheduled_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     work, model = workspace(spark), RecordedCalls(load(spark, data_dir, "audit_calls"))
     landing, reports = f"{work}/landing", f"{work}/reports"
     folders = [_working_history(spark, data_dir, work), f"{work}/quarantine", reports]
-    for arrival in periods(load(spark, data_dir, "landing_zone"), "landed_at", 2):
-        append_landing(arrival, landing)
-        audit_runs.scheduled_audit_runs(spark, landing, *folders, f"{work}/checkpoint", model)
+    with model.read_once():
+        for arrival in periods(load(spark, data_dir, "landing_zone"), "landed_at", 2):
+            append_landing(arrival, landing)
+            audit_runs.scheduled_audit_runs(spark, landing, *folders, f"{work}/checkpoint", model)
     return audit_runs.reviews_table(spark, reports).read().drop("prompt_digest")
 
 

@@ -66,16 +66,18 @@ def scheduled_audit_runs(
     run_hour = F.date_trunc("hour", "landed_at").alias("run_hour")
 
     def run(landed: DataFrame, batch_id: int) -> None:
-        with pending_messages(landed, history, quarantine) as pending:
+        hours = materialize(landed.groupBy(run_hour).count())
+        landings = dict(hours.select(F.unix_micros("run_hour"), "count").collect())
+        days, size = reviews.parts_of(hours), sum(landings.values())
+        with pending_messages(landed, history, quarantine, landed_count=size) as pending:
             judged = judge_batch(pending)
-        noted = judged.select("*", run_hour).withColumn("day", reviews.part)
-        append_rows(noted.select(*_JOURNAL.names), journal, ["day"])
+        # Opened before the append, this leaves out the files that the batch itself adds.
+        of_days = read_table(spark, journal, _JOURNAL).where(F.col("day").isin(days))
+        noted = judged.select("*", run_hour).withColumn("day", reviews.part).select(*_JOURNAL.names)
+        append_rows(noted, journal, ["day"])
         outcomes.append(store_batch(judged, history, quarantine)[0])
 
-        hours = materialize(landed.select(run_hour).distinct())
-        days = reviews.parts_of(hours)
-        of_days = read_table(spark, journal, _JOURNAL).where(F.col("day").isin(days))
-        messages = materialize(of_days.join(hours, "run_hour", "left_semi").distinct())
+        messages = _run_messages(noted, of_days, list(landings))
         payments = messages.where(is_accepted()).withColumn("structured_at", F.col("run_hour"))
         briefs = audit_briefs(payments, ["run_hour"])
         due = briefs.join(reviews.read(batch_id, days), [*reviews.keys, "prompt_digest"], "anti")
@@ -88,6 +90,15 @@ def scheduled_audit_runs(
     return sum(outcomes, RunReport())
 
 
+def _run_messages(noted: DataFrame, journal: DataFrame, hours: list[int]) -> DataFrame:
+    """Each message of the runs that start at these microseconds, noted now or before, once."""
+    in_hours = F.unix_micros("run_hour").isin(hours)
+    # Dropping repeats turns -0.0 into 0.0, and a prompt must be the same with or without that step.
+    messages = noted.where(in_hours).withColumn("amount", F.col("amount") + 0.0)
+    earlier = journal.where(in_hours)
+    return messages if earlier.isEmpty() else materialize(earlier.unionByName(messages).distinct())
+
+
 def _run_reports(hours: DataFrame, messages: DataFrame, reviews: DataFrame) -> DataFrame:
     counts = messages.groupBy("run_hour").agg(
         F.count("*").alias("pending_count"),
