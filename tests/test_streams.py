@@ -1,18 +1,30 @@
 """Streams end with the same table however they are cut into batches, stopped and replayed."""
 
 import random
+import statistics
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, at, expected, frame, records, tuples
+from tests.support import (
+    INF,
+    NAN,
+    arrow_table,
+    assert_same_rows,
+    at,
+    expected,
+    frame,
+    records,
+    tuples,
+)
 from tillstream import schemas
 from tillstream.jobs.curation import curate_increment, recurate_merge
 from tillstream.operators.rings import watchlist
 from tillstream.plans.inputs import links
 from tillstream.plans.live import queries as live
+from tillstream.primitives.ordered import TASK_ROWS_SETTING
 from tillstream.sources.dataset import TABLES, load
 from tillstream.sources.files import BATCH_BYTES_SETTING, stream_files
 from tillstream.sources.history import stream_history
@@ -270,6 +282,61 @@ def test_a_batch_of_bursts_leaves_other_days_alone_and_a_burst_may_pass_midnight
     assert tuples(rehearsal.result(job), "burst_start", "tx_count") == [(at(days=5, minutes=-1), 3)]
 
 
+def shuffled(spark, query) -> tuple[int, int]:
+    """The rows and the bytes that a finished stream wrote to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def test_anomalies_shuffle_a_payment_twice_and_keep_a_small_batch_in_few_files(spark, rehearsal):
+    rows = [(f"id{n}", f"u{n % 20}", "m", n % 7, at(hours=n // 20)) for n in range(4000)]
+    job, first = anomalies.stream_amount_anomalies, 2000
+    rehearsal.deliver("tx_history", rows[:first])
+    moved, _ = shuffled(spark, rehearsal.run(job, ["tx_history"]))
+    assert first <= moved < 2.5 * first
+    rehearsal.deliver("tx_history", rows[first:])
+    rehearsal.run(job, ["tx_history"])
+    files = list((rehearsal.folder / "checkpoint" / "payments").rglob("*.parquet"))
+    assert len(files) == len({file.parent for file in files})
+
+
+@pytest.mark.parametrize(("task_rows", "tasks"), [(10, 1), (1000, 2)])
+def test_only_users_with_many_payments_are_summed_up_first(spark, settings, task_rows, tasks):
+    settings({TASK_ROWS_SETTING: task_rows, "spark.sql.shuffle.partitions": tasks})
+    users = frame(spark, "user_id string", [("hot",)] * 11 + [("quiet",)] * 10)
+    assert tuples(users.where(anomalies._is_crowded(users))) == [("hot",)] * 11
+
+
+@pytest.mark.parametrize("task_rows", [0, 4, 1000], ids=["crowded", "at first", "never"])
+def test_odd_payments_are_judged_alike_whether_or_not_crowded(rehearsal, settings, task_rows):
+    settings({TASK_ROWS_SETTING: task_rows, "spark.sql.shuffle.partitions": 1})
+    job = anomalies.stream_amount_anomalies
+    usual = [(f"{user}{n}", user, "m", n, at()) for user in ("u", None, "None") for n in range(5)]
+    odd = [(f"odd {amount}", "u", "m", amount, at()) for amount in (None, NAN, INF)]
+    second_run = [(None, "u", 90), ("plain", "u", 2), ("nobody", None, 90)]
+    second_run = [(key, user, "m", amount, at(1)) for key, user, amount in second_run]
+    for rows in (
+        [*usual, *usual, *odd, ("untimed", "u", "m", 5, None), *second_run],
+        [],
+        [("u0", "u", "m", 900, at(1)), ("low", "u", "m", -70, at(1))],
+        [("last", "u", "m", 999, at(2))],
+    ):
+        rehearsal.deliver("tx_history", rows)
+        rehearsal.run(job, ["tx_history"])
+
+    def alert(key, amount, baseline):
+        mean = statistics.fmean(baseline)
+        return key, "u", amount, len(baseline), mean, (amount - mean) / statistics.stdev(baseline)
+
+    wanted = [alert(None, 90.0, range(6)), alert("low", -70.0, range(6))]
+    wanted.append(alert("last", 999.0, [*range(6), 90, 2, -70]))
+    assert_same_rows(tuples(rehearsal.result(job)), wanted)
+
+
 def test_a_large_history_is_fed_in_periods(spark, awkward, settings):
     settings({BATCH_BYTES_SETTING: (awkward / "tx_history.parquet").stat().st_size})
     found = live.stream_amount_anomalies(spark, str(awkward))

Move each payment twice, not five times, in stream_amount_anomalies

Symptom: stream_amount_anomalies shuffled 385 MB for 0.05 GB of history.
Evidence: After dropping repeats (77 MB), payments moved again to be summed per run (52 MB), for the user's window (53 MB), to be joined to their baselines (106 MB) and to be stored (83 MB).
Fix: Handle payments where they already lie: judge them inside the user's window and store them without a rebalance, in a file per task and bucket. Users with too many payments for one task are still summed per run and joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 1024 s, shuffle 3.93 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4052 -> 3340 s, shuffle 23.97 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 6.69 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 1042 -> 933 s, shuffle 3.53 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -172,9 +172,13 @@ class PartitionedTable(KeyedTable):
 
     ``part`` is a whole number of few values, such as a day or a bucket, that stays the same for a
     key. Every step notes which versions make up each part, and leaves untouched parts alone.
+
+    Changes are shuffled by part to make few files. Without ``rebalance`` only a fold does that;
+    other steps write a file per task and part, which suits few parts and well filled tasks.
     """
 
     part: Column
+    rebalance: bool = True
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that these rows fall into."""
@@ -208,6 +212,8 @@ class PartitionedTable(KeyedTable):
         for number in touched:
             makeup[number] = [step] if number in due else [*makeup.get(number, []), step]
         with storage.new_version(self.spark, self.path, step, full=False) as folder:
-            placed = changes.withColumn(_PART, self.part).hint("rebalance", _PART)
+            placed = changes.withColumn(_PART, self.part)
+            if self.rebalance or due:
+                placed = placed.hint("rebalance", _PART)
             placed.write.partitionBy(_PART).parquet(folder)
             storage.write_text(self.spark, f"{folder}/{_MAKEUP}", json.dumps([*makeup.items()]))

@@ -9,8 +9,9 @@ from tillstream.functions.values import is_finite, is_known
 from tillstream.operators.audit import MIN_BASELINE, Z_LIMIT
 from tillstream.operators.history import transactions
 from tillstream.primitives.keyed import earliest_per_key, join_lookup, latest_per_key, matching_rows
+from tillstream.primitives.ordered import comfortable_task_rows
 from tillstream.schemas import DOUBLE, LONG, TEXT, TIME, layout
-from tillstream.session import materialize
+from tillstream.session import materialize, shuffle_partitions
 from tillstream.sources.sinks import keep_table
 from tillstream.sources.tables import REMOVED, KeyedTable, PartitionedTable, empty_table
 
@@ -21,6 +22,7 @@ _BASELINES = layout(user_id=TEXT, structured_at=TIME, earlier=_MOMENTS, run=_MOM
 _PAYMENTS = layout(raw_ref_id=TEXT, user_id=TEXT, structured_at=TIME, amount=DOUBLE)
 _RUN = ["user_id", "structured_at"]
 _BUCKETS = 16
+_SLOTS_PER_TASK = 512
 
 
 def anomaly_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,13 +44,17 @@ def stream_amount_anomalies(
     """Alert on amounts far from the mean of all the user's payments in earlier curation runs.
 
     Baselines and payments are bucketed tables beside the checkpoint. While runs arrive in order,
-    as curation writes them, a batch is reduced to moments per run and added to the baselines. If
-    a payment is from before its user's latest run, that user alone is judged again from the start.
+    as curation writes them, a batch's moments are added to the baselines. If a payment is from
+    before its user's latest run, that user alone is judged again from the start.
+
+    Most payments are judged in the task that builds their user's baselines. Those of a user with
+    too many for one task are summed up per run first, and joined to their baselines afterwards.
     """
     spark = history.sparkSession
     alerts = anomaly_alerts_table(spark, output)
     baselines = _bucketed(spark, f"{checkpoint}/baselines", _BASELINES, "user_id")
-    seen = _bucketed(spark, f"{checkpoint}/payments", _PAYMENTS, "raw_ref_id")
+    # Dropping repeats has already dealt the payments evenly to as many tasks as their size needs.
+    seen = _bucketed(spark, f"{checkpoint}/payments", _PAYMENTS, "raw_ref_id", rebalance=False)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(transactions(batch))
@@ -63,9 +69,11 @@ def stream_amount_anomalies(
             known = known.join(outdated, "user_id", "left_anti")
 
         judged = payments.where(is_finite("amount") & is_known("user_id"))
-        runs = materialize(_runs_with_baselines(judged, known))
-        latest = latest_per_key(runs, ["user_id"], ["structured_at"])
-        alerts.upsert(_superseding(_outliers(judged, runs), withdrawn, "raw_ref_id"), batch_id)
+        crowded = _is_crowded(judged)
+        runs = materialize(_runs_with_baselines(judged, crowded, known))
+        latest = latest_per_key(runs.select(*_BASELINES.names), ["user_id"], ["structured_at"])
+        outliers = _outliers(judged.where(crowded), runs)
+        alerts.upsert(_superseding(outliers, withdrawn, "raw_ref_id"), batch_id)
         baselines.upsert(_superseding(latest, outdated, "user_id"), batch_id)
         seen.upsert(fresh, batch_id)
 
@@ -73,9 +81,11 @@ def stream_amount_anomalies(
     return keep_table(amounts, alerts, f"{checkpoint}/progress", every, absorb)
 
 
-def _bucketed(spark: SparkSession, path: str, schema: StructType, key: str) -> PartitionedTable:
+def _bucketed(
+    spark: SparkSession, path: str, schema: StructType, key: str, rebalance: bool = True
+) -> PartitionedTable:
     bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    return PartitionedTable(spark, path, schema, [key], part=bucket)
+    return PartitionedTable(spark, path, schema, [key], part=bucket, rebalance=rebalance)
 
 
 def _not_seen(arrived: DataFrame, seen: DataFrame) -> DataFrame:
@@ -100,34 +110,59 @@ def _superseding(rows: DataFrame, former: DataFrame, key: str) -> DataFrame:
     return earliest_per_key(changes, [key], [REMOVED])
 
 
-def _runs_with_baselines(payments: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Per user and run, the moments of that ``run`` and of all ``earlier`` ones."""
-    count = F.count("*")
-    arrived = payments.groupBy(*_RUN).agg(
+def _is_crowded(payments: DataFrame) -> Column:
+    """Whether a payment's user may have more than a task's fair share, or than is comfortable.
+
+    Users are counted by hash slot, so the counts stay few however many users there are.
+    """
+    tasks = shuffle_partitions(payments.sparkSession)
+    slot = F.pmod(F.xxhash64("user_id"), F.lit(_SLOTS_PER_TASK * tasks))
+    loads = materialize(payments.groupBy(slot.alias("slot")).count())
+    (total,) = loads.agg(F.zeroifnull(F.sum("count"))).first()
+    full = loads.where(F.col("count") > min(total // tasks, comfortable_task_rows(payments)))
+    return slot.isin([row.slot for row in full.collect()])
+
+
+def _runs_with_baselines(payments: DataFrame, crowded: Column, baselines: DataFrame) -> DataFrame:
+    """The moments of a user's ``run`` and of all ``earlier`` ones, if it is the latest or unusual.
+
+    A run of ``crowded`` payments is one row. Any other payment is a row with its id and amount.
+    """
+    count, amount = F.count("*"), F.col("amount")
+    many, few = payments.where(crowded), payments.where(~crowded)
+    summed = many.groupBy(*_RUN).agg(
         _moments(
             count, F.avg("amount"), F.var_pop("amount") * count, F.min("amount"), F.max("amount")
         ).alias("part")
     )
-    stored = baselines.join(arrived, "user_id", "left_semi").select(
+    stored = baselines.join(payments.select("user_id").distinct(), "user_id", "left_semi").select(
         "user_id", F.stack(F.lit(2), F.lit(None), "earlier", "structured_at", "run")
     )
+    part = F.coalesce("part", _moments(F.lit(1), amount, F.lit(0.0), amount, amount))
 
     # The stored earlier runs have no time, and so come first.
     moment = F.coalesce(F.unix_micros("structured_at"), F.lit(-(2**62)))
     by_run = Window.partitionBy("user_id").orderBy("moment")
     return (
-        stored.toDF(*arrived.columns)
-        .union(arrived)
+        stored.toDF(*summed.columns)
+        .union(summed)
         .where(F.col("part.n") > 0)
+        .unionByName(few, allowMissingColumns=True)
+        .repartition("user_id")
         .withColumn("moment", moment)
-        .withColumn("pivot", F.first("part.mean").over(by_run))
+        .withColumn("pivot", F.first(F.coalesce("part.mean", amount)).over(by_run))
+        .withColumn("part", part)
         .select(
-            *_RUN,
+            *_PAYMENTS.names,
+            F.lead("structured_at").over(by_run).alias("next_at"),
             _pooled(by_run.rangeBetween(Window.unboundedPreceding, -1)).alias("earlier"),
             _pooled(by_run.rangeBetween(Window.currentRow, Window.currentRow)).alias("run"),
         )
         .where(F.isnotnull("structured_at"))
-        .dropDuplicates(_RUN)
+        # A run that continues a stored one comes twice.
+        .where(F.isnotnull(amount) | ~F.equal_null("structured_at", "next_at"))
+        .where(F.isnull("next_at") | _is_outlier("run.low") | _is_outlier("run.high"))
+        .drop("next_at")
     )
 
 
@@ -150,14 +185,24 @@ def _pooled(frame: Window) -> Column:
     )
 
 
-def _outliers(payments: DataFrame, runs: DataFrame) -> DataFrame:
-    baselines = runs.select(*_RUN, "earlier.*").where(
-        (F.col("n") >= MIN_BASELINE) & (F.col("low") < F.col("high"))
-    )
-    deviation = F.sqrt(F.col("squares") / (F.col("n") - 1))
+def _z_score(amount: str) -> Column:
+    deviation = F.sqrt(F.try_divide("earlier.squares", F.col("earlier.n") - 1))
+    return F.try_divide(F.col(amount) - F.col("earlier.mean"), deviation)
+
+
+def _is_outlier(amount: str) -> Column:
+    usable = (F.col("earlier.n") >= MIN_BASELINE) & (F.col("earlier.low") < F.col("earlier.high"))
+    z_score = _z_score(amount)
+    return usable & ~F.isnan(z_score) & (F.abs(z_score) >= Z_LIMIT)
+
+
+def _outliers(crowded: DataFrame, runs: DataFrame) -> DataFrame:
+    """The alerts among the ``crowded`` payments and among those that ``runs`` holds itself."""
+    baselines = runs.where(F.isnull("amount")).select(*_RUN, "earlier")
     return (
-        join_lookup(payments, baselines, _RUN)
-        .withColumn("z_score", F.try_divide(F.col("amount") - F.col("mean"), deviation))
-        .where(~F.isnan("z_score") & (F.abs("z_score") >= Z_LIMIT))
+        join_lookup(crowded, baselines, _RUN)
+        .unionByName(runs.where(F.isnotnull("amount")).drop("run"))
+        .where(_is_outlier("amount"))
+        .select(*_PAYMENTS.names, "earlier.*", _z_score("amount").alias("z_score"))
         .withColumnsRenamed({"n": "baseline_count", "mean": "baseline_mean"})
     )
