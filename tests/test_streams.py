@@ -337,6 +337,28 @@ def test_odd_payments_are_judged_alike_whether_or_not_crowded(rehearsal, setting
     assert_same_rows(tuples(rehearsal.result(job)), wanted)
 
 
+def test_velocity_shuffles_few_bytes_for_a_payment(spark, rehearsal):
+    rows = [(f"id{n}", f"u{n % 500}", "m", n % 7, at(n), None, at(n * 61.7)) for n in range(5000)]
+    rehearsal.deliver("tx_history", rows)
+    _, size = shuffled(spark, rehearsal.run(velocity.stream_velocity_alerts, ["tx_history"]))
+    assert 0 < size / len(rows) < 120
+
+
+@pytest.mark.parametrize(
+    ("span", "slide", "minutes", "starts"),
+    [("25 minutes", "10 minutes", 25, (-20, -10, 0)), ("1 day", "12 hours", 1440, (-720, 0))],
+)
+def test_odd_payments_count_once_in_windows_of_any_span(rehearsal, span, slide, minutes, starts):
+    job, tick = velocity.stream_velocity_alerts, at(microseconds=1)
+    odd = [("a", 2.0, at()), ("a", 2.0, tick), ("a", NAN, at()), (None, None, at()), ("b", 9, None)]
+    rows = [(key, user, "m", n, at(), None, time) for key, n, time in odd for user in ("u", None)]
+    for batch in (rows * 2, [], rows):
+        rehearsal.deliver("tx_history", batch)
+        rehearsal.run(job, ["tx_history"], span=span, slide=slide)
+    wanted = [("u", at(minutes=start), at(minutes=start + minutes), 4, 4.0) for start in starts]
+    assert tuples(rehearsal.result(job)) == wanted
+
+
 def test_a_large_history_is_fed_in_periods(spark, awkward, settings):
     settings({BATCH_BYTES_SETTING: (awkward / "tx_history.parquet").stat().st_size})
     found = live.stream_amount_anomalies(spark, str(awkward))

@@ -21,14 +21,16 @@ BURST_GAP = timedelta(minutes=10)
 _USER_BUCKETS = 32
 
 
-def _distinct_payments(history: DataFrame, lateness: str | None) -> DataFrame:
+def _distinct_payments(
+    history: DataFrame, lateness: str | None, keep_time: bool = True
+) -> DataFrame:
     """Timed payments without repeated appends."""
     # State keys are compared as bytes, so every NaN and both zeros get one bit pattern.
     amount = F.nanvl(F.col("amount") + 0.0, F.lit(float("nan"))).alias("amount")
     timed = history.where(is_timed_payment()).select("raw_ref_id", "user_id", amount, "event_time")
     # No payment can have happened after it was curated.
     trusted = history.select(F.least("event_time", "structured_at"))
-    return first_sightings(timed, "event_time", lateness, trusted)
+    return first_sightings(timed, "event_time", lateness, trusted, keep_time)
 
 
 def velocity_alerts_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -65,20 +67,21 @@ def stream_velocity_alerts(
 
     def absorb(changed: DataFrame, batch_id: int) -> None:
         alerts = (
-            changed.select("bucket", "window", F.inline("payments"))
-            .groupBy("bucket", "window", "user_id")
+            changed.select("window_time", "bucket", F.inline("payments"))
+            .groupBy("window_time", "bucket", "user_id")
             .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("total_amount"))
             .where(F.col("tx_count") >= min_count)
         )
-        table.upsert(with_window_bounds(alerts), batch_id)
+        table.upsert(with_window_bounds(alerts, span), batch_id)
 
-    # Spark sorts to gather the lists, which is quickest if the first key tells the groups apart.
-    bucket = F.xxhash64("window", F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)))
+    # Spark sorts to gather the lists. With the time as first key that is quick, and neighbouring
+    # rows have nearly the same keys, which the shuffle compresses well.
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS))
     payment = F.struct("user_id", finite_or_zero("amount").alias("amount"))
     windows = (
-        _distinct_payments(history, lateness)
+        _distinct_payments(history, lateness, keep_time=False)
         .select("user_id", "amount", F.window(CLOCK, span, slide))
-        .groupBy(bucket.alias("bucket"), "window")
+        .groupBy(F.window_time("window").alias("window_time"), bucket.alias("bucket"))
         .agg(F.collect_list(payment).alias("payments"))
     )
     with state_on_disk(history.sparkSession):

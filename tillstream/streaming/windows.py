@@ -16,7 +16,11 @@ _AHEAD = timedelta(weeks=105_000)
 
 
 def first_sightings(
-    rows: DataFrame, time: str, lateness: str | None, trusted: DataFrame | None = None
+    rows: DataFrame,
+    time: str,
+    lateness: str | None,
+    trusted: DataFrame | None = None,
+    keep_time: bool = True,
 ) -> DataFrame:
     """Each distinct row of a stream once, with the ``CLOCK`` to window by.
 
@@ -24,6 +28,7 @@ def first_sightings(
     others late, so a stream of ``trusted`` times may hold the watermark back. Spark shuffles every
     copy of a row to the one task that remembers it, so each task first drops the copies that it
     can see itself. The state has a row per distinct row: start the stream with ``state_on_disk``.
+    Without ``keep_time`` the clock takes the place of ``time``, so only one of them is shuffled.
     """
 
     def on_the_clock(stream: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def first_sightings(
         # A union follows the slower watermark. This side only counts time: none of its rows pass.
         brake = on_the_clock(trusted.toDF(time)).where(F.col(CLOCK) < F.col(time))
         thinned = thinned.unionByName(brake, allowMissingColumns=True)
-    return thinned.dropDuplicates()
+    return (thinned if keep_time else thinned.drop(time)).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +49,9 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from groups.aggregate([]).to_batches()
 
 
-def with_window_bounds(windows: DataFrame) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` in true time."""
-    return windows.withColumns(
-        {f"window_{edge}": F.col(f"window.{edge}") - F.lit(_AHEAD) for edge in ("start", "end")}
-    )
+def with_window_bounds(windows: DataFrame, span: str) -> DataFrame:
+    """Add ``window_start`` and ``window_end`` in true time, from the clock's ``window_time``."""
+    # A window's time is the last microsecond that it includes.
+    end = F.col("window_time") - F.lit(_AHEAD) + F.lit(timedelta(microseconds=1))
+    start = end - F.lit(span).cast("interval")
+    return windows.withColumns({"window_start": start, "window_end": end})
